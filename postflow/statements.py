@@ -11,8 +11,13 @@ _PACKAGE = Path(__file__).parent
 _VIEWS = _PACKAGE / "sources" / "sql"
 
 
+def statement_names() -> set[str]:
+    """The names of all statements; one that states a job's whole result is named after the job."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def duckdb_statement(name: str) -> str:
-    """The statement for the job ``name``, over views named after the snapshot's tables."""
+    """The statement called ``name``, over views named after the snapshot's tables."""
     [path] = _PACKAGE.glob(f"*/sql/{name}.sql")
     body = path.read_text(encoding="utf-8")
     views = [f"{view} AS (\n{text})" for view, text in _views_used_by(body).items()]
