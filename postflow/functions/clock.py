@@ -32,6 +32,9 @@ _START_OF_1400 = date(2021, 3, 21)
 _DAYS_BEFORE_1400 = 510_975
 _DAYS_IN_LONG_MONTHS = 6 * 31
 
+# The last year that ends within the range of timestamps.
+_LAST_PERSIAN_YEAR = 9377
+
 
 def parse_send_time(text: Column) -> Column:
     """The instant of a send time; null unless it is a real date and time in the agreed form."""
@@ -110,15 +113,46 @@ def persian_clock(instant: Column | str) -> Column:
     """An instant written as Solar Hijri date and Tehran clock: ``yyyy/MM/dd HH:mm``."""
     days = F.datediff(tehran_day(instant), F.lit(_START_OF_1400)).cast("long") + _DAYS_BEFORE_1400
     year = F.floor((33 * days + 3) / _DAYS_PER_CYCLE) + 1
-    in_year = days - 365 * (year - 1) - F.floor((8 * year + 21) / 33)
+    in_year = days - _days_before(year)
     in_short_months = in_year - _DAYS_IN_LONG_MONTHS
     is_long = in_short_months < 0
     month = F.when(is_long, F.floor(in_year / 31)).otherwise(6 + F.floor(in_short_months / 30))
     day = F.when(is_long, in_year % 31).otherwise(in_short_months % 30)
-    minute = F.minute(tehran_clock(instant))
-    return F.format_string(
-        "%04d/%02d/%02d %02d:%02d", year, month + 1, day + 1, tehran_hour(instant), minute
+    minute = F.pmod(time_slot(tehran_event_time(instant), 60), F.lit(60))
+    return F.concat(
+        *(_padded(year, 4), F.lit("/"), _padded(month + 1), F.lit("/"), _padded(day + 1)),
+        *(F.lit(" "), _padded(tehran_hour(instant)), F.lit(":"), _padded(minute)),
+    )
+
+
+def parse_persian_clock(text: Column | str) -> Column:
+    """The instant of a Persian clock text; null unless it is a real date and time."""
+    year, month, day, hour, minute = (
+        F.substring(text, start, length).try_cast("bigint")
+        for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
+    )
+    days = _days_before(year) + 30 * (month - 1) + F.least(month - 1, F.lit(6)) + day - 1
+    is_real = (
+        year.between(1, _LAST_PERSIAN_YEAR)
+        & month.between(1, 12)
+        & day.between(1, F.when(month <= 6, 31).otherwise(30))
+        & (days < _days_before(year + 1))
+        & (hour < 24)
+        & (minute < 60)
     )
+    unix_day = days - _DAYS_BEFORE_1400 + F.unix_date(F.lit(_START_OF_1400))
+    clock = F.timestamp_seconds(unix_day * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR + minute * 60)
+    in_form = matches_whole(text, PERSIAN_CLOCK_FORM)
+    return F.when(in_form & is_real, F.to_utc_timestamp(clock, TEHRAN))
+
+
+def _days_before(year: Column) -> Column:
+    """The days from the start of Solar Hijri year 1 to the start of ``year``."""
+    return 365 * (year - 1) + F.floor((8 * year + 21) / 33)
+
+
+def _padded(number: Column, digits: int = 2) -> Column:
+    return F.lpad(number.cast("string"), digits, "0")
 
 
 def _clock_text(clock: Column) -> Column:

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import MICROS_PER_SECOND, tehran_hour
 from postflow.functions.text import digest, squeeze_white_space
+from postflow.operators.counts import (
+    ACTIVITY_BOARD_LINES,
+    BOARD_YEAR,
+    USER_ACTIVITY,
+    activity_board_order,
+    query_posts,
+)
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having
+from postflow.operators.ranking import top_lines
 from postflow.plans.senders import posting_gaps
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
@@ -41,8 +49,9 @@ def score_automation(posts: DataFrame) -> DataFrame:
     ``copying`` the share that at least two other senders have posted as well.
     """
     posts = having(posts, "sender_username")
+    quiet_share = _at_least("quiet_posts", "timed_posts")
     signs = {
-        "sleepless": F.least(_at_least("quiet_posts", "timed_posts") * 24 / SLEEP_HOURS, F.lit(1.0)),
+        "sleepless": F.least(quiet_share * 24 / SLEEP_HOURS, F.lit(1.0)),
         "clockwork": _at_least("repeated_beats", "all_gaps"),
         "bursty": _at_least("short_gaps", "all_gaps"),
         "repetitive": _at_least("repeated_texts", "texts"),
@@ -52,7 +61,8 @@ def score_automation(posts: DataFrame) -> DataFrame:
     for counts in (_sleep(posts), _rhythm(posts), _texts(posts)):
         evidence = evidence.join(counts, "sender_username", "left")
     return (
-        evidence.select("sender_username", "posts", *[sign.alias(name) for name, sign in signs.items()])
+        evidence.withColumns(signs)
+        .select("sender_username", "posts", *signs)
         .withColumn("score", 1 - math.prod(1 - F.col(name) for name in signs))
         .withColumn("is_automated", F.col("score") >= AUTOMATED_SCORE)
     )
@@ -63,6 +73,14 @@ def automated_sender_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_automation(read_table(spark, data_dir, "stored_posts"))
 
 
+def human_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YEAR) -> DataFrame:
+    """Give the lines of the activity board without the senders whose history looks automated."""
+    robots = automated_sender_scores(spark, data_dir).where("is_automated")
+    activity = query_posts(read_table(spark, data_dir, "tagged_messages"), USER_ACTIVITY, year=year)
+    people = activity.join(robots, "sender_username", "left_anti").select(*activity.columns)
+    return top_lines(people, activity_board_order(), ACTIVITY_BOARD_LINES)
+
+
 def _at_least(hits: str, trials: str) -> Column:
     """The lower Wilson bound of the share ``hits / trials``; 0 without hits."""
     k, n, z = F.col(hits).cast("double"), F.col(trials), CONFIDENCE_Z
@@ -74,10 +92,8 @@ def _sleep(posts: DataFrame) -> DataFrame:
     hours = count_posts(
         having(posts, "send_time"), "sender_username", tehran_hour("send_time").alias("hour")
     )
-    stretches = [
-        F.sum(F.when(F.pmod(F.col("hour") - start, F.lit(24)) < SLEEP_HOURS, F.col("posts")).otherwise(0))
-        for start in range(24)
-    ]
+    nights = [F.pmod(F.col("hour") - start, F.lit(24)) < SLEEP_HOURS for start in range(24)]
+    stretches = [F.sum(F.when(in_night, F.col("posts")).otherwise(0)) for in_night in nights]
     return hours.groupBy("sender_username").agg(
         F.sum("posts").alias("timed_posts"), F.least(*stretches).alias("quiet_posts")
     )

@@ -50,7 +50,8 @@ def context_vectors(contexts: DataFrame) -> DataFrame:
     weight = F.col("information") * F.log1p("joint_posts")
     entries = F.sort_array(F.collect_list(F.struct("word", weight.alias("weight"))))
     squares = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry.weight**2)
-    unit = F.transform_values(F.map_from_entries("entries"), lambda _, value: value / F.col("length"))
+    weights = F.map_from_entries("entries")
+    unit = F.transform_values(weights, lambda _, value: value / F.col("length"))
     return (
         contexts.groupBy("hashtag")
         .agg(entries.alias("entries"))
@@ -78,11 +79,12 @@ def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     pairs = lookup(pairs, vectors, ["hashtag"])
     pairs = lookup(pairs, vectors.toDF("related_hashtag", "other"), ["related_hashtag"])
     cosine = F.aggregate(
-        F.map_entries("vector"),
+        F.array_intersect(F.map_keys("vector"), F.map_keys("other")),
         F.lit(0.0),
-        lambda total, entry: total + F.coalesce(entry.value * F.col("other")[entry.key], F.lit(0.0)),
+        lambda total, word: total + F.col("vector")[word] * F.col("other")[word],
+        lambda total: F.least(total, F.lit(1.0)),
     )
-    scored = pairs.select("hashtag", "related_hashtag", F.least(cosine, F.lit(1.0)).alias("similarity"))
+    scored = pairs.select("hashtag", "related_hashtag", cosine.alias("similarity"))
     order = [F.desc("similarity"), "related_hashtag"]
     related = materialize(top_per_key(scored, ["hashtag"], order, limit, "line_no"))
     return (

@@ -33,7 +33,8 @@ def train_tag_model(posts: DataFrame) -> DataFrame:
     """Learn the votes of words from the tagged ``posts``. Tags in the text are not words."""
     tagged = having(posts, "content").where(has_tags("hashtags"))
     share = F.col("posts") / tagged.agg(F.count("*")).scalar()
-    tags = materialize(count_posts(post_tags(tagged), "hashtag").select("hashtag", share.alias("share")))
+    tag_posts = count_posts(post_tags(tagged), "hashtag")
+    tags = materialize(tag_posts.select("hashtag", share.alias("share")))
     surplus = F.col("joint_posts") - F.col("word_posts") * F.col("share")
     votes = (
         lookup(tag_word_counts(tagged, MIN_JOINT_POSTS), tags, ["hashtag"])

@@ -31,8 +31,9 @@ def learn_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """The ``weight`` of each ``word`` in each ``topic``; a topic's weights add up to 1."""
     spark = posts.sparkSession
     contexts = materialize(typical_contexts(posts))
-    ranked = contexts.groupBy("word").agg(F.sum("joint_posts").alias("posts"))
-    vocabulary = [row.word for row in ranked.orderBy(F.desc("posts"), "word").take(VOCABULARY_WORDS)]
+    words = contexts.groupBy("word").agg(F.sum("joint_posts").alias("posts"))
+    ranked = words.orderBy(F.desc("posts"), "word")
+    vocabulary = [row.word for row in ranked.take(VOCABULARY_WORDS)]
     if not vocabulary:
         return spark.createDataFrame([], TOPIC_WORD)
 
@@ -49,7 +50,7 @@ def learn_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     described = learner.fit(counter.transform(documents)).describeTopics(len(vocabulary))
     terms = described.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
     word = F.split(F.lit(" ".join(vocabulary)), " ")[F.col("termIndices")]
-    return materialize(terms.select("topic", word.alias("word"), F.col("termWeights").alias("weight")))
+    return materialize(terms.select("topic", word, "termWeights").toDF("topic", "word", "weight"))
 
 
 def assign_topics(posts: DataFrame, topic_words: DataFrame, *columns: str) -> DataFrame:

@@ -51,9 +51,7 @@ def _move_nodes(graph: DataFrame, total_weight: int) -> DataFrame:
     links = lookup(graph.where(F.col("node") != F.col("neighbour")), nodes, ["node"])
     # A weightless loop puts a node's own community among its options.
     loops = nodes.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
-    state = nodes.select(
-        F.col("node").alias("neighbour"), F.col("node").alias("label"), F.col("strength").alias("mass")
-    )
+    state = nodes.select("node", "node", "strength").toDF("neighbour", "label", "mass")
     with_labels = repeated_lookup(materialize(links.unionByName(loops)), state, ["neighbour"])
     labels = None
     for to_heavier in SWEEP_DIRECTIONS:
@@ -65,7 +63,8 @@ def _move_nodes(graph: DataFrame, total_weight: int) -> DataFrame:
 
 def _with_community_mass(labels: DataFrame) -> DataFrame:
     masses = labels.groupBy("label").agg(F.sum("strength").alias("mass"))
-    return lookup(labels, masses, ["label"]).select(F.col("node").alias("neighbour"), "label", "mass")
+    members = lookup(labels, masses, ["label"])
+    return members.select(F.col("node").alias("neighbour"), "label", "mass")
 
 
 def _sweep(

@@ -48,7 +48,7 @@ def frequent_pairs(sets: DataFrame, min_posts: int) -> DataFrame:
 
 
 def tag_word_counts(texts: DataFrame, min_joint_posts: int) -> DataFrame:
-    """``joint_posts`` per ``hashtag`` and ``word``, with the word's ``word_posts`` among ``texts``."""
+    """``joint_posts`` per ``hashtag`` and ``word``, with all of the word's ``word_posts``."""
     words = texts.withColumn("tags", distinct_tags("hashtags")).select(
         "tags", F.explode(F.array_distinct(extract_words("content"))).alias("word")
     )
@@ -56,7 +56,7 @@ def tag_word_counts(texts: DataFrame, min_joint_posts: int) -> DataFrame:
     tag_or_any = F.explode(F.array_append("tags", F.lit(None).cast("string")))
     counts = count_posts(words.select(tag_or_any.alias("hashtag"), "word"), "hashtag", "word")
     counts = materialize(counts.where(F.col("posts") >= min_joint_posts))
-    alone = counts.where(F.col("hashtag").isNull()).select("word", F.col("posts").alias("word_posts"))
+    alone = counts.where(F.col("hashtag").isNull()).drop("hashtag").toDF("word", "word_posts")
     joint = having(counts, "hashtag").withColumnRenamed("posts", "joint_posts")
     return lookup(joint, alone, ["word"])
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import persian_date_parts, tehran_clock, tehran_event_time, utc_clock
 from postflow.operators.messages import parse_tagged
 
-# What the boards show: one-hour windows every half hour, tags used more than twice in one, and
-# activity in this Persian year.
+# What the boards show: one-hour windows every half hour, tags used more than twice in one,
+# activity in this Persian year, and this many lines.
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "30 minutes"
 MIN_USES = 3
 BOARD_YEAR = "1400"
+HASHTAG_BOARD_LINES = 20
+ACTIVITY_BOARD_LINES = 10
 
 POSTS_VIEW = "tagged_posts"
 ACTIVITY_KEYS = ("persian_month", "persian_day", "sender_username")

@@ -11,7 +11,7 @@ from postflow.functions.json_values import (
     json_bytes,
 )
 from postflow.functions.text import null_if_empty
-from postflow.operators.parsing import computed_once, with_json
+from postflow.operators.parsing import computed_once, with_json_members
 from postflow.schemas import POST_FIELDS, RAW_PAYLOAD
 
 HTTP_OK = 200
@@ -31,14 +31,14 @@ REFUSED_ITEM = (
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``items`` to each good page, and to every other the ``page_fault`` that spoils it."""
     answered = F.col("status_code").eqNullSafe(HTTP_OK)
-    parsed = with_json(pages, "page", F.when(answered, F.col("body")), "struct<items: variant>")
+    parsed = with_json_members(pages, "page", F.when(answered, F.col("body")))
     fault = (
         F.when(~answered, "bad_status")
         .when(F.col("page").isNull(), "bad_body")
         .when(F.col("items").isNull(), "no_items")
     )
     return (
-        computed_once(parsed, items=as_elements(F.col("page.items")))
+        computed_once(parsed, items=as_elements(F.col("page")["items"]))
         .withColumn("page_fault", fault)
         .drop("page")
     )

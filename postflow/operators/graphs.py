@@ -45,7 +45,7 @@ def contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """The ``root`` and ``depth`` of each ``node``, given its ``parent``: a node, or null for a root.
+    """The ``root`` and ``depth`` of each ``node``, given its ``parent``, which a root lacks.
 
     Each step doubles how far a node has looked, so a chain of length n takes log n steps. Nodes
     whose chain runs into a cycle are left out; they are all that remains once a step finds no root.
@@ -59,11 +59,12 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     )
     finished: list[DataFrame] = []
     while True:
-        arrived, under_way = latest.agg(F.count_if("arrived"), F.count_if(~F.col("arrived"))).first()
-        onward = reduce(DataFrame.union, finished, latest).toDF("root", "next", "further", "arrived")
+        arrived, looked = latest.agg(F.count_if("arrived"), F.count("*")).first()
+        everyone = reduce(DataFrame.union, finished, latest)
         finished.append(latest.where("arrived"))
-        if not arrived or not under_way:
+        if arrived in (0, looked):
             return reduce(DataFrame.union, finished).drop("arrived")
+        onward = everyone.toDF("root", "next", "further", "arrived")
         jumped = lookup(latest.where(~F.col("arrived")).drop("arrived"), onward, ["root"])
         depth = F.col("depth") + F.col("further")
         latest = materialize(
@@ -101,7 +102,8 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     share = (F.col("weight") / F.col("strength")).alias("share")
     # A link without a share carries a node's own last two scores into its next sum.
     own = nodes.select("node", F.col("node").alias("neighbour"), F.lit(None).alias("share"))
-    flows = materialize(lookup(graph, nodes, ["node"]).select("node", "neighbour", share).union(own))
+    shares = lookup(graph, nodes, ["node"]).select("node", "neighbour", share)
+    flows = materialize(shares.union(own))
 
     scores = nodes.select("node", even.alias("score"), even.alias("before"))
     spread = repeated_lookup(flows, scores, ["node"])

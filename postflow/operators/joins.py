@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if their measured size allows it."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup(
     facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -61,17 +66,23 @@ def repeated_lookup(
     return join_by_lane
 
 
-def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``known``; both sides hold each key once.
+def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What a join needs of ``table`` to find the keys in ``wanted``, which is read twice.
 
-    Few rows against a large table is the usual case of an incremental load. The table is then
-    scanned for those keys, not shuffled. ``rows`` is read more than once.
+    Few keys against a large table is the usual case of an incremental load. The table is then
+    filtered as it is scanned, so that only the matches are shuffled.
     """
-    keys = list(keys)
-    wanted, known = rows.select(*keys), known.select(*keys)
     if fits_broadcast(wanted):
-        known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
-    return rows.join(known, keys, "left_anti")
+        return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return table
+
+
+def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows``, which are read more than once, whose key is not in ``known``.
+
+    Both sides hold each key once.
+    """
+    return rows.join(narrowed_to(known.select(*keys), rows.select(*keys)), list(keys), "left_anti")
 
 
 def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.clock import format_send_time, parse_send_time
+from postflow.functions.clock import format_send_time, parse_persian_clock, parse_send_time
 from postflow.functions.json_values import as_json_string, as_members, json_bytes, utf8_text
 from postflow.functions.text import extract_hashtags, join_tags, null_if_empty, split_tags
-from postflow.operators.parsing import computed_once, with_json
+from postflow.operators.parsing import computed_once, with_json_fields, with_json_members
 from postflow.schemas import LOG_ORDER, MESSAGE_COLUMNS, POST_FIELDS, RAW_PAYLOAD, TAGGED_FIELDS
 
 
@@ -28,7 +28,7 @@ def parse_tagged(messages: DataFrame, *columns: str) -> DataFrame:
         values["hashtags"] = values["hashtags"].try_cast("array<string>")
     if "send_time" in values:
         values["sent_at"] = parse_send_time(values["send_time"])
-    parsed = _with_value(messages, "post", f"struct<{fields}>")
+    parsed = with_json_fields(messages, "post", _value_text(), fields)
     return computed_once(parsed, readable=post.isNotNull(), **values).drop("post")
 
 
@@ -37,7 +37,7 @@ def parse_raw(messages: DataFrame) -> DataFrame:
     members = {**POST_FIELDS, "raw_data": RAW_PAYLOAD}
     fields = ", ".join(f"`{name}`: string" for name in members.values())
     return (
-        _with_value(messages, "post", f"struct<{fields}>")
+        with_json_fields(messages, "post", _value_text(), fields)
         .withColumns({column: F.col("post")[name] for column, name in members.items()})
         .drop("post")
     )
@@ -48,12 +48,9 @@ def parse_payloads(messages: DataFrame, *columns: str) -> DataFrame:
 
     ``payload`` maps the names of the payload's members to their values.
     """
-    fields = ", ".join(
-        f"`{name}`: variant" for name in (*(POST_FIELDS[name] for name in columns), RAW_PAYLOAD)
-    )
     post = F.col("post")
     parsed = computed_once(
-        _with_value(messages, "post", f"struct<{fields}>"),
+        with_json_members(messages, "post", _value_text()),
         payload=as_members(post[RAW_PAYLOAD]),
         **{name: as_json_string(post[POST_FIELDS[name]]) for name in columns},
     )
@@ -67,9 +64,7 @@ def tag_messages(messages: DataFrame) -> DataFrame:
     ``reason``.
     """
     members = F.col("members")
-    parsed = computed_once(
-        _with_value(messages, "post", "variant"), members=as_members(F.col("post"))
-    )
+    parsed = with_json_members(messages, "members", _value_text())
     fault = (
         F.when(members.isNull(), "corrupt")
         .when(~F.map_contains_key(members, RAW_PAYLOAD), "no_payload")
@@ -82,12 +77,9 @@ def tag_messages(messages: DataFrame) -> DataFrame:
         "msg_key": members["id"].cast("string").cast("binary"),
         "msg_value": json_bytes(F.map_concat(kept, F.create_map(F.lit("hashtags"), tags))),
     }
-    sound = F.col("reason").isNull()
-    return (
-        computed_once(parsed, reason=fault)
-        .withColumns({name: F.when(sound, new).otherwise(F.col(name)) for name, new in tagged.items()})
-        .select(*MESSAGE_COLUMNS, "reason")
-    )
+    outcome = {name: F.nvl2("reason", name, new) for name, new in tagged.items()}
+    judged = computed_once(parsed, reason=fault)
+    return judged.withColumns(outcome).select(*MESSAGE_COLUMNS, "reason")
 
 
 def unusable_reason() -> Column:
@@ -100,6 +92,12 @@ def unusable_reason() -> Column:
     )
 
 
+def message_fault() -> Column:
+    """The first fault of a parsed tagged message, tags and key included; null if it is sound."""
+    keyed_by_id = F.col("msg_key").eqNullSafe(F.col("post_id").cast("binary"))
+    return unusable_reason().when(_has_unfit_tags(), "bad_tags").when(~keyed_by_id, "key_mismatch")
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows against which there is no ``reason``."""
     return rows.where(F.col("reason").isNull()).drop("reason")
@@ -126,18 +124,42 @@ def as_stored_posts(parsed: DataFrame) -> DataFrame:
 
 def as_tagged_messages(posts: DataFrame) -> DataFrame:
     """Stored posts as tagged messages that are logged now; each task writes one log partition."""
-    fields = posts.withColumns(
-        {"send_time": format_send_time("send_time"), "hashtags": split_tags("hashtags")}
-    )
+    placed = {
+        "log_partition": F.spark_partition_id().cast("bigint"),
+        "log_offset": F.monotonically_increasing_id(),
+        "logged_at": F.current_timestamp(),
+    }
+    return _encoded(posts.withColumns({"hashtags": split_tags("hashtags"), **placed}))
+
+
+def mend_messages(messages: DataFrame) -> DataFrame:
+    """Sound versions of those faulty tagged messages that hold what it takes to mend them.
+
+    The key is set from the id, unfit tags are extracted again from the content, and a bad send
+    time gives way to the minute that the Persian clock names.
+    """
+    faulty = parse_tagged(messages).where(message_fault().isNotNull())
+    tags = F.when(_has_unfit_tags(), extract_hashtags("content")).otherwise(F.col("hashtags"))
+    mended = {
+        "post_id": null_if_empty("post_id"),
+        "send_time": F.coalesce("sent_at", parse_persian_clock("send_time_persian")),
+        "hashtags": tags,
+    }
+    return _encoded(faulty.withColumns(mended).dropna(subset=list(mended)))
+
+
+def _encoded(posts: DataFrame) -> DataFrame:
+    """Posts with an instant, an array of tags and a log order, as tagged messages."""
+    fields = posts.withColumn("send_time", format_send_time("send_time"))
     value = F.struct(*[F.col(column).alias(name) for column, name in TAGGED_FIELDS.items()])
-    return fields.select(
-        F.col("post_id").cast("binary").alias("msg_key"),
-        json_bytes(value).alias("msg_value"),
-        F.spark_partition_id().cast("bigint").alias("log_partition"),
-        F.monotonically_increasing_id().alias("log_offset"),
-        F.current_timestamp().alias("logged_at"),
-    )
+    key = F.col("post_id").cast("binary")
+    return fields.select(key.alias("msg_key"), json_bytes(value).alias("msg_value"), *LOG_ORDER)
+
+
+def _has_unfit_tags() -> Column:
+    holds_null = F.size(F.array_compact("hashtags")) < F.size("hashtags")
+    return F.col("hashtags").isNull() | holds_null
 
 
-def _with_value(messages: DataFrame, name: str, data_type: str) -> DataFrame:
-    return with_json(messages, name, utf8_text(F.col("msg_value")), data_type)
+def _value_text() -> Column:
+    return utf8_text(F.col("msg_value"))

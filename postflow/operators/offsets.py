@@ -7,7 +7,7 @@ from postflow.operators.ranking import last_per_key
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
-    """Each consumer's latest ``next_offset`` per partition; after a rewind it is not the highest."""
+    """Each consumer's latest ``next_offset`` per partition; after a rewind, not the highest."""
     keys = ["consumer_name", "topic_name", "log_partition"]
     return last_per_key(commits, keys, ["committed_at", "next_offset"]).drop("committed_at")
 

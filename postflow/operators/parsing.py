@@ -20,20 +20,37 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add ``text`` parsed as ``data_type``: a struct of string and variant fields, or a variant.
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a struct of some members of a JSON object; null unless ``text`` is exactly one object.
 
-    The column is null unless the text is exactly one complete JSON value of that shape. A string
-    field reads any other value as its compact JSON text. Of two members with one name the last
-    counts; variants follow that rule only under a session setting, which this turns on.
+    A string field reads any other value as its compact JSON text. Other members are not decoded.
     """
+    _let_last_member_count(rows)
+    framed = F.concat(F.lit('{"values":'), _framed(text), F.lit("}"))
+    frame = F.from_json(framed, f"values array<struct<{fields}>>, unreadable string", _STRICT_JSON)
+    complete = F.col("_frame.unreadable").isNull() & (F.size("_frame.values") == 2)
+    value = F.when(complete, F.get("_frame.values", 0))
+    return computed_once(rows, _frame=frame).withColumn(name, value).drop("_frame")
+
+
+def with_json_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a map of all members of a JSON object; null unless ``text`` is exactly one object.
+
+    The values are variants, which keep their JSON type and tell a null from an absent member.
+    """
+    _let_last_member_count(rows)
+    second, third = (F.try_variant_get("_frame", f"$[{place}]", "variant") for place in (1, 2))
+    members = F.try_variant_get("_frame", "$[0]", "map<string, variant>")
+    framed = computed_once(rows, _frame=F.try_parse_json(_framed(text)))
+    value = F.when(second.isNotNull() & third.isNull(), members)
+    return computed_once(framed, **{name: value}).drop("_frame")
+
+
+def _framed(text: Column) -> Column:
+    """Spark stops reading after the first value. In an array, anything that trails it shows."""
+    return F.concat(F.lit("["), text, F.lit(",null]"))
+
+
+def _let_last_member_count(rows: DataFrame) -> None:
+    """Without this session setting, a variant refuses an object that repeats a member's name."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. Framing makes anything that trails it an error.
-    framed = F.concat(F.lit('{"framed":['), text, F.lit(",null]}"))
-    frame = F.from_json(framed, f"framed array<{data_type}>, unreadable string", _STRICT_JSON)
-    complete = F.col("_frame.unreadable").isNull() & (F.size("_frame.framed") == 2)
-    return (
-        computed_once(rows, _frame=frame)
-        .withColumn(name, F.when(complete, F.get("_frame.framed", 0)))
-        .drop("_frame")
-    )

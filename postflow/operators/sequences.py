@@ -9,10 +9,10 @@ within a chunk, and one summary row per key and chunk carries the state across t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from postflow.session import cached, materialize
+from postflow.session import cached, materialize, shuffle_partitions
 
 _CHUNK = "_chunk"
 
@@ -39,7 +39,7 @@ def with_earlier_max(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str
 ) -> DataFrame:
-    """Add a struct ``previous`` with ``order`` and ``columns`` of the row before in the same key."""
+    """Add a struct ``previous`` with the ``order`` and ``columns`` of the key's preceding row."""
     return with_earlier_max(rows, keys, order, F.struct(*order, *columns), "previous")
 
 
@@ -50,7 +50,8 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
         _CHUNK, F.coalesce(F.sum("count").over(_earlier([], [_CHUNK])), F.lit(0)).alias("_offset")
     )
     within = F.row_number().over(Window.partitionBy(_CHUNK).orderBy(*order))
-    return chunked.join(offsets, _CHUNK).select(*rows.columns, (F.col("_offset") + within).alias(name))
+    position = F.col("_offset") + within
+    return chunked.join(offsets, _CHUNK).select(*rows.columns, position.alias(name))
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -107,8 +108,10 @@ def _cut_into_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     # The cuts come from a sample, so they are fixed by materializing before anything reads them.
     with cached(rows):
         ranges = rows.repartitionByRange(*keys, *order)
-        return materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+        chunked = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+    # Hashing the chunk numbers would give some tasks several chunks and others none.
+    return chunked.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -111,7 +111,8 @@ def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
     small = lookup(pairs.where(is_small), arrays, ["owner"])
     small = lookup(small, arrays.toDF("neighbour", "theirs"), ["neighbour"])
-    shared = small.select(*pairs.columns, F.size(F.array_intersect("own", "theirs")).alias("shared"))
+    in_both = F.array_intersect("own", "theirs")
+    shared = small.select(*pairs.columns, F.size(in_both).alias("shared"))
     large = pairs.where(~is_small)
     if large.isEmpty():
         return shared

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, time_slot
 from postflow.functions.text import digest, has_tags, squeeze_white_space
 from postflow.operators.joins import lookup
-from postflow.operators.posts import count_posts, having
+from postflow.operators.posts import having
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
@@ -34,9 +34,9 @@ def find_campaigns(
         F.max("ended_at").alias("ended_at"),
         F.sum("posts").alias("posts"),
     ]
+    slot = time_slot("send_time", max_gap_seconds).alias("slot")
     visits = materialize(
-        texts.groupBy("text", time_slot("send_time", max_gap_seconds).alias("slot"), "sender_username")
-        .agg(
+        texts.groupBy("text", slot, "sender_username").agg(
             F.min("send_time").alias("started_at"),
             F.max("send_time").alias("ended_at"),
             F.count("*").alias("posts"),
@@ -59,8 +59,9 @@ def find_campaigns(
         .agg(*totals, F.count_distinct("sender_username").alias("senders"))
         .where(F.col("senders") >= min_senders)
     )
-    wordings = lookup(texts.select("text", "shared_text", "post_id"), waves.select("text"), ["text"], "left_semi")
-    return waves.join(wordings.drop("post_id").distinct(), "text").select(
+    copies = texts.select("text", "shared_text", "post_id")
+    wordings = lookup(copies, waves.select("text"), ["text"], "left_semi").drop("post_id")
+    return lookup(waves, materialize(wordings.distinct()), ["text"]).select(
         "shared_text", "started_at", "ended_at", "posts", "senders"
     )
 
@@ -76,19 +77,25 @@ def find_co_posters(posts: DataFrame) -> DataFrame:
     Of two texts that a pair shares, the less crowded is the most crowded text of neither sender.
     So every pair can be found with each sender's most crowded text left out, and a text that a
     whole crowd copies is only checked for the pairs found elsewhere. No pair is lost.
+
+    Until the end, side ``a`` of a pair is the sender with fewer sightings. Checks walk that side,
+    so a sender who posts all the time does not make each of their pairs costly.
     """
     sightings = _shared_sightings(posts)
-    most_crowded = materialize(
-        sightings.groupBy("sender").agg(F.max_by("text", F.struct("crowd", "text")).alias("top_text"))
+    senders = sightings.groupBy("sender").agg(
+        F.max_by("text", F.struct("crowd", "text")).alias("top_text"), F.count("*").alias("busy")
     )
-    sightings = materialize(lookup(sightings, most_crowded, ["sender"]))
+    sightings = materialize(lookup(sightings, materialize(senders), ["sender"]))
     found = materialize(_match_all(sightings.where(F.col("text") != F.col("top_text"))))
     to_check = found.select("sender_a", "sender_b", F.explode("top_texts").alias("text")).distinct()
     closest = F.floor(F.min("apart") / MICROS_PER_SECOND)
     return (
         found.drop("top_texts")
         .unionByName(_match_given(materialize(to_check), sightings))
-        .groupBy("sender_a", "sender_b")
+        .groupBy(
+            F.least("sender_a", "sender_b").alias("sender_a"),
+            F.greatest("sender_a", "sender_b").alias("sender_b"),
+        )
         .agg(F.count("*").alias("shared_texts"), closest.alias("closest_seconds"))
         .where(F.col("shared_texts") >= 2)
     )
@@ -125,7 +132,11 @@ def _shared_sightings(posts: DataFrame) -> DataFrame:
     )
     shared = (
         sightings.groupBy("text", "slot")
-        .agg(F.count("*").alias("crowd"), F.min("sender").alias("one"), F.max("sender").alias("other"))
+        .agg(
+            F.count("*").alias("crowd"),
+            F.min("sender").alias("one"),
+            F.max("sender").alias("other"),
+        )
         .groupBy("text")
         .agg(F.max("crowd").alias("crowd"), (F.min("one") != F.max("other")).alias("is_shared"))
         .where("is_shared")
@@ -142,7 +153,7 @@ def _match_all(sightings: DataFrame) -> DataFrame:
     return _closest(
         _in_adjacent_slots(left)
         .join(right, ["text", "slot", "lane"])
-        .where(F.col("sender_a") < F.col("sender_b"))
+        .where(F.struct("busy_a", "sender_a") < F.struct("busy_b", "sender_b"))
         .withColumn("top_texts", F.array("top_text_a", "top_text_b")),
         "top_texts",
     )
@@ -150,12 +161,12 @@ def _match_all(sightings: DataFrame) -> DataFrame:
 
 def _match_given(wanted: DataFrame, sightings: DataFrame) -> DataFrame:
     """The same as ``_match_all``, for the ``wanted`` combinations of text and pair only."""
-    left = wanted.join(_side(sightings, "a"), ["text", "sender_a"])
-    return _closest(lookup(_in_adjacent_slots(left), _side(sightings, "b"), ["text", "sender_b", "slot"]))
+    left = _in_adjacent_slots(wanted.join(_side(sightings, "a"), ["text", "sender_a"]))
+    return _closest(lookup(left, _side(sightings, "b"), ["text", "sender_b", "slot"]))
 
 
 def _side(sightings: DataFrame, side: str) -> DataFrame:
-    names = {name: f"{name}_{side}" for name in ("sender", "times", "top_text")}
+    names = {name: f"{name}_{side}" for name in ("sender", "times", "top_text", "busy")}
     return sightings.drop("crowd").withColumnsRenamed(names)
 
 

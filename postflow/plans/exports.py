@@ -58,6 +58,11 @@ def write_hashtag_index(posts: DataFrame, path: str) -> FolderTable:
     return index
 
 
+def posts_with_tag(spark: SparkSession, path: str, hashtag: str) -> DataFrame:
+    """One tag's entries in the index at ``path``."""
+    return FolderTable(spark, path, INDEX_ENTRY).read().where(F.col("hashtag") == hashtag)
+
+
 def post_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table for looking up posts by tag, and return it."""
     posts = read_table(spark, data_dir, "stored_posts")

@@ -179,7 +179,8 @@ def typical_words(posts: DataFrame, limit: int = 5, min_joint_posts: int = 5) ->
     joint = tag_word_counts(texts, min_joint_posts)
     best = top_per_key(joint, ["hashtag"], order, limit, "word_rank")
     all_posts = texts.agg(F.count("*").cast("double")).scalar()
-    lift = F.col("joint_posts") * all_posts / (F.col("tag_posts").cast("double") * F.col("word_posts"))
+    by_chance = F.col("tag_posts").cast("double") * F.col("word_posts")
+    lift = F.col("joint_posts") * all_posts / by_chance
     return best.join(count_posts(post_tags(texts), "hashtag", name="tag_posts"), "hashtag").select(
         "hashtag", "word_rank", "word", "joint_posts", lift.alias("lift")
     )

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.clock import utc_day
 from postflow.functions.json_values import json_type
 from postflow.operators.counts import (
+    ACTIVITY_BOARD_LINES,
     BOARD_YEAR,
+    HASHTAG_BOARD_LINES,
+    MIN_USES,
     USER_ACTIVITY,
     activity_board_order,
     count_hashtag_windows,
     hashtag_board_order,
     query_posts,
+    sliding_window,
     timed_posts,
     with_post_times,
 )
@@ -23,9 +28,6 @@ from postflow.session import materialize, work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
 
-HASHTAG_BOARD_LINES = 20
-ACTIVITY_BOARD_LINES = 10
-
 
 def derive_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tagged message its instant, Tehran time and Persian year, month and day."""
@@ -55,6 +57,33 @@ def user_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YE
     return top_lines(activity, activity_board_order(), ACTIVITY_BOARD_LINES)
 
 
+def measure_inflation(messages: DataFrame) -> DataFrame:
+    """Per Tehran day, the lines of the hashtag board and those that only repeats put there.
+
+    ``uses`` sums what the lines show, and ``posts`` what they would show by distinct ids.
+    """
+    uses = timed_posts(messages, "post_id", "hashtags").withColumn(
+        "hashtag", F.explode(F.array_compact("hashtags"))
+    )
+    return (
+        uses.groupBy(sliding_window(), "hashtag")
+        .agg(F.count("*").alias("uses"), F.count_distinct("post_id").alias("posts"))
+        .where(F.col("uses") >= MIN_USES)
+        .groupBy(utc_day("window.start").alias("window_day"))
+        .agg(
+            F.count("*").alias("board_lines"),
+            F.count_if(F.col("posts") < MIN_USES).alias("inflated_lines"),
+            F.sum("uses").alias("uses"),
+            F.sum("posts").alias("posts"),
+        )
+    )
+
+
+def hashtag_board_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how much of the hashtag board comes from counting the same posts again."""
+    return measure_inflation(read_table(spark, data_dir, "tagged_messages"))
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each post as it first arrived, with how often and over what time it was delivered."""
     columns = ("post_id", "content", "send_time", "sender_username", "hashtags")

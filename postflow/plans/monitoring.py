@@ -22,6 +22,7 @@ from postflow.sources.snapshots import read_table
 TOPIC_NAMES = ("raw_messages", "tagged_messages")
 TOPIC_PARTITION = ("topic_name", "log_partition")
 LATENESS_ALLOWANCE_SECONDS = 600
+OFFSET_BLOCK_BITS = 8
 
 
 def log_entries(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,15 +35,16 @@ def log_entries(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def find_offset_gaps(entries: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between neighbouring messages of a partition."""
-    neighbours = with_previous(entries, TOPIC_PARTITION, ["log_offset"], "logged_at")
-    first_missing = F.col("previous.log_offset") + 1
-    return neighbours.where(F.col("log_offset") > first_missing).select(
+    stretches = _unbroken_stretches(entries)
+    neighbours = with_previous(stretches, TOPIC_PARTITION, ["first"], "last", "last_logged_at")
+    first_missing = F.col("previous.last") + 1
+    return neighbours.where(F.col("first") > first_missing).select(
         *TOPIC_PARTITION,
         first_missing.alias("first_missing"),
-        (F.col("log_offset") - 1).alias("last_missing"),
-        (F.col("log_offset") - first_missing).alias("missing_count"),
-        F.col("previous.logged_at").alias("logged_before"),
-        F.col("logged_at").alias("logged_after"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - first_missing).alias("missing_count"),
+        F.col("previous.last_logged_at").alias("logged_before"),
+        F.col("first_logged_at").alias("logged_after"),
     )
 
 
@@ -148,5 +150,31 @@ def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_polls(read_table(spark, data_dir, "feed_pages"))
 
 
+def _unbroken_stretches(entries: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` offsets of stretches without a hole, and when they were logged.
+
+    Holes are rare, so most blocks of offsets are summed up into one stretch before any shuffle.
+    Only in a block with a hole does each message stand for itself.
+    """
+    entries = entries.withColumn("block", F.shiftright("log_offset", OFFSET_BLOCK_BITS))
+    keys = [*TOPIC_PARTITION, "block"]
+    blocks = materialize(
+        entries.groupBy(*keys).agg(
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.min_by("logged_at", "log_offset").alias("first_logged_at"),
+            F.max_by("logged_at", "log_offset").alias("last_logged_at"),
+            (F.count("*") <= F.max("log_offset") - F.min("log_offset")).alias("has_hole"),
+        )
+    )
+    singles = lookup(entries, blocks.where("has_hole").select(*keys), keys, "left_semi")
+    singles = singles.select(
+        *keys,
+        *[F.col("log_offset").alias(end) for end in ("first", "last")],
+        *[F.col("logged_at").alias(f"{end}_logged_at") for end in ("first", "last")],
+    )
+    return blocks.where(~F.col("has_hole")).drop("has_hole").unionByName(singles)
+
+
 def _snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_entries({name: read_table(spark, data_dir, name) for name in TOPIC_NAMES})

@@ -9,14 +9,15 @@ from postflow.functions.clock import PERSIAN_CLOCK_FORM, persian_clock
 from postflow.functions.json_values import member
 from postflow.functions.text import distinct_tags, matches_whole, trim_controls
 from postflow.operators.feed import REFUSED_ITEM, parse_pages, screen_items
-from postflow.operators.messages import accepted, parse_tagged, rejected
+from postflow.operators.messages import accepted, mend_messages, parse_tagged, rejected
 from postflow.operators.parsing import computed_once
 from postflow.operators.posts import having
-from postflow.schemas import TAGGED_FIELDS
+from postflow.schemas import LOG_POSITION, TAGGED_FIELDS
 from postflow.session import work_folder
 from postflow.sources.archive import data_files, records_in
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
+from postflow.sources.topics import FolderTopic
 
 
 def quarantine_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,16 @@ def quarantine_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().drop("fetched_at", "refused_text")
 
 
+def repair_tagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the faulty tagged messages that can be mended, publish them, and list the outcome."""
+    topic = FolderTopic(spark, work_folder(spark, "mended"))
+    topic.publish(mend_messages(read_table(spark, data_dir, "tagged_messages")))
+    published = parse_tagged(topic.read(), "post_id", "send_time", "hashtags")
+    return published.select(
+        *LOG_POSITION, "post_id", F.col("sent_at").alias("send_time"), "hashtags"
+    )
+
+
 def post_checks() -> dict[str, Column]:
     """The condition under which a stored post fails each check. An unknown outcome passes."""
     content, hashtags = F.col("content"), F.col("hashtags")
@@ -43,7 +54,7 @@ def post_checks() -> dict[str, Column]:
 
 
 def run_checks(posts: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """One row per check with its failures and the first failing id, from one pass over ``posts``."""
+    """One row per check with its failures and the first failing id, from a single pass."""
     outcomes = posts.select("post_id", *[fails.alias(name) for name, fails in checks.items()])
     summaries = [
         F.struct(
@@ -107,13 +118,14 @@ def reconcile_ids(stages: dict[str, DataFrame]) -> DataFrame:
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace post ids through all five stages, to see how many are stuck, lost or multiplied."""
     pages = parse_pages(read_table(spark, data_dir, "feed_pages"))
+    files = data_files(read_table(spark, data_dir, "archive_files"))
     item_ids = F.transform("items", lambda item: member(item, "id").cast("string"))
     return reconcile_ids(
         {
             "feed": pages.select(F.explode(item_ids).alias("post_id")),
             "raw": parse_tagged(read_table(spark, data_dir, "raw_messages"), "post_id"),
             "tagged": parse_tagged(read_table(spark, data_dir, "tagged_messages"), "post_id"),
-            "archive": accepted(records_in(data_files(read_table(spark, data_dir, "archive_files")))),
+            "archive": accepted(records_in(files)),
             "stored": read_table(spark, data_dir, "stored_posts"),
         }
     )

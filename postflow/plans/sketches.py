@@ -27,12 +27,13 @@ QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 
 
 def daily_reach_sketches(posts: DataFrame) -> DataFrame:
-    """Per tag and Tehran day, the posts and a HyperLogLog sketch of their senders of at most 8 KB."""
+    """Per tag and Tehran day, the posts and a HyperLogLog sketch of their senders, 8 KB at most."""
     return (
         post_tags(dated(having(posts, "sender_username")), "send_day", _sender_hash())
         .groupBy("hashtag", "send_day")
         .agg(
-            F.count("*").alias("posts"), F.hll_sketch_agg("sender", SKETCH_LOG_SIZE).alias("senders")
+            F.count("*").alias("posts"),
+            F.hll_sketch_agg("sender", SKETCH_LOG_SIZE).alias("senders"),
         )
     )
 
@@ -40,7 +41,8 @@ def daily_reach_sketches(posts: DataFrame) -> DataFrame:
 def combine_reach(sketches: DataFrame) -> DataFrame:
     """Posts and estimated senders per tag and week, and per tag overall with a null week."""
     weekly = sketches.withColumn("week_start", week_start("send_day"))
-    return weekly.groupingSets([["hashtag", "week_start"], ["hashtag"]], "hashtag", "week_start").agg(
+    keys = ["hashtag", "week_start"]
+    return weekly.groupingSets([keys, ["hashtag"]], *keys).agg(
         F.sum("posts").alias("posts"),
         F.hll_sketch_estimate(F.hll_union_agg("senders")).alias("senders_estimate"),
     )
@@ -137,7 +139,8 @@ def similar_senders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_ids(messages: DataFrame, summary: DataFrame) -> DataFrame:
     """Each id among ``messages`` with its copies, and whether it may be in the ``summary``."""
     ids = parse_tagged(messages, "post_id").where(F.col("post_id") != "")
-    return probe_filter(count_posts(ids, "post_id", name="copies"), "post_id", summary, "maybe_stored")
+    copies = count_posts(ids, "post_id", name="copies")
+    return probe_filter(copies, "post_id", summary, "maybe_stored")
 
 
 def stored_id_filter_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.clock import tehran_day
+from postflow.functions.clock import parse_persian_clock, tehran_day
 from postflow.functions.text import extract_hashtags, join_tags, named_tags, null_if_empty
-from postflow.operators.joins import missing_from
+from postflow.operators.joins import broadcast_if_small, missing_from, narrowed_to
 from postflow.operators.messages import (
     accepted,
     as_stored_posts,
@@ -16,69 +16,80 @@ from postflow.operators.messages import (
 )
 from postflow.operators.posts import count_posts, daily_tag_counts, having
 from postflow.operators.ranking import first_per_key, last_per_key
-from postflow.schemas import LOG_ORDER, REJECTED_MESSAGE, STORED_POST, TAGGED_FIELDS
+from postflow.schemas import LOG_ORDER, REJECTED_MESSAGE, TAGGED_FIELDS
 from postflow.session import cached, materialize, work_folder
-from postflow.sources.commits import DayTable, FolderTable, KeyedTable
-from postflow.sources.snapshots import read_table
+from postflow.sources.commits import DayTable, FolderTable
+from postflow.sources.posts_table import PostsFolder
+from postflow.sources.snapshots import copy_of_posts, read_table
 
 DAILY_COUNT = "send_day date, hashtag string, posts bigint, added_posts bigint"
 COUNTED_POST = "post_id string, send_day date, tags array<string>"
 
 
-def editable_posts(spark: SparkSession, path: str) -> KeyedTable:
-    """A posts table in a folder, opened so that its rows can be replaced."""
-    return KeyedTable(spark, path, STORED_POST, ["post_id"])
+def merge_latest(messages: DataFrame, folder: str, table: PostsFolder) -> DataFrame:
+    """Merge each post's last usable message into ``table``, and set unusable messages aside.
 
-
-def merge_latest(messages: DataFrame, table: KeyedTable, set_aside: FolderTable) -> DataFrame:
-    """Merge each post's last usable message into ``table``, in one commit.
-
-    Only rows that differ are written. Returns their ``post_id`` and ``merge_action``.
+    Only rows that differ are written, in one commit. Returns their id and ``merge_action``.
     """
+    set_aside = FolderTable(table.spark, f"{folder}/rejected", REJECTED_MESSAGE)
     with cached(screen(parse_tagged(messages), unusable_reason())) as screened:
         set_aside.replace(rejected(screened))
-        latest = (
+        latest = materialize(
             last_per_key(as_stored_posts(accepted(screened)), ["post_id"], LOG_ORDER)
             .withColumn("hashtags", null_if_empty("hashtags"))
             .select(*TAGGED_FIELDS)
         )
-        whole_row = F.struct(*TAGGED_FIELDS)
-        stored = table.read().select("post_id", whole_row.alias("stored"))
-        action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-        changes = materialize(
-            latest.join(stored, "post_id", "left")
-            .where(~whole_row.eqNullSafe(F.col("stored")))
-            .select(*TAGGED_FIELDS, action.alias("merge_action"))
-        )
-    if not changes.isEmpty():
-        table.upsert(changes)
-    return changes.select("post_id", "merge_action")
+    whole_row = F.struct(*TAGGED_FIELDS)
+    stored = narrowed_to(table.read(), latest.select("post_id"))
+    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    changes = (
+        latest.join(stored.select("post_id", whole_row.alias("stored")), "post_id", "left")
+        .where(~whole_row.eqNullSafe(F.col("stored")))
+        .select(*TAGGED_FIELDS, action.alias("merge_action"))
+    )
+    return _apply(changes, table).select("post_id", "merge_action")
 
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest version of each post into a copy of the posts table, and return it."""
-    table = _copy_of_posts(spark, data_dir)
-    set_aside = FolderTable(spark, work_folder(spark, "rejected"), REJECTED_MESSAGE)
-    actions = merge_latest(read_table(spark, data_dir, "tagged_messages"), table, set_aside)
-    return table.read().join(actions, "post_id", "left").fillna({"merge_action": "unchanged"})
+    table, messages = copy_of_posts(spark, data_dir), read_table(spark, data_dir, "tagged_messages")
+    actions = merge_latest(messages, work_folder(spark, "merge"), table)
+    merged = table.read().join(broadcast_if_small(actions), "post_id", "left")
+    return merged.fillna({"merge_action": "unchanged"})
 
 
-def repair_hashtags(table: KeyedTable) -> DataFrame:
+def repair_hashtags(table: PostsFolder) -> DataFrame:
     """Extract the tags of every post again, store them where they differ, and list the repairs."""
     extracted = F.coalesce(join_tags(extract_hashtags("content")), F.lit(""))
-    repairs = materialize(
+    repairs = (
         having(table.read(), "content")
         .where(F.coalesce("hashtags", F.lit("")) != extracted)
         .withColumns({"old_hashtags": F.col("hashtags"), "hashtags": null_if_empty(extracted)})
     )
-    if not repairs.isEmpty():
-        table.upsert(repairs)
-    return repairs.select("post_id", "old_hashtags", F.col("hashtags").alias("new_hashtags"))
+    return _apply(repairs, table).select(
+        "post_id", "old_hashtags", F.col("hashtags").alias("new_hashtags")
+    )
 
 
 def backfill_stored_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair lost and wrong tags in a copy of the posts table, and list the repairs."""
-    return repair_hashtags(_copy_of_posts(spark, data_dir))
+    return repair_hashtags(copy_of_posts(spark, data_dir))
+
+
+def repair_send_times(table: PostsFolder) -> DataFrame:
+    """Give posts without a send time the minute that their Persian clock names, and list them.
+
+    Every report by day or hour leaves such posts out.
+    """
+    untimed = table.read().where(F.col("send_time").isNull())
+    recovered = untimed.withColumn("send_time", parse_persian_clock("send_time_persian"))
+    repairs = _apply(having(recovered, "send_time"), table)
+    return repairs.select("post_id", "send_time_persian", "send_time")
+
+
+def backfill_send_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover lost send times from the Persian clock, in a copy of the posts table."""
+    return repair_send_times(copy_of_posts(spark, data_dir))
 
 
 class DailyHashtagCounts:
@@ -114,9 +125,9 @@ class DailyHashtagCounts:
         if not new.isEmpty():
             self._ledger.append(new)
         applied = self.counts.tokens()
-        for token, commit in self._ledger.tokens().items():
-            if token not in applied:
-                self._add(self._ledger.read_commits([commit]), token)
+        for commit in self._ledger.commits():
+            if commit.token not in applied:
+                self._add(self._ledger.read_commits([commit]), commit.token)
 
     def _add(self, posts: DataFrame, token: str) -> None:
         uses = posts.select("send_day", F.explode("tags").alias("hashtag"))
@@ -141,7 +152,9 @@ def refresh_daily_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFram
     return daily.counts.read()
 
 
-def _copy_of_posts(spark: SparkSession, data_dir: str) -> KeyedTable:
-    table = editable_posts(spark, work_folder(spark, "posts"))
-    table.replace(read_table(spark, data_dir, "stored_posts"))
-    return table
+def _apply(changes: DataFrame, table: PostsFolder) -> DataFrame:
+    """Store the changed posts, if there are any, and return them."""
+    changes = materialize(changes)
+    if not changes.isEmpty():
+        table.upsert(changes)
+    return changes

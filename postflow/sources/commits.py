@@ -1,15 +1,17 @@
-"""Parquet tables that change atomically, so that a failed or repeated write does no harm.
+"""Folders that a failed or repeated write cannot harm.
 
-Spark writes each change into a hidden folder, which is then renamed to the next numbered
-``commit=...`` folder. A commit carries a token, and a write whose token is already there is
-skipped; that makes a replayed micro-batch harmless. Commits are never changed or removed.
+Spark's file sink gives that guarantee to a stream with one appended output. Jobs with several
+outputs, or with rows that change, write each batch into a hidden folder instead and then rename it
+to the next numbered ``commit=...`` folder. A commit carries a token, and a write whose token is
+already there is skipped. Commits are never changed or removed.
 
-Like Spark's own streaming checkpoints, a table needs one writer at a time and a file system that
-renames atomically.
+Like Spark's streaming checkpoints, this needs one writer at a time and an atomic rename.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,31 @@ from postflow.sources.storage import Folder
 COMMIT = "commit"
 MAX_LIVE_COMMITS = 32
 
-_ADDS = "adds"
-_REPLACES = "replaces"
+
+class Effect(StrEnum):
+    """What the rows of a commit do to those before them."""
+
+    ADDS = auto()
+    CHANGES = auto()
+    REPLACES = auto()
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished write. All of it is spelled out in the name of its folder."""
+
+    number: int
+    effect: Effect
+    token: str
+
+    @property
+    def name(self) -> str:
+        return f"{COMMIT}={self.number:010d}-{self.effect}-{self.token}"
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        number, effect, token = name.removeprefix(f"{COMMIT}=").split("-", 2)
+        return cls(int(number), Effect(effect), token)
 
 
 class CommitFolder:
@@ -32,42 +57,40 @@ class CommitFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def commits(self) -> list[str]:
-        """The names of all commits, oldest first."""
-        return [name for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        return [Commit.named(name) for name in self.folder.names(f"{COMMIT}=")]
 
-    def tokens(self) -> dict[str, str]:
-        """The names of all commits by their tokens, oldest first."""
-        return {_token(name): name for name in self.commits()}
+    def tokens(self) -> set[str]:
+        return {commit.token for commit in self.commits()}
 
-    def live_commits(self) -> list[str]:
+    def live_commits(self) -> list[Commit]:
         """The commits that make up the current contents: the last replacement and all after it."""
-        names = self.commits()
-        replacements = [place for place, name in enumerate(names) if _kind(name) == _REPLACES]
-        return names[max(replacements, default=0) :]
+        commits = self.commits()
+        starts = [place for place, commit in enumerate(commits) if commit.effect is Effect.REPLACES]
+        return commits[max(starts, default=0) :]
 
-    def superseded_commits(self) -> list[str]:
+    def superseded_commits(self) -> list[Commit]:
         """The commits that no new reader needs, for a retention policy to expire."""
-        live = set(self.live_commits())
-        return [name for name in self.commits() if name not in live]
+        first_live = min((commit.number for commit in self.live_commits()), default=0)
+        return [commit for commit in self.commits() if commit.number < first_live]
 
     def commit(
-        self, write: Callable[[str], None], token: str | None = None, replaces: bool = False
+        self, write: Callable[[str], None], token: str | None = None, effect: Effect = Effect.ADDS
     ) -> None:
         """Let ``write`` fill a new folder and publish it, unless ``token`` was committed before."""
-        names = self.commits()
-        if any(_token(name) == token for name in names):
+        commits = self.commits()
+        if any(commit.token == token for commit in commits):
             return
         attempt = uuid.uuid4().hex
         pending = self.folder.child(f"_pending/{attempt}")
         write(pending.path)
-        number = _number(names[-1]) + 1 if names else 0
-        kind = _REPLACES if replaces else _ADDS
-        pending.publish_as(self.folder.child(f"{COMMIT}={number:010d}-{kind}-{token or attempt}"))
+        number = commits[-1].number + 1 if commits else 0
+        pending.publish_as(self.folder.child(Commit(number, effect, token or attempt).name))
 
 
 class FolderTable(CommitFolder):
-    """A table that grows by appends or is replaced as a whole."""
+    """A Parquet table that grows by appends or is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path)
@@ -77,31 +100,35 @@ class FolderTable(CommitFolder):
         self.commit(self._writer(rows), token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        self.commit(self._writer(rows), token, replaces=True)
+        self.commit(self._writer(rows), token, Effect.REPLACES)
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame."""
-        return self.read_commits(self.live_commits()).drop(COMMIT)
+        return self.read_commits(self.live_commits())
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that some commits wrote."""
+        return self._scan([commit.name for commit in commits]).drop(COMMIT)
+
+    def needs_compaction(self) -> bool:
+        return len(self.live_commits()) > MAX_LIVE_COMMITS
 
-    def read_commits(self, names: Sequence[str]) -> DataFrame:
-        """The rows of some commits, with a column ``commit`` that orders them."""
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some subfolders, with a column ``commit`` that orders them."""
         schema = StructType(self.schema.fields[:]).add(COMMIT, "string")
-        if not names:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        paths = [f"{self.folder.path}/{name}" for name in names]
+        paths = [f"{self.folder.path}/{name}" for name in folders]
         return reader.parquet(*paths).select(*schema.names)
 
-    def needs_compaction(self) -> bool:
-        return len(self.live_commits()) > MAX_LIVE_COMMITS
-
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
         return rows.select(*self.schema.names).write.parquet
 
 
 class KeyedTable(FolderTable):
-    """A table with one row per key, in which a change writes only the changed rows."""
+    """A table with one row per key. ``append`` is for keys that are known to be new."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
@@ -110,20 +137,21 @@ class KeyedTable(FolderTable):
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert ``rows``, which hold each key once, in place of stored rows with their keys."""
-        self.append(rows, token)
-        if self.needs_compaction():
+        """Write only ``rows``, one per key, to take the place of stored rows with their keys."""
+        if self.needs_compaction() and token not in self.tokens():
             self.replace(self.read())
+        self.commit(self._writer(rows), token, Effect.CHANGES)
 
     def read(self) -> DataFrame:
-        names = self.live_commits()
-        base = self.read_commits(names[:1]).drop(COMMIT)
-        if len(names) <= 1:
+        live = self.live_commits()
+        changing = [commit.name for commit in live[1:] if commit.effect is Effect.CHANGES]
+        base = self.read_commits([commit for commit in live if commit.name not in changing])
+        if not changing:
             return base
-        changes = self.read_commits(names[1:])
+        changes = self._scan(changing)
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
         untouched = base.join(changes, same_key, "left_anti")
-        if len(names) > 2:
+        if len(changing) > 1:
             changes = last_per_key(changes, self.keys, [COMMIT])
         return untouched.unionByName(changes.drop(COMMIT))
 
@@ -136,34 +164,21 @@ class DayTable(FolderTable):
         self.day = day
 
     def replace_days(self, rows: DataFrame, token: str | None = None) -> None:
-        """Replace the days that occur in ``rows``, all at once, and leave the others as they are."""
-        self.append(rows, token)
+        """Replace the days that occur in ``rows``, all at once, and leave the others alone."""
+        self.commit(self._writer(rows), token, Effect.CHANGES)
 
     def day_folders(self) -> dict[str, str]:
         """The live folder of each day, relative to the table, by partition name."""
         return {
-            day: f"{commit}/{day}"
+            day: f"{commit.name}/{day}"
             for commit in self.live_commits()
-            for day in self.folder.child(commit).names()
-            if day.startswith(f"{self.day}=")
+            for day in self.folder.child(commit.name).names(f"{self.day}=")
         }
 
     def read(self) -> DataFrame:
-        return self.read_commits(list(self.day_folders().values())).drop(COMMIT)
+        return self._scan(list(self.day_folders().values())).drop(COMMIT)
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
         # Rebalancing gives a small day one file and still spreads a large day over many tasks.
         by_day = rows.select(*self.schema.names).hint("rebalance", self.day)
         return by_day.write.partitionBy(self.day).parquet
-
-
-def _number(commit: str) -> int:
-    return int(commit.removeprefix(f"{COMMIT}=").split("-", 2)[0])
-
-
-def _kind(commit: str) -> str:
-    return commit.split("-", 2)[1]
-
-
-def _token(commit: str) -> str:
-    return commit.split("-", 2)[2]

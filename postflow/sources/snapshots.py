@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow import schemas
+from postflow.session import work_folder
+from postflow.sources.posts_table import PostsFolder
 
 TABLE_SCHEMAS = {
     "feed_pages": schemas.FEED_PAGE,
@@ -26,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def copy_of_posts(spark: SparkSession, data_dir: str) -> PostsFolder:
+    """A snapshot's posts as a table that a job may change."""
+    table = PostsFolder(spark, work_folder(spark, "posts"))
+    table.append(read_table(spark, data_dir, "stored_posts"))
+    return table
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored input one micro-batch should take on this cluster."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

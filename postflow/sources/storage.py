@@ -18,12 +18,16 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that begin with ``prefix``; none without the folder."""
         if not self._system.exists(self._location):
             return []
-        entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM, a listing of any length crosses over in one call.
+        jvm, entries = self._spark._jvm, self._system.listStatus(self._location)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = [path.rpartition("/")[2] for path in listing.split("\0") if path]
+        return sorted(name for name in names if name.startswith(prefix))
 
     def size_bytes(self) -> int:
         return self._system.getContentSummary(self._location).getLength()

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +111,11 @@ def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder ``location``."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(spark, location)
-    brokers, _, name = location.removeprefix("kafka://").partition("/")
-    if not brokers or not name:
+    address = urlsplit(location)
+    name = address.path.strip("/")
+    if not address.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(spark, brokers, name)
+    return KafkaTopic(spark, address.netloc, name, dict(parse_qsl(address.query)))

@@ -34,7 +34,7 @@ def start_archiving(
         archive.append(records.orderBy(*LOG_ORDER) if in_log_order else records, token)
 
     query = start_batches(screened, write, folder, every)
-    return RunningJob(query, lambda: archive.read().select(*TAGGED_FIELDS))
+    return RunningJob(query, lambda: archive.read().select(*TAGGED_FIELDS), set_aside.read)
 
 
 def archive_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.plans.archive import LoadReport, load_archive
+from postflow.plans.archive import LoadReport, load_new_commits
 from postflow.session import work_folder
 from postflow.sources.archive import Archive
 from postflow.sources.posts_table import PostsTable, scratch_posts_table
@@ -47,7 +47,7 @@ def run_chain(
     start_ingestion(pages, f"{folder}/ingestion", raw_topic).wait()
     start_tagging(raw_topic.stream(), f"{folder}/tagging", tagged_topic).wait()
     start_archiving(tagged_topic.stream(), f"{folder}/archiving", archive, in_log_order=True).wait()
-    return load_archive(archive, f"{folder}/loading", table)
+    return load_new_commits(archive, f"{folder}/loading", table)
 
 
 def topic_consumers(

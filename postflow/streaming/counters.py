@@ -4,14 +4,14 @@ No message is too late for these, so their state grows with the number of groups
 ``hashtags`` forget old windows and can run for ever.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators.counts import (
+    ACTIVITY_BOARD_LINES,
     ACTIVITY_KEYS,
     BOARD_YEAR,
+    HASHTAG_BOARD_LINES,
     POST_TYPE_COUNTS,
     USER_ACTIVITY,
     activity_board_order,
@@ -68,14 +68,27 @@ def start_post_type_counts(
     return RunningJob(query, lambda: table.read().orderBy(*type_board_order()))
 
 
-def start_console_board(
-    counts: DataFrame, order: Sequence[Column], lines: int, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Print the first ``lines`` of a streaming aggregate after each batch."""
-    board = counts.orderBy(*order).limit(lines)
-    writer = board.writeStream.outputMode("complete").format("console")
-    writer = writer.options(numRows=lines, truncate=False)
-    return start_writer(counts.sparkSession, writer, folder, every)
+def hashtag_board(messages: DataFrame) -> DataFrame:
+    """The tags of the newest windows, most used first."""
+    counts = count_hashtag_windows(timed_posts(messages, "hashtags"))
+    return counts.orderBy(*hashtag_board_order()).limit(HASHTAG_BOARD_LINES)
+
+
+def activity_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
+    """The busiest sender-days of a Persian year."""
+    activity = query_posts(messages, USER_ACTIVITY, year=year)
+    return activity.orderBy(*activity_board_order()).limit(ACTIVITY_BOARD_LINES)
+
+
+def type_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
+    """The post types of a Persian year, most frequent first."""
+    return query_posts(messages, POST_TYPE_COUNTS, year=year).orderBy(*type_board_order())
+
+
+def start_console_board(board: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Print a board over a stream, whole and in order, after each batch."""
+    writer = board.writeStream.outputMode("complete").format("console").option("truncate", False)
+    return start_writer(board.sparkSession, writer, folder, every)
 
 
 def hashtag_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

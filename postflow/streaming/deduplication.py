@@ -16,12 +16,11 @@ from postflow.functions.clock import (
     SECONDS_PER_HOUR,
     tehran_event_time,
 )
-from postflow.operators.messages import accepted, parse_tagged, rejected, screen, unusable_reason
+from postflow.operators.messages import parse_tagged, screen, unusable_reason
 from postflow.schemas import LOG_POSITION
 from postflow.session import shuffle_partitions
-from postflow.sources.commits import FolderTable
 from postflow.streaming.replay import replay
-from postflow.streaming.runner import RunningJob, rejected_messages, start_batches
+from postflow.streaming.runner import RunningJob, start_splitting
 
 TIMELY_SECONDS = SECONDS_PER_DAY
 
@@ -31,11 +30,6 @@ INSTANT_WATERMARK = f"{TIMELY_SECONDS + 1} seconds"
 # A change to or from summer time makes a day up to an hour longer on the wall clock.
 WALL_CLOCK_WATERMARK = f"{TIMELY_SECONDS + SECONDS_PER_HOUR + 1} seconds"
 
-DISTINCT_POST = (
-    "post_id string, send_time timestamp, content string, sender_username string, "
-    "hashtags array<string>"
-)
-
 
 def untimely_reason() -> Column:
     """Why a parsed message is unusable or not timely; null if it is both usable and timely."""
@@ -73,9 +67,6 @@ def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def start_deduplication(messages: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Append each pair of id and send time once, and set unusable and untimely messages aside."""
-    spark = messages.sparkSession
-    posts = FolderTable(spark, f"{folder}/result", DISTINCT_POST)
-    set_aside = rejected_messages(spark, folder)
     columns = ("post_id", "send_time", "content", "sender_username", "hashtags")
     screened = screen(parse_tagged(messages, *columns), untimely_reason())
 
@@ -88,13 +79,8 @@ def start_deduplication(messages: DataFrame, folder: str, every: str | None = No
             "send_time": F.col("sent_at"),
         }
     ).withWatermark("event_time", INSTANT_WATERMARK)
-
-    def write(batch: DataFrame, token: str) -> None:
-        set_aside.append(rejected(batch), token)
-        posts.append(accepted(batch), token)
-
     distinct = once_per_key(keyed, ["post_id", "event_time", "refused_at"])
-    return RunningJob(start_batches(distinct, write, folder, every), posts.read)
+    return start_splitting(distinct, columns, folder, every)
 
 
 def dedup_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.clock import SECONDS_PER_HOUR, utc_clock
 from postflow.functions.text import named_tags
@@ -40,21 +39,12 @@ def start_closed_windows(
 ) -> RunningJob:
     """Append the tag counts of each sliding window once, ``lateness`` after its end.
 
-    The window is then forgotten, and later uses of it are dropped; see ``dropped_as_late``.
+    The window is then forgotten. Later uses of it count towards the job's ``dropped_as_late``.
     """
     posts = timed_posts(messages, "hashtags").withWatermark("event_time", lateness)
     return start_appending(count_hashtag_windows(posts), folder, every)
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many updates of a window and tag the query's recent batches dropped as too late."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-
-
 def start_distinct_windows(
     messages: DataFrame, folder: str, every: str | None = None
 ) -> RunningJob:
@@ -126,7 +116,9 @@ def hashtag_windows_closed_stream(spark: SparkSession, data_dir: str) -> DataFra
 
     def run_and_report(messages: DataFrame, folder: str) -> RunningJob:
         job = start_closed_windows(messages, folder).wait()
-        log.info("dropped %d late updates of closed windows", dropped_as_late(job.query))
+        dropped = job.dropped_as_late()
+        level = logging.WARNING if dropped else logging.INFO
+        log.log(level, "dropped %d late updates of closed hashtag windows", dropped)
         return job
 
     return replay(spark, data_dir, ["tagged_messages"], run_and_report)
@@ -144,8 +136,8 @@ def hashtag_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def new_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce the tags of the tagged topic that no stored post has."""
-    history = read_table(spark, data_dir, "stored_posts")
-    return replay(spark, data_dir, ["tagged_messages"], partial(start_new_hashtags, history=history))
+    start = partial(start_new_hashtags, history=read_table(spark, data_dir, "stored_posts"))
+    return replay(spark, data_dir, ["tagged_messages"], start)
 
 
 def _timely_tag_uses(messages: DataFrame) -> DataFrame:

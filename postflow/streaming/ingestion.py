@@ -13,22 +13,18 @@ from postflow.sources.topics import FolderTopic, Topic
 from postflow.streaming.runner import RunningJob, start_batches
 
 
-def refused_items(spark: SparkSession, folder: str) -> FolderTable:
-    """The pages and items that ingestion has refused, with their text and the reason."""
-    return FolderTable(spark, f"{folder}/rejected", REFUSED_ITEM)
-
-
 def start_ingestion(
     pages: DataFrame, folder: str, topic: Topic, every: str | None = None
 ) -> RunningJob:
     """Publish one message per accepted item, keyed by its id, and set everything else aside."""
-    refused = refused_items(pages.sparkSession, folder)
+    refused = FolderTable(pages.sparkSession, f"{folder}/rejected", REFUSED_ITEM)
 
     def write(items: DataFrame, token: str) -> None:
         refused.append(rejected(items), token)
         topic.publish(accepted_messages(items), token)
 
-    return RunningJob(start_batches(screen_items(pages), write, folder, every), topic.read)
+    query = start_batches(screen_items(pages), write, folder, every)
+    return RunningJob(query, topic.read, refused.read)
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

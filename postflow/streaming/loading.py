@@ -14,9 +14,8 @@ from postflow.operators.messages import (
 )
 from postflow.operators.ranking import first_per_key
 from postflow.schemas import LOG_ORDER, TAGGED_FIELDS
-from postflow.session import work_folder
-from postflow.sources.posts_table import PostsFolder, PostsTable, insert_new_posts
-from postflow.sources.snapshots import read_table
+from postflow.sources.posts_table import PostsTable
+from postflow.sources.snapshots import copy_of_posts
 from postflow.streaming.replay import replay
 from postflow.streaming.runner import RunningJob, rejected_messages, start_batches
 
@@ -33,16 +32,15 @@ def start_loading(
     def write(batch: DataFrame, token: str) -> None:
         set_aside.append(rejected(batch), token)
         firsts = first_per_key(as_stored_posts(accepted(batch)), ["post_id"], LOG_ORDER)
-        insert_new_posts(table, firsts.select(*TAGGED_FIELDS))
+        table.insert_new(firsts.select(*TAGGED_FIELDS))
 
     screened = screen(parse_tagged(messages), unusable_reason())
-    return RunningJob(start_batches(screened, write, folder, every), table.read)
+    return RunningJob(start_batches(screened, write, folder, every), table.read, set_aside.read)
 
 
 def load_tagged_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tagged topic into a copy of the posts table and return the inserted rows."""
-    table = PostsFolder(spark, work_folder(spark, "posts"))
-    table.append(read_table(spark, data_dir, "stored_posts"))
+    table = copy_of_posts(spark, data_dir)
     commits_before = len(table.commits())
     replay(spark, data_dir, ["tagged_messages"], partial(start_loading, table=table))
-    return table.read_commits(table.commits()[commits_before:]).select(*TAGGED_FIELDS)
+    return table.read_commits(table.commits()[commits_before:])

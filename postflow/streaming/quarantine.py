@@ -1,58 +1,27 @@
-"""Splitting the tagged topic into sound posts and a quarantine from which faults can be replayed."""
+"""Splitting the tagged topic into sound posts and a quarantine that keeps the original bytes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import null_if_empty
-from postflow.operators.messages import accepted, parse_tagged, rejected, screen, unusable_reason
-from postflow.schemas import LOG_POSITION, REJECTED_MESSAGE
+from postflow.operators.messages import message_fault, parse_tagged, screen
+from postflow.schemas import LOG_ORDER, LOG_POSITION, TAGGED_FIELDS
 from postflow.session import work_folder
-from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import stream_table
-from postflow.streaming.runner import RunningJob, start_batches
-
-QUARANTINED_MESSAGE = f"{REJECTED_MESSAGE}, post_id string"
-SOUND_POST = (
-    "log_partition bigint, log_offset bigint, logged_at timestamp, post_id string, "
-    "content string, sent_at timestamp, send_time_persian string, sender_name string, "
-    "sender_username string, post_type string, hashtags array<string>"
-)
-
-
-def message_fault() -> Column:
-    """The first fault of a parsed tagged message; null if it is sound."""
-    holds_null = F.exists("hashtags", lambda tag: tag.isNull())
-    keyed_by_id = F.col("msg_key").eqNullSafe(F.col("post_id").cast("binary"))
-    return (
-        unusable_reason()
-        .when(F.col("hashtags").isNull() | holds_null, "bad_tags")
-        .when(~keyed_by_id, "key_mismatch")
-    )
-
-
-def sound_posts(spark: SparkSession, folder: str) -> FolderTable:
-    """The parsed messages in which the quarantine job found no fault."""
-    return FolderTable(spark, f"{folder}/sound", SOUND_POST)
+from postflow.streaming.runner import RunningJob, start_splitting
 
 
 def start_quarantine(messages: DataFrame, folder: str, every: str | None = None) -> RunningJob:
-    """Write each message to exactly one of two tables. The job's result is the quarantine."""
-    spark = messages.sparkSession
-    quarantine = FolderTable(spark, f"{folder}/rejected", QUARANTINED_MESSAGE)
-    sound = sound_posts(spark, folder)
-
-    def write(batch: DataFrame, token: str) -> None:
-        quarantine.append(rejected(batch), token)
-        sound.append(accepted(batch), token)
-
+    """Write each message to exactly one of two outputs: parsed if it is sound, else as it came."""
     screened = screen(parse_tagged(messages), message_fault())
-    return RunningJob(start_batches(screened, write, folder, every), quarantine.read)
+    typed = screened.withColumn("send_time", F.col("sent_at"))
+    return start_splitting(typed, [*LOG_ORDER, *TAGGED_FIELDS], folder, every)
 
 
 def quarantine_tagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the faulty messages of the tagged topic, each with its first fault."""
     messages = stream_table(spark, data_dir, "tagged_messages")
-    faulty = start_quarantine(messages, work_folder(spark, "quarantine")).wait().read()
+    faulty = start_quarantine(messages, work_folder(spark, "quarantine")).wait().read_rejected()
     return faulty.select(
         *LOG_POSITION,
         "reason",

@@ -2,11 +2,11 @@
 
 A snapshot's files are in no particular order. One pass without a shuffle sorts its rows into
 consecutive slices of time. The slices are then released one by one, and the job is resumed from
-its saved progress for each, as a scheduler would run it.
+its saved progress for each. Its state thus never covers more than a slice beyond its usual span.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +30,11 @@ def replay(
 ) -> DataFrame:
     """Feed topics to ``start(*streams, folder)`` in log order, and return the job's result."""
     folder = work_folder(spark, "job")
-    return in_slices(
-        spark, data_dir, tables, "logged_at", lambda *streams: start(*streams, folder).wait(), slices
-    ).read()
+
+    def catch_up(*streams: DataFrame) -> RunningJob:
+        return start(*streams, folder).wait()
+
+    return in_slices(spark, data_dir, tables, "logged_at", catch_up, slices).read()
 
 
 def in_slices[Result](
@@ -70,7 +72,7 @@ def _slice_count(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> i
     return max(MIN_SLICES, math.ceil(size / batch_bytes(spark)))
 
 
-def _slice_number(frames, time: str, slices: int) -> Column:
+def _slice_number(frames: Iterable[DataFrame], time: str, slices: int) -> Column:
     second = F.unix_seconds(time)
     times = reduce(DataFrame.union, [rows.select(time) for rows in frames])
     first, last = (end or 0 for end in times.agg(F.min(second), F.max(second)).first())
@@ -78,5 +80,4 @@ def _slice_number(frames, time: str, slices: int) -> Column:
 
 
 def _slice_folders(table: Folder) -> dict[int, str]:
-    names = [name for name in table.names() if name.startswith("slice=")]
-    return {int(name.removeprefix("slice=")): name for name in names}
+    return {int(name.removeprefix("slice=")): name for name in table.names("slice=")}

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postflow.schemas import REJECTED_MESSAGE
+from postflow.schemas import MESSAGE_COLUMNS, REJECTED_MESSAGE
 from postflow.session import cached, default_settings
 from postflow.sources.commits import FolderTable, KeyedTable
 
@@ -23,16 +24,25 @@ STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream, and a way to read what it has written so far."""
+    """A started stream, and ways to read what it has written and what it has set aside so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    read_rejected: Callable[[], DataFrame] | None = None
 
     def wait(self) -> "RunningJob":
         """Wait until the stream ends, and raise its error if it fails."""
         self.query.awaitTermination()
         return self
 
+    def dropped_as_late(self) -> int:
+        """How many updates of its state the stream's recent batches dropped as too late."""
+        return sum(
+            operator.numRowsDroppedByWatermark
+            for progress in self.query.recentProgress
+            for operator in progress.stateOperators
+        )
+
 
 def progress_folder(folder: str) -> str:
     """Where a job keeps its offsets and state, apart from its outputs."""
@@ -79,10 +89,31 @@ def start_batches(
     return start_writer(stream.sparkSession, writer, folder, every)
 
 
-def start_appending(stream: DataFrame, folder: str, every: str | None = None) -> RunningJob:
-    """Append each final row of ``stream`` once to the job's result table."""
-    table = FolderTable(stream.sparkSession, f"{folder}/result", stream.schema)
-    return RunningJob(start_batches(stream, table.append, folder, every), table.read)
+def start_appending(
+    stream: DataFrame, folder: str, every: str | None = None, partition_by: Sequence[str] = ()
+) -> RunningJob:
+    """Append each final row of ``stream`` once to the job's result, through Spark's file sink."""
+    spark, path = stream.sparkSession, f"{folder}/result"
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    query = start_writer(spark, writer, folder, every)
+    return RunningJob(query, lambda: spark.read.schema(stream.schema).parquet(path))
+
+
+def start_splitting(
+    screened: DataFrame, columns: Sequence[str], folder: str, every: str | None = None
+) -> RunningJob:
+    """Append the ``columns`` of accepted messages to one folder, and rejected messages to another.
+
+    The folders are two partitions of one file sink, so a batch commits to both or to neither.
+    """
+    kept = dict.fromkeys((*MESSAGE_COLUMNS, "reason", *columns))
+    outputs = screened.select(*kept, F.col("reason").isNotNull().alias("rejected"))
+    both = start_appending(outputs, folder, every, partition_by=["rejected"])
+    return RunningJob(
+        both.query,
+        lambda: both.read().where(~F.col("rejected")).select(*columns),
+        lambda: both.read().where("rejected").drop("rejected"),
+    )
 
 
 def start_upserting(
@@ -90,4 +121,7 @@ def start_upserting(
 ) -> RunningJob:
     """Keep an aggregate current in the job's result table by writing only the rows that change."""
     table = KeyedTable(stream.sparkSession, f"{folder}/result", stream.schema, keys)
-    return RunningJob(start_batches(stream, table.upsert, folder, every, "update"), table.read)
+    # A batch without input updates no row, and the next one with input clears old state as well.
+    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with default_settings(stream.sparkSession, no_empty_batches):
+        return RunningJob(start_batches(stream, table.upsert, folder, every, "update"), table.read)

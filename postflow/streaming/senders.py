@@ -111,10 +111,7 @@ def start_flood_alerts(messages: DataFrame, folder: str, every: str | None = Non
     def write(batch: DataFrame, token: str) -> None:
         remembered.append(batch.select(*POST_KEYS).distinct(), token)
         alerts.upsert(_floods_touched_by(batch, remembered.read()), token)
-        if remembered.needs_compaction():
-            now = batch.agg(F.min(F.unix_seconds("logged_at"))).first()[0]
-            still_matters = F.unix_seconds("send_time") >= now - TIMELY_SECONDS - FLOOD_SECONDS
-            remembered.replace(remembered.read().where(still_matters).distinct())
+        _forget_old_posts(remembered, now=batch.agg(F.max(F.unix_seconds("logged_at"))).first()[0])
 
     posts = _sent_posts(messages, "logged_at")
     return RunningJob(start_batches(posts, write, folder, every), alerts.read)
@@ -189,6 +186,15 @@ def _with_open_sessions(closed: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _forget_old_posts(remembered: FolderTable, now: int) -> None:
+    """Drop the posts that no timely post can still count, once that is worth a rewrite."""
+    still_matters = F.unix_seconds("send_time") >= now - TIMELY_SECONDS - FLOOD_SECONDS
+    posts = remembered.read()
+    kept, stale = posts.agg(F.count_if(still_matters), F.count_if(~still_matters)).first()
+    if stale > kept or remembered.needs_compaction():
+        remembered.replace(posts.where(still_matters).distinct())
+
+
 def _floods_touched_by(batch: DataFrame, remembered: DataFrame) -> DataFrame:
     second = F.unix_seconds("send_time")
     senders = materialize(batch.groupBy("sender_username").agg(F.min(second).alias("since")))

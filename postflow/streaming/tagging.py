@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import fits_broadcast
+from postflow.operators.joins import broadcast_if_small
 from postflow.operators.messages import accepted, parse_tagged, rejected, tag_messages
 from postflow.operators.offsets import is_pending, latest_commits
 from postflow.schemas import CONSUMER_OFFSET, LOG_POSITION, TAGGED_FIELDS
@@ -46,16 +46,16 @@ def start_tagging(
         if commits is not None:
             positions.replace(_positions_after(messages, positions.read()), token)
 
-    return RunningJob(start_batches(tag_messages(raw), write, folder, every), topic.read)
+    query = start_batches(tag_messages(raw), write, folder, every)
+    return RunningJob(query, topic.read, set_aside.read)
 
 
 def backlog(raw: DataFrame, commits: DataFrame) -> DataFrame:
-    """The raw messages at or above the tagger's latest commit, whether that offset exists or not."""
+    """The raw messages at or above the tagger's latest commit, even if that offset was lost."""
     own = (F.col("consumer_name") == CONSUMER_NAME) & (F.col("topic_name") == TOPIC_NAME)
     starts = materialize(latest_commits(commits.where(own)).select("log_partition", "next_offset"))
-    if fits_broadcast(starts):
-        starts = F.broadcast(starts)
-    return raw.join(starts, "log_partition", "left").where(is_pending()).drop("next_offset")
+    placed = raw.join(broadcast_if_small(starts), "log_partition", "left")
+    return placed.where(is_pending()).drop("next_offset")
 
 
 def tag_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
