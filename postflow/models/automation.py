@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import MICROS_PER_SECOND, tehran_hour
-from postflow.functions.text import digest, squeeze_white_space
+from postflow.functions.text import WORD_CHARACTER, digest, squeeze_white_space
 from postflow.operators.counts import (
     ACTIVITY_BOARD_LINES,
     BOARD_YEAR,
@@ -117,7 +117,8 @@ def _rhythm(posts: DataFrame) -> DataFrame:
 
 
 def _texts(posts: DataFrame) -> DataFrame:
-    template = digest(F.regexp_replace(squeeze_white_space("content"), r"\p{N}+", "0"))
+    number = rf"(?<!{WORD_CHARACTER})\p{{N}}++(?!{WORD_CHARACTER})"
+    template = digest(F.regexp_replace(squeeze_white_space("content"), number, "0"))
     long_enough = posts.where(F.length("content") >= MIN_TEXT_CHARS)
     uses = materialize(count_posts(long_enough, "sender_username", template.alias("text")))
     copied = count_posts(uses, "text", name="senders").where(F.col("senders") >= COPYING_SENDERS)

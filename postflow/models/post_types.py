@@ -1,10 +1,11 @@
-"""Telling a post's type from its text, with naive Bayes over hashed words."""
+"""Telling a post's type from its text, with naive Bayes over the words that bear on it."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +15,12 @@ from postflow.operators.posts import count_posts, having
 from postflow.session import work_folder
 from postflow.sources.snapshots import read_table
 
-WORD_BUCKETS = 2**16
-SMOOTHING = 0.3
-
-# The model has a weight per type and bucket. Shifted columns leave any number of stray "types"
-# behind, so a type is learned only if it has this share of the most frequent type's posts.
+# The model has a weight per type and word, and these two numbers bound its size.
 MAX_TYPES = 32
+VOCABULARY_WORDS = 20_000
+
+# Shifted columns leave any number of stray "types" behind, so a type is learned only if it has
+# this share of the most frequent type's posts.
 MIN_TYPE_SHARE = 0.005
 
 
@@ -29,17 +30,21 @@ def train_type_model(posts: DataFrame) -> PipelineModel | None:
     frequent = count_posts(typed, "post_type").orderBy(F.desc("posts"), "post_type").take(MAX_TYPES)
     if not frequent:
         return None
-    types = [row.post_type for row in frequent if row.posts >= MIN_TYPE_SHARE * frequent[0].posts]
-    label = F.array_position(F.lit(types), F.col("post_type")) - 1.0
+    sizes = {name: size for name, size in frequent if size >= MIN_TYPE_SHARE * frequent[0].posts}
+    label = F.array_position(F.lit(list(sizes)), F.col("post_type")) - 1.0
+    examples = typed.select("content", label.alias("label")).where(F.col("label") >= 0)
+
+    tokenizer = RegexTokenizer(
+        inputCol="content", outputCol="words", pattern=f"{WORD_CHARACTER}+", gaps=False
+    )
+    # A vocabulary cannot be empty. With a word that never occurs, the most frequent type wins.
+    vocabulary = _telling_words(tokenizer.transform(examples), list(sizes.values())) or [""]
     stages = [
-        RegexTokenizer(
-            inputCol="content", outputCol="words", pattern=f"{WORD_CHARACTER}+", gaps=False
-        ),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
+        tokenizer,
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        NaiveBayes(),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(sizes)),
     ]
-    examples = typed.select("content", label.alias("label")).where(F.col("label") >= 0)
     return Pipeline(stages=stages).fit(examples)
 
 
@@ -58,3 +63,23 @@ def classify_post_type(
         model.save(path)
         predicted = PipelineModel.load(path).transform(others)
     return predicted.select("post_id", "post_type", "predicted_type")
+
+
+def _telling_words(examples: DataFrame, sizes: list[int]) -> list[str]:
+    """The words whose spread over labels of these ``sizes`` is too uneven to be chance.
+
+    Most words say nothing about the type, and together their noise would outweigh the few that do.
+    A word is kept if its gain in log-likelihood passes the Bayesian information criterion.
+    """
+    counts = [F.count_if(F.col("label") == label) for label in range(len(sizes))]
+    gain = sum(
+        F.when(count > 0, count * F.log(count / F.count("*") * sum(sizes) / size)).otherwise(0)
+        for count, size in zip(counts, sizes)
+    )
+    telling = (
+        examples.select("label", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(gain.alias("gain"))
+        .where(F.col("gain") > (len(sizes) - 1) / 2 * math.log(sum(sizes)))
+    )
+    return [row.word for row in telling.orderBy(F.desc("gain"), "word").take(VOCABULARY_WORDS)]

@@ -52,7 +52,8 @@ def segment_senders(posts: DataFrame, segments: int = 4) -> DataFrame:
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*_standardised(habits))))
-    learner = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=1e-3)
+    # The default solver fails when there are fewer different points than segments.
+    learner = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row")
     fits = [learner.setSeed(seed).fit(points) for seed in SEEDS]
     model = min(fits, key=lambda fit: _significant(fit.summary.trainingCost))
     centres = [tuple(map(_significant, centre)) for centre in model.clusterCenters()]

@@ -1,13 +1,12 @@
 """Joins that broadcast only what was measured and that split hot keys otherwise."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from postflow.session import shuffle_partitions
-
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 100_000
 
@@ -47,13 +46,13 @@ def repeated_lookup(
     keys = list(keys)
     if fits_broadcast(like):
         return lambda details: facts.join(F.broadcast(details), keys, how)
-    hot_hashes = _hot_key_hashes(facts, keys)
-    if not hot_hashes:
+    hot = _lanes_by_key_hash(facts, keys)
+    if not hot:
         return lambda details: facts.join(details, keys, how)
 
-    lanes = F.when(
-        F.xxhash64(*keys).isin(hot_hashes), shuffle_partitions(facts.sparkSession)
-    ).otherwise(1)
+    key_hash = F.xxhash64(*keys)
+    lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
     salted = facts.withColumn(_LANE, F.pmod(F.hash(*facts.columns), lanes))
 
     def join_by_lane(details: DataFrame) -> DataFrame:
@@ -85,10 +84,11 @@ def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrowed_to(known.select(*keys), rows.select(*keys)), list(keys), "left_anti")
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
+def _lanes_by_key_hash(facts: DataFrame, keys: list[str]) -> dict[int, int]:
+    """For each hot key, how many lanes it takes for none of them to be hot."""
     sizes = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.key_hash for row in hot.take(MAX_SPLIT_KEYS)]
+    return {key: math.ceil(size / HOT_KEY_ROWS) for key, size in hot.take(MAX_SPLIT_KEYS)}
 
 
 def _value_bytes(field: StructField) -> Column:

@@ -20,6 +20,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Noting the Python call site of every column operation slows down building plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
