@@ -23,10 +23,11 @@ def snapshot_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _required_parameters(function) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def _required_parameters(function: Callable) -> list[str]:
+def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -119,6 +119,10 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def rows_frame(spark, rows, *columns):
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]))
+
+
 def write_snapshot(path, **tables):
     """Write a snapshot in which the tables that are not given are empty."""
     Path(path).mkdir(exist_ok=True)

@@ -1,17 +1,28 @@
 import os
+from functools import partial
 
 import pytest
 
-from postflow.session import build_session
+from postflow.catalog import snapshot_jobs
+from postflow.session import build_session, default_settings
 from tests.builders import write_snapshot
 from tests.odd_rows import odd_tables
+from tests.planted_rows import planted_tables
+from tests.results import fetched
+from tests.running import AS_IF_LARGE, selected_cases, side_by_side
 
-pytest.register_assert_rewrite("tests.results")
+# The tests are many short runs on little data, so start-up costs more than the work itself.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **QUICK_START,
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's zone, so it is neither UTC nor Tehran.
@@ -39,11 +50,41 @@ def odd_snapshot(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_snapshot(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def data_dir(request, snapshot):
+    """The folder of the snapshot that a test is parametrized with."""
+    return request.getfixturevalue(snapshot)
+
+
+@pytest.fixture(scope="module")
+def job_runs(request, spark):
+    """The rows of each job on each snapshot that the module's selected tests ask for."""
+
+    def run(name, data_dir):
+        return fetched(snapshot_jobs()[name](spark.newSession(), data_dir))
+
+    cases = selected_cases(request, "name", "snapshot")
+    yield from side_by_side(
+        {case: partial(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    )
+
+
+@pytest.fixture
+def rows(job_runs, name, snapshot):
+    """The result of the job that a test is parametrized with."""
+    return job_runs[name, snapshot].result()
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -54,12 +95,5 @@ def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, hot keys, many chunks."""
     monkeypatch.setattr("postflow.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("postflow.operators.joins.HOT_KEY_ROWS", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with default_settings(spark, AS_IF_LARGE):
+        yield

@@ -1,10 +1,12 @@
 """Fetching results from Spark and from DuckDB in one form, and comparing them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Row
 
 from postflow.sources.snapshots import TABLE_SCHEMAS, table_path
@@ -22,6 +24,13 @@ def values(result, *columns):
     return sorted(rows if len(columns) > 1 else [row[0] for row in rows], key=_nulls_first)
 
 
+def evaluated(spark, function, inputs, data_type="string"):
+    """What a column function makes of each input."""
+    rows = spark.createDataFrame(pa.table({"input": pa.array(inputs)}))
+    outputs = rows.select(function(rows["input"].cast(data_type)).alias("output"))
+    return [row.output for row in fetched(outputs)]
+
+
 def stated(name, data_dir):
     """The rows of one of the library's DuckDB statements."""
     with duckdb.connect() as database:
@@ -31,15 +40,34 @@ def stated(name, data_dir):
         return _rows(database.sql(duckdb_statement(name)).to_arrow_table())
 
 
+def table_rows(data_dir, name):
+    """The rows of one table of a snapshot."""
+    return _rows(pq.read_table(table_path(data_dir, name)))
+
+
+def tags_of(post):
+    """The distinct tags of a stored post."""
+    return set((post.hashtags or "").split(",")) - {""}
+
+
+def tags_by_sender(posts):
+    """The tags of each known sender who has any."""
+    sets = defaultdict(set)
+    for post in posts:
+        if post.sender_username is not None and tags_of(post):
+            sets[post.sender_username] |= tags_of(post)
+    return sets
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets, with the same column names and doubles equal to nine digits."""
     actual, expected = (Counter(map(_comparable, rows)) for rows in (actual, expected))
     unexpected, missing = list(actual - expected), list(expected - actual)
-    assert (unexpected[:3], missing[:3]) == ([], [])
+    assert actual == expected, f"unexpected: {unexpected[:3]}, missing: {missing[:3]}"
 
 
 def _rows(table):
-    return [Row(**{name: _plain(value) for name, value in row.items()}) for row in table.to_pylist()]
+    return [Row(**{name: _plain(row[name]) for name in row}) for row in table.to_pylist()]
 
 
 def _plain(value):

@@ -1,45 +1,23 @@
 """Every job on whole snapshots: equal to its SQL statement, and at ease with no input at all."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from postflow.catalog import snapshot_jobs
 from postflow.statements import statement_names
-from tests.results import assert_same_rows, fetched, stated
-
-JOBS = snapshot_jobs()
-STATED_JOBS = sorted(JOBS.keys() & statement_names())
-JOBS_AT_A_TIME = 5
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark):
-    """The run that each selected test needs. Small jobs leave cores idle, so several run at once."""
-
-    def run(name, data_dir):
-        return fetched(JOBS[name](spark.newSession(), data_dir))
+from tests.results import assert_same_rows, stated
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
-    yield {
-        (case["name"], case["snapshot"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["snapshot"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+JOBS = snapshot_jobs().keys()
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS & statement_names()))
 @pytest.mark.parametrize("snapshot", ["odd_snapshot", "sample_snapshot", "empty_snapshot"])
-def test_job_equals_its_statement(request, runs, snapshot, name):
-    expected = stated(name, request.getfixturevalue(snapshot))
+def test_job_equals_its_statement(rows, name, snapshot, data_dir):
+    expected = stated(name, data_dir)
     assert expected or snapshot == "empty_snapshot"
-    assert_same_rows(runs[name, snapshot].result(), expected)
+    assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - statement_names()))
+@pytest.mark.parametrize("name", sorted(JOBS - statement_names()))
 @pytest.mark.parametrize("snapshot", ["empty_snapshot"])
-def test_no_input_gives_no_rows(runs, snapshot, name):
-    assert runs[name, snapshot].result() == []
+def test_no_input_gives_no_rows(rows):
+    assert rows == []
