@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postflow import commands
 from postflow.catalog import snapshot_jobs
 from postflow.session import build_session
+from postflow.streaming.progress import logged_progress
 
 POSITIONAL = ("job", "data_dir", "board", "stream", "statement", "hashtag")
 
@@ -66,7 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("postflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"postflow-{command.__name__}")
-    result = command(spark, **options)
+    with logged_progress(spark):
+        result = command(spark, **options)
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

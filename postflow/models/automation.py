@@ -69,12 +69,18 @@ def score_automation(posts: DataFrame) -> DataFrame:
 
 
 def automated_sender_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sender, so that robots can be kept out of the activity rankings."""
+    """Rate how likely each account is to be a robot, whose posts would distort the rankings.
+
+    Returns a row per sender, with the signs behind the score.
+    """
     return score_automation(read_table(spark, data_dir, "stored_posts"))
 
 
 def human_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YEAR) -> DataFrame:
-    """Give the lines of the activity board without the senders whose history looks automated."""
+    """Draw the activity board without the senders whose stored posts look automated.
+
+    Returns ten numbered lines.
+    """
     robots = automated_sender_scores(spark, data_dir).where("is_automated")
     activity = query_posts(read_table(spark, data_dir, "tagged_messages"), USER_ACTIVITY, year=year)
     people = activity.join(robots, "sender_username", "left_anti").select(*activity.columns)

@@ -24,7 +24,8 @@ MIN_JOINT_POSTS = 2
 MIN_LIFT = 2
 MIN_EVIDENCE = 5
 
-# A tag shapes a word if it is on this share of the word's posts, which only a few tags can be.
+# A tag shapes a word if it has this share of the word's typical uses. The shares of a word add up
+# to 1, so no more than a hundred tags can shape it, however many are named beside it.
 SHAPING_SHARE = 0.01
 
 
@@ -42,7 +43,7 @@ def typical_contexts(posts: DataFrame) -> DataFrame:
         .withColumn("information", information)
     )
     best = top_per_key(typical, ["hashtag"], [evidence.desc(), "word"], WORDS_PER_TAG, "rank")
-    return best.select("hashtag", "word", "joint_posts", "word_posts", "information")
+    return best.select("hashtag", "word", "joint_posts", "information")
 
 
 def context_vectors(contexts: DataFrame) -> DataFrame:
@@ -67,11 +68,8 @@ def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     """
     contexts = materialize(typical_contexts(posts))
     vectors = materialize(context_vectors(contexts))
-    shapers = contexts.where(F.col("joint_posts") >= SHAPING_SHARE * F.col("word_posts")).select(
-        "word", F.col("hashtag").alias("related_hashtag")
-    )
     pairs = materialize(
-        lookup(contexts.select("hashtag", "word"), shapers, ["word"])
+        lookup(contexts.select("hashtag", "word"), _shapers(contexts), ["word"])
         .where(F.col("hashtag") != F.col("related_hashtag"))
         .drop("word")
         .distinct()
@@ -95,10 +93,22 @@ def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def related_hashtags_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each hashtag the five tags that are discussed in the most similar words."""
+    """Find stocks that are talked about in the same terms, even if never in the same post.
+
+    Returns up to five numbered lines for each tag that has typical words.
+    """
     return relate_tags(read_table(spark, data_dir, "stored_posts"))
 
 
+def _shapers(contexts: DataFrame) -> DataFrame:
+    uses = contexts.groupBy("word").agg(F.sum("joint_posts").alias("uses"))
+    return materialize(
+        lookup(contexts, uses, ["word"])
+        .where(F.col("joint_posts") >= SHAPING_SHARE * F.col("uses"))
+        .select("word", F.col("hashtag").alias("related_hashtag"))
+    )
+
+
 def _posts_together(posts: DataFrame, related: DataFrame) -> DataFrame:
     uses = post_tags(posts, "post_id", distinct_tags("hashtags").alias("tags"))
     pairs = related.select("hashtag", "related_hashtag")

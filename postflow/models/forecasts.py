@@ -60,7 +60,10 @@ def forecast_tags(
 
 
 def forecast_hashtag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast two weeks of daily post counts for every hashtag in regular use."""
+    """Predict each regular tag's daily posts for two weeks, as a yardstick for unusual days.
+
+    Returns a row per tag and day.
+    """
     return forecast_tags(read_table(spark, data_dir, "stored_posts"))
 
 

@@ -51,7 +51,11 @@ def train_type_model(posts: DataFrame) -> PipelineModel | None:
 def classify_post_type(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Train and save the model, load it again, and predict the type of every other post."""
+    """Guess the type of a post from its words, for the posts that came without one.
+
+    Trains on older, typed posts, saves the model and loads it again. Returns a prediction for every
+    other post with a text, beside its stored type.
+    """
     posts = having(read_table(spark, data_dir, "stored_posts"), "content")
     is_example = (sent_before(training_ends) & F.col("post_type").isNotNull()).eqNullSafe(True)
     model = train_type_model(posts.where(is_example))

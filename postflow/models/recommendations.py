@@ -14,7 +14,7 @@ from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, sender_tag_counts
 from postflow.operators.ranking import top_per_key
 from postflow.operators.sequences import with_position
-from postflow.session import materialize
+from postflow.session import materialize, shuffle_partitions
 from postflow.sources.snapshots import read_table
 
 ANCHORS_PER_SENDER = 3
@@ -23,6 +23,7 @@ TAGS_PER_ANCHOR = 30
 # Added to a number of senders, so that what only a few of them do counts for less.
 DOUBT_SENDERS = 10
 
+PLACES_PER_ROW = 10_000
 SENDER_TAG = ("sender_username", "hashtag")
 
 
@@ -39,11 +40,7 @@ def recommend_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     anchors = _anchors(used, tags)
 
     liked = lookup(anchors, _surplus_by_anchor(used, anchors, tags), ["anchor"])
-    # Among as many of the most popular tags as a sender has used plus the limit, enough are unused.
-    places = senders.select(
-        "sender_username", F.explode(F.sequence(F.lit(1), F.col("tags") + limit)).alias("place")
-    )
-    popular = lookup(places, tags, ["place"]).withColumn("surplus", F.lit(0))
+    popular = lookup(_top_places(senders, limit), tags, ["place"]).withColumn("surplus", F.lit(0))
     columns = (*SENDER_TAG, "share", "surplus")
     score = ANCHORS_PER_SENDER * in_score_units(F.max("share")) + F.sum("surplus")
     unused = (
@@ -60,7 +57,10 @@ def recommend_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
 def recommend_hashtags(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Recommend five new hashtags to each sender, and show which ones they went on to use."""
+    """Point each sender to five tags that are new to them and popular with people like them.
+
+    Trains on older posts. Returns numbered lines per sender, and whether a newer post took each up.
+    """
     posts = read_table(spark, data_dir, "stored_posts")
     recommended = recommend_tags(posts.where(sent_before(training_ends)))
     later = sender_tag_counts(posts.where(~sent_before(training_ends)))
@@ -76,6 +76,17 @@ def _tag_popularity(used: DataFrame, population: int) -> DataFrame:
     return materialize(placed.withColumn("share", F.col("senders") / population))
 
 
+def _top_places(senders: DataFrame, limit: int) -> DataFrame:
+    """For each sender, enough places of the popularity ranking to hold ``limit`` unused tags."""
+    last, step = F.col("tags") + limit, F.lit(PLACES_PER_ROW)
+    stretch = F.sequence("first", F.least(last, F.col("first") + step - 1))
+    return (
+        senders.withColumn("first", F.explode(F.sequence(F.lit(1), last, step)))
+        .repartition(shuffle_partitions(senders.sparkSession), "sender_username", "first")
+        .select("sender_username", F.explode(stretch).alias("place"))
+    )
+
+
 def _anchors(used: DataFrame, tags: DataFrame) -> DataFrame:
     """The tags that a sender uses often and that are neither everybody's nor nobody else's."""
     support = F.col("senders") / (F.col("senders") + DOUBT_SENDERS)

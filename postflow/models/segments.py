@@ -63,7 +63,10 @@ def segment_senders(posts: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide regular senders into four segments."""
+    """Sort regular senders into four kinds by their habits.
+
+    Returns a row per sender with at least three timed posts.
+    """
     return segment_senders(read_table(spark, data_dir, "stored_posts"))
 
 

@@ -69,7 +69,11 @@ def suggest_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
 def suggest_hashtags(
     spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Train and save the model, load it again, and suggest a hashtag for every newer post."""
+    """Guess which stock a text is about, so that untagged posts can be filed under a tag.
+
+    Trains on older posts, saves the model and loads it again. Returns a suggestion for each newer
+    post and, if the post has tags, whether it is among them.
+    """
     posts = having(read_table(spark, data_dir, "stored_posts"), "content")
     saved = FolderTable(spark, work_folder(spark, "tag-model"), VOTE)
     saved.replace(train_tag_model(posts.where(sent_before(training_ends))))

@@ -93,5 +93,8 @@ def daily_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the themes of discussion, with each theme's leading words and daily share."""
+    """Find out what the talk is about, beyond single tags, and how that shifts from day to day.
+
+    Returns a row per theme and Tehran day, with the words that lead the theme.
+    """
     return daily_topics(read_table(spark, data_dir, "stored_posts"))

@@ -1,4 +1,8 @@
-"""Joins that broadcast only what was measured and that split hot keys otherwise."""
+"""Joins that broadcast only what was measured and that split hot keys otherwise.
+
+Spark's own size estimates overlook compression and exploded arrays. A side that is measured as too
+large is therefore marked for a merge join, so that no estimate can get it broadcast after all.
+"""
 
 import math
 from collections.abc import Callable, Sequence
@@ -25,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, marked for broadcast if their measured size allows it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def lookup(
@@ -48,19 +52,21 @@ def repeated_lookup(
         return lambda details: facts.join(F.broadcast(details), keys, how)
     hot = _lanes_by_key_hash(facts, keys)
     if not hot:
-        return lambda details: facts.join(details, keys, how)
+        return lambda details: facts.join(details.hint("merge"), keys, how)
 
     key_hash = F.xxhash64(*keys)
     lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
-    salted = facts.withColumn(_LANE, F.pmod(F.hash(*facts.columns), lanes))
+    # The partition number spreads equal rows, and is the same when a lost task is run again.
+    salt = F.hash(F.spark_partition_id(), *facts.columns)
+    salted = facts.withColumn(_LANE, F.pmod(salt, lanes))
 
     def join_by_lane(details: DataFrame) -> DataFrame:
         same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
         copies = details.withColumns(same_types).withColumn(
             _LANE, F.explode(F.sequence(F.lit(0), lanes - 1))
         )
-        return salted.join(copies, [*keys, _LANE], how).drop(_LANE)
+        return salted.join(copies.hint("merge"), [*keys, _LANE], how).drop(_LANE)
 
     return join_by_lane
 

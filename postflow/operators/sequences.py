@@ -1,8 +1,9 @@
 """Calculations along an order, for sequences too long for one task.
 
 A window function sends all rows of a key to one task. Here the rows are first cut into chunks of
-about equal size along (keys, order), however unevenly the keys are distributed. Windows run
-within a chunk, and one summary row per key and chunk carries the state across the cuts.
+about equal size along (keys, order), however unevenly the keys are distributed, and windows run
+within a chunk. Only a chunk's first and last key can go on in another chunk. What must be carried
+across the cuts is therefore at most two rows per chunk, and is broadcast.
 
 ``order`` must tell all rows of a key apart.
 """
@@ -30,8 +31,9 @@ def with_earlier_max(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        chunked.withColumn(name, F.max(value).over(_earlier(piece, order)))
-        .join(carried, piece, "left")
+        _one_chunk_per_task(chunked)
+        .withColumn(name, F.max(value).over(_earlier(piece, order)))
+        .join(F.broadcast(carried), piece, "left")
         .select(*rows.columns, F.greatest(name, "_carried").alias(name))
     )
 
@@ -46,12 +48,14 @@ def with_previous(
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 by ``order``."""
     chunked = _cut_into_chunks(rows, [], order)
-    offsets = chunked.groupBy(_CHUNK).count().select(
-        _CHUNK, F.coalesce(F.sum("count").over(_earlier([], [_CHUNK])), F.lit(0)).alias("_offset")
+    rows_before = F.coalesce(F.sum("count").over(_earlier([], [_CHUNK])), F.lit(0))
+    offsets = chunked.groupBy(_CHUNK).count().select(_CHUNK, rows_before.alias("_offset"))
+    return (
+        _one_chunk_per_task(chunked)
+        .withColumn(name, F.row_number().over(Window.partitionBy(_CHUNK).orderBy(*order)))
+        .join(F.broadcast(offsets), _CHUNK)
+        .select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
     )
-    within = F.row_number().over(Window.partitionBy(_CHUNK).orderBy(*order))
-    position = F.col("_offset") + within
-    return chunked.join(offsets, _CHUNK).select(*rows.columns, position.alias(name))
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -62,55 +66,63 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     """
     piece = [*keys, _CHUNK]
     along_rows = Window.partitionBy(*piece).orderBy(*order)
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(along_rows))
-    fragments = (
-        _cut_into_chunks(rows, keys, order)
-        .withColumn("_changed", changed.cast("int"))
-        .withColumn("_fragment", F.sum("_changed").over(along_rows))
-        .groupBy(*piece, "_fragment", value)
+    along_runs = Window.partitionBy(*piece).orderBy("run_no")
+    within_chunks = materialize(
+        _one_chunk_per_task(_cut_into_chunks(rows, keys, order))
+        .withColumn("_changed", ~F.col(value).eqNullSafe(F.lag(value).over(along_rows)))
+        .withColumn("run_no", F.count_if("_changed").over(along_rows))
+        .groupBy(*piece, "run_no", value)
         .agg(F.min(order[0]).alias("valid_from"), F.count("*").alias("run_rows"))
+        .withColumn("valid_to", F.lead("valid_from").over(along_runs))
     )
-    along_fragments = Window.partitionBy(*piece).orderBy("_fragment")
-    fragments = materialize(
-        fragments.withColumn("_next_fragment_from", F.lead("valid_from").over(along_fragments))
-    )
-    ends_at = F.coalesce("_next_fragment_from", "_next_chunk_from")
-    return (
-        fragments.join(_run_offsets(fragments, keys, value), piece)
-        .groupBy(*keys, (F.col("_offset") + F.col("_fragment")).alias("run_no"), value)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by(ends_at, _CHUNK).alias("valid_to"),
-            F.sum("run_rows").alias("run_rows"),
-        )
-    )
+    edges = F.broadcast(_keys_at_edges(within_chunks, keys))
+    whole = within_chunks.join(edges, list(keys), "left_anti").drop(_CHUNK)
+    cut = within_chunks.join(edges, list(keys), "left_semi")
+    return _join_across_chunks(cut, keys, value).unionByName(whole)
+
 
+def _keys_at_edges(chunked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ends = F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys)))
+    return chunked.groupBy(_CHUNK).agg(ends.alias("ends")).select(F.inline("ends"))
 
-def _run_offsets(fragments: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key and chunk: what to add to its fragment numbers, and when the next chunk begins."""
+
+def _join_across_chunks(cut_runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Number the runs on from chunk to chunk, and merge those that a cut has parted."""
     along_chunks = Window.partitionBy(*keys).orderBy(_CHUNK)
-    ends = fragments.groupBy(*keys, _CHUNK).agg(
-        F.count("*").alias("_fragments"),
-        F.min_by(value, "_fragment").alias("_first"),
-        F.max_by(value, "_fragment").alias("_last"),
-        F.min("valid_from").alias("_from"),
+    ends = cut_runs.groupBy(*keys, _CHUNK).agg(
+        F.count("*").alias("runs"),
+        F.min_by(value, "run_no").alias("first_value"),
+        F.max_by(value, "run_no").alias("last_value"),
+        F.min("valid_from").alias("chunk_from"),
     )
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(along_chunks))
-    return ends.withColumn("_begun", F.col("_fragments") - continues.cast("int")).select(
+    continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(along_chunks))
+    offsets = ends.withColumn("begun", F.col("runs") - continues.cast("int")).select(
         *keys,
         _CHUNK,
-        (F.sum("_begun").over(along_chunks) - F.col("_fragments")).alias("_offset"),
-        F.lead("_from").over(along_chunks).alias("_next_chunk_from"),
+        (F.sum("begun").over(along_chunks) - F.col("runs")).alias("_offset"),
+        F.lead("chunk_from").over(along_chunks).alias("_next_chunk_from"),
+    )
+    return (
+        cut_runs.join(F.broadcast(offsets), [*keys, _CHUNK])
+        .groupBy(*keys, (F.col("_offset") + F.col("run_no")).alias("run_no"), value)
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "_next_chunk_from"), _CHUNK).alias("valid_to"),
+            F.sum("run_rows").alias("run_rows"),
+        )
     )
 
 
 def _cut_into_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # The cuts come from a sample, so they are fixed by materializing before anything reads them.
     with cached(rows):
-        ranges = rows.repartitionByRange(*keys, *order)
-        chunked = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
-    # Hashing the chunk numbers would give some tasks several chunks and others none.
-    return chunked.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        return materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+
+
+def _one_chunk_per_task(chunked: DataFrame) -> DataFrame:
+    """A window would hash the chunk numbers, giving some tasks several chunks and others none."""
+    return chunked.repartitionById(shuffle_partitions(chunked.sparkSession), _CHUNK)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

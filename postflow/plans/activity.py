@@ -51,7 +51,10 @@ def roll_up_calendar(posts: DataFrame) -> DataFrame:
 
 
 def activity_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report activity per Persian day, with month, year and grand totals."""
+    """Give the volume of posting along the Persian calendar, from single days up to all time.
+
+    ``grain`` says what a row covers. Senders are counted anew at each grain.
+    """
     return roll_up_calendar(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -73,7 +76,10 @@ def hour_by_weekday(posts: DataFrame) -> DataFrame:
 
 
 def posting_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when people post: Tehran hour by weekday for each post type."""
+    """Map the rhythm of the week, for instance to plan capacity and maintenance.
+
+    Returns 24 rows of Tehran hours per post type, with a column per weekday.
+    """
     return hour_by_weekday(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -106,7 +112,10 @@ def count_active_senders(posts: DataFrame) -> DataFrame:
 
 
 def rolling_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, weekly and monthly active senders for every day."""
+    """Follow the size of the community over spans of 1, 7 and 30 days.
+
+    Returns a row per Tehran day with a post. All counts are exact.
+    """
     return count_active_senders(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -131,7 +140,10 @@ def measure_retention(posts: DataFrame) -> DataFrame:
 
 
 def sender_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each week's new senders are retained."""
+    """Tell whether newcomers stay, by the week in which they first posted.
+
+    Returns a row per starting week and later week with an active member. Weeks begin on Saturday.
+    """
     return measure_retention(read_table(spark, data_dir, "stored_posts"))
 
 

@@ -67,7 +67,10 @@ def find_campaigns(
 
 
 def copied_text_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect campaigns that inflate a hashtag with copies of one text."""
+    """Expose bursts in which three or more accounts post the same tagged text.
+
+    Returns a row per text and wave. A wave ends after more than an hour without a copy.
+    """
     return find_campaigns(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -102,7 +105,10 @@ def find_co_posters(posts: DataFrame) -> DataFrame:
 
 
 def co_posting_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of accounts that keep pushing the same tagged text within minutes."""
+    """Expose accounts that act in concert, by the tagged texts they post almost together.
+
+    Returns a row per pair, with its shared texts and the closest that the two ever came.
+    """
     return find_co_posters(read_table(spark, data_dir, "stored_posts"))
 
 

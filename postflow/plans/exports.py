@@ -19,14 +19,20 @@ INDEX_ENTRY = (
 
 
 def export_posts_tsv_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the posts table as tab-separated text and import it again, unchanged."""
+    """Hand the posts table to tools that read text, in a form that can be imported unchanged.
+
+    Returns the export, read back.
+    """
     path = work_folder(spark, "export")
     write_lossless(read_table(spark, data_dir, "stored_posts"), path)
     return read_lossless(spark, path, STORED_POST)
 
 
 def republish_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the posts table onto a new tagged topic, and return its messages, decoded."""
+    """Put all stored posts on a topic, to give a new consumer the history that it has missed.
+
+    Returns each published message, both as text and decoded.
+    """
     topic = FolderTopic(spark, work_folder(spark, "republished"))
     topic.publish(as_tagged_messages(read_table(spark, data_dir, "stored_posts")))
     return parse_tagged(topic.read()).select(
@@ -64,6 +70,9 @@ def posts_with_tag(spark: SparkSession, path: str, hashtag: str) -> DataFrame:
 
 
 def post_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table for looking up posts by tag, and return it."""
+    """Build an index from tags to posts, so that a search by tag need not scan every post.
+
+    Returns the index, which has a row per tag and post.
+    """
     posts = read_table(spark, data_dir, "stored_posts")
     return write_hashtag_index(posts, work_folder(spark, "hashtag-index")).read()

@@ -44,7 +44,10 @@ def rank_tags_by_day(posts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most discussed hashtags of each Tehran day."""
+    """Name the stocks of the day: the ten tags with the most posts on each Tehran day.
+
+    Ties go by the tag's spelling, and shares are of all the day's posts, tagged or not.
+    """
     return rank_tags_by_day(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -66,7 +69,10 @@ def find_trends(posts: DataFrame, prior_days: int = 7, factor: int = 3) -> DataF
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a hashtag was discussed far more than in the week before."""
+    """Pick out sudden interest: days on which a tag triples its mean of the past week.
+
+    Returns a row per such day and tag. The ratio is null after a silent week.
+    """
     return find_trends(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -103,7 +109,10 @@ def summarise_lifecycles(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the life of each hashtag."""
+    """Tell lasting tags from passing ones by when and how steadily they were used.
+
+    Returns a row per tag, from the posts that have a send time.
+    """
     return summarise_lifecycles(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -128,7 +137,10 @@ def group_spellings(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find hashtags whose counts are split over letter forms, digit scripts or case."""
+    """Reveal tags that are undercounted because people spell them in several ways.
+
+    Returns a row per spelling that has a rival, with the posts of all spellings together.
+    """
     return group_spellings(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -151,7 +163,10 @@ def measure_concentration(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each hashtag whether a crowd or a few loud senders produce its posts."""
+    """Tell broad interest in a tag from noise made by a handful of senders.
+
+    Returns a row per tag with at least three posts by known senders.
+    """
     return measure_concentration(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -165,7 +180,10 @@ def newest_posts_by_tag(posts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def hashtag_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each hashtag's page: its ten newest posts."""
+    """Prepare what a reader sees on opening a tag: its ten most recent posts.
+
+    Returns numbered lines per tag; posts without a send time are left out.
+    """
     return newest_posts_by_tag(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -187,7 +205,10 @@ def typical_words(posts: DataFrame, limit: int = 5, min_joint_posts: int = 5) ->
 
 
 def hashtag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what people say about each hashtag: the five words most typical of its posts."""
+    """Sum up the talk about each tag in the five words that set it apart.
+
+    A word qualifies once it shares five posts with the tag. Other tags are no words.
+    """
     return typical_words(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -215,5 +236,8 @@ def total_likes(messages: DataFrame) -> DataFrame:
 
 
 def hashtag_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover like counts from the raw payload, which later stages drop, per hashtag."""
+    """Rank tags by approval, from the like counts that only raw messages still have.
+
+    Returns a row per tag. A count that is not a whole number of up to nine digits is unknown.
+    """
     return total_likes(read_table(spark, data_dir, "raw_messages"))

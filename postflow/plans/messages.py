@@ -30,7 +30,10 @@ from postflow.sources.snapshots import read_table
 
 
 def derive_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each tagged message its instant, Tehran time and Persian year, month and day."""
+    """Put the time of each tagged message on the clocks that the reports use.
+
+    Returns a row for every message, with nulls for whatever cannot be read.
+    """
     messages = read_table(spark, data_dir, "tagged_messages")
     parsed = parse_tagged(messages, "post_id", "send_time", "send_time_persian")
     return with_post_times(parsed).select(
@@ -46,13 +49,19 @@ def derive_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_window_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lines of the hashtag board: newest windows first, most used tags first."""
+    """Draw the hashtag board from the topic as it is, without a running stream.
+
+    Returns twenty numbered lines: the latest windows on top, and within one the most used tags.
+    """
     posts = timed_posts(read_table(spark, data_dir, "tagged_messages"), "hashtags")
     return top_lines(count_hashtag_windows(posts), hashtag_board_order(), HASHTAG_BOARD_LINES)
 
 
 def user_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YEAR) -> DataFrame:
-    """Give the lines of the activity board: the busiest sender-days of a Persian year."""
+    """Draw the activity board from the topic as it is, without a running stream.
+
+    Returns ten numbered lines: the senders and days of a Persian year with the most messages.
+    """
     activity = query_posts(read_table(spark, data_dir, "tagged_messages"), USER_ACTIVITY, year=year)
     return top_lines(activity, activity_board_order(), ACTIVITY_BOARD_LINES)
 
@@ -80,7 +89,10 @@ def measure_inflation(messages: DataFrame) -> DataFrame:
 
 
 def hashtag_board_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how much of the hashtag board comes from counting the same posts again."""
+    """Tell how much of the hashtag board comes from counting the same posts again.
+
+    Returns a row per Tehran day on which a window of the board begins.
+    """
     return measure_inflation(read_table(spark, data_dir, "tagged_messages"))
 
 
@@ -104,7 +116,10 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def dedup_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the tagged topic to one row per post."""
+    """List the different posts in the tagged topic, and how heavily polling repeats each.
+
+    Returns a row per id, with the fields of its first copy in log order.
+    """
     return first_deliveries(read_table(spark, data_dir, "tagged_messages"))
 
 
@@ -124,7 +139,10 @@ def content_versions(messages: DataFrame) -> DataFrame:
 
 
 def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of each post's versions and the time each was current, and return it."""
+    """Preserve what posts said before they were edited.
+
+    Writes and returns a table with a row per post and version, and the time for which it stood.
+    """
     versions = content_versions(read_table(spark, data_dir, "tagged_messages"))
     history = FolderTable(spark, work_folder(spark, "edit-history"), versions.schema)
     history.replace(versions)
@@ -157,5 +175,8 @@ def profile_payload_fields(messages: DataFrame) -> DataFrame:
 
 
 def raw_payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the fields of the kept raw payloads, to notice changes in the source."""
+    """Reveal when the feed adds, drops or retypes a field, from the payloads of raw messages.
+
+    Returns a row per top-level member name and JSON type.
+    """
     return profile_payload_fields(read_table(spark, data_dir, "raw_messages"))

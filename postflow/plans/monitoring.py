@@ -17,7 +17,7 @@ from postflow.operators.ranking import first_per_key
 from postflow.operators.sequences import with_earlier_max, with_previous
 from postflow.schemas import LOG_ORDER
 from postflow.session import materialize
-from postflow.sources.snapshots import read_table
+from postflow.sources.snapshots import read_columns, read_table
 
 TOPIC_NAMES = ("raw_messages", "tagged_messages")
 TOPIC_PARTITION = ("topic_name", "log_partition")
@@ -49,7 +49,10 @@ def find_offset_gaps(entries: DataFrame) -> DataFrame:
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the holes in both topics, which consumers that tolerate loss skip silently."""
+    """Make visible the lost messages that the streams step over without complaint.
+
+    Returns a row per hole between two messages of a partition, in either topic.
+    """
     return find_offset_gaps(_snapshot_entries(spark, data_dir))
 
 
@@ -72,7 +75,10 @@ def measure_lag(entries: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each consumer is behind on each partition of its topic."""
+    """Tell which readers are falling behind, by how many messages and since when.
+
+    Returns a row per consumer and partition. Without a commit, all of a partition is unread.
+    """
     commits = read_table(spark, data_dir, "consumer_offsets")
     return measure_lag(_snapshot_entries(spark, data_dir), commits)
 
@@ -114,7 +120,10 @@ def measure_lateness(
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day what a ten-minute lateness allowance would put at risk."""
+    """Tell what a ten-minute watermark would cost before one is turned on.
+
+    Returns a row per UTC day of logging.
+    """
     return measure_lateness(read_table(spark, data_dir, "tagged_messages"))
 
 
@@ -146,7 +155,10 @@ def summarise_polls(pages: DataFrame) -> DataFrame:
 
 
 def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per hour whether polling fails, idles or falls behind the feed."""
+    """Tell whether the feed is polled too often, too seldom or in vain.
+
+    Returns a row per UTC hour. A poll on which every post is new may have missed others.
+    """
     return summarise_polls(read_table(spark, data_dir, "feed_pages"))
 
 
@@ -177,4 +189,5 @@ def _unbroken_stretches(entries: DataFrame) -> DataFrame:
 
 
 def _snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_entries({name: read_table(spark, data_dir, name) for name in TOPIC_NAMES})
+    topics = {name: read_columns(spark, data_dir, name, *LOG_ORDER) for name in TOPIC_NAMES}
+    return log_entries(topics)

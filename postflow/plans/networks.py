@@ -47,7 +47,10 @@ def pairs_with_lift(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which hashtags are named together."""
+    """List the stocks that people mention in one breath.
+
+    Returns a row per pair of tags that share at least three posts.
+    """
     return pairs_with_lift(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -71,12 +74,18 @@ def tag_components(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the main conversation from isolated niches of hashtags."""
+    """Tell the main conversation from the niches that no chain of linked tags leads to.
+
+    Returns a row for every tag, with the name and size of its group.
+    """
     return tag_components(read_table(spark, data_dir, "stored_posts"))
 
 
 def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank hashtags by how central they are in the network of tags named together."""
+    """Find the tags around which the conversation turns, by weighted PageRank.
+
+    Returns a row per linked tag; the scores add up to 1.
+    """
     graph = tag_network(tag_sets(read_table(spark, data_dir, "stored_posts")))
     return pagerank(graph).withColumnRenamed("node", "hashtag")
 
@@ -91,7 +100,10 @@ def tag_communities(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the hashtag network into communities of stocks that are discussed together."""
+    """Recover sectors of the market from which tags are named together.
+
+    Returns a row per linked tag, with the name and size of its community.
+    """
     return tag_communities(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -109,7 +121,10 @@ def score_hubs(posts: DataFrame, iterations: int = HUB_ITERATIONS) -> DataFrame:
 
 
 def sender_hashtag_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the senders and the hashtags that make each other important."""
+    """Find the senders and the tags that make each other important.
+
+    Returns a row per sender and per tag; the scores of each kind add up to 1.
+    """
     return score_hubs(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -132,7 +147,10 @@ def trace_threads(messages: DataFrame) -> DataFrame:
 
 
 def quote_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow quotes and replies back to the post that started each thread."""
+    """Assemble quotes and replies into threads, however long those are.
+
+    Returns a row per post of the raw topic, by the parent that its first copy names.
+    """
     return trace_threads(read_table(spark, data_dir, "raw_messages"))
 
 

@@ -21,14 +21,21 @@ from postflow.sources.topics import FolderTopic
 
 
 def quarantine_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every page and item that ingestion refuses to a quarantine, and list the reasons."""
+    """Account for everything in the feed that does not become a message.
+
+    Keeps the refused text in a table, and returns a row per refusal. Whole pages have item index
+    -1.
+    """
     quarantine = FolderTable(spark, work_folder(spark, "feed-quarantine"), REFUSED_ITEM)
     quarantine.append(rejected(screen_items(read_table(spark, data_dir, "feed_pages"))))
     return quarantine.read().drop("fetched_at", "refused_text")
 
 
 def repair_tagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend the faulty tagged messages that can be mended, publish them, and list the outcome."""
+    """Win back the faulty tagged messages that hold what it takes to mend them.
+
+    Publishes the mended messages and returns their id, send time and tags by log position.
+    """
     topic = FolderTopic(spark, work_folder(spark, "mended"))
     topic.publish(mend_messages(read_table(spark, data_dir, "tagged_messages")))
     published = parse_tagged(topic.read(), "post_id", "send_time", "hashtags")
@@ -69,7 +76,10 @@ def run_checks(posts: DataFrame, checks: dict[str, Column]) -> DataFrame:
 
 
 def validate_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the posts table for missing values and for the scraps of a line-splitting load."""
+    """Measure the damage in the posts table: missing values, stray fragments and wrong tags.
+
+    Returns a row for each of the ``post_checks``, failed or not.
+    """
     return run_checks(read_table(spark, data_dir, "stored_posts"), post_checks())
 
 
@@ -91,7 +101,10 @@ def clock_disagreements(posts: DataFrame) -> DataFrame:
 
 
 def persian_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find posts whose Persian date and clock, which daily counts trust, are wrong."""
+    """Check the Persian clock text, on which the activity counts rest, against the send time.
+
+    Returns the posts for which the two differ, with the text that was to be expected.
+    """
     return clock_disagreements(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -116,7 +129,10 @@ def reconcile_ids(stages: dict[str, DataFrame]) -> DataFrame:
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace post ids through all five stages, to see how many are stuck, lost or multiplied."""
+    """Show where posts get lost or repeated on their way from the feed to the posts table.
+
+    Returns a row per set of stages in which ids occur, with an id to start looking from.
+    """
     pages = parse_pages(read_table(spark, data_dir, "feed_pages"))
     files = data_files(read_table(spark, data_dir, "archive_files"))
     item_ids = F.transform("items", lambda item: member(item, "id").cast("string"))

@@ -73,7 +73,10 @@ def profile_senders(posts: DataFrame) -> DataFrame:
 
 
 def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one profile per sender."""
+    """Describe each sender by how much, how fast and about what they post.
+
+    Returns a row per username. The figures on time leave out posts without a send time.
+    """
     return profile_senders(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -92,5 +95,8 @@ def name_periods(posts: DataFrame) -> DataFrame:
 
 
 def sender_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the display names that each sender has gone by."""
+    """Record changes of display name, so that an old name can be traced to its account.
+
+    Returns a row per sender and period; the current period has no end.
+    """
     return name_periods(read_table(spark, data_dir, "stored_posts"))

@@ -49,7 +49,10 @@ def combine_reach(sketches: DataFrame) -> DataFrame:
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write daily sender sketches per hashtag, and estimate weekly and overall reach from them."""
+    """Estimate each tag's audience per week and overall, from sketches that are saved per day.
+
+    Returns a row per tag and week, and one with a null week for all time. Post counts are exact.
+    """
     sketches = daily_reach_sketches(read_table(spark, data_dir, "stored_posts"))
     return combine_reach(_written(sketches, "reach-sketches"))
 
@@ -68,7 +71,10 @@ def heavy_tags(messages: DataFrame) -> DataFrame:
 
 
 def heavy_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hashtags that dominate the tagged topic."""
+    """Name the tags that make up a noticeable part of the tagged topic, in fixed memory.
+
+    Returns their estimated uses beside the exact total.
+    """
     return heavy_tags(read_table(spark, data_dir, "tagged_messages"))
 
 
@@ -88,7 +94,10 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long messages take to reach the tagged topic, to choose a lateness allowance."""
+    """Estimate how old messages are when they arrive, which is what a watermark must allow for.
+
+    Returns a row per UTC day of logging, with delays in microseconds.
+    """
     return delay_quantiles(read_table(spark, data_dir, "tagged_messages"))
 
 
@@ -118,7 +127,10 @@ def overlap_audiences(posts: DataFrame, tags: int = 20) -> DataFrame:
 
 
 def audience_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many senders each pair of the twenty most used hashtags has in common."""
+    """Estimate how far the twenty largest tags are used by the same people.
+
+    Returns a row per pair of them, whether or not they share a sender.
+    """
     return overlap_audiences(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -132,7 +144,10 @@ def similar_senders(
 
 
 def similar_senders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each sender up to three others whose hashtags overlap most with theirs."""
+    """Match senders with up to three others who follow the same stocks.
+
+    Only senders with five tags take part. The search may miss a match, but similarities are exact.
+    """
     return similar_senders(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -144,7 +159,10 @@ def screen_ids(messages: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def stored_id_filter_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a Bloom filter of the stored ids, and screen the tagged topic's ids against it."""
+    """Spare the posts table most lookups, with a saved Bloom filter of its ids.
+
+    Returns a row per id in the tagged topic. A stored id is never taken for a new one.
+    """
     summary = build_filter(read_table(spark, data_dir, "stored_posts"), "post_id")
     messages = read_table(spark, data_dir, "tagged_messages")
     return screen_ids(messages, _written(summary, "stored-id-filter"))

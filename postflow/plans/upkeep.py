@@ -51,7 +51,10 @@ def merge_latest(messages: DataFrame, folder: str, table: PostsFolder) -> DataFr
 
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest version of each post into a copy of the posts table, and return it."""
+    """Bring edits into the posts table, which loads alone would leave at their first version.
+
+    Works on a copy and returns all of it, each row marked as inserted, updated or unchanged.
+    """
     table, messages = copy_of_posts(spark, data_dir), read_table(spark, data_dir, "tagged_messages")
     actions = merge_latest(messages, work_folder(spark, "merge"), table)
     merged = table.read().join(broadcast_if_small(actions), "post_id", "left")
@@ -72,7 +75,10 @@ def repair_hashtags(table: PostsFolder) -> DataFrame:
 
 
 def backfill_stored_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair lost and wrong tags in a copy of the posts table, and list the repairs."""
+    """Make the stored tags agree with the stored texts again.
+
+    Works on a copy and returns the old and new tags of each repaired post.
+    """
     return repair_hashtags(copy_of_posts(spark, data_dir))
 
 
@@ -88,7 +94,10 @@ def repair_send_times(table: PostsFolder) -> DataFrame:
 
 
 def backfill_send_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover lost send times from the Persian clock, in a copy of the posts table."""
+    """Recover lost send times from the Persian clock, so that reports by day count those posts.
+
+    Works on a copy and returns the repaired posts.
+    """
     return repair_send_times(copy_of_posts(spark, data_dir))
 
 
@@ -145,7 +154,10 @@ class DailyHashtagCounts:
 
 
 def refresh_daily_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored posts per day and tag, add the tagged topic's new ones, return the table."""
+    """Update the daily tag counts from the tagged topic without recounting the history.
+
+    Returns a row per Tehran day and tag, with its posts and how many of them the topic added.
+    """
     daily = DailyHashtagCounts(spark, work_folder(spark, "daily-counts"))
     daily.build(read_table(spark, data_dir, "stored_posts"))
     daily.refresh(read_table(spark, data_dir, "tagged_messages"))

@@ -155,6 +155,11 @@ class KeyedTable(FolderTable):
             changes = last_per_key(changes, self.keys, [COMMIT])
         return untouched.unionByName(changes.drop(COMMIT))
 
+    def needs_compaction(self) -> bool:
+        """Only changes cost a reader more than their rows, so appends never force a rewrite."""
+        effects = [commit.effect for commit in self.live_commits()]
+        return effects.count(Effect.CHANGES) > MAX_LIVE_COMMITS
+
 
 class DayTable(FolderTable):
     """A table with one live folder per day, in which a change replaces whole days."""

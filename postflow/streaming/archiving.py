@@ -38,7 +38,10 @@ def start_archiving(
 
 
 def archive_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the tagged topic and return the committed records, read back."""
+    """Keep the tagged topic as tab-separated files, which outlast the topic's retention.
+
+    Returns the committed records, read back: one per readable message, with all fields as text.
+    """
     folder = work_folder(spark, "archiving")
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_archiving(messages, folder, Archive(spark, f"{folder}/archive")).wait().read()

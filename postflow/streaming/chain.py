@@ -10,7 +10,7 @@ from postflow.plans.archive import LoadReport, load_new_commits
 from postflow.session import work_folder
 from postflow.sources.archive import Archive
 from postflow.sources.posts_table import PostsTable, scratch_posts_table
-from postflow.sources.snapshots import stream_table, table_path
+from postflow.sources.snapshots import stream_table, table_bytes
 from postflow.sources.topics import FolderTopic, Topic
 from postflow.streaming.archiving import start_archiving
 from postflow.streaming.counters import (
@@ -101,9 +101,13 @@ def measure_outputs(jobs: dict[str, RunningJob]) -> DataFrame:
 
 
 def feed_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feed pages through every stage into an empty posts table, and return the table."""
+    """Carry the feed pages through every stage into an empty posts table.
+
+    Returns that table, which holds the earliest accepted copy of each post.
+    """
     folder = work_folder(spark, "chain")
-    table = scratch_posts_table(spark, f"{folder}/posts", [table_path(data_dir, "feed_pages")])
+    size = table_bytes(spark, data_dir, "feed_pages")
+    table = scratch_posts_table(spark, f"{folder}/posts", size)
     catch_up = partial(
         run_chain,
         folder=folder,
@@ -117,7 +121,10 @@ def feed_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_topic_consumers_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the archive writer and the three counters on the tagged topic, and measure them."""
+    """Run all four readers of the tagged topic at once, and check that their outputs add up.
+
+    Returns a row per output, with its size and the messages or tag uses that it accounts for.
+    """
     folder = work_folder(spark, "consumers")
     messages = stream_table(spark, data_dir, "tagged_messages")
     jobs = start_consumers(messages, folder, Archive(spark, f"{folder}/archive-files"))

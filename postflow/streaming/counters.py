@@ -92,13 +92,19 @@ def start_console_board(board: DataFrame, folder: str, every: str | None = None)
 
 
 def hashtag_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count tags in sliding hours of Tehran time, keeping those used more than twice."""
+    """Follow which tags are in use, in hours of Tehran time that begin every half hour.
+
+    Returns each window and tag with at least three uses. Repeats of a message or a tag all count.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_hashtag_counts(messages, work_folder(spark, "hashtag-counts")).wait().read()
 
 
 def user_activity_stream(spark: SparkSession, data_dir: str, year: str = BOARD_YEAR) -> DataFrame:
-    """Count each sender's messages per month and day of a Persian year."""
+    """Follow how much each sender posts on each day of a Persian year.
+
+    Days are cut from the Persian clock text as it stands. Messages without a sender form one group.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_user_activity(messages, work_folder(spark, "activity"), year=year).wait().read()
 
@@ -106,6 +112,9 @@ def user_activity_stream(spark: SparkSession, data_dir: str, year: str = BOARD_Y
 def post_type_counts_stream(
     spark: SparkSession, data_dir: str, year: str = BOARD_YEAR
 ) -> DataFrame:
-    """Count the messages of a Persian year per post type."""
+    """Follow how the messages of a Persian year divide into plain posts, quotes and other types.
+
+    Returns a row per type, the missing type included.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_post_type_counts(messages, work_folder(spark, "types"), year=year).wait().read()

@@ -84,5 +84,8 @@ def start_deduplication(messages: DataFrame, folder: str, every: str | None = No
 
 
 def dedup_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each timely post of the tagged topic on once."""
+    """Turn the tagged topic into a stream without the repeats that polling causes.
+
+    Returns one timely copy per id and send time.
+    """
     return replay(spark, data_dir, ["tagged_messages"], start_deduplication)

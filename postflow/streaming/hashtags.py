@@ -112,7 +112,10 @@ def start_new_hashtags(
 
 
 def hashtag_windows_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each sliding hashtag window once, when ten minutes of lateness have passed."""
+    """Publish each window's tag counts as final, so that the counter's state stays bounded.
+
+    Returns each closed window and tag with at least three uses, and logs what came too late.
+    """
 
     def run_and_report(messages: DataFrame, folder: str) -> RunningJob:
         job = start_closed_windows(messages, folder).wait()
@@ -125,17 +128,26 @@ def hashtag_windows_closed_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hashtag_windows_distinct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count tags in sliding hours by distinct posts, keeping those in more than two."""
+    """Follow tags by their number of different posts, which repeated polling cannot raise.
+
+    Returns each sliding window and tag with at least three timely posts.
+    """
     return replay(spark, data_dir, ["tagged_messages"], start_distinct_windows)
 
 
 def hashtag_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a tag jumps to at least three times its previous hour."""
+    """Raise an alert when talk about a tag triples from one Tehran hour to the next.
+
+    Returns each such hour and tag with at least three timely posts, with the counts of both hours.
+    """
     return replay(spark, data_dir, ["tagged_messages"], start_spike_alerts)
 
 
 def new_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce the tags of the tagged topic that no stored post has."""
+    """Spot tags that nobody has used before, such as those of newly listed stocks.
+
+    Returns a row per new tag, with the first message that carried it.
+    """
     start = partial(start_new_hashtags, history=read_table(spark, data_dir, "stored_posts"))
     return replay(spark, data_dir, ["tagged_messages"], start)
 

@@ -28,7 +28,11 @@ def start_ingestion(
 
 
 def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed pages and return the published messages, decoded."""
+    """Unpack feed pages into messages, so that later stages see single, complete posts.
+
+    Returns the published messages, decoded: a row per accepted item of each page, with the item as
+    JSON in ``raw_data`` and the names of its members in ``raw_fields``.
+    """
     folder = work_folder(spark, "ingestion")
     pages = stream_table(spark, data_dir, "feed_pages")
     published = start_ingestion(pages, folder, FolderTopic(spark, f"{folder}/topic")).wait().read()

@@ -76,7 +76,11 @@ def with_latency(sightings: DataFrame) -> DataFrame:
 
 
 def tagging_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each raw message took to be tagged; null if over ten minutes or never."""
+    """Watch the tagging stage for delays and for messages that never come out of it.
+
+    Returns a row per raw message; the time and latency are null unless it was tagged in ten
+    minutes.
+    """
     return replay(spark, data_dir, ["raw_messages", "tagged_messages"], start_tagging_latency)
 
 

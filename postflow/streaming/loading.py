@@ -39,7 +39,10 @@ def start_loading(
 
 
 def load_tagged_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tagged topic into a copy of the posts table and return the inserted rows."""
+    """Store new posts as they arrive, without waiting for a load of the archive.
+
+    Works on a copy of the stored posts and returns the rows that were added to it.
+    """
     table = copy_of_posts(spark, data_dir)
     commits_before = len(table.commits())
     replay(spark, data_dir, ["tagged_messages"], partial(start_loading, table=table))

@@ -19,7 +19,10 @@ def start_quarantine(messages: DataFrame, folder: str, every: str | None = None)
 
 
 def quarantine_tagged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the faulty messages of the tagged topic, each with its first fault."""
+    """Keep faulty messages away from consumers, but in a form that can be mended and replayed.
+
+    Returns a row per faulty message, with the first fault found.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     faulty = start_quarantine(messages, work_folder(spark, "quarantine")).wait().read_rejected()
     return faulty.select(

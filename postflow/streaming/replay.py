@@ -6,14 +6,21 @@ its saved progress for each. Its state thus never covers more than a slice beyon
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.session import work_folder
-from postflow.sources.snapshots import TABLE_SCHEMAS, batch_bytes, read_table, table_path
+from postflow.sources.snapshots import (
+    TABLE_SCHEMAS,
+    batch_bytes,
+    read_columns,
+    read_table,
+    table_bytes,
+)
 from postflow.sources.storage import Folder
 from postflow.sources.topics import stream_folder
 from postflow.streaming.runner import RunningJob
@@ -50,34 +57,36 @@ def in_slices[Result](
     By default there are as many slices as it takes to keep each to the size of a micro-batch.
     """
     folder = Folder(spark, work_folder(spark, "replay"))
-    frames = {name: read_table(spark, data_dir, name) for name in tables}
-    slice_no = _slice_number(frames.values(), time, slices or _slice_count(spark, data_dir, tables))
-    held = {name: folder.child(f"held/{name}") for name in tables}
-    released = {name: folder.child(f"released/{name}") for name in tables}
-    for name, rows in frames.items():
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(held[name].path)
-
-    streams = [stream_folder(spark, released[name].path, TABLE_SCHEMAS[name]) for name in tables]
-    waiting = {name: _slice_folders(held[name]) for name in tables}
-    for number in sorted(set().union(*waiting.values())) or [None]:
-        for name in tables:
-            if part := waiting[name].get(number):
-                held[name].child(part).publish_as(released[name].child(part))
+    held, released = folder.child("held"), folder.child("released")
+    times = reduce(DataFrame.union, [read_columns(spark, data_dir, name, time) for name in tables])
+    batches = math.ceil(table_bytes(spark, data_dir, *tables) / batch_bytes(spark))
+    slice_no = _slice_number(times, time, slices or max(MIN_SLICES, batches))
+    for name in tables:
+        sliced = read_table(spark, data_dir, name).withColumn("slice", slice_no)
+        sliced.write.partitionBy("slice").parquet(held.child(name).path)
+
+    streams = [
+        stream_folder(spark, released.child(name).path, TABLE_SCHEMAS[name]) for name in tables
+    ]
+    for parts in _folders_by_slice(held, tables) or [[]]:
+        for part in parts:
+            held.child(part).publish_as(released.child(part))
         result = catch_up(*streams)
     return result
 
 
-def _slice_count(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
-    size = sum(Folder(spark, table_path(data_dir, name)).size_bytes() for name in tables)
-    return max(MIN_SLICES, math.ceil(size / batch_bytes(spark)))
+def _slice_number(times: DataFrame, time: str, slices: int) -> Column:
+    """Numbers slices of about equally many rows, however unevenly those are spread over time."""
+    micros = F.unix_micros(time)
+    shares = [(number + 1) / slices for number in range(slices)]
+    ends = times.agg(F.percentile_approx(micros, shares)).first()[0] or [0]
+    return F.size(F.filter(F.lit(ends), lambda end: end < micros))
 
 
-def _slice_number(frames: Iterable[DataFrame], time: str, slices: int) -> Column:
-    second = F.unix_seconds(time)
-    times = reduce(DataFrame.union, [rows.select(time) for rows in frames])
-    first, last = (end or 0 for end in times.agg(F.min(second), F.max(second)).first())
-    return F.floor((second - first) * slices / (last - first + 1))
-
-
-def _slice_folders(table: Folder) -> dict[int, str]:
-    return {int(name.removeprefix("slice=")): name for name in table.names("slice=")}
+def _folders_by_slice(held: Folder, tables: Sequence[str]) -> list[list[str]]:
+    """For each slice in order, its folder in every table that has rows in it."""
+    folders = defaultdict(list)
+    for name in tables:
+        for part in held.child(name).names("slice="):
+            folders[int(part.removeprefix("slice="))].append(f"{name}/{part}")
+    return [folders[number] for number in sorted(folders)]

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from postflow.schemas import MESSAGE_COLUMNS, REJECTED_MESSAGE
 from postflow.session import cached, default_settings
 from postflow.sources.commits import FolderTable, KeyedTable
+from postflow.streaming.progress import late_updates
 
 # State lives on disk instead of the heap, and each task merges a sender's sessions before the
 # shuffle. A session that sets any of these keeps its own value.
@@ -37,11 +38,7 @@ class RunningJob:
 
     def dropped_as_late(self) -> int:
         """How many updates of its state the stream's recent batches dropped as too late."""
-        return sum(
-            operator.numRowsDroppedByWatermark
-            for progress in self.query.recentProgress
-            for operator in progress.stateOperators
-        )
+        return sum(map(late_updates, self.query.recentProgress))
 
 
 def progress_folder(folder: str) -> str:

@@ -145,24 +145,36 @@ def find_floods(posts: DataFrame) -> DataFrame:
 
 
 def sender_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of running totals and current display name per sender."""
+    """Maintain a lookup table of each sender's latest display name and lifetime totals.
+
+    Returns that table. Repeated and late messages count like any other.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_sender_totals(messages, work_folder(spark, "sender-totals")).wait().read()
 
 
 def window_senders_stream_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different senders are active in each sliding hour."""
+    """Follow the size of the active crowd without remembering who is in it.
+
+    Returns a row per sliding window, with its exact messages and estimated senders.
+    """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_window_senders(messages, work_folder(spark, "window-senders")).wait().read()
 
 
 def sender_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each sender's posts into sittings, the unfinished ones included."""
+    """Show how long senders stay at it, as sessions that end after half an hour without a post.
+
+    Returns a row per sender and session, finished or not. Copies of a post count once.
+    """
     return replay(spark, data_dir, ["tagged_messages"], start_sessions)
 
 
 def sender_flood_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the posts with which a sender exceeds five posts in ten minutes."""
+    """Raise an alert for each post that is at least its sender's sixth within ten minutes.
+
+    Returns those posts with the size of the flood. Copies of a post count once.
+    """
     return replay(spark, data_dir, ["tagged_messages"], start_flood_alerts)
 
 

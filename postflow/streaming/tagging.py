@@ -38,33 +38,38 @@ def start_tagging(
     spark = raw.sparkSession
     set_aside, positions = rejected_messages(spark, folder), tagger_positions(spark, folder)
     if commits is not None:
-        raw = backlog(raw, commits.unionByName(positions.read()))
+        starts = resume_points(commits.unionByName(positions.read()))
+        raw = raw.join(broadcast_if_small(starts), "log_partition", "left").where(is_pending())
 
     def write(messages: DataFrame, token: str) -> None:
         set_aside.append(rejected(messages), token)
         topic.publish(accepted(messages), token)
         if commits is not None:
-            positions.replace(_positions_after(messages, positions.read()), token)
+            positions.replace(_positions_after(messages, starts, positions.read()), token)
 
     query = start_batches(tag_messages(raw), write, folder, every)
     return RunningJob(query, topic.read, set_aside.read)
 
 
-def backlog(raw: DataFrame, commits: DataFrame) -> DataFrame:
-    """The raw messages at or above the tagger's latest commit, even if that offset was lost."""
+def resume_points(commits: DataFrame) -> DataFrame:
+    """The tagger's latest ``next_offset`` per partition, whether or not that offset exists."""
     own = (F.col("consumer_name") == CONSUMER_NAME) & (F.col("topic_name") == TOPIC_NAME)
-    starts = materialize(latest_commits(commits.where(own)).select("log_partition", "next_offset"))
-    placed = raw.join(broadcast_if_small(starts), "log_partition", "left")
-    return placed.where(is_pending()).drop("next_offset")
+    return materialize(latest_commits(commits.where(own)).select("log_partition", "next_offset"))
 
 
 def tag_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag the whole raw topic and return the published messages, decoded."""
+    """Give raw messages their hashtags, so that no consumer has to search the text again.
+
+    Returns the published messages, decoded, at the log positions of the raw ones. Repeats are kept.
+    """
     return _run_tagger(spark, data_dir, None, tuple(TAGGED_FIELDS))
 
 
 def resume_tagging_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag only what the stopped tagger left unread, and return the published ids and tags."""
+    """Tag only what a stopped tagger left unread, so that a takeover repeats nothing.
+
+    Returns the id and tags of each published message, at the log position of the raw one.
+    """
     commits = read_table(spark, data_dir, "consumer_offsets")
     return _run_tagger(spark, data_dir, commits, ("post_id", "hashtags"))
 
@@ -78,10 +83,12 @@ def _run_tagger(
     return parse_tagged(job.wait().read(), *columns).select(*LOG_POSITION, *columns)
 
 
-def _positions_after(messages: DataFrame, recorded: DataFrame) -> DataFrame:
+def _positions_after(messages: DataFrame, starts: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Every partition's position, including those that had no message in this batch or at all."""
     reached = messages.select("log_partition", (F.col("log_offset") + 1).alias("next_offset"))
     return (
-        reached.unionByName(recorded.select(*reached.columns))
+        reached.unionByName(starts)
+        .unionByName(recorded.select(*reached.columns))
         .groupBy("log_partition")
         .agg(F.max("next_offset").alias("next_offset"))
         .withColumns(

@@ -38,9 +38,10 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(fetched(lookup(facts, details, ["key"], how)), fetched(plain))
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(spark):
-    facts = spark.range(1_000).withColumn("key", F.col("id") * 0)
-    joined = lookup(facts, spark.range(5).toDF("key"), ["key"])
+@pytest.mark.parametrize("columns", [("key", "id"), ("key",)])
+def test_lookup_spreads_a_hot_key_over_tasks_even_if_its_rows_are_equal(spark, columns):
+    facts = spark.range(1_000, numPartitions=40).withColumn("key", F.col("id") * 0)
+    joined = lookup(facts.select(*columns), spark.range(5).toDF("key"), ["key"])
     tasks = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
     assert max(tasks.values()) < 600
 
@@ -52,6 +53,12 @@ def test_the_broadcast_check_measures_bytes_not_rows(spark, monkeypatch):
     assert not fits_broadcast(rows_frame(spark, [([1] * 500,)], "numbers"))
 
 
+def test_a_side_that_was_measured_as_large_is_not_broadcast_on_an_estimate(spark, capsys):
+    session = spark.newSession()
+    lookup(session.range(2), session.range(2), ["id"]).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_missing_keys_are_found_without_a_broadcast(spark):
     assert values(missing_from(spark.range(8), spark.range(2, 100), ["id"]), "id") == [0, 1]
 

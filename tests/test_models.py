@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from postflow.catalog import snapshot_jobs
+from postflow.models.contexts import relate_tags
 from postflow.models.forecasts import forecast_tags
 from postflow.models.post_types import train_type_model
 from postflow.models.segments import HABITS, segment_senders
@@ -165,6 +166,14 @@ def test_stocks_of_a_sector_are_related_without_appearing_together(rows):
         assert 0.3 < row.similarity <= 1 and row.posts_together == 0
 
 
+def test_spam_with_hundreds_of_tags_does_not_pair_them_all(spark):
+    spam = [stored(hashtags=",".join(f"t{n}" for n in range(300)), content="win") for _ in range(5)]
+    pair = [stored(hashtags=tag, content="dividend") for tag in ["a", "b"] * 5 + ["a,b"]]
+    posts = frame(spark, "stored_posts", [*spam, *pair, *(stored() for _ in range(200))])
+    related = values(relate_tags(posts), "hashtag", "related_hashtag", "posts_together")
+    assert related == [("a", "b", 1), ("b", "a", 1)]
+
+
 @on_snapshots("automated_sender_scores", "planted")
 def test_the_robot_is_flagged_and_no_planted_person_is(rows):
     assert all(0 <= row.score <= 1 for row in rows)

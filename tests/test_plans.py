@@ -57,6 +57,12 @@ def test_the_first_stages_parse_once_without_a_shuffle(spark, odd_snapshot, plan
     assert "Python" not in plan
 
 
+def test_only_a_small_topic_is_spread_before_parsing(spark, sample_snapshot, plan_of, monkeypatch):
+    assert steps(plan_of(read_table(spark, sample_snapshot, "tagged_messages")), "Exchange") == 1
+    monkeypatch.setattr("postflow.sources.snapshots.SMALL_TABLE_BYTES", 1_000)
+    assert steps(plan_of(read_table(spark, sample_snapshot, "tagged_messages")), "Exchange") == 0
+
+
 @pytest.mark.parametrize("job", ["hashtag_window_top20", "user_activity_top10"])
 def test_boards_pick_their_lines_without_a_full_sort(plan):
     assert steps(plan, "TakeOrderedAndProject") == 1 and "rangepartitioning" not in plan

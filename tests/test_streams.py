@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from postflow.operators.messages import parse_tagged
 from postflow.sources.archive import Archive
@@ -13,6 +14,7 @@ from postflow.streaming import counters, hashtags, senders
 from postflow.streaming.chain import measure_outputs, topic_consumers
 from postflow.streaming.deduplication import start_deduplication
 from postflow.streaming.latency import start_tagging_latency, waiting_messages
+from postflow.streaming.progress import ProgressLog
 from postflow.streaming.replay import replay
 from postflow.streaming.tagging import start_tagging, tagger_positions
 from tests.builders import DAY, HOUR, MINUTE, at, commit, frame, raw, tagged
@@ -49,7 +51,7 @@ def test_deduplication_passes_on_one_timely_copy_of_each_post(rows, data_dir):
     assert set(rows) <= set(copies)
 
 
-def test_an_untagged_post_closes_a_window_and_later_uses_are_reported(spark, folder):
+def test_an_untagged_post_closes_a_window_and_later_uses_are_reported(spark, folder, caplog):
     run = partial(feed, spark, folder, hashtags.start_closed_windows)
     assert run(posts(3, 0) + posts(1, 40 * MINUTE - 1, tags=[])).read().isEmpty()
     closed = [(tehran(9), "a", 3)]
@@ -59,6 +61,8 @@ def test_an_untagged_post_closes_a_window_and_later_uses_are_reported(spark, fol
     job = run(posts(1, 1))
     assert values(job.read(), "window_start", "hashtag", "use_count") == closed
     assert (job.dropped_as_late(), state_rows(job)) == (1, 1)
+    ProgressLog().onQueryProgress(QueryProgressEvent(job.query.recentProgress[0]))
+    assert "read 1 rows, remembers 1, dropped 1 as late" in caplog.text
 
 
 def test_the_live_counter_takes_in_messages_of_any_age(spark, folder):
@@ -114,11 +118,13 @@ def test_a_raw_message_waits_for_a_tagged_topic_that_runs_behind(spark, folder):
 
 def test_a_tagger_takes_over_at_the_committed_offset_and_records_its_own(spark, folder):
     log = [raw(f"{offset}") | {"log_offset": offset} for offset in (1, 2, 5, 6)]
-    commits = frame(spark, "consumer_offsets", [commit(6, committed=1), commit(3, committed=2)])
+    log.append(raw("done") | {"log_partition": 1, "log_offset": 3})
+    rewound = [commit(6, committed=1), commit(3, committed=2)]
+    commits = frame(spark, "consumer_offsets", [*rewound, commit(4, partition=1)])
     topic = FolderTopic(spark, f"{folder}-tagged")
     feed(spark, folder, partial(start_tagging, topic=topic, commits=commits), log)
     recorded = tagger_positions(spark, folder).read()
-    assert values(recorded, "log_partition", "next_offset") == [(0, 7)]
+    assert values(recorded, "log_partition", "next_offset") == [(0, 7), (1, 4)]
 
     feed(spark, f"{folder}-next", partial(start_tagging, topic=topic, commits=recorded), log)
     assert values(parse_tagged(topic.read()), "post_id") == ["5", "6"]
