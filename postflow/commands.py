@@ -13,7 +13,7 @@ from postflow.catalog import snapshot_jobs
 from postflow.operators.counts import BOARD_YEAR, query_posts
 from postflow.operators.messages import as_tagged_messages, mend_messages
 from postflow.plans.archive import LoadReport, compact_records, load_archive, profile_archive
-from postflow.plans.exports import posts_with_tag, write_hashtag_index
+from postflow.plans.exports import HashtagIndex
 from postflow.plans.upkeep import (
     DailyHashtagCounts,
     merge_latest,
@@ -247,12 +247,12 @@ def republish(spark: SparkSession, posts_folder: str, target_topic: str) -> None
 
 def index(spark: SparkSession, posts_folder: str, path: str) -> None:
     """Write the index of posts by hashtag."""
-    write_hashtag_index(PostsFolder(spark, posts_folder).read(), path)
+    HashtagIndex(spark, path).rebuild(PostsFolder(spark, posts_folder).read())
 
 
 def find(spark: SparkSession, hashtag: str, path: str) -> DataFrame:
     """Look up one hashtag in the index."""
-    return posts_with_tag(spark, path, hashtag)
+    return HashtagIndex(spark, path).find(hashtag)
 
 
 def read(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def forecast_tags(
 ) -> DataFrame:
     """Forecast ``days`` from ``first_day`` on for every tag in regular use before it.
 
-    Beside each forecast stand the actual count and the tag's plain daily mean, to judge it by.
+    Beside each forecast stand the actual count and the tag's plain daily mean, for comparison.
     Bursts do not repeat, so they are capped before a tag's level is measured.
     """
     day = F.col("send_day")

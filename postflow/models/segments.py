@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import tehran_hour
 from postflow.functions.text import has_tags
+from postflow.models.training import in_fixed_layout
 from postflow.operators.posts import having
-from postflow.session import materialize, shuffle_partitions
 from postflow.sources.snapshots import read_table
 
 HABITS = ("tagged_share", "twit_share", "morning_share", "log_length")
@@ -19,6 +19,7 @@ MORNING_HOURS = (9, 12)
 # k-means finds a local optimum, so it starts from each of these seeds and the best result is kept.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
+SENDERS_PER_TASK = 100_000
 
 
 def sender_habits(posts: DataFrame) -> DataFrame:
@@ -43,12 +44,7 @@ def sender_habits(posts: DataFrame) -> DataFrame:
 
 def segment_senders(posts: DataFrame, segments: int = 4) -> DataFrame:
     """Each regular sender's habits and ``segment``, numbered by rising share of tagged posts."""
-    # k-means draws its first centres by position, so a fixed layout makes reruns agree.
-    habits = materialize(
-        sender_habits(posts)
-        .repartition(shuffle_partitions(posts.sparkSession), "sender_username")
-        .sortWithinPartitions("sender_username")
-    )
+    habits = in_fixed_layout(sender_habits(posts), "sender_username", SENDERS_PER_TASK)
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*_standardised(habits))))

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import extract_words
 from postflow.models.contexts import typical_contexts
-from postflow.models.training import in_score_units
+from postflow.models.training import in_fixed_layout, in_score_units
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, dated, having
 from postflow.operators.ranking import most_frequent, top_per_key
-from postflow.session import materialize, shuffle_partitions
+from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
 TOPICS = 12
 LEADING_WORDS = 8
 VOCABULARY_WORDS = 20_000
 ITERATIONS = 20
+DOCUMENTS_PER_TASK = 1_000
 
 TOPIC_WORD = "topic int, word string, weight double"
 
@@ -39,12 +40,10 @@ def learn_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
 
     # Counts enter by their logarithm, which keeps the largest tags from owning every topic.
     repeats = F.ceil(F.log2("joint_posts")).cast("int")
-    documents = materialize(
-        contexts.repartition(shuffle_partitions(spark), "hashtag")
-        .groupBy("hashtag")
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", repeats))).alias("words"))
-        .sortWithinPartitions("hashtag")
+    pooled = contexts.groupBy("hashtag").agg(
+        F.flatten(F.collect_list(F.array_repeat("word", repeats))).alias("words")
     )
+    documents = in_fixed_layout(pooled, "hashtag", DOCUMENTS_PER_TASK)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     learner = LDA(k=topics, seed=1, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0)
     described = learner.fit(counter.transform(documents)).describeTopics(len(vocabulary))

@@ -1,13 +1,16 @@
-"""The split in time between what models learn from and what they are judged on."""
+"""What the models share: the split in time, and the means to get the same result on every run."""
 
+import math
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.session import materialize
+
+# By default, models learn from the posts before this instant and are tested on the others.
 TRAINING_ENDS = datetime(2022, 3, 12, tzinfo=UTC)
 
-# Scores are summed as whole numbers of this unit, so that no order of addition can change a result.
 SCORE_UNIT = 1e-9
 
 
@@ -17,4 +20,15 @@ def sent_before(instant: datetime) -> Column:
 
 
 def in_score_units(score: Column) -> Column:
+    """A score as a whole number, so that no order of addition can change a sum."""
     return F.floor(score / SCORE_UNIT)
+
+
+def in_fixed_layout(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Materialize rows with a unique ``key`` in an arrangement that depends on nothing but them.
+
+    MLlib's random choices go by a row's position, so a seed alone does not make runs agree.
+    """
+    rows = materialize(rows)
+    tasks = max(1, math.ceil(rows.count() / rows_per_task))
+    return materialize(rows.repartition(tasks, key).sortWithinPartitions(key))

@@ -57,8 +57,9 @@ def repeated_lookup(
     key_hash = F.xxhash64(*keys)
     lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     lanes = F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
     # The partition number spreads equal rows, and is the same when a lost task is run again.
-    salt = F.hash(F.spark_partition_id(), *facts.columns)
+    salt = F.hash(F.spark_partition_id(), *plain)
     salted = facts.withColumn(_LANE, F.pmod(salt, lanes))
 
     def join_by_lane(details: DataFrame) -> DataFrame:

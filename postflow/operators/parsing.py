@@ -17,7 +17,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     projection. It cannot push a predicate past the generator that produces the predicate's input.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    projected = rows.withColumn("_values", values)
+    return projected.select("*", F.inline(F.array("_values"))).drop("_values")
 
 
 def with_json_fields(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:

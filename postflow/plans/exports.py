@@ -1,17 +1,18 @@
 """Handing the posts table to others: as text, as messages, and as an index by tag."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import split_tags
 from postflow.operators.messages import as_tagged_messages, parse_tagged
 from postflow.schemas import STORED_POST, TAGGED_FIELDS
-from postflow.session import work_folder
+from postflow.session import shuffle_partitions, work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.lossless_tsv import read_lossless, write_lossless
 from postflow.sources.snapshots import read_table
 from postflow.sources.topics import FolderTopic
 
+INDEX_BUCKETS = 32
 INDEX_ENTRY = (
     "hashtag string, post_id string, first_position int, uses int, send_time timestamp, "
     "sender_username string"
@@ -40,33 +41,40 @@ def republish_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_hashtag_index(posts: DataFrame, path: str) -> FolderTable:
-    """Write one row per tag and post, with the tag's first place in the post and its uses.
+class HashtagIndex:
+    """A table with one row per tag and post: the tag's first place in the post, and its uses.
 
-    The files are sorted by tag, so a filter on one tag skips all others by their Parquet
-    statistics, while a very common tag still spreads over many files.
+    A hash of the tag picks one of the table's folders. The files in it are sorted by tag, so a
+    lookup skips most of them by their statistics, while a very common tag fills many.
     """
-    order = ("hashtag", "post_id")
-    uses = posts.select(
-        F.posexplode(split_tags("hashtags")).alias("place", "hashtag"),
-        "post_id",
-        "send_time",
-        "sender_username",
-    )
-    entries = (
-        uses.repartitionByRange(*order)
-        .groupBy(*order, "send_time", "sender_username")
-        .agg((F.min("place") + 1).alias("first_position"), F.count("*").cast("int").alias("uses"))
-        .sortWithinPartitions(*order)
-    )
-    index = FolderTable(posts.sparkSession, path, INDEX_ENTRY)
-    index.replace(entries)
-    return index
-
 
-def posts_with_tag(spark: SparkSession, path: str, hashtag: str) -> DataFrame:
-    """One tag's entries in the index at ``path``."""
-    return FolderTable(spark, path, INDEX_ENTRY).read().where(F.col("hashtag") == hashtag)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = FolderTable(spark, path, f"{INDEX_ENTRY}, bucket int", ["bucket"])
+
+    def rebuild(self, posts: DataFrame) -> None:
+        order = ("bucket", "hashtag", "post_id")
+        uses = posts.select(
+            F.posexplode(split_tags("hashtags")).alias("place", "hashtag"),
+            "post_id",
+            "send_time",
+            "sender_username",
+        )
+        first_position, count = F.min("place") + 1, F.count("*").cast("int")
+        self._table.replace(
+            uses.withColumn("bucket", _bucket(F.col("hashtag")))
+            .repartitionByRange(shuffle_partitions(posts.sparkSession), *order)
+            .groupBy(*order, "send_time", "sender_username")
+            .agg(first_position.alias("first_position"), count.alias("uses"))
+            .sortWithinPartitions(*order)
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("bucket")
+
+    def find(self, hashtag: str) -> DataFrame:
+        """The rows of one tag."""
+        in_bucket = self._table.read().where(F.col("bucket") == _bucket(F.lit(hashtag)))
+        return in_bucket.where(F.col("hashtag") == hashtag).drop("bucket")
 
 
 def post_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +82,10 @@ def post_hashtag_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the index, which has a row per tag and post.
     """
-    posts = read_table(spark, data_dir, "stored_posts")
-    return write_hashtag_index(posts, work_folder(spark, "hashtag-index")).read()
+    index = HashtagIndex(spark, work_folder(spark, "hashtag-index"))
+    index.rebuild(read_table(spark, data_dir, "stored_posts"))
+    return index.read()
+
+
+def _bucket(hashtag: Column) -> Column:
+    return F.pmod(F.hash(hashtag), F.lit(INDEX_BUCKETS))

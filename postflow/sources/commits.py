@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.operators.ranking import last_per_key
+from postflow.session import default_settings
 from postflow.sources.storage import Folder
 
 COMMIT = "commit"
 MAX_LIVE_COMMITS = 32
 
+_MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 class Effect(StrEnum):
     """What the rows of a commit do to those before them."""
@@ -92,9 +95,16 @@ class CommitFolder:
 class FolderTable(CommitFolder):
     """A Parquet table that grows by appends or is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         self.commit(self._writer(rows), token)
@@ -124,7 +134,7 @@ class FolderTable(CommitFolder):
         return reader.parquet(*paths).select(*schema.names)
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.select(*self.schema.names).write.parquet
+        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet
 
 
 class KeyedTable(FolderTable):
@@ -165,12 +175,16 @@ class DayTable(FolderTable):
     """A table with one live folder per day, in which a change replaces whole days."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by=[day])
         self.day = day
 
     def replace_days(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace the days that occur in ``rows``, all at once, and leave the others alone."""
-        self.commit(self._writer(rows), token, Effect.CHANGES)
+        # Rebalancing gives a small day one file and spreads a large day over many tasks. Merging
+        # small days into one task would save no file, only write them one after the other.
+        by_day = rows.hint("rebalance", self.day)
+        with default_settings(self.spark, {_MERGE_SMALL_TASKS: "false"}):
+            self.commit(self._writer(by_day), token, Effect.CHANGES)
 
     def day_folders(self) -> dict[str, str]:
         """The live folder of each day, relative to the table, by partition name."""
@@ -182,8 +196,3 @@ class DayTable(FolderTable):
 
     def read(self) -> DataFrame:
         return self._scan(list(self.day_folders().values())).drop(COMMIT)
-
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        # Rebalancing gives a small day one file and still spreads a large day over many tasks.
-        by_day = rows.select(*self.schema.names).hint("rebalance", self.day)
-        return by_day.write.partitionBy(self.day).parquet

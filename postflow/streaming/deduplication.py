@@ -53,16 +53,19 @@ def with_wall_clock_watermark(posts: DataFrame) -> DataFrame:
     return timed.withWatermark("event_time", WALL_CLOCK_WATERMARK)
 
 
-def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key; one of ``keys`` must carry the watermark.
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key and lane; one of ``keys`` must carry the watermark.
 
     Streaming deduplication does nothing ahead of its shuffle, so all copies of a key would meet
-    in one task. A first pass spreads them over lanes by log position, and at most one copy per
-    lane reaches the second.
+    in one task. Here they are spread over lanes by their log position first.
     """
     lane = F.pmod(F.xxhash64(*LOG_POSITION), F.lit(shuffle_partitions(rows.sparkSession)))
-    thinned = rows.withColumn("_lane", lane).dropDuplicates([*keys, "_lane"])
-    return thinned.drop("_lane").dropDuplicates(list(keys))
+    return rows.withColumn("_lane", lane).dropDuplicates([*keys, "_lane"]).drop("_lane")
+
+
+def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however many copies it has."""
+    return thin_out(rows, keys).dropDuplicates(list(keys))
 
 
 def start_deduplication(messages: DataFrame, folder: str, every: str | None = None) -> RunningJob:

@@ -19,11 +19,11 @@ from postflow.operators.joins import missing_from
 from postflow.operators.messages import parse_tagged
 from postflow.operators.posts import post_tags
 from postflow.operators.ranking import first_per_key
-from postflow.schemas import LOG_ORDER, LOG_POSITION
+from postflow.schemas import LOG_ORDER
 from postflow.session import materialize
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
-from postflow.streaming.deduplication import once_per_key, timely_posts, with_wall_clock_watermark
+from postflow.streaming.deduplication import thin_out, timely_posts, with_wall_clock_watermark
 from postflow.streaming.replay import replay
 from postflow.streaming.runner import RunningJob, start_appending, start_batches, start_upserting
 
@@ -51,7 +51,7 @@ def start_distinct_windows(
     """Keep the distinct posts per sliding window and tag current, so that repeats add nothing."""
     uses = _timely_tag_uses(messages).withColumn("window", sliding_window())
     counts = (
-        once_per_key(uses, ["window", "hashtag", "post_id"])
+        uses.dropDuplicates(["window", "hashtag", "post_id"])
         .groupBy("window", "hashtag")
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= MIN_USES)
@@ -73,7 +73,7 @@ def start_spike_alerts(messages: DataFrame, folder: str, every: str | None = Non
         .withColumn("in_hour", F.col("event_time") >= hour_start)
     )
     counts = (
-        once_per_key(uses, ["window", "in_hour", "hashtag", "post_id"])
+        uses.dropDuplicates(["window", "in_hour", "hashtag", "post_id"])
         .groupBy("window", "hashtag")
         .agg(
             F.count_if("in_hour").alias("posts"),
@@ -153,6 +153,8 @@ def new_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timely_tag_uses(messages: DataFrame) -> DataFrame:
+    """The tags of timely messages, with only a few copies left of even the most repeated one."""
     posts = with_wall_clock_watermark(timely_posts(messages, "hashtags"))
+    thinned = thin_out(posts, ["event_time", "post_id", "hashtags"])
     tags = F.array_distinct(named_tags("hashtags"))
-    return posts.select("event_time", "post_id", *LOG_POSITION, F.explode(tags).alias("hashtag"))
+    return thinned.select("event_time", "post_id", F.explode(tags).alias("hashtag"))

@@ -46,6 +46,11 @@ def test_lookup_spreads_a_hot_key_over_tasks_even_if_its_rows_are_equal(spark, c
     assert max(tasks.values()) < 600
 
 
+def test_lookup_splits_rows_that_cannot_be_hashed_whole(spark):
+    facts = spark.range(9).select((F.col("id") * 0).alias("key"), F.create_map("id", "id"))
+    assert lookup(facts, spark.range(1).toDF("key"), ["key"]).count() == 9
+
+
 def test_the_broadcast_check_measures_bytes_not_rows(spark, monkeypatch):
     monkeypatch.setattr("postflow.operators.joins.BROADCAST_BYTES", 1_000)
     assert fits_broadcast(rows_frame(spark, [("short",)] * 10, "text"))

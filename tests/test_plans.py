@@ -9,7 +9,7 @@ import pytest
 from postflow.catalog import snapshot_jobs
 from postflow.operators.feed import screen_items
 from postflow.operators.messages import accepted, tag_messages
-from postflow.plans.exports import posts_with_tag, write_hashtag_index
+from postflow.plans.exports import INDEX_BUCKETS, HashtagIndex
 from postflow.sources.snapshots import read_table
 
 
@@ -88,11 +88,13 @@ def test_reports_read_only_their_columns(plan, columns):
     assert set(re.findall(r"(\w+):", schemas)) == columns
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_tag_is_looked_up_in_the_files_that_can_hold_it(spark, sample_snapshot, folder, plan_of):
-    write_hashtag_index(read_table(spark, sample_snapshot, "stored_posts"), folder)
-    footers = [pq.read_metadata(file) for file in Path(folder).glob("*/*.parquet")]
-    tags = [footer.row_group(0).column(0).statistics for footer in footers]
-    bounds = [end for span in sorted((known.min, known.max) for known in tags) for end in span]
-    assert len(footers) > 1 and bounds == sorted(bounds)
-    assert "EqualTo(hashtag,a)" in plan_of(posts_with_tag(spark, folder, "a"))
+def test_a_tag_is_looked_up_in_one_folder_of_sorted_files(spark, sample_snapshot, folder, plan_of):
+    index = HashtagIndex(spark, folder)
+    index.rebuild(read_table(spark, sample_snapshot, "stored_posts"))
+    buckets = list(Path(folder).glob("*/bucket=*"))
+    assert len(buckets) == INDEX_BUCKETS
+    for bucket in buckets:
+        tags = pq.read_table(sorted(bucket.glob("*.parquet")))["hashtag"].to_pylist()
+        assert tags == sorted(tags)
+    plan = plan_of(index.find("a"))
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", plan) and "EqualTo(hashtag,a)" in plan
