@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.catalog import snapshot_jobs
-from postflow.operators.counts import BOARD_YEAR, query_posts
+from postflow.operators.counts import BOARD_YEAR, offer_posts
 from postflow.operators.messages import as_tagged_messages, mend_messages
 from postflow.plans.archive import LoadReport, compact_records, load_archive, profile_archive
 from postflow.plans.exports import HashtagIndex
@@ -36,7 +36,7 @@ from postflow.streaming.ingestion import start_ingestion
 from postflow.streaming.latency import start_tagging_latency
 from postflow.streaming.loading import start_loading
 from postflow.streaming.quarantine import start_quarantine
-from postflow.streaming.tagging import start_tagging
+from postflow.streaming.tagging import start_tagging, take_over_tagging
 
 COLUMNS = tuple(TAGGED_FIELDS)
 
@@ -79,8 +79,11 @@ def tag(
 ) -> None:
     """Extract the hashtags of raw messages and publish them to the tagged topic."""
     raw, tagged = open_topic(spark, raw_topic), open_topic(spark, tagged_topic)
-    commits = spark.read.schema(CONSUMER_OFFSET).parquet(offsets) if offsets else None
-    start_tagging(raw.stream(), folder, tagged, every, commits).wait()
+    if offsets:
+        commits = spark.read.schema(CONSUMER_OFFSET).parquet(offsets)
+        take_over_tagging(raw.stream(), folder, tagged, commits, every).wait()
+    else:
+        start_tagging(raw.stream(), folder, tagged, every).wait()
 
 
 def write_archive(
@@ -193,7 +196,8 @@ def latency(
 
 def sql(spark: SparkSession, statement: str, tagged_topic: str) -> DataFrame:
     """Run SQL over the view tagged_posts, which holds the tagged topic as it is now."""
-    return query_posts(open_topic(spark, tagged_topic).read(), statement)
+    offer_posts(open_topic(spark, tagged_topic).read())
+    return spark.sql(statement)
 
 
 def mend(spark: SparkSession, tagged_topic: str, target_topic: str) -> None:

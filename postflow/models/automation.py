@@ -15,9 +15,8 @@ from postflow.functions.text import WORD_CHARACTER, digest, squeeze_white_space
 from postflow.operators.counts import (
     ACTIVITY_BOARD_LINES,
     BOARD_YEAR,
-    USER_ACTIVITY,
     activity_board_order,
-    query_posts,
+    count_user_activity,
 )
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having
@@ -82,7 +81,7 @@ def human_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_Y
     Returns ten numbered lines.
     """
     robots = automated_sender_scores(spark, data_dir).where("is_automated")
-    activity = query_posts(read_table(spark, data_dir, "tagged_messages"), USER_ACTIVITY, year=year)
+    activity = count_user_activity(read_table(spark, data_dir, "tagged_messages"), year)
     people = activity.join(robots, "sender_username", "left_anti").select(*activity.columns)
     return top_lines(people, activity_board_order(), ACTIVITY_BOARD_LINES)
 

@@ -15,7 +15,7 @@ from postflow.operators.cooccurrence import tag_word_counts
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having, post_tags
 from postflow.operators.ranking import most_frequent, top_per_key
-from postflow.session import materialize, work_folder
+from postflow.session import materialize, shuffle_partitions, work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
 
@@ -50,7 +50,8 @@ def train_tag_model(posts: DataFrame) -> DataFrame:
 
 def suggest_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
     """Add to each post the ``suggested_hashtag`` with the highest usual share plus votes."""
-    words = posts.select(
+    # One shuffle of the posts saves shuffling their dozens of votes, if the model is broadcast.
+    words = posts.repartition(shuffle_partitions(posts.sparkSession), "post_id").select(
         "post_id", F.explode(F.array_distinct(extract_words("content"))).alias("word")
     )
     winners = (

@@ -15,7 +15,7 @@ from postflow.models.contexts import typical_contexts
 from postflow.models.training import in_fixed_layout, in_score_units
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, dated, having
-from postflow.operators.ranking import most_frequent, top_per_key
+from postflow.operators.ranking import top_per_key
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
@@ -52,24 +52,28 @@ def learn_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     return materialize(terms.select("topic", word, "termWeights").toDF("topic", "word", "weight"))
 
 
-def assign_topics(posts: DataFrame, topic_words: DataFrame, *columns: str) -> DataFrame:
-    """The ``topic`` of each post that has a word of any topic, with the post's ``columns``."""
+def assign_topics(posts: DataFrame, topic_words: DataFrame, topics: int) -> DataFrame:
+    """The ``send_day`` and ``topic`` of each dated post that has a word of any topic.
+
+    A word votes for the topics that have at least an even share of its weight.
+    """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
-    mean_share = 1 / F.count("*").over(Window.partitionBy("word"))
-    votes = (
-        topic_words.select("word", "topic", share.alias("share"), mean_share.alias("mean_share"))
-        .where(F.col("share") >= F.col("mean_share"))
-        .select("word", "topic", in_score_units(F.col("share")).alias("vote"))
+    ballots = (
+        topic_words.withColumn("share", share)
+        .where(F.col("share") >= 1 / topics)
+        .groupBy("word")
+        .pivot("topic", list(range(topics)))
+        .agg(F.sum(in_score_units(F.col("share"))))
     )
     words = posts.select(
-        "post_id", *columns, F.explode(F.array_distinct(extract_words("content"))).alias("word")
+        "post_id", "send_day", F.explode(F.array_distinct(extract_words("content"))).alias("word")
     )
+    votes = F.array(*[F.sum(f"{topic}") for topic in range(topics)])
+    winner = F.array_position(votes, F.array_max(votes)).cast("int") - 1
     return (
-        lookup(words, materialize(votes), ["word"])
-        .groupBy("post_id", *columns, "topic")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy("post_id", *columns)
-        .agg(most_frequent("topic", "votes").alias("topic"))
+        lookup(words, materialize(ballots), ["word"])
+        .groupBy("post_id", "send_day")
+        .agg(winner.alias("topic"))
     )
 
 
@@ -85,7 +89,7 @@ def daily_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     )
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("send_day"))
     return (
-        count_posts(assign_topics(dated(texts), topic_words, "send_day"), "topic", "send_day")
+        count_posts(assign_topics(dated(texts), topic_words, topics), "topic", "send_day")
         .join(leading, "topic")
         .select("topic", "leading_words", "send_day", "posts", share.alias("share"))
     )

@@ -1,12 +1,16 @@
 """Community detection by modularity: the Louvain method (Blondel et al., 2008), in parallel."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.graphs import connected_components, contract, node_strengths, relabel
-from postflow.operators.joins import lookup, repeated_lookup
+from postflow.operators.graphs import (
+    connected_components,
+    merge_nodes,
+    node_lookup,
+    node_strengths,
+    relabel,
+)
+from postflow.operators.joins import Lookup
 from postflow.session import materialize
 
 # All nodes move at once, so two could swap communities for ever. Each sweep therefore allows moves
@@ -25,15 +29,16 @@ def find_communities(graph: DataFrame, min_gain: float = 0.02) -> DataFrame:
     labels = graph.select("node", F.col("node").alias("label")).distinct()
     if total_weight is None:
         return labels
+    join = node_lookup(graph)
     level, quality = graph, _modularity(graph, total_weight)
     while True:
-        moved = _move_nodes(level, total_weight)
-        level = contract(level, moved)
+        moved = _move_nodes(level, total_weight, join)
+        level = merge_nodes(level, moved, join)
         gain = _modularity(level, total_weight) - quality
         if gain > 0:
-            labels, quality = materialize(relabel(labels, "label", moved)), quality + gain
+            labels, quality = materialize(relabel(labels, "label", moved, join)), quality + gain
         if gain < min_gain:
-            return _connected_parts(graph, labels)
+            return _connected_parts(graph, labels, join)
 
 
 def _modularity(graph: DataFrame, total_weight: int) -> float:
@@ -46,40 +51,29 @@ def _modularity(graph: DataFrame, total_weight: int) -> float:
     return inner / total_weight - int(squares) / total_weight**2
 
 
-def _move_nodes(graph: DataFrame, total_weight: int) -> DataFrame:
+def _move_nodes(graph: DataFrame, total_weight: int, join: Lookup) -> DataFrame:
+    """The ``label`` of each ``node`` after a few sweeps, starting from communities of one."""
     nodes = materialize(node_strengths(graph))
-    links = lookup(graph.where(F.col("node") != F.col("neighbour")), nodes, ["node"])
+    links = join(graph.where(F.col("node") != F.col("neighbour")), nodes, ["node"])
     # A weightless loop puts a node's own community among its options.
     loops = nodes.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
-    state = nodes.select("node", "node", "strength").toDF("neighbour", "label", "mass")
-    with_labels = repeated_lookup(materialize(links.unionByName(loops)), state, ["neighbour"])
-    labels = None
+    links = materialize(links.unionByName(loops))
+    labels = nodes.withColumn("label", F.col("node"))
     for to_heavier in SWEEP_DIRECTIONS:
-        if labels is not None:
-            state = _with_community_mass(labels)
-        labels = materialize(_sweep(with_labels, state, total_weight, to_heavier))
+        masses = labels.groupBy("label").agg(F.sum("strength").alias("mass"))
+        neighbours = join(labels, masses, ["label"]).select(
+            F.col("node").alias("neighbour"), "label", "mass"
+        )
+        labelled = join(links, neighbours, ["neighbour"])
+        labels = materialize(_sweep(labelled, total_weight, to_heavier))
     return labels
 
 
-def _with_community_mass(labels: DataFrame) -> DataFrame:
-    masses = labels.groupBy("label").agg(F.sum("strength").alias("mass"))
-    members = lookup(labels, masses, ["label"])
-    return members.select(F.col("node").alias("neighbour"), "label", "mass")
-
-
-def _sweep(
-    with_labels: Callable[[DataFrame], DataFrame],
-    state: DataFrame,
-    total_weight: int,
-    to_heavier: bool,
-) -> DataFrame:
-    options = (
-        with_labels(state)
-        .groupBy("node", "strength", "label", "mass")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"),
-        )
+def _sweep(links: DataFrame, total_weight: int, to_heavier: bool) -> DataFrame:
+    """New labels, from links with the ``label`` and ``mass`` of the neighbour's community."""
+    options = links.groupBy("node", "strength", "label", "mass").agg(
+        F.sum("weight").alias("weight"),
+        F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"),
     )
     strength, is_own = F.col("strength"), F.col("is_own")
     mass_of_others = F.col("mass") - F.when(is_own, strength).otherwise(0)
@@ -94,11 +88,11 @@ def _sweep(
     return choices.select("node", "strength", label.alias("label"))
 
 
-def _connected_parts(graph: DataFrame, labels: DataFrame) -> DataFrame:
+def _connected_parts(graph: DataFrame, labels: DataFrame, join: Lookup) -> DataFrame:
     """Split communities that fell apart when a bridging node left; this never lowers modularity."""
     others = labels.select(F.col("node").alias("neighbour"), F.col("label").alias("other_label"))
-    labelled = lookup(lookup(graph, labels, ["node"]), others, ["neighbour"])
+    labelled = join(join(graph, labels, ["node"]), others, ["neighbour"])
     # A link between communities becomes a loop, which keeps a node without inner links in view.
     inner = F.when(F.col("label") == F.col("other_label"), F.col("neighbour"))
     within = labelled.select("node", F.coalesce(inner, "node").alias("neighbour"), "weight")
-    return connected_components(materialize(within))
+    return connected_components(materialize(within), join)

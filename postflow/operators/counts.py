@@ -1,10 +1,13 @@
 """The counts behind the live boards. The same functions serve streams and batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import persian_date_parts, tehran_clock, tehran_event_time, utc_clock
 from postflow.operators.messages import parse_tagged
+from postflow.schemas import TAGGED_FIELDS
 
 # What the boards show: one-hour windows every half hour, tags used more than twice in one,
 # activity in this Persian year, and this many lines.
@@ -34,17 +37,27 @@ POST_TYPE_COUNTS = f"""
 
 
 def with_post_times(parsed: DataFrame) -> DataFrame:
-    """Add ``tehran_time`` and the Persian year, month and day to parsed messages."""
-    return parsed.withColumns(
-        {"tehran_time": tehran_clock("sent_at"), **persian_date_parts("send_time_persian")}
-    )
+    """Add the Persian year, month and day, and ``tehran_time`` if the send time was parsed."""
+    local = {"tehran_time": tehran_clock("sent_at")} if "sent_at" in parsed.columns else {}
+    return parsed.withColumns({**local, **persian_date_parts("send_time_persian")})
 
 
-def query_posts(messages: DataFrame, statement: str, **parameters: str) -> DataFrame:
-    """Offer the readable tagged messages as the view ``tagged_posts`` and run SQL over it."""
-    posts = with_post_times(parse_tagged(messages).where("readable"))
+def offer_posts(messages: DataFrame, columns: Sequence[str] = tuple(TAGGED_FIELDS)) -> None:
+    """Offer the readable tagged messages, parsed into ``columns``, as the view ``tagged_posts``."""
+    posts = with_post_times(parse_tagged(messages, *columns).where("readable"))
     posts.drop("readable").createOrReplaceTempView(POSTS_VIEW)
-    return messages.sparkSession.sql(statement, args=parameters)
+
+
+def count_user_activity(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
+    """Messages per day of a Persian year and sender."""
+    offer_posts(messages, ["send_time_persian", "sender_username"])
+    return messages.sparkSession.sql(USER_ACTIVITY, args={"year": year})
+
+
+def count_post_types(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
+    """Messages of a Persian year per post type."""
+    offer_posts(messages, ["send_time_persian", "post_type"])
+    return messages.sparkSession.sql(POST_TYPE_COUNTS, args={"year": year})
 
 
 def timed_posts(messages: DataFrame, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import lookup, repeated_lookup
+from postflow.operators.joins import Lookup, lookup, lookup_up_to, repeated_lookup
 from postflow.session import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -31,20 +31,27 @@ def node_strengths(graph: DataFrame) -> DataFrame:
     return graph.groupBy("node").agg(F.sum("weight").alias("strength"))
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def node_lookup(graph: DataFrame) -> Lookup:
+    """How to join any table that gives each ``node`` another node and up to two numbers."""
+    longest = graph.agg(F.max_by("node", F.octet_length("node"))).scalar()
+    nodes = graph.select("node").distinct()
+    return lookup_up_to(nodes.withColumns({"label": longest, "one": F.lit(0), "other": F.lit(0)}))
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame, join: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their ``label``; those without one stay."""
     labels = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    labelled = lookup(rows, labels, [column], "left")
+    labelled = join(rows, labels, [column], "left")
     return labelled.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
+def merge_nodes(graph: DataFrame, labels: DataFrame, join: Lookup) -> DataFrame:
     """The graph in which nodes with one ``label`` are one node; their inner links become a loop."""
-    merged = relabel(relabel(graph, "node", labels), "neighbour", labels)
+    merged = relabel(relabel(graph, "node", labels, join), "neighbour", labels, join)
     return materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
 
-def follow_to_roots(parents: DataFrame) -> DataFrame:
+def follow_to_roots(parents: DataFrame, join: Lookup = lookup) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node``, given its ``parent``, which a root lacks.
 
     Each step doubles how far a node has looked, so a chain of length n takes log n steps. Nodes
@@ -65,26 +72,26 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         if arrived in (0, looked):
             return reduce(DataFrame.union, finished).drop("arrived")
         onward = everyone.toDF("root", "next", "further", "arrived")
-        jumped = lookup(latest.where(~F.col("arrived")).drop("arrived"), onward, ["root"])
+        jumped = join(latest.where(~F.col("arrived")).drop("arrived"), onward, ["root"])
         depth = F.col("depth") + F.col("further")
         latest = materialize(
             jumped.select("node", F.col("next").alias("root"), depth.alias("depth"), "arrived")
         )
 
 
-def connected_components(graph: DataFrame) -> DataFrame:
+def connected_components(graph: DataFrame, join: Lookup = lookup) -> DataFrame:
     """The ``label`` of each linked ``node``: the least node that a path connects it with.
 
-    Every node hooks onto its least neighbour, and each resulting tree is contracted to its root.
+    Every node hooks onto its least neighbour, and each resulting tree is merged into its root.
     Two such steps at least halve the nodes that still have links.
     """
     labels = None
     while True:
         least = F.min("neighbour")
         hooks = graph.groupBy("node").agg(F.when(least < F.col("node"), least).alias("parent"))
-        roots = follow_to_roots(materialize(hooks)).select("node", F.col("root").alias("label"))
-        labels = roots if labels is None else materialize(relabel(labels, "label", roots))
-        graph = contract(graph, roots).where(F.col("node") != F.col("neighbour"))
+        roots = follow_to_roots(materialize(hooks), join).drop("depth").toDF("node", "label")
+        labels = roots if labels is None else materialize(relabel(labels, "label", roots, join))
+        graph = merge_nodes(graph, roots, join).where(F.col("node") != F.col("neighbour"))
         if graph.isEmpty():
             return labels
 

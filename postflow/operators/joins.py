@@ -20,6 +20,9 @@ MAX_SPLIT_KEYS = 1_000
 _BYTES_PER_VALUE = 16
 _LANE = "_lane"
 
+# A function that takes the arguments of ``lookup``.
+type Lookup = Callable[..., DataFrame]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
@@ -43,13 +46,18 @@ def lookup(
     return repeated_lookup(facts, details, keys, how)(details)
 
 
+def lookup_up_to(largest: DataFrame) -> Lookup:
+    """A ``lookup`` for details no larger than ``largest``; if that fits, none needs measuring."""
+    return _broadcast_lookup if fits_broadcast(largest) else lookup
+
+
 def repeated_lookup(
     facts: DataFrame, like: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how to ``lookup`` frames of the size of ``like``, for use in an iteration."""
+    """Choose once how to ``lookup`` details of the size of ``like`` for the same ``facts``."""
     keys = list(keys)
     if fits_broadcast(like):
-        return lambda details: facts.join(F.broadcast(details), keys, how)
+        return lambda details: _broadcast_lookup(facts, details, keys, how)
     hot = _lanes_by_key_hash(facts, keys)
     if not hot:
         return lambda details: facts.join(details.hint("merge"), keys, how)
@@ -91,6 +99,12 @@ def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrowed_to(known.select(*keys), rows.select(*keys)), list(keys), "left_anti")
 
 
+def _broadcast_lookup(
+    facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return facts.join(F.broadcast(details), list(keys), how)
+
+
 def _lanes_by_key_hash(facts: DataFrame, keys: list[str]) -> dict[int, int]:
     """For each hot key, how many lanes it takes for none of them to be hot."""
     sizes = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count()

@@ -10,11 +10,10 @@ from postflow.operators.counts import (
     BOARD_YEAR,
     HASHTAG_BOARD_LINES,
     MIN_USES,
-    USER_ACTIVITY,
     activity_board_order,
     count_hashtag_windows,
+    count_user_activity,
     hashtag_board_order,
-    query_posts,
     sliding_window,
     timed_posts,
     with_post_times,
@@ -62,7 +61,7 @@ def user_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YE
 
     Returns ten numbered lines: the senders and days of a Persian year with the most messages.
     """
-    activity = query_posts(read_table(spark, data_dir, "tagged_messages"), USER_ACTIVITY, year=year)
+    activity = count_user_activity(read_table(spark, data_dir, "tagged_messages"), year)
     return top_lines(activity, activity_board_order(), ACTIVITY_BOARD_LINES)
 
 

@@ -10,6 +10,7 @@ from postflow.operators.graphs import (
     connected_components,
     follow_to_roots,
     hubs_and_authorities,
+    node_lookup,
     node_strengths,
     pagerank,
     undirected,
@@ -61,7 +62,7 @@ def tag_components(posts: DataFrame) -> DataFrame:
     tags = (
         sets.select(F.explode("tags").alias("node"))
         .distinct()
-        .join(connected_components(graph), "node", "left")
+        .join(connected_components(graph, node_lookup(graph)), "node", "left")
         .join(count_posts(graph, "node", name="links"), "node", "left")
         .select(
             F.col("node").alias("hashtag"),
@@ -138,8 +139,9 @@ def trace_threads(messages: DataFrame) -> DataFrame:
     )
     posts = materialize(first_per_key(copies, ["post_id"], LOG_ORDER).drop(*LOG_ORDER))
     known = posts.select(F.col("post_id").alias("parent_id"), F.col("post_id").alias("parent"))
-    parents = lookup(posts, known, ["parent_id"], "left").select("post_id", "parent")
-    roots = follow_to_roots(materialize(parents.toDF("node", "parent")))
+    linked = lookup(posts, known, ["parent_id"], "left")
+    parents = materialize(linked.select(F.col("post_id").alias("node"), "parent"))
+    roots = follow_to_roots(parents, node_lookup(parents))
     threads = _with_group_size(roots.toDF("post_id", "root_id", "depth"), "root_id", "thread_size")
     return posts.join(threads, "post_id", "left").select(
         "post_id", "parent_id", "root_id", "depth", "thread_size"

@@ -1,17 +1,7 @@
--- The calendar is listed day by day for two centuries and anchored at 1400/01/01.
-WITH listed AS (
-    SELECT printf('%04d/%02d/%02d', y, m, d) AS persian_date, row_number() OVER (ORDER BY y, m, d) AS place
-    FROM (SELECT *, unnest(range(1, 32)) AS d FROM (SELECT y, unnest(range(1, 13)) AS m FROM range(1300, 1500) t(y)))
-    WHERE d <= CASE WHEN m <= 6 THEN 31 WHEN m <= 11 OR (25 * y + 11) % 33 < 8 THEN 30 ELSE 29 END
-), calendar AS (
-    SELECT persian_date, DATE '2021-03-21'
-        + (place - (SELECT place FROM listed WHERE persian_date = '1400/01/01'))::INTEGER AS send_day
-    FROM listed
-)
 SELECT post_id, send_time_persian AS given_clock,
     persian_date || strftime(tehran_time, ' %H:%M') AS expected_clock,
     CASE WHEN send_time_persian IS NULL THEN 'missing'
         WHEN NOT regexp_full_match(send_time_persian, '\d{4}/\d\d/\d\d \d\d:\d\d') THEN 'malformed'
         WHEN left(send_time_persian, 10) <> persian_date THEN 'wrong_date' ELSE 'wrong_time' END AS problem
-FROM local_posts JOIN calendar USING (send_day)
+FROM local_posts JOIN persian_days ON tehran_day = send_day
 WHERE send_time_persian IS DISTINCT FROM expected_clock

@@ -12,12 +12,12 @@ from postflow.operators.counts import (
     ACTIVITY_KEYS,
     BOARD_YEAR,
     HASHTAG_BOARD_LINES,
-    POST_TYPE_COUNTS,
-    USER_ACTIVITY,
     activity_board_order,
     count_hashtag_windows,
+    count_post_types,
+    count_user_activity,
     hashtag_board_order,
-    query_posts,
+    offer_posts,
     timed_posts,
     type_board_order,
 )
@@ -41,10 +41,11 @@ def start_user_activity(
 ) -> RunningJob:
     """Keep the messages per day of a Persian year and sender current, busiest first.
 
-    The parsed stream is the view ``tagged_posts``. The view ``user_activity`` shows the result as
-    of the latest batch, and can be queried while the job runs.
+    The stream, parsed in full, is the view ``tagged_posts``. The view ``user_activity`` shows the
+    result as of the latest batch, and can be queried while the job runs.
     """
-    activity = query_posts(messages, USER_ACTIVITY, year=year)
+    activity = count_user_activity(messages, year)
+    offer_posts(messages)
     table = KeyedTable(messages.sparkSession, f"{folder}/result", activity.schema, ACTIVITY_KEYS)
 
     def read() -> DataFrame:
@@ -61,8 +62,12 @@ def start_user_activity(
 def start_post_type_counts(
     messages: DataFrame, folder: str, every: str | None = None, year: str = BOARD_YEAR
 ) -> RunningJob:
-    """Keep the messages per post type in a Persian year current. The few rows are written whole."""
-    counts = query_posts(messages, POST_TYPE_COUNTS, year=year)
+    """Keep the messages per post type in a Persian year current. The few rows are written whole.
+
+    The stream, parsed in full, is the view ``tagged_posts``.
+    """
+    counts = count_post_types(messages, year)
+    offer_posts(messages)
     table = FolderTable(messages.sparkSession, f"{folder}/result", counts.schema)
     query = start_batches(counts, table.replace, folder, every, "complete")
     return RunningJob(query, lambda: table.read().orderBy(*type_board_order()))
@@ -76,13 +81,13 @@ def hashtag_board(messages: DataFrame) -> DataFrame:
 
 def activity_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
     """The busiest sender-days of a Persian year."""
-    activity = query_posts(messages, USER_ACTIVITY, year=year)
+    activity = count_user_activity(messages, year)
     return activity.orderBy(*activity_board_order()).limit(ACTIVITY_BOARD_LINES)
 
 
 def type_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
     """The post types of a Persian year, most frequent first."""
-    return query_posts(messages, POST_TYPE_COUNTS, year=year).orderBy(*type_board_order())
+    return count_post_types(messages, year).orderBy(*type_board_order())
 
 
 def start_console_board(board: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

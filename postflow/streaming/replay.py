@@ -25,6 +25,7 @@ from postflow.sources.storage import Folder
 from postflow.sources.topics import stream_folder
 from postflow.streaming.runner import RunningJob
 
+# Even a small snapshot is run with a stop in between, so that it behaves as a large one does.
 MIN_SLICES = 2
 
 

@@ -22,6 +22,10 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Only a stream that emits windows as they close gains from a batch without input. For the others,
+# the next batch with input clears old state just as well.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -105,7 +109,8 @@ def start_splitting(
     """
     kept = dict.fromkeys((*MESSAGE_COLUMNS, "reason", *columns))
     outputs = screened.select(*kept, F.col("reason").isNotNull().alias("rejected"))
-    both = start_appending(outputs, folder, every, partition_by=["rejected"])
+    with default_settings(screened.sparkSession, NO_EMPTY_BATCHES):
+        both = start_appending(outputs, folder, every, partition_by=["rejected"])
     return RunningJob(
         both.query,
         lambda: both.read().where(~F.col("rejected")).select(*columns),
@@ -118,7 +123,5 @@ def start_upserting(
 ) -> RunningJob:
     """Keep an aggregate current in the job's result table by writing only the rows that change."""
     table = KeyedTable(stream.sparkSession, f"{folder}/result", stream.schema, keys)
-    # A batch without input updates no row, and the next one with input clears old state as well.
-    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with default_settings(stream.sparkSession, no_empty_batches):
+    with default_settings(stream.sparkSession, NO_EMPTY_BATCHES):
         return RunningJob(start_batches(stream, table.upsert, folder, every, "update"), table.read)

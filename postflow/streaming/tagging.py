@@ -1,5 +1,8 @@
 """Stage 2: raw messages lose their payload, gain their hashtags and go to the tagged topic."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,29 +31,34 @@ def start_tagging(
     folder: str,
     topic: Topic,
     every: str | None = None,
-    commits: DataFrame | None = None,
+    after_batch: Callable[[DataFrame, str], None] | None = None,
 ) -> RunningJob:
-    """Publish a tagged message for each raw one, and set aside those that cannot be tagged.
-
-    Given the consumer offsets of an earlier tagger as ``commits``, the job takes over from it:
-    each partition starts at its committed offset, and the new positions are recorded.
-    """
-    spark = raw.sparkSession
-    set_aside, positions = rejected_messages(spark, folder), tagger_positions(spark, folder)
-    if commits is not None:
-        starts = resume_points(commits.unionByName(positions.read()))
-        raw = raw.join(broadcast_if_small(starts), "log_partition", "left").where(is_pending())
+    """Publish a tagged message for each raw one, and set aside those that cannot be tagged."""
+    set_aside = rejected_messages(raw.sparkSession, folder)
 
     def write(messages: DataFrame, token: str) -> None:
         set_aside.append(rejected(messages), token)
         topic.publish(accepted(messages), token)
-        if commits is not None:
-            positions.replace(_positions_after(messages, starts, positions.read()), token)
+        if after_batch:
+            after_batch(messages, token)
 
     query = start_batches(tag_messages(raw), write, folder, every)
     return RunningJob(query, topic.read, set_aside.read)
 
 
+def take_over_tagging(
+    raw: DataFrame, folder: str, topic: Topic, commits: DataFrame, every: str | None = None
+) -> RunningJob:
+    """Tag each partition from where ``commits`` left an earlier tagger, and record how far."""
+    starts, positions = resume_points(commits), tagger_positions(raw.sparkSession, folder)
+    backlog = raw.join(broadcast_if_small(starts), "log_partition", "left").where(is_pending())
+
+    def record_positions(messages: DataFrame, token: str) -> None:
+        positions.replace(_positions_after(messages, starts, positions.read()), token)
+
+    return start_tagging(backlog, folder, topic, every, record_positions)
+
+
 def resume_points(commits: DataFrame) -> DataFrame:
     """The tagger's latest ``next_offset`` per partition, whether or not that offset exists."""
     own = (F.col("consumer_name") == CONSUMER_NAME) & (F.col("topic_name") == TOPIC_NAME)
@@ -62,7 +70,7 @@ def tag_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the published messages, decoded, at the log positions of the raw ones. Repeats are kept.
     """
-    return _run_tagger(spark, data_dir, None, tuple(TAGGED_FIELDS))
+    return _run_tagger(spark, data_dir, start_tagging, *TAGGED_FIELDS)
 
 
 def resume_tagging_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +78,17 @@ def resume_tagging_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame
 
     Returns the id and tags of each published message, at the log position of the raw one.
     """
-    commits = read_table(spark, data_dir, "consumer_offsets")
-    return _run_tagger(spark, data_dir, commits, ("post_id", "hashtags"))
+    start = partial(take_over_tagging, commits=read_table(spark, data_dir, "consumer_offsets"))
+    return _run_tagger(spark, data_dir, start, "post_id", "hashtags")
 
 
 def _run_tagger(
-    spark: SparkSession, data_dir: str, commits: DataFrame | None, columns: tuple[str, ...]
+    spark: SparkSession, data_dir: str, start: Callable[..., RunningJob], *columns: str
 ) -> DataFrame:
     folder = work_folder(spark, "tagging")
     raw = stream_table(spark, data_dir, "raw_messages")
-    job = start_tagging(raw, folder, FolderTopic(spark, f"{folder}/topic"), commits=commits)
-    return parse_tagged(job.wait().read(), *columns).select(*LOG_POSITION, *columns)
+    published = start(raw, folder, FolderTopic(spark, f"{folder}/topic")).wait().read()
+    return parse_tagged(published, *columns).select(*LOG_POSITION, *columns)
 
 
 def _positions_after(messages: DataFrame, starts: DataFrame, recorded: DataFrame) -> DataFrame:

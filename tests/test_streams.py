@@ -16,7 +16,7 @@ from postflow.streaming.deduplication import start_deduplication
 from postflow.streaming.latency import start_tagging_latency, waiting_messages
 from postflow.streaming.progress import ProgressLog
 from postflow.streaming.replay import replay
-from postflow.streaming.tagging import start_tagging, tagger_positions
+from postflow.streaming.tagging import tagger_positions, take_over_tagging
 from tests.builders import DAY, HOUR, MINUTE, at, commit, frame, raw, tagged
 from tests.results import assert_same_rows, fetched, stated, values
 from tests.running import feed, on_snapshots
@@ -122,18 +122,18 @@ def test_a_tagger_takes_over_at_the_committed_offset_and_records_its_own(spark,
     rewound = [commit(6, committed=1), commit(3, committed=2)]
     commits = frame(spark, "consumer_offsets", [*rewound, commit(4, partition=1)])
     topic = FolderTopic(spark, f"{folder}-tagged")
-    feed(spark, folder, partial(start_tagging, topic=topic, commits=commits), log)
+    feed(spark, folder, partial(take_over_tagging, topic=topic, commits=commits), log)
     recorded = tagger_positions(spark, folder).read()
     assert values(recorded, "log_partition", "next_offset") == [(0, 7), (1, 4)]
 
-    feed(spark, f"{folder}-next", partial(start_tagging, topic=topic, commits=recorded), log)
+    feed(spark, f"{folder}-next", partial(take_over_tagging, topic=topic, commits=recorded), log)
     assert values(parse_tagged(topic.read()), "post_id") == ["5", "6"]
 
 
 def test_activity_of_any_year_can_be_queried_as_a_view(spark, folder):
     start = partial(counters.start_user_activity, year="1401")
     feed(spark, folder, start, posts(2, 0, sendTimePersian="1401/01/02 10:00") + posts(1, 0))
-    assert spark.table("tagged_posts").isStreaming
+    assert spark.sql("SELECT content, tehran_time FROM tagged_posts").isStreaming
     assert fetched(spark.sql("SELECT * FROM user_activity")) == [("01", "02", "u1", 2)]
 
 
