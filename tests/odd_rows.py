@@ -37,6 +37,7 @@ ODD_TEXTS = (
     "#starts like a comment",
     "## a # x#b",
     "\x01controls\x1f",
+    "nul\0inside \x85\uffff",
     "\N{ZERO WIDTH NO-BREAK SPACE}marked\N{LINE SEPARATOR}\N{NO-BREAK SPACE}",
     "#شاخص_بورس\N{ZERO WIDTH NON-JOINER}ها #مُثبت #½٣ \N{ROCKET}",
     "long " * 9_000 + "#end",
@@ -105,6 +106,7 @@ def _items():
         item("45", senderName=None, senderUsername=None, type=None),
         item("46", senderName=7, senderUsername="U1", type=True),
         item("47", senderName="", senderUsername=""),
+        *(item(post_id, senderName=post_id) for post_id in (-5, 1.5, 10**25, True, ["48"])),
     ]
 
 
@@ -159,6 +161,9 @@ def _tagged_messages():
         *(tagged(f"91{n}", 3 * HOUR + 100 * n, ["new"], senderUsername="u2") for n in range(9)),
         *(tagged(f"92{n}", 5 * HOUR + n, senderUsername="u3") for n in (0, 1_800, 3_601)),
         *(tagged(f"93{n}", CLOCK_CHANGE + 400 * n, ["night"]) for n in range(-8, 20)),
+        message({}),
+        message(dict(zip(item(), item()))),
+        *(tagged(f"96{n}", 9, ["old"], sendTime="1969-12-31T23:59:59Z") for n in range(3)),
         message(item("94", hashtags=[]), msg_key=b"other", log_partition=1, log_offset=2**33),
         message(item("95", hashtags=[]), msg_key=None, log_partition=1, log_offset=2**33 + 5),
     ]
@@ -176,6 +181,8 @@ def _archive_files():
         archive_file("g.csv", archive_record("105"), '106\t"cut inside\nquotes'),
         archive_file("h.csv", '107\t"cut after a backslash\\'),
         archive_file("i.csv", archive_record("108", tags="a,b")[:-2]),
+        archive_file("j.csv", archive_record("111", "nul\0and\rreturn"), archive_record("\0x")),
+        archive_file("k.csv", archive_record("112", tags='"')[:-1]),
         archive_file("header-only.csv"),
         archive_file("empty.csv", header=""),
         archive_file("uncommitted.csv", archive_record("109", "\\N", "2022-03-21T20:30:00Z")),
@@ -200,6 +207,8 @@ def _stored_posts():
             for sender, sent in copies
             for text in ("buy #pump", " buy\t\n#pump ")
         ),
+        stored("u5", -55 * 365 * DAY + 0.5, "a"),
+        stored("u5", 70 * 365 * DAY, "a"),
         stored(post_id="S"),
         stored(post_id="scrap of\ttext ", sent=None, sender=None, content=None),
         stored(post_id="9-1", sent=2 * HOUR, hashtags="late"),

@@ -66,6 +66,22 @@ def assert_same_rows(actual, expected):
     assert actual == expected, f"unexpected: {unexpected[:3]}, missing: {missing[:3]}"
 
 
+def assert_closed_windows(rows, data_dir):
+    """Each closed window and tag comes once, with between its timely uses and all its uses."""
+    bounds = {row[:3]: row[3:] for row in stated("closed_window_bounds", data_dir)}
+    counts = {row[:3]: row.use_count for row in rows}
+    assert len(counts) == len(rows)
+    assert counts.keys() >= {key for key, (in_time, _) in bounds.items() if in_time > 2}
+    assert all(max(3, bounds[key][0]) <= uses <= bounds[key][1] for key, uses in counts.items())
+
+
+def assert_one_timely_copy_each(rows, data_dir):
+    """Each id and send time comes once, as one of its timely copies."""
+    copies = stated("timely_copies", data_dir)
+    assert sorted(row[:2] for row in rows) == sorted({row[:2] for row in copies})
+    assert set(rows) <= set(copies)
+
+
 def _rows(table):
     return [Row(**{name: _plain(row[name]) for name in row}) for row in table.to_pylist()]
 

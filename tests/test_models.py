@@ -1,4 +1,4 @@
-"""The models, judged on posts they have not seen and on the patterns planted for them."""
+"""The models, scored on posts they have not seen and on the patterns planted for them."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -199,5 +199,7 @@ def test_the_robot_is_kept_off_the_activity_board(rows):
         "suggest_hashtags",
     ],
 )
-def test_a_rerun_gives_the_same_rows(spark, rows, name, data_dir):
+def test_a_rerun_gives_the_same_rows_even_on_the_paths_of_large_input(
+    spark, rows, name, data_dir, as_if_large
+):
     assert_same_rows(fetched(snapshot_jobs()[name](spark, data_dir)), rows)

@@ -18,7 +18,14 @@ from postflow.streaming.progress import ProgressLog
 from postflow.streaming.replay import replay
 from postflow.streaming.tagging import tagger_positions, take_over_tagging
 from tests.builders import DAY, HOUR, MINUTE, at, commit, frame, raw, tagged
-from tests.results import assert_same_rows, fetched, stated, values
+from tests.results import (
+    assert_closed_windows,
+    assert_one_timely_copy_each,
+    assert_same_rows,
+    fetched,
+    stated,
+    values,
+)
 from tests.running import feed, on_snapshots
 
 
@@ -37,18 +44,12 @@ def state_rows(job):
 
 @on_snapshots("hashtag_windows_closed_stream", "odd", "sample")
 def test_closed_windows_hold_at_least_the_uses_that_came_in_time(rows, data_dir):
-    bounds = {row[:3]: row[3:] for row in stated("closed_window_bounds", data_dir)}
-    counts = {row[:3]: row.use_count for row in rows}
-    assert len(counts) == len(rows)
-    assert counts.keys() >= {key for key, (in_time, _) in bounds.items() if in_time > 2}
-    assert all(max(3, bounds[key][0]) <= uses <= bounds[key][1] for key, uses in counts.items())
+    assert_closed_windows(rows, data_dir)
 
 
 @on_snapshots("dedup_tagged_stream", "sample")
 def test_deduplication_passes_on_one_timely_copy_of_each_post(rows, data_dir):
-    copies = stated("timely_copies", data_dir)
-    assert sorted(row[:2] for row in rows) == sorted({row[:2] for row in copies})
-    assert set(rows) <= set(copies)
+    assert_one_timely_copy_each(rows, data_dir)
 
 
 def test_an_untagged_post_closes_a_window_and_later_uses_are_reported(spark, folder, caplog):
