@@ -16,7 +16,8 @@ from postflow.sources.archive import Archive
 from postflow.sources.database import embedded_posts_database
 from postflow.sources.lossless_tsv import read_lossless
 from postflow.sources.posts_table import PostsFolder
-from tests.builders import item
+from postflow.sources.topics import FolderTopic
+from tests.builders import commit, frame, item
 from tests.results import assert_same_rows, fetched, stated, values
 from tests.running import lose_last_progress
 
@@ -117,6 +118,15 @@ def test_posts_are_exported_republished_and_loaded_again(spark, site):
     assert spark.read.parquet(f"{site}/compacted/store").count() == 3
 
 
+def test_the_tagger_takes_over_from_given_offsets(spark, site, tmp_path):
+    [partition] = set(values(FolderTopic(spark, f"{site}/raw").read(), "log_partition"))
+    offsets = frame(spark, "consumer_offsets", [commit(2, partition=partition)])
+    offsets.write.parquet(f"{tmp_path}/offsets")
+    own = "--tagged-topic {0}/tagged --offsets {0}/offsets --folder {0}/job"
+    postflow(f"tag --raw-topic {site}/raw {own}", tmp_path)
+    assert values(FolderTopic(spark, f"{tmp_path}/tagged").read(), "msg_key") == [b"2", b"4"]
+
+
 def test_a_rebuilt_index_supersedes_the_old_one(site, capsys):
     for _ in range(2):
         postflow("index --posts-folder {0}/posts --path {0}/index", site)
