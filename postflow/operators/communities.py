@@ -11,7 +11,7 @@ from postflow.operators.graphs import (
     relabel,
 )
 from postflow.operators.joins import Lookup
-from postflow.session import materialize
+from postflow.session import materialize, materialize_step
 
 # All nodes move at once, so two could swap communities for ever. Each sweep therefore allows moves
 # in one direction only: to a heavier community (True) or to a lighter one (False).
@@ -65,7 +65,7 @@ def _move_nodes(graph: DataFrame, total_weight: int, join: Lookup) -> DataFrame:
             F.col("node").alias("neighbour"), "label", "mass"
         )
         labelled = join(links, neighbours, ["neighbour"])
-        labels = materialize(_sweep(labelled, total_weight, to_heavier))
+        labels = materialize_step(_sweep(labelled, total_weight, to_heavier))
     return labels
 
 

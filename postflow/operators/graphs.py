@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import Lookup, lookup, lookup_up_to, repeated_lookup
-from postflow.session import materialize
+from postflow.session import materialize, materialize_step
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -74,7 +74,7 @@ def follow_to_roots(parents: DataFrame, join: Lookup = lookup) -> DataFrame:
         onward = everyone.toDF("root", "next", "further", "arrived")
         jumped = join(latest.where(~F.col("arrived")).drop("arrived"), onward, ["root"])
         depth = F.col("depth") + F.col("further")
-        latest = materialize(
+        latest = materialize_step(
             jumped.select("node", F.col("next").alias("root"), depth.alias("depth"), "arrived")
         )
 
@@ -89,7 +89,7 @@ def connected_components(graph: DataFrame, join: Lookup = lookup) -> DataFrame:
     while True:
         least = F.min("neighbour")
         hooks = graph.groupBy("node").agg(F.when(least < F.col("node"), least).alias("parent"))
-        roots = follow_to_roots(materialize(hooks), join).drop("depth").toDF("node", "label")
+        roots = follow_to_roots(materialize_step(hooks), join).drop("depth").toDF("node", "label")
         labels = roots if labels is None else materialize(relabel(labels, "label", roots, join))
         graph = merge_nodes(graph, roots, join).where(F.col("node") != F.col("neighbour"))
         if graph.isEmpty():

@@ -62,6 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a step of an iteration that joins its rows with themselves.
+
+    A checkpoint keeps its plan's size estimate, and a join multiplies those of its sides. Squared
+    at every step, the number soon takes longer to compute than the rows, so it is left behind.
+    """
+    spark, saved = rows.sparkSession, materialize(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(saved.javaRDD(), saved.schema()), spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

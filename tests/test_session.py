@@ -4,7 +4,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from postflow.session import default_settings, shared_folder, work_folder
+from postflow.session import default_settings, materialize_step, shared_folder, work_folder
 
 
 def cluster_session(folder):
@@ -26,6 +26,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster_session(None))
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark):
+    rows, estimates = spark.range(3), set()
+    for _ in range(3):
+        rows = materialize_step(rows.join(rows, "id"))
+        estimates.add(rows._jdf.queryExecution().optimizedPlan().stats().toString())
+    assert (len(estimates), rows.count()) == (1, 3)
+
+
 def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with default_settings(spark, {own: "99", unset: "1m"}):
