@@ -1,6 +1,6 @@
 """Reading a corpus, and applying decisions about its documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
@@ -12,7 +12,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def texts_of(documents: DataFrame, *others: str) -> DataFrame:
+def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, ``text`` with null read as empty, and ``others``; no further column can clash."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *others)

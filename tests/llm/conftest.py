@@ -1,0 +1,15 @@
+from functools import partial
+
+import pytest
+
+from tests.llm.runs import RUNS
+from tests.running import side_by_side
+
+
+@pytest.fixture(scope="session")
+def spark_runs(request, spark):
+    """A future for each run that a selected test asks for."""
+    wanted = {name for test in request.session.items for name in test.fixturenames}
+    yield from side_by_side(
+        {name: partial(run, spark.newSession()) for name, run in RUNS.items() if name in wanted}
+    )

@@ -1,0 +1,18 @@
+"""Spark runs as fixtures that are computed side by side."""
+
+import pytest
+
+RUNS = {}
+
+
+def spark_run(function):
+    """Make the result of a ``function`` of a session a fixture of the same name."""
+    name = function.__name__
+    assert name not in RUNS
+    RUNS[name] = function
+
+    @pytest.fixture(name=name)
+    def result(spark_runs):
+        return spark_runs[name].result()
+
+    return result
