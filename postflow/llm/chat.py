@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 from postflow.llm import chat_template as template
 from postflow.llm.batches import Batches, map_batches
 from postflow.llm.byte_bpe import DEFAULT_TOKENIZER, encoder_for, share_tokenizer
+from postflow.llm.corpus import saved
 from postflow.operators.joins import lookup
 from postflow.operators.sequences import with_position
-from postflow.session import materialize
 
 _WINDOW_SCHEMA = (
     "conv_id long, first_turn long, context_turns int, n_tokens long, over_budget boolean, "
@@ -119,11 +119,11 @@ def _in_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     Only conversations with several segments have to be numbered for that, which is done in chunks.
     """
     size = rules.segment_turns
-    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size))
+    long_ids = saved(turns.groupBy("conv_id").count().where(F.col("count") > size))
     short = lookup(turns, long_ids, ["conv_id"], "left_anti")
     long = lookup(turns, long_ids, ["conv_id"], "inner")
-    placed = materialize(with_position(long, ["conv_id", "order"], "place"))
-    firsts = materialize(placed.groupBy("conv_id").agg(F.min("place").alias("first")))
+    placed = saved(with_position(long, ["conv_id", "order"], "place"))
+    firsts = saved(placed.groupBy("conv_id").agg(F.min("place").alias("first")))
 
     number = F.col("place") - F.col("first")
     own, last = F.floor(number / size), F.floor((F.col("count") - 1) / size)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
-from postflow.session import materialize
+from postflow.session import materialize, shuffle_partitions
+
+PARTITIONS_PER_FILE = 32
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -18,12 +20,28 @@ def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
+def in_few_files(shuffled: DataFrame) -> DataFrame:
+    """The outcome of a shuffle in few partitions, but at least one for each core.
+
+    The number of shuffle partitions suits the texts. What is kept about them is far smaller, and a
+    file for each partition would cost more to create than to fill.
+    """
+    spark = shuffled.sparkSession
+    files = shuffle_partitions(spark) // PARTITIONS_PER_FILE
+    return shuffled.coalesce(max(files, spark.sparkContext.defaultParallelism))
+
+
+def saved(shuffled: DataFrame) -> DataFrame:
+    """Materialize the outcome of a shuffle ``in_few_files``."""
+    return materialize(in_few_files(shuffled))
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all columns, whose ``doc_id`` is not among the ``unwanted``.
 
     Rows that share an id share its fate. A row without one cannot be cleared, and goes.
     """
-    ids = broadcast_if_small(materialize(unwanted.select("doc_id").distinct()))
+    ids = broadcast_if_small(saved(unwanted.select("doc_id").distinct()))
     named = documents.where(F.col("doc_id").isNotNull())
     return named.alias("row").join(
         ids.alias("unwanted"), F.col("row.doc_id") == F.col("unwanted.doc_id"), "left_anti"
@@ -38,4 +56,4 @@ def join_splitting_hot_keys(
     Adaptive execution spreads a frequent key over many tasks, but only if both sides are shuffled
     for the join alone. Materializing parts ``details`` from the aggregation that made them.
     """
-    return facts.join(materialize(details).hint("merge"), keys, how)
+    return facts.join(saved(details).hint("merge"), keys, how)

@@ -11,6 +11,7 @@ No step lists the pairs of a bucket, so a group of copies may be of any size.
 """
 
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.batches import Batches, map_batches, offsets_of, text_slices
-from postflow.llm.corpus import corpus_table, join_splitting_hot_keys, texts_of
+from postflow.llm.corpus import corpus_table, join_splitting_hot_keys, saved, texts_of
 from postflow.llm.remaining_links import lane_count, own_lane, remaining_links
 from postflow.llm.shingles import band_buckets, band_count, linked_groups, shingle_sets
-from postflow.operators.graphs import connected_components, relabel, undirected
-from postflow.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
@@ -52,14 +51,14 @@ def find_near_duplicates(
     texts = texts_of(documents).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("version", F.xxhash64("text"))
     sketched = _sketch(texts, shingle_words, band_count(percent / 100))
-    originals = materialize(
+    originals = saved(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint")
         .agg(F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first"))
         .select("fingerprint", "first.*")
     )
     entries = _shared_buckets(originals)
-    compared = materialize(
+    compared = saved(
         _blocks(entries, texts, block_documents)
         .groupBy("pivot", "lane")
         .applyInArrow(
@@ -101,7 +100,7 @@ def _first_versions(rows: DataFrame) -> DataFrame:
 def _sketch(texts: DataFrame, shingle_words: int, bands: int) -> DataFrame:
     schema = "doc_id long, version long, n_shingles long, fingerprint binary, buckets array<long>"
     sketch = partial(_sketch_batches, shingle_words=shingle_words, bands=bands)
-    return materialize(_first_versions(map_batches(texts, sketch, schema)))
+    return saved(_first_versions(map_batches(texts, sketch, schema)))
 
 
 def _sketch_batches(batches: Batches, shingle_words: int, bands: int) -> Batches:
@@ -124,7 +123,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("first")
     )
-    return materialize(join_splitting_hot_keys(entries, buckets.where("size > 1"), "bucket"))
+    return saved(join_splitting_hot_keys(entries, buckets.where("size > 1"), "bucket"))
 
 
 def _blocks(entries: DataFrame, texts: DataFrame, block_documents: int) -> DataFrame:
@@ -169,15 +168,35 @@ def _unsettled(compared: DataFrame, entries: DataFrame) -> DataFrame:
     located = members.join(blocks.hint("merge"), "doc_id")
     buckets = located.groupBy("bucket").agg(is_open.alias("open"))
     ids = join_splitting_hot_keys(members, buckets.where("open"), "bucket").select("doc_id")
-    return materialize(compared.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
+    return saved(compared.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi"))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """The least ``root`` that each linked ``label`` is connected with, unless that is itself.
+
+    In turns, the greater and the lesser neighbours of each label are hooked onto its least one,
+    until only stars are left (Kiveris and others, 2014).
+    """
+    label, root, least = F.col("label"), F.col("root"), F.col("least")
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns))
+    for hooks_greater in cycle((True, False)):
+        edges = saved(edges.toDF("label", "root").distinct())
+        around = edges.union(edges.select(root, label))
+        nodes = saved(
+            around.groupBy(label).agg(
+                F.least(F.min(root), label).alias("least"), F.count("*").alias("degree")
+            )
+        )
+        if nodes.where("least < label AND degree > 1").isEmpty():
+            return edges
+        moved = around.where(root > label) if hooks_greater else edges
+        hooked = moved.join(nodes.hint("merge"), "label")
+        edges = hooked.select(F.when(root == least, label).otherwise(root), least)
 
 
 def _components(compared: DataFrame, links: DataFrame) -> DataFrame:
-    graph = undirected(links.withColumn("weight", F.lit(1)), "label", "other_label", "weight")
-    roots = connected_components(graph, join_splitting_hot_keys)
-    labelled = materialize(
-        relabel(compared.select("doc_id", "label"), "label", roots, join_splitting_hot_keys)
-    )
+    rooted = compared.join(_roots(links).hint("merge"), "label", "left")
+    labelled = saved(rooted.select("doc_id", F.coalesce("root", "label").alias("label")))
     firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return join_splitting_hot_keys(labelled, firsts, "label").drop("label")
 

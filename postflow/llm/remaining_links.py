@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.corpus import join_splitting_hot_keys
+from postflow.llm.corpus import join_splitting_hot_keys, saved
 from postflow.llm.shingles import linked_groups
-from postflow.session import materialize
 
 # When blocks are filled, a document counts once more for each so many shingles.
 SHINGLES_PER_PLACE = 2_000
@@ -40,7 +39,7 @@ def remaining_links(documents: DataFrame, percent: int, tile_documents: int) ->
     """
     party = F.struct("pivot", (F.col("label") == F.col("pivot")).alias("is_connected"))
     members = documents.withColumns({"party": party, "n_shingles": F.size("shingles").cast("long")})
-    seats = materialize(_seats(_possible_partners(members, percent), tile_documents))
+    seats = saved(_seats(_possible_partners(members, percent), tile_documents))
 
     def compare(tiles: DataFrame) -> DataFrame:
         sets = documents.select("doc_id", "label", "shingles")
@@ -56,10 +55,10 @@ def remaining_links(documents: DataFrame, percent: int, tile_documents: int) ->
 
     lane = F.col("lane")
     first_tiles = seats.where(lane == 0).withColumns({"row": lane, "column": lane})
-    found = materialize(compare(first_tiles))
+    found = saved(compare(first_tiles))
     ended = found.select("meeting", F.lit(True).alias("needs_one_link")).distinct()
     going_on = join_splitting_hot_keys(seats, ended, ["meeting", "needs_one_link"], "left_anti")
-    return found.union(compare(_further_tiles(going_on))).drop("meeting").distinct()
+    return found.union(compare(_further_tiles(going_on))).drop("meeting")
 
 
 def _prefixes(members: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +96,7 @@ def _prefixes(members: DataFrame, percent: int) -> DataFrame:
 
 def _possible_partners(members: DataFrame, percent: int) -> DataFrame:
     """Each document with each ``other`` party, its own included, that could hold a new partner."""
-    prefixes = materialize(_prefixes(members, percent))
+    prefixes = saved(_prefixes(members, percent))
     offers = prefixes.groupBy("shingle", F.col("party").alias("other")).agg(
         F.min("n_shingles").alias("least_size"),
         F.max("room").alias("most_room"),
@@ -113,7 +112,7 @@ def _possible_partners(members: DataFrame, percent: int) -> DataFrame:
 
 def _seats(partners: DataFrame, tile_documents: int) -> DataFrame:
     """Each document's ``lane`` at each ``meeting``, and the number of lanes on the other side."""
-    partners = materialize(partners)
+    partners = saved(partners)
     sides = partners.groupBy("party", "other").agg(lane_count(tile_documents))
     both = sides.join(sides.toDF("other", "party", "other_lanes").hint("merge"), ["party", "other"])
     return join_splitting_hot_keys(partners, both, ["party", "other"]).withColumns(

@@ -27,7 +27,7 @@ from postflow.llm.batches import (
     text_slices,
     words_of,
 )
-from postflow.llm.corpus import corpus_table, texts_of
+from postflow.llm.corpus import corpus_table, in_few_files, texts_of
 from postflow.llm.ppm import ORDERS, gram_log_probabilities, grams_of
 from postflow.session import materialize, shuffle_partitions, work_folder
 
@@ -116,7 +116,7 @@ def _training_counts(lists: DataFrame) -> DataFrame:
     entries = lists.select(F.inline(F.arrays_zip("keys", "counts")))
     counts = entries.groupBy(F.col("keys").alias("key")).agg(F.sum("counts").alias("count"))
     folder = work_folder(lists.sparkSession, "language-model")
-    counts.write.parquet(folder)
+    in_few_files(counts).write.parquet(folder)
     return lists.sparkSession.read.schema(counts.schema).parquet(folder)
 
 
