@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from postflow.llm import chat_template as template
 from postflow.llm.batches import Batches, map_batches
 from postflow.llm.byte_bpe import DEFAULT_TOKENIZER, encoder_for, share_tokenizer
-from postflow.llm.corpus import saved
+from postflow.llm.corpus import in_few_files, saved
 from postflow.operators.joins import lookup
 from postflow.operators.sequences import with_position
 
@@ -90,7 +90,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     cannot be split, so a conversation's windows are streamed through it in order.
     """
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(ordered, _digests, _DIGEST_SCHEMA)
+    return _map_rows(in_few_files(ordered), _digests, _DIGEST_SCHEMA)
 
 
 def plan_windows(

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.arrays import indices, let, unpacked
-from postflow.llm.corpus import corpus_table, texts_of, without
+from postflow.llm.corpus import corpus_table, in_few_files, saved, texts_of, without
 from postflow.operators.joins import broadcast_if_small, lookup, narrowed_to
-from postflow.session import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -69,14 +68,14 @@ def find_contamination(
     an id are reported under null. Repeated rows count once, texts of any length are searched whole,
     and other columns are ignored.
     """
-    items = materialize(
+    items = saved(
         benchmark.select("item_id", _tokens(F.col("text").cast("string")))
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "tokens"))
     )
-    index = materialize(_seeds(items, "item", seeds).withColumnRenamed("at", "item_at"))
+    index = _seeds(items, "item", seeds).withColumnRenamed("at", "item_at")
     texts = texts_of(documents)
-    hits = materialize(
+    hits = saved(
         _seeds(texts.select("doc_id", _tokens(F.col("text"))), "doc_id", seeds)
         .join(broadcast_if_small(index), "seed")
         .groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -86,7 +85,7 @@ def find_contamination(
     aligned = lookup(hits, items.withColumnRenamed("tokens", "wanted"), ["item"]).join(
         suspects.select("doc_id", _tokens(F.col("text"))).hint("merge"), "doc_id"
     )
-    return _longest_overlaps(aligned, seeds)
+    return in_few_files(_longest_overlaps(aligned, seeds))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

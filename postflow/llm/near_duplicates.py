@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.batches import Batches, map_batches, offsets_of, text_slices
-from postflow.llm.corpus import corpus_table, join_splitting_hot_keys, saved, texts_of
+from postflow.llm.corpus import corpus_table, in_few_files, join_splitting_hot_keys, saved, texts_of
 from postflow.llm.remaining_links import lane_count, own_lane, remaining_links
 from postflow.llm.shingles import band_buckets, band_count, linked_groups, shingle_sets
 
@@ -89,7 +89,8 @@ def drop_near_duplicates(documents: DataFrame, percent: int = MIN_SIMILARITY_PER
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are copies but for a few words, and pick one of each group."""
-    return find_near_duplicates(corpus_table(spark, data_dir), STRICT_SIMILARITY_PERCENT)
+    documents = corpus_table(spark, data_dir)
+    return in_few_files(find_near_duplicates(documents, STRICT_SIMILARITY_PERCENT))
 
 
 def _first_versions(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postflow.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, text_slices
 from postflow.llm.byte_bpe import DEFAULT_TOKENIZER, encoder_for, share_tokenizer
-from postflow.llm.corpus import corpus_table, texts_of
+from postflow.llm.corpus import corpus_table, in_few_files, texts_of
 from postflow.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -94,7 +94,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of ``documents`` goes, with the checksum ``ids_crc32`` for its ids."""
     pieces = tokenize_into_pieces(documents)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return in_few_files(pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

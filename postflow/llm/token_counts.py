@@ -20,7 +20,7 @@ from tokenizers import normalizers
 from postflow.llm.arrays import unpacked
 from postflow.llm.batches import Batches, map_batches, text_slices
 from postflow.llm.byte_bpe import share_tokenizer
-from postflow.llm.corpus import corpus_table, texts_of
+from postflow.llm.corpus import corpus_table, in_few_files, texts_of
 from postflow.llm.token_machine import TokenMachine, require_supported
 from postflow.llm.transition_table import TransitionTable
 
@@ -77,7 +77,7 @@ def count_tokens(
     )
     in_order = F.sort_array(F.collect_set(F.struct("chunk", *StateMap._fields)))
     scanned = map_batches(
-        maps.groupBy("owner").agg(in_order.alias("maps")).select("owner.*", "maps"),
+        in_few_files(maps.groupBy("owner").agg(in_order.alias("maps"))).select("owner.*", "maps"),
         partial(_scans, tokenizer=tokenizer),
         "doc_id long, size int, running_tokens array<long>",
     )
