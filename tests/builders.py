@@ -125,7 +125,7 @@ def rows_frame(spark, rows, *columns):
 
 def write_snapshot(path, **tables):
     """Write a snapshot in which the tables that are not given are empty."""
-    Path(path).mkdir(exist_ok=True)
+    Path(path).mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), f"{path}/{name}.parquet")
     return str(path)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from tests.builders import write_snapshot
 from tests.odd_rows import odd_tables
 from tests.planted_rows import planted_tables
 from tests.results import fetched
-from tests.running import AS_IF_LARGE, selected_cases, side_by_side
+from tests.running import AS_IF_LARGE, JOBS_AT_A_TIME, SPARK_RUNS, selected_cases, side_by_side
 
 # The tests are many short runs on little data, so start-up costs more than the work itself.
 QUICK_START = {
@@ -84,6 +85,15 @@ def job_runs(request, spark):
     )
 
 
+@pytest.fixture(scope="session")
+def spark_runs(request, spark):
+    """Each ``spark_run`` that a selected test asks for, finished before any test patches things."""
+    wanted = {name for test in request.session.items for name in test.fixturenames}
+    with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        names = [name for name in SPARK_RUNS if name in wanted]
+        return {name: pool.submit(SPARK_RUNS[name], spark.newSession()) for name in names}
+
+
 @pytest.fixture
 def rows(job_runs, name, snapshot):
     """The result of the job that a test is parametrized with."""

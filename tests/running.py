@@ -10,6 +10,7 @@ from postflow.streaming.runner import progress_folder
 from tests.builders import frame
 
 JOBS_AT_A_TIME = 6
+SPARK_RUNS = {}
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,6 +41,19 @@ def side_by_side(runs):
     pool.shutdown(cancel_futures=True)
 
 
+def spark_run(function):
+    """Make the result of a ``function`` of a session a fixture, computed beside others like it."""
+    name = function.__name__
+    assert name not in SPARK_RUNS
+    SPARK_RUNS[name] = function
+
+    @pytest.fixture(name=name)
+    def result(spark_runs):
+        return spark_runs[name].result()
+
+    return result
+
+
 def feed(spark, folder, start, *batches):
     """Publish each batch of messages, resume the job for it, and return the job's last run."""
     topic = FolderTopic(spark, f"{folder}-topic")
