@@ -8,7 +8,7 @@ import pytest
 from postflow.llm.chat import WindowRules, format_conversations, plan_windows, read_back
 from postflow.llm.chat_template import escape, parse_turns, unescape
 from tests.llm.corpora import jumble, prose
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 RULES = WindowRules(budget=150, history_turns=2, segment_turns=8)
 CONTROL = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "😀"]

@@ -5,7 +5,7 @@ import pytest
 
 from postflow.llm.decontamination import SeedFamily, find_contamination
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 ITEMS = [*(prose(1_000 + words, words) for words in (40, 25, 14, 10, 7, 4)), None, ""]
 

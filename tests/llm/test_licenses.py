@@ -5,7 +5,7 @@ from postflow.llm import license_templates as known
 from postflow.llm.alignment import GAP, MATCH, MISMATCH, align_in_band, winnow
 from postflow.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 REWORDED = "The " + edited(known.MIT_TERMS, 1, 6).replace("copy, modify,", "and also to")
 CASES = {

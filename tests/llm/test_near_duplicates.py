@@ -8,7 +8,7 @@ import pytest
 from postflow.llm.near_duplicates import find_near_duplicates
 from postflow.llm.shingles import similarity_sketches
 from tests.llm.corpora import documents, edited, prose, sample_texts, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 
 def planted_texts():

@@ -8,7 +8,7 @@ import pytest
 from postflow.llm.byte_bpe import BatchEncoder
 from postflow.llm.packing import assemble_sequences, pack_pieces, plan_bins, tokenize_into_pieces
 from tests.llm.corpora import documents, jumble, sample_texts, tokenizer, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 CAPACITY = 512
 PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "'s", "é", "の", "1", "<|endoftext|>"]

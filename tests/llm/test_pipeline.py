@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from postflow.session import work_folder
 from tests.llm.corpora import documents, edited, prose, tokenizer, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 ITEM = prose(100, 30)
 

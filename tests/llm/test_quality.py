@@ -8,7 +8,7 @@ import pytest
 from postflow.llm.quality import judge_quality
 from postflow.llm.robust_covariance import fit_mcd
 from tests.llm.corpora import documents, jumble, prose, sample_texts, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 ROWS = with_odd_rows(
     [*sample_texts(), *(jumble(seed, ["a ", "b, ", "#", "\n", "\r", "é"], 70) for seed in range(60))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.llm.scoring import score_documents
 from tests.llm.corpora import documents, prose, sample_texts, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 ORDER = 4
 ROWS = with_odd_rows([*sample_texts()[:40], *(f"{prose(n, 20)} ж{n}" for n in range(60))])

@@ -16,7 +16,7 @@ from postflow.llm.secrets import peak_entropy, redact_secrets, scan_secrets
 from postflow.llm.spans import span_report
 from postflow.llm.weak_supervision import estimate_reliabilities
 from tests.llm.corpora import documents, jumble, prose, sample_texts, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 RANDOM_KEY = "q7Zp2LmX9vTb4KsR8wYd1NcF"
 SECRET_TEXTS = [

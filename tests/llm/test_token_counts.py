@@ -10,7 +10,7 @@ from postflow.llm.token_counts import count_tokens, prefix_scan
 from postflow.llm.token_machine import TokenMachine
 from postflow.llm.transition_table import PACKED_START, TransitionTable
 from tests.llm.corpora import documents, jumble, sample_texts, tokenizer, with_odd_rows
-from tests.llm.runs import spark_run
+from tests.running import spark_run
 
 PARTS = [*"' sTrelvdm1!.aa\n", "\u0301", "\u0323", "İ", "Σ", "\u1100", "\u1161", "😀", "²", "\x1c", "ing"]
 SPECIALS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u0338"]
