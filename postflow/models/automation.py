@@ -31,8 +31,6 @@ BURST_SECONDS = 30
 # Gaps count as one beat if they differ from it by less than this factor.
 BEAT_TOLERANCE = 1.02
 
-# Shorter texts, such as a bare tag or a greeting, coincide by chance.
-MIN_TEXT_CHARS = 20
 COPYING_SENDERS = 3
 
 CONFIDENCE_Z = 1.96
@@ -45,7 +43,8 @@ def score_automation(posts: DataFrame) -> DataFrame:
     ``sleepless`` is 1 if the sender's quietest six hours are as busy as the rest of the day,
     ``clockwork`` if all gaps between posts are alike, and ``bursty`` if all are under 30 seconds.
     ``repetitive`` is the share of texts that repeat the sender's own, numbers aside, and
-    ``copying`` the share that at least two other senders have posted as well.
+    ``copying`` the share that at least two other senders have posted as well. The more of all
+    senders use a text, the less it counts there: a greeting coincides by chance.
     """
     posts = having(posts, "sender_username")
     quiet_share = _at_least("quiet_posts", "timed_posts")
@@ -124,15 +123,17 @@ def _rhythm(posts: DataFrame) -> DataFrame:
 def _texts(posts: DataFrame) -> DataFrame:
     number = rf"(?<!{WORD_CHARACTER})\p{{N}}++(?!{WORD_CHARACTER})"
     template = digest(F.regexp_replace(squeeze_white_space("content"), number, "0"))
-    long_enough = posts.where(F.length("content") >= MIN_TEXT_CHARS)
-    uses = materialize(count_posts(long_enough, "sender_username", template.alias("text")))
+    texts = having(posts, "content")
+    uses = materialize(count_posts(texts, "sender_username", template.alias("text")))
     copied = count_posts(uses, "text", name="senders").where(F.col("senders") >= COPYING_SENDERS)
+    population = uses.agg(F.count_distinct("sender_username")).scalar()
+    rarity = 1 - F.log(F.col("senders") - 1) / F.log(population + 1)
     return (
         lookup(uses, materialize(copied), ["text"], "left")
         .groupBy("sender_username")
         .agg(
             F.sum("posts").alias("texts"),
             F.sum(F.col("posts") - 1).alias("repeated_texts"),
-            F.sum(F.when(F.col("senders").isNotNull(), F.col("posts"))).alias("copied_texts"),
+            F.sum(F.col("posts") * rarity).alias("copied_texts"),
         )
     )

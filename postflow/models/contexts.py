@@ -1,6 +1,6 @@
 """Hashtags as vectors of the words around them, and the tags that those vectors relate.
 
-A vector holds the positive pointwise mutual information of the tag with its most typical words
+A tag's vector is a projection of its positive pointwise mutual information with all of its words
 (Levy and Goldberg, 2014). Other tags are no words, so two tags can be related without ever
 appearing together.
 """
@@ -8,81 +8,43 @@ appearing together.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import distinct_tags
 from postflow.operators.cooccurrence import tag_word_counts
+from postflow.operators.graphs import undirected
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having, post_tags
 from postflow.operators.ranking import top_per_key
+from postflow.operators.vectors import close_pairs, projected
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
-WORDS_PER_TAG = 40
-MIN_JOINT_POSTS = 2
+DIMENSIONS = 256
 
-# A word is typical of a tag if it is this many times as frequent there as elsewhere, and if the
-# log-likelihood ratio of that surplus rules out chance.
-MIN_LIFT = 2
-MIN_EVIDENCE = 5
+# Even a word that is not typical of a tag counts a little, so that no tag is left without a vector.
+LEAST_INFORMATION = 0.01
 
-# A tag shapes a word if it has this share of the word's typical uses. The shares of a word add up
-# to 1, so no more than a hundred tags can shape it, however many are named beside it.
-SHAPING_SHARE = 0.01
 
-
-def typical_contexts(posts: DataFrame) -> DataFrame:
-    """Each ``hashtag``'s most typical words, with their counts and mutual ``information``."""
+def context_vectors(posts: DataFrame) -> DataFrame:
+    """The unit ``vector`` of each ``hashtag`` that stands beside any word."""
     texts = having(posts, "content")
     tags = materialize(count_posts(post_tags(texts), "hashtag", name="tag_posts"))
-    joint = F.col("joint_posts")
     expected = F.col("word_posts") * (F.col("tag_posts") / max(texts.count(), 1))
-    information = F.log(joint / expected)
-    evidence = joint * information - (joint - expected)
-    typical = (
-        lookup(tag_word_counts(texts, MIN_JOINT_POSTS), tags, ["hashtag"])
-        .where((joint >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
-        .withColumn("information", information)
-    )
-    best = top_per_key(typical, ["hashtag"], [evidence.desc(), "word"], WORDS_PER_TAG, "rank")
-    return best.select("hashtag", "word", "joint_posts", "information")
-
-
-def context_vectors(contexts: DataFrame) -> DataFrame:
-    """Each ``hashtag``'s ``vector``: a map from word to weight, of unit length."""
-    weight = F.col("information") * F.log1p("joint_posts")
-    entries = F.sort_array(F.collect_list(F.struct("word", weight.alias("weight"))))
-    squares = F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry.weight**2)
-    weights = F.map_from_entries("entries")
-    unit = F.transform_values(weights, lambda _, value: value / F.col("length"))
-    return (
-        contexts.groupBy("hashtag")
-        .agg(entries.alias("entries"))
-        .withColumn("length", F.sqrt(squares))
-        .select("hashtag", unit.alias("vector"))
-    )
+    # Adding one to both counts keeps a single chance meeting from looking significant.
+    information = F.log((F.col("joint_posts") + 1) / (expected + 1))
+    weight = F.greatest(information, F.lit(LEAST_INFORMATION)) * F.log1p("joint_posts")
+    counts = lookup(tag_word_counts(texts, min_joint_posts=1), tags, ["hashtag"])
+    return projected(counts.withColumn("weight", weight), "hashtag", DIMENSIONS)
 
 
 def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
-    """For each tag, those with the most similar vectors among the tags that shape its words.
+    """For each tag with a vector, the tags with the most similar ones that hashing finds.
 
     ``similarity`` is the cosine of the two vectors, and ``posts_together`` may well be 0.
     """
-    contexts = materialize(typical_contexts(posts))
-    vectors = materialize(context_vectors(contexts))
-    pairs = materialize(
-        lookup(contexts.select("hashtag", "word"), _shapers(contexts), ["word"])
-        .where(F.col("hashtag") != F.col("related_hashtag"))
-        .drop("word")
-        .distinct()
+    pairs = close_pairs(materialize(context_vectors(posts)), "hashtag", DIMENSIONS)
+    both_ways = undirected(pairs, "one", "other", "similarity")
+    scored = both_ways.withColumn("weight", F.least("weight", F.lit(1.0))).toDF(
+        "hashtag", "related_hashtag", "similarity"
     )
-    pairs = lookup(pairs, vectors, ["hashtag"])
-    pairs = lookup(pairs, vectors.toDF("related_hashtag", "other"), ["related_hashtag"])
-    cosine = F.aggregate(
-        F.array_intersect(F.map_keys("vector"), F.map_keys("other")),
-        F.lit(0.0),
-        lambda total, word: total + F.col("vector")[word] * F.col("other")[word],
-        lambda total: F.least(total, F.lit(1.0)),
-    )
-    scored = pairs.select("hashtag", "related_hashtag", cosine.alias("similarity"))
     order = [F.desc("similarity"), "related_hashtag"]
     related = materialize(top_per_key(scored, ["hashtag"], order, limit, "line_no"))
     return (
@@ -95,24 +57,14 @@ def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
 def related_hashtags_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stocks that are talked about in the same terms, even if never in the same post.
 
-    Returns up to five numbered lines for each tag that has typical words.
+    Returns up to five numbered lines for each tag that stands beside any word.
     """
     return relate_tags(read_table(spark, data_dir, "stored_posts"))
 
 
-def _shapers(contexts: DataFrame) -> DataFrame:
-    uses = contexts.groupBy("word").agg(F.sum("joint_posts").alias("uses"))
-    return materialize(
-        lookup(contexts, uses, ["word"])
-        .where(F.col("joint_posts") >= SHAPING_SHARE * F.col("uses"))
-        .select("word", F.col("hashtag").alias("related_hashtag"))
-    )
-
-
 def _posts_together(posts: DataFrame, related: DataFrame) -> DataFrame:
-    uses = post_tags(posts, "post_id", distinct_tags("hashtags").alias("tags"))
+    uses = post_tags(posts.where(F.col("hashtags").contains(",")), "post_id")
     pairs = related.select("hashtag", "related_hashtag")
-    together = lookup(uses.where(F.size("tags") > 1), pairs, ["hashtag"]).where(
-        F.array_contains("tags", F.col("related_hashtag"))
-    )
+    others = uses.withColumnRenamed("hashtag", "related_hashtag").hint("merge")
+    together = lookup(uses, pairs, ["hashtag"]).join(others, others.columns, "left_semi")
     return count_posts(together, *pairs.columns, name="posts_together")

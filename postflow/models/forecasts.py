@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import WEEKDAYS, weekday_number
@@ -12,7 +12,7 @@ from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
 FORECAST_DAYS = 14
-FITTED_DAYS = 56
+HALF_LIFE_DAYS = 90
 MIN_TRAINING_POSTS = 28
 
 # A day is a burst if it lies this many Poisson standard deviations above the tag's median level.
@@ -25,7 +25,8 @@ def forecast_tags(
     """Forecast ``days`` from ``first_day`` on for every tag in regular use before it.
 
     Beside each forecast stand the actual count and the tag's plain daily mean, for comparison.
-    Bursts do not repeat, so they are capped before a tag's level is measured.
+    A tag's level is measured over all training days, of which the recent ones weigh more. Bursts do
+    not repeat, so they are capped first.
     """
     day = F.col("send_day")
     counts = materialize(daily_tag_counts(posts))
@@ -38,17 +39,24 @@ def forecast_tags(
         .where(F.col("total") >= MIN_TRAINING_POSTS)
         .select("hashtag", (F.col("total") / training_days).alias("baseline_posts"))
     )
-    fitted_days = min(training_days, FITTED_DAYS)
-    fitted_from = first_day - timedelta(fitted_days)
-    rhythm = F.lit(_weekday_factors(training.where(day >= fitted_from)))[weekday_number(day)]
+    rhythm = F.lit(_weekday_factors(training))[weekday_number(day)]
+    weight = F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS)
+    calendar = posts.sparkSession.range(1, training_days + 1).select(
+        F.date_sub(F.lit(first_day), F.col("id").cast("int")).alias("send_day")
+    )
+    all_days, all_rhythm = calendar.agg(_exact_sum(weight), _exact_sum(weight * rhythm)).first()
 
-    usual = F.median(F.col("posts") / rhythm).over(Window.partitionBy("hashtag")) * rhythm
+    # Days without posts have no row, so the weighted median is sought from the busiest day down.
+    by_tag, level = Window.partitionBy("hashtag"), F.col("posts") / rhythm
+    as_busy = _exact_sum(weight, by_tag.orderBy(level.desc()))
+    usual = F.zeroifnull(F.max(F.when(F.col("is_calm"), level)).over(by_tag)) * rhythm
     calm = F.least("posts", usual + BURST_DEVIATIONS * F.sqrt(usual + 0.5))
     levels = (
-        _on_each_day(tags, counts, fitted_from, fitted_days)
+        training.join(tags, "hashtag")
+        .withColumn("is_calm", as_busy >= all_days / 2)
         .withColumn("calm", calm)
         .groupBy("hashtag", "baseline_posts")
-        .agg((_exact_sum(F.col("calm")) / _exact_sum(rhythm)).alias("level"))
+        .agg((_exact_sum(weight * F.col("calm")) / all_rhythm).alias("level"))
     )
     return _on_each_day(levels, counts, first_day, days).select(
         "hashtag",
@@ -86,6 +94,7 @@ def _on_each_day(tags: DataFrame, counts: DataFrame, start: date, days: int) ->
     )
 
 
-def _exact_sum(value: Column) -> Column:
+def _exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
     """A sum that does not depend on the order of its terms."""
-    return F.sum(value.cast("decimal(24, 9)")).cast("double")
+    total = F.sum(value.cast("decimal(28, 15)"))
+    return (total.over(window) if window else total).cast("double")

@@ -1,51 +1,86 @@
-"""Telling a post's type from its text, with naive Bayes over the words that bear on it."""
+"""Telling a post's type from its text, with naive Bayes over the words that bear on it.
 
-import math
+Shifted columns leave any number of stray "types" behind, so the model is a sparse table and not a
+weight for every type and word. It learns all types and all words, however many there are.
+"""
+
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import WORD_CHARACTER
-from postflow.models.training import TRAINING_ENDS, sent_before
+from postflow.models.training import TRAINING_ENDS, in_score_units, sent_before
+from postflow.operators.cooccurrence import surplus_evidence
+from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having
-from postflow.session import work_folder
+from postflow.operators.ranking import most_frequent
+from postflow.session import materialize, work_folder
+from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
 
-# The model has a weight per type and word, and these two numbers bound its size.
-MAX_TYPES = 32
-VOCABULARY_WORDS = 20_000
+# Each word's types are smoothed with this many posts that are typed like all posts.
+DOUBT_POSTS = 2
+
+# Every text is taken to hold this word, which puts the most frequent type on its ballot.
+ANY_TEXT = ""
+
+WEIGHT = "word string, type string, weight bigint, log_share bigint"
+
 
-# Shifted columns leave any number of stray "types" behind, so a type is learned only if it has
-# this share of the most frequent type's posts.
-MIN_TYPE_SHARE = 0.005
+@dataclass(frozen=True)
+class TypeModel:
+    """A table of ``weights``: what a ``word`` adds to the ``log_share`` of a ``type``."""
 
+    weights: DataFrame
 
-def train_type_model(posts: DataFrame) -> PipelineModel | None:
-    """Fit a pipeline from ``content`` to ``predicted_type``; ``None`` if no post has both."""
-    typed = having(posts, "content", "post_type")
-    frequent = count_posts(typed, "post_type").orderBy(F.desc("posts"), "post_type").take(MAX_TYPES)
-    if not frequent:
-        return None
-    sizes = {name: size for name, size in frequent if size >= MIN_TYPE_SHARE * frequent[0].posts}
-    label = F.array_position(F.lit(list(sizes)), F.col("post_type")) - 1.0
-    examples = typed.select("content", label.alias("label")).where(F.col("label") >= 0)
+    def transform(self, posts: DataFrame) -> DataFrame:
+        """Add the ``predicted_type`` of each post's content; null if no type was learned."""
+        words = posts.select("post_id", F.explode(F.array_append(_words(), ANY_TEXT)).alias("word"))
+        winners = (
+            lookup(words, self.weights, ["word"])
+            .groupBy("post_id", "type")
+            .agg((F.sum("weight") + F.max("log_share")).alias("score"))
+            .groupBy("post_id")
+            .agg(most_frequent("type", "score").alias("predicted_type"))
+        )
+        return posts.join(winners, "post_id", "left")
 
-    tokenizer = RegexTokenizer(
-        inputCol="content", outputCol="words", pattern=f"{WORD_CHARACTER}+", gaps=False
+
+def train_type_model(posts: DataFrame) -> TypeModel:
+    """Learn from all ``posts`` that have a content and a type.
+
+    Most words say nothing about the type, and together their noise would outweigh the few that do.
+    A word takes part if its surplus in some type passes the Bayesian information criterion. It then
+    has a weight for that type, and for those in which it is expected at least once.
+    """
+    typed = having(posts, "content", "post_type").withColumnRenamed("post_type", "type")
+    sizes = materialize(count_posts(typed, "type"))
+    population = sizes.agg(F.sum("posts")).first()[0] or 1
+    shares = sizes.select("type", (F.col("posts") / population).alias("share"))
+    joint = materialize(
+        count_posts(typed.select("type", F.explode(_words()).alias("word")), "word", "type")
+    )
+    words = materialize(joint.groupBy("word").agg(F.sum("posts").alias("word_posts")))
+    counted = lookup(lookup(joint, words, ["word"]), shares, ["type"])
+
+    expected = F.col("word_posts") * F.col("share")
+    is_telling = surplus_evidence(F.col("posts"), expected) > F.log(F.lit(population)) / 2
+    telling = materialize(counted.where(is_telling).select("word").distinct())
+    weight = F.log1p(F.col("posts") / (DOUBT_POSTS * F.col("share")))
+    learned = lookup(counted.where(is_telling | (expected >= 1)), telling, ["word"], "left_semi")
+    fallback = shares.orderBy(F.desc("share"), "type").limit(1)
+    return TypeModel(
+        learned.select("word", "type", "posts", "share")
+        .union(fallback.select(F.lit(ANY_TEXT), "type", F.lit(0), "share"))
+        .select(
+            "word",
+            "type",
+            in_score_units(weight).alias("weight"),
+            in_score_units(F.log("share")).alias("log_share"),
+        )
     )
-    # A vocabulary cannot be empty. With a word that never occurs, the most frequent type wins.
-    vocabulary = _telling_words(tokenizer.transform(examples), list(sizes.values())) or [""]
-    stages = [
-        tokenizer,
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(sizes)),
-    ]
-    return Pipeline(stages=stages).fit(examples)
 
 
 def classify_post_type(
@@ -58,32 +93,12 @@ def classify_post_type(
     """
     posts = having(read_table(spark, data_dir, "stored_posts"), "content")
     is_example = (sent_before(training_ends) & F.col("post_type").isNotNull()).eqNullSafe(True)
-    model = train_type_model(posts.where(is_example))
-    others = posts.where(~is_example)
-    if model is None:
-        predicted = others.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        path = work_folder(spark, "type-model")
-        model.save(path)
-        predicted = PipelineModel.load(path).transform(others)
+    saved = FolderTable(spark, work_folder(spark, "type-model"), WEIGHT)
+    saved.replace(train_type_model(posts.where(is_example)).weights)
+    predicted = TypeModel(saved.read()).transform(posts.where(~is_example))
     return predicted.select("post_id", "post_type", "predicted_type")
 
 
-def _telling_words(examples: DataFrame, sizes: list[int]) -> list[str]:
-    """The words whose spread over labels of these ``sizes`` is too uneven to be chance.
-
-    Most words say nothing about the type, and together their noise would outweigh the few that do.
-    A word is kept if its gain in log-likelihood passes the Bayesian information criterion.
-    """
-    counts = [F.count_if(F.col("label") == label) for label in range(len(sizes))]
-    gain = sum(
-        F.when(count > 0, count * F.log(count / F.count("*") * sum(sizes) / size)).otherwise(0)
-        for count, size in zip(counts, sizes)
-    )
-    telling = (
-        examples.select("label", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(gain.alias("gain"))
-        .where(F.col("gain") > (len(sizes) - 1) / 2 * math.log(sum(sizes)))
-    )
-    return [row.word for row in telling.orderBy(F.desc("gain"), "word").take(VOCABULARY_WORDS)]
+def _words() -> Column:
+    words = F.regexp_extract_all(F.lower("content"), F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.array_distinct(words)

@@ -1,7 +1,7 @@
 """Recommending hashtags from what similar senders write about.
 
-Senders are similar if they share an anchor: one of the few tags most characteristic of them. The
-tags of all senders with an anchor are pooled once, so no pair of senders is ever formed.
+Senders are similar if they share an anchor: a tag that they use significantly more than others do.
+The tags of all senders with an anchor are pooled once, so no pair of senders is ever formed.
 """
 
 from datetime import datetime
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.models.training import TRAINING_ENDS, in_score_units, sent_before
+from postflow.operators.cooccurrence import surplus_evidence, tiled_pairs
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, sender_tag_counts
 from postflow.operators.ranking import top_per_key
@@ -17,8 +18,9 @@ from postflow.operators.sequences import with_position
 from postflow.session import materialize, shuffle_partitions
 from postflow.sources.snapshots import read_table
 
-ANCHORS_PER_SENDER = 3
-TAGS_PER_ANCHOR = 30
+# A tag goes with an anchor from this many senders of both, and this log-likelihood ratio, on.
+MIN_TOGETHER = 2
+MIN_EVIDENCE = 2
 
 # Added to a number of senders, so that what only a few of them do counts for less.
 DOUBT_SENDERS = 10
@@ -30,19 +32,22 @@ SENDER_TAG = ("sender_username", "hashtag")
 def recommend_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     """For each sender with a tag, the ``limit`` best tags of ``posts`` that they have not used.
 
-    A tag's score is its share of all senders, plus the mean surplus share that it has among the
-    senders of each of the sender's anchors.
+    A tag's score is its share of all senders, plus the surplus shares that it has among the
+    senders of each of the sender's anchors, divided by one more than the number of those.
     """
     used = materialize(sender_tag_counts(posts))
-    senders = materialize(count_posts(used, "sender_username", name="tags"))
+    senders = materialize(
+        used.groupBy("sender_username").agg(F.count("*").alias("tags"), F.sum("posts").alias("uses"))
+    )
     population = max(senders.count(), 1)
     tags = _tag_popularity(used, population)
-    anchors = _anchors(used, tags)
+    anchors = _anchors(used, senders)
 
     liked = lookup(anchors, _surplus_by_anchor(used, anchors, tags), ["anchor"])
+    liked = liked.withColumn("surplus", F.floor(F.col("surplus") / (F.col("anchors") + 1)))
     popular = lookup(_top_places(senders, limit), tags, ["place"]).withColumn("surplus", F.lit(0))
     columns = (*SENDER_TAG, "share", "surplus")
-    score = ANCHORS_PER_SENDER * in_score_units(F.max("share")) + F.sum("surplus")
+    score = in_score_units(F.max("share")) + F.sum("surplus")
     unused = (
         liked.select(*columns)
         .union(popular.select(*columns))
@@ -87,26 +92,35 @@ def _top_places(senders: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _anchors(used: DataFrame, tags: DataFrame) -> DataFrame:
-    """The tags that a sender uses often and that are neither everybody's nor nobody else's."""
-    support = F.col("senders") / (F.col("senders") + DOUBT_SENDERS)
-    character = F.col("posts") * -F.log("share") * support
-    weighted = lookup(used, tags, ["hashtag"])
-    order = [character.desc(), "hashtag"]
-    best = top_per_key(weighted, ["sender_username"], order, ANCHORS_PER_SENDER, "rank")
-    return materialize(best.select("sender_username", F.col("hashtag").alias("anchor")))
+def _anchors(used: DataFrame, senders: DataFrame) -> DataFrame:
+    """Each sender's ``anchor`` tags and the number of those ``anchors``.
+
+    The more tags a sender has, the more evidence it takes for one of them to stand out.
+    """
+    rate = F.sum("posts") / senders.agg(F.sum("uses")).scalar()
+    rates = materialize(used.groupBy("hashtag").agg(rate.alias("rate")))
+    evidence = surplus_evidence(F.col("posts"), F.col("uses") * F.col("rate"))
+    anchors = materialize(
+        lookup(lookup(used, rates, ["hashtag"]), senders, ["sender_username"])
+        .where(evidence > F.log("tags"))
+        .select("sender_username", F.col("hashtag").alias("anchor"))
+    )
+    counts = count_posts(anchors, "sender_username", name="anchors")
+    return materialize(lookup(anchors, counts, ["sender_username"]))
 
 
 def _surplus_by_anchor(used: DataFrame, anchors: DataFrame, tags: DataFrame) -> DataFrame:
-    """The tags whose share among an anchor's senders most exceeds their share among all."""
-    pooled = lookup(used, anchors, ["sender_username"]).where(F.col("anchor") != F.col("hashtag"))
-    pooled = materialize(count_posts(pooled, "anchor", "hashtag", name="together"))
+    """The tags whose share among an anchor's senders clearly exceeds their share among all."""
+    sides = anchors.drop("anchors"), used.select(*SENDER_TAG)
+    pairs = tiled_pairs(*sides, "sender_username").where(F.col("anchor") != F.col("hashtag"))
+    together = F.col("together")
+    pooled = count_posts(pairs, "anchor", "hashtag", name="together")
+    pooled = materialize(pooled.where(together >= MIN_TOGETHER))
     pooled = lookup(pooled, count_posts(anchors, "anchor", name="anchored"), ["anchor"])
-    surplus = F.col("together") - F.col("anchored") * F.col("share")
-    scored = (
+    expected = F.col("anchored") * F.col("share")
+    surplus = in_score_units((together - expected) / (F.col("anchored") + DOUBT_SENDERS))
+    return materialize(
         lookup(pooled, tags, ["hashtag"])
-        .withColumn("surplus", in_score_units(surplus / (F.col("anchored") + DOUBT_SENDERS)))
-        .where(F.col("surplus") > 0)
+        .where(surplus_evidence(together, expected) >= MIN_EVIDENCE)
+        .select("anchor", "hashtag", "share", surplus.alias("surplus"))
     )
-    best = top_per_key(scored, ["anchor"], [F.desc("surplus"), "hashtag"], TAGS_PER_ANCHOR, "rank")
-    return materialize(best.select("anchor", "hashtag", "share", "surplus"))

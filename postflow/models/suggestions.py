@@ -1,7 +1,7 @@
 """Suggesting a hashtag from the words of a post.
 
 There are too many tags for a classifier with a weight per word and tag. The model is a sparse
-table instead: each word votes for the few tags that it makes most likely beyond their usual share.
+table instead: each word votes for the tags that it makes significantly more likely than usual.
 """
 
 from datetime import datetime
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import distinct_tags, extract_words, has_tags
 from postflow.models.training import TRAINING_ENDS, in_score_units, sent_before
-from postflow.operators.cooccurrence import tag_word_counts
+from postflow.operators.cooccurrence import surplus_evidence, tag_word_counts
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having, post_tags
-from postflow.operators.ranking import most_frequent, top_per_key
+from postflow.operators.ranking import most_frequent
 from postflow.session import materialize, shuffle_partitions, work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
 
-TAGS_PER_WORD = 8
 MIN_JOINT_POSTS = 2
 
+# The log-likelihood ratio from which a surplus is not put down to chance.
+MIN_EVIDENCE = 4
+
 # Added to a word's posts, so that a word seen twice is trusted less than one seen often.
 DOUBT_POSTS = 2
 
@@ -35,15 +37,15 @@ def train_tag_model(posts: DataFrame) -> DataFrame:
     share = F.col("posts") / tagged.agg(F.count("*")).scalar()
     tag_posts = count_posts(post_tags(tagged), "hashtag")
     tags = materialize(tag_posts.select("hashtag", share.alias("share")))
-    surplus = F.col("joint_posts") - F.col("word_posts") * F.col("share")
+    expected = F.col("word_posts") * F.col("share")
+    surplus = F.col("joint_posts") - expected
     votes = (
         lookup(tag_word_counts(tagged, MIN_JOINT_POSTS), tags, ["hashtag"])
         .withColumn("vote", in_score_units(surplus / (F.col("word_posts") + DOUBT_POSTS)))
-        .where(F.col("vote") > 0)
+        .where(surplus_evidence(F.col("joint_posts"), expected) >= MIN_EVIDENCE)
     )
-    best = top_per_key(votes, ["word"], [F.desc("vote"), "hashtag"], TAGS_PER_WORD, "rank")
     fallback = tags.orderBy(F.desc("share"), "hashtag").limit(1)
-    return best.unionByName(fallback, allowMissingColumns=True).select(
+    return votes.unionByName(fallback, allowMissingColumns=True).select(
         "word", "hashtag", "vote", in_score_units(F.col("share")).alias("usual_share")
     )
 

@@ -1,96 +1,65 @@
-"""Discovering the themes of discussion with latent Dirichlet allocation.
+"""Discovering the themes of discussion from all texts, tagged or not.
 
-Single posts are too short to learn from. As proposed by Mehrotra et al. (2013), the texts of each
-hashtag are pooled into one document, here reduced to the words that are typical of it. Every post,
-tagged or not, is then assigned to the theme that its words speak for most.
+Posts are too short to be compared by the words that they share. Reflective random indexing (Cohen,
+Schvaneveldt and Widdows, 2010) therefore gives each word the direction of the posts that it occurs
+in, and each post the sum of its words. Themes are the clusters of those vectors. The vocabulary
+stays a table, so it needs no limit.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postflow.functions.clock import tehran_day
 from postflow.functions.text import extract_words
-from postflow.models.contexts import typical_contexts
-from postflow.models.training import in_fixed_layout, in_score_units
+from postflow.models.training import in_fixed_layout
+from postflow.operators.cooccurrence import surplus_evidence
 from postflow.operators.joins import lookup
-from postflow.operators.posts import count_posts, dated, having
+from postflow.operators.posts import count_posts, having
 from postflow.operators.ranking import top_per_key
+from postflow.operators.vectors import with_unit_vector
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
 TOPICS = 12
 LEADING_WORDS = 8
-VOCABULARY_WORDS = 20_000
-ITERATIONS = 20
-DOCUMENTS_PER_TASK = 1_000
-
-TOPIC_WORD = "topic int, word string, weight double"
-
-
-def learn_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """The ``weight`` of each ``word`` in each ``topic``; a topic's weights add up to 1."""
-    spark = posts.sparkSession
-    contexts = materialize(typical_contexts(posts))
-    words = contexts.groupBy("word").agg(F.sum("joint_posts").alias("posts"))
-    ranked = words.orderBy(F.desc("posts"), "word")
-    vocabulary = [row.word for row in ranked.take(VOCABULARY_WORDS)]
-    if not vocabulary:
-        return spark.createDataFrame([], TOPIC_WORD)
-
-    # Counts enter by their logarithm, which keeps the largest tags from owning every topic.
-    repeats = F.ceil(F.log2("joint_posts")).cast("int")
-    pooled = contexts.groupBy("hashtag").agg(
-        F.flatten(F.collect_list(F.array_repeat("word", repeats))).alias("words")
-    )
-    documents = in_fixed_layout(pooled, "hashtag", DOCUMENTS_PER_TASK)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(k=topics, seed=1, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0)
-    described = learner.fit(counter.transform(documents)).describeTopics(len(vocabulary))
-    terms = described.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    word = F.split(F.lit(" ".join(vocabulary)), " ")[F.col("termIndices")]
-    return materialize(terms.select("topic", word, "termWeights").toDF("topic", "word", "weight"))
+DIMENSIONS = 48
+ITERATIONS = 15
+POSTS_PER_TASK = 20_000
+
+# Clusters whose centres have this cosine are parts of one theme.
+SAME_THEME = 0.8
 
 
-def assign_topics(posts: DataFrame, topic_words: DataFrame, topics: int) -> DataFrame:
-    """The ``send_day`` and ``topic`` of each dated post that has a word of any topic.
+def assign_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """The ``post_id``, ``send_day``, distinct ``words`` and ``topic`` of each post with a word.
 
-    A word votes for the topics that have at least an even share of its weight.
+    There are at most ``topics`` themes, numbered from 0.
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
-    ballots = (
-        topic_words.withColumn("share", share)
-        .where(F.col("share") >= 1 / topics)
-        .groupBy("word")
-        .pivot("topic", list(range(topics)))
-        .agg(F.sum(in_score_units(F.col("share"))))
-    )
-    words = posts.select(
-        "post_id", "send_day", F.explode(F.array_distinct(extract_words("content"))).alias("word")
-    )
-    votes = F.array(*[F.sum(f"{topic}") for topic in range(topics)])
-    winner = F.array_position(votes, F.array_max(votes)).cast("int") - 1
-    return (
-        lookup(words, materialize(ballots), ["word"])
-        .groupBy("post_id", "send_day")
-        .agg(winner.alias("topic"))
+    texts = posts.select(
+        "post_id",
+        tehran_day("send_time").alias("send_day"),
+        F.array_distinct(extract_words("content")).alias("words"),
     )
+    texts = materialize(texts).where(F.size("words") > 0)
+    vectors = in_fixed_layout(_post_vectors(texts), "post_id", POSTS_PER_TASK)
+    if vectors.isEmpty():
+        return texts.withColumn("topic", F.lit(0))
+    vectors = vectors.withColumn("vector", array_to_vector("vector"))
+    model = KMeans(featuresCol="vector", k=topics, seed=1, maxIter=ITERATIONS).fit(vectors)
+    topic = F.lit(_themes(np.array(model.clusterCenters())))[F.col("prediction")]
+    return texts.join(model.transform(vectors).select("post_id", topic.alias("topic")), "post_id")
 
 
 def daily_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Per topic and Tehran day: its leading words, posts, and share of the day's assigned posts."""
-    texts = having(posts, "content")
-    topic_words = learn_topics(texts, topics)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    leading = (
-        top_per_key(topic_words, ["topic"], [F.desc("weight"), "word"], LEADING_WORDS, "rank")
-        .groupBy("topic")
-        .agg(F.array_join(in_order, ",").alias("leading_words"))
-    )
+    assigned = materialize(assign_topics(posts, topics))
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("send_day"))
     return (
-        count_posts(assign_topics(dated(texts), topic_words, topics), "topic", "send_day")
-        .join(leading, "topic")
+        count_posts(having(assigned, "send_day"), "topic", "send_day")
+        .join(_leading_words(assigned), "topic")
         .select("topic", "leading_words", "send_day", "posts", share.alias("share"))
     )
 
@@ -101,3 +70,56 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per theme and Tehran day, with the words that lead the theme.
     """
     return daily_topics(read_table(spark, data_dir, "stored_posts"))
+
+
+def _post_vectors(texts: DataFrame) -> DataFrame:
+    """Words begin as random signs, and weigh the more the fewer posts they are in."""
+
+    def along_axes(expression: str) -> str:
+        return f"array({', '.join(expression.format(axis) for axis in range(DIMENSIONS))}) AS sums"
+
+    uses = texts.select("post_id", F.explode("words").alias("word"))
+    rarity = F.log((texts.agg(F.count("*")).scalar() + 1) / F.col("posts"))
+    words = materialize(count_posts(uses, "word").select("word", rarity.alias("rarity")))
+    drafts = (
+        lookup(uses, words.withColumn("signs", F.xxhash64("word")), ["word"])
+        .groupBy("post_id")
+        .agg(F.expr(along_axes("sum(rarity * (2 * getbit(signs, {}) - 1))")))
+    )
+    directions = (
+        texts.join(with_unit_vector(drafts, F.col("sums")).hint("merge"), "post_id")
+        .select(F.explode("words").alias("word"), "vector")
+        .groupBy("word")
+        .agg(F.expr(along_axes("sum(vector[{}]) / (count(*) + 1)")))
+    )
+    meanings = materialize(directions.join(words.hint("merge"), "word"))
+    posts = (
+        lookup(uses, meanings, ["word"])
+        .groupBy("post_id")
+        .agg(F.expr(along_axes("sum(rarity * sums[{}])")))
+    )
+    return with_unit_vector(posts, F.col("sums")).drop("sums")
+
+
+def _themes(centres: np.ndarray) -> list[int]:
+    """A number for each cluster, the same for those that a chain of close centres connects."""
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    is_close = (directions @ directions.T >= SAME_THEME) | np.eye(len(centres), dtype=bool)
+    firsts = np.linalg.matrix_power(is_close, len(centres)).argmax(axis=1)
+    return np.unique(firsts, return_inverse=True)[1].tolist()
+
+
+def _leading_words(assigned: DataFrame) -> DataFrame:
+    """The words whose surplus in a ``topic`` is the least likely to be chance."""
+    share = F.col("posts") / assigned.agg(F.count("*")).scalar()
+    shares = count_posts(assigned, "topic").select("topic", share.alias("share"))
+    word_posts = F.sum("posts").over(Window.partitionBy("word"))
+    counts = (
+        count_posts(assigned.select("topic", F.explode("words").alias("word")), "topic", "word")
+        .join(F.broadcast(shares), "topic")
+        .withColumn("expected", word_posts * F.col("share"))
+    )
+    order = [surplus_evidence(F.col("posts"), F.col("expected")).desc(), F.desc("posts"), "word"]
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    leading = top_per_key(counts, ["topic"], order, LEADING_WORDS, "rank")
+    return leading.groupBy("topic").agg(F.array_join(in_order, ",").alias("leading_words"))

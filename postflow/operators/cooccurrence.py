@@ -1,6 +1,6 @@
 """Counting what occurs together in a post: tags with tags, and tags with words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import distinct_tags, extract_words
@@ -10,6 +10,7 @@ from postflow.session import materialize, shuffle_partitions
 
 # A post with more tags than this is cut into blocks of this size, which different tasks pair up.
 BLOCK_TAGS = 64
+TILE_SIDE = 512
 
 
 def tag_sets(posts: DataFrame) -> DataFrame:
@@ -48,19 +49,65 @@ def frequent_pairs(sets: DataFrame, min_posts: int) -> DataFrame:
 
 
 def tag_word_counts(texts: DataFrame, min_joint_posts: int) -> DataFrame:
-    """``joint_posts`` per ``hashtag`` and ``word``, with all of the word's ``word_posts``."""
-    words = texts.withColumn("tags", distinct_tags("hashtags")).select(
-        "tags", F.explode(F.array_distinct(extract_words("content"))).alias("word")
-    )
+    """``joint_posts`` per ``hashtag`` and ``word``, with all of the word's ``word_posts``.
+
+    Posts with very many tags first lose the tags and words that are too rare to reach
+    ``min_joint_posts``, and are then paired up in tiles.
+    """
+    tags, is_wide = F.col("tags"), F.size("tags") > BLOCK_TAGS
+    texts = texts.withColumn("tags", distinct_tags("hashtags"))
+    word = F.explode(F.array_distinct(extract_words("content"))).alias("word")
     # A null tag stands for any post, so that the same pass over the texts counts the words.
-    tag_or_any = F.explode(F.array_append("tags", F.lit(None).cast("string")))
-    counts = count_posts(words.select(tag_or_any.alias("hashtag"), "word"), "hashtag", "word")
+    tag_or_any = F.array_append(F.when(is_wide, F.array()).otherwise(tags), F.lit(None).cast("string"))
+    words = texts.withColumn("tags", tag_or_any).select("tags", word)
+    pairs = words.select(F.explode("tags").alias("hashtag"), "word")
+    if not (wide := texts.where(is_wide)).isEmpty():
+        tag = F.explode("tags").alias("hashtag")
+        sides = [_frequent(wide, texts, member, min_joint_posts) for member in (tag, word)]
+        pairs = pairs.union(tiled_pairs(*sides, "post_id"))
+    counts = count_posts(pairs, "hashtag", "word")
     counts = materialize(counts.where(F.col("posts") >= min_joint_posts))
     alone = counts.where(F.col("hashtag").isNull()).drop("hashtag").toDF("word", "word_posts")
     joint = having(counts, "hashtag").withColumnRenamed("posts", "joint_posts")
     return lookup(joint, alone, ["word"])
 
 
+def tiled_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each value of ``left`` with each value of ``right`` that has the same ``key``.
+
+    Both sides are read twice and have one column besides the key. The pairs of a key with very
+    many values on both sides are made in tiles, by different tasks.
+    """
+    [one], [other] = (side.drop(key).columns for side in (left, right))
+    return (
+        _blocks(left, key, one)
+        .join(_blocks(right, key, other).hint("merge"), key)
+        .repartition(shuffle_partitions(left.sparkSession))
+        .select(F.explode(one).alias(one), other)
+        .withColumn(other, F.explode(other))
+    )
+
+
+def surplus_evidence(observed: Column, expected: Column) -> Column:
+    """The log-likelihood ratio by which a Poisson count exceeds its expectation; 0 if it does not."""
+    ratio = observed * F.log(observed / expected) - (observed - expected)
+    return F.when(observed > expected, ratio).otherwise(0.0)
+
+
+def _blocks(rows: DataFrame, key: str, value: str) -> DataFrame:
+    large = materialize(rows.groupBy(key).count().where(F.col("count") > TILE_SIDE))
+    block = F.pmod(F.xxhash64(value), F.ceil(F.col("count") / TILE_SIDE))
+    grouped = lookup(rows, large, [key], "left").groupBy(key, block.alias("block"))
+    return grouped.agg(F.collect_list(value).alias(value)).drop("block")
+
+
+def _frequent(wide: DataFrame, texts: DataFrame, member: Column, min_posts: int) -> DataFrame:
+    """The ``post_id`` and each ``member`` of ``wide`` posts that enough of all ``texts`` have."""
+    members = texts.select(member)
+    frequent = materialize(count_posts(members, *members.columns).where(F.col("posts") >= min_posts))
+    return materialize(lookup(wide.select("post_id", member), frequent, members.columns, "left_semi"))
+
+
 def _tiles(wide_sets: DataFrame, frequent_tags: DataFrame) -> DataFrame:
     """Pairs of blocks of each wide set, without the tags too rare to be in a frequent pair."""
     members = wide_sets.select("set_id", "posts", F.explode("tags").alias("hashtag"))

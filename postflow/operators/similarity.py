@@ -1,27 +1,26 @@
 """Nearest neighbours of sets by Jaccard similarity, with work linear in the number of sets.
 
-MinHash bands (Broder, 1997) put sets that share a few members into one bucket. Given those
-members, the smallest sets of a bucket are everybody's most similar ones, so each set is compared
-with them. Sets that share more than that meet again in the smaller buckets of the longer bands.
-A bucket of popular members thus costs no more per set than any other. The search can miss a
-neighbour, but every similarity it returns is exact.
+Equal sets are searched for once. The different ones are put into an LSH forest (Bawa, Condie and
+Ganesan, 2005): each tree sorts them by a sequence of MinHash values, so a crowded bucket is split
+by further hashes for as long as it takes, and the sets that agree with one the longest end up next
+to it. The search can miss a neighbour, but every similarity it returns is exact.
 """
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts
 from postflow.operators.ranking import top_per_key
-from postflow.session import materialize, shuffle_partitions
+from postflow.operators.sequences import neighbours_in_order
+from postflow.session import materialize
 
 SIGNATURE_HASHES = 64
-
-# Hashes in a band -> number of such bands.
-BANDS = {2: 32, 3: 96, 4: 64, 6: 32}
-SMALLEST_PER_BUCKET = 8
+TREES = 64
+TREE_DEPTH = 16
+REACH = 2
 
 # Sets up to this size are intersected as arrays, larger ones by a join of their members.
 MAX_ARRAY_MEMBERS = 2_000
@@ -37,69 +36,62 @@ def nearest_sets(
     """
     members = materialize(members)
     sets = materialize(_signatures(members).where(F.col("size") >= min_size))
-    pairs = materialize(_candidates(sets, min_similarity))
-    similarity = F.col("shared") / (F.col("size") + F.col("neighbour_size") - F.col("shared"))
-    directions = [
-        F.struct(F.col(one).alias("owner"), F.col(other).alias("neighbour"))
-        for one, other in (("owner", "neighbour"), ("neighbour", "owner"))
-    ]
-    similar = (
-        _count_shared(pairs, lookup(members, sets.select("owner", "size"), ["owner"]))
-        .where(similarity >= min_similarity)
-        .select(F.inline(F.array(*directions)), similarity.alias("similarity"))
-    )
+    # Owners of one set are interchangeable, so no list of the best can need more of them than this.
+    needed = neighbours + 1
+    twins = materialize(top_per_key(sets, ["contents"], ["owner"], needed, "twin"))
+    links = _similar_contents(twins.where(F.col("twin") == 1), members, min_similarity)
+
     order = [F.desc("similarity"), "neighbour"]
-    return top_per_key(similar, ["owner"], order, neighbours, "rank").drop("rank")
+    named = lookup(links, twins.select("contents", "owner").toDF("similar", "neighbour"), ["similar"])
+    best = materialize(top_per_key(named, ["contents"], order, needed, "rank"))
+    others = lookup(sets.select("owner", "contents"), best, ["contents"]).where("owner != neighbour")
+    nearest = top_per_key(others, ["owner"], order, neighbours, "rank")
+    return nearest.select("owner", "neighbour", "similarity")
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    """Each set's ``size``, and for each hash function a fingerprint of its least member.
-
-    The fingerprint is the low half of the number that is minimised. It names the member whichever
-    function chose it, so equal members meet even when they come from different bands.
-    """
-    low_half = F.lit(2**32 - 1)
+    """Each set's ``size``, its MinHash ``signature``, and a fingerprint of all its ``contents``."""
     hashed = members.select("owner", F.xxhash64("member").alias("hash"))
-    least = [
-        F.expr(f"min(shiftleft(xxhash64(hash, {seed}), 32) | (hash & 4294967295))")
-        for seed in range(SIGNATURE_HASHES)
-    ]
-    signature = F.transform(F.array(*least), lambda number: number.bitwiseAND(low_half))
-    return hashed.groupBy("owner").agg(F.count("*").alias("size"), signature.alias("signature"))
+    least = [F.expr(f"min(hash(hash, {seed}))") for seed in range(SIGNATURE_HASHES)]
+    contents = F.struct(F.bit_xor("hash"), F.bit_xor(F.xxhash64("hash")))
+    return hashed.groupBy("owner").agg(
+        F.count("*").alias("size"), F.array(*least).alias("signature"), contents.alias("contents")
+    )
 
 
-def _bucket_keys() -> Column:
+def _candidates(sets: DataFrame) -> DataFrame:
     pick = random.Random(0)
-    bands = [
-        pick.sample(range(SIGNATURE_HASHES), length)
-        for length, count in BANDS.items()
-        for _ in range(count)
-    ]
-
-    def key(band: Column) -> Column:
-        chosen = F.transform(band, lambda place: F.col("signature")[place])
-        return F.xxhash64(F.sort_array(F.array_distinct(chosen)))
-
-    return F.array_distinct(F.transform(F.from_json(F.lit(str(bands)), "array<array<int>>"), key))
-
-
-def _candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Distinct pairs of a set and a smaller ``neighbour`` that is large enough to be similar."""
-    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "owner")
-    buckets = materialize(spread.select("owner", "size", F.explode(_bucket_keys()).alias("bucket")))
-    smallest = top_per_key(buckets, ["bucket"], ["size", "owner"], SMALLEST_PER_BUCKET, "rank")
-    smallest = smallest.select(
-        "bucket", F.col("owner").alias("neighbour"), F.col("size").alias("neighbour_size")
-    )
-    size, neighbour_size = F.col("size"), F.col("neighbour_size")
-    comes_first = (neighbour_size < size) | (
-        (neighbour_size == size) & (F.col("neighbour") < F.col("owner"))
+    trees = [pick.sample(range(SIGNATURE_HASHES), TREE_DEPTH) for _ in range(TREES)]
+    forest = F.posexplode(F.from_json(F.lit(str(trees)), "array<array<int>>"))
+    path = F.array(*(F.expr(f"signature[tree[{level}]]") for level in range(TREE_DEPTH)))
+    entries = sets.select("owner", "signature", forest.alias("ordering", "tree"))
+    paths = entries.select("owner", "ordering", path.alias("sort_key"))
+    return materialize(neighbours_in_order(paths, "owner", REACH))
+
+
+def _similar_contents(sets: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+    """For the ``contents`` of different ``sets``, the ``similar`` ones, their own included."""
+    described = sets.select("owner", F.struct("size", "owner", "contents"))
+    pairs = _candidates(sets)
+    for side in ("one", "other"):
+        pairs = lookup(pairs, described.toDF(side, f"{side}_set"), [side])
+    larger, smaller = (pick("one_set", "other_set") for pick in (F.greatest, F.least))
+    pairs = pairs.select(larger.alias("larger"), smaller.alias("smaller"))
+    pairs = pairs.select("larger.*", "smaller.*").toDF(
+        "size", "owner", "contents", "neighbour_size", "neighbour", "similar"
     )
+    close = materialize(pairs.where(F.col("neighbour_size") / F.col("size") >= min_similarity))
+
+    similarity = F.col("shared") / (F.col("size") + F.col("neighbour_size") - F.col("shared"))
+    directions = [
+        F.struct(F.col(one).alias("contents"), F.col(other).alias("similar"))
+        for one, other in (("contents", "similar"), ("similar", "contents"))
+    ]
     return (
-        lookup(buckets, materialize(smallest), ["bucket"])
-        .where(comes_first & (neighbour_size / size >= min_similarity))
-        .drop("bucket")
-        .distinct()
+        _count_shared(close, lookup(members, sets.select("owner", "size"), ["owner"]))
+        .where(similarity >= min_similarity)
+        .select(F.inline(F.array(*directions)), similarity.alias("similarity"))
+        .union(sets.select("contents", "contents", F.lit(1.0)))
     )
 
 

@@ -1,5 +1,6 @@
 """The models, scored on posts they have not seen and on the patterns planted for them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import mean
@@ -9,16 +10,20 @@ import numpy as np
 import pytest
 
 from postflow.catalog import snapshot_jobs
+from postflow.models.automation import score_automation
 from postflow.models.contexts import relate_tags
 from postflow.models.forecasts import forecast_tags
 from postflow.models.post_types import train_type_model
+from postflow.models.recommendations import recommend_tags
 from postflow.models.segments import HABITS, segment_senders
+from postflow.models.suggestions import train_tag_model
+from postflow.models.topics import daily_topics
 from postflow.models.training import TRAINING_ENDS, sent_before
 from postflow.sources.snapshots import read_table
 from tests.builders import DAY, HOUR, frame, stored, write_snapshot
 from tests.planted_rows import ROBOT, SECTORS, sector_of
 from tests.results import assert_same_rows, fetched, table_rows, tags_by_sender, tags_of, values
-from tests.running import on_snapshots
+from tests.running import on_snapshots, spark_run
 
 
 def older_and_newer(data_dir):
@@ -166,12 +171,98 @@ def test_stocks_of_a_sector_are_related_without_appearing_together(rows):
         assert 0.3 < row.similarity <= 1 and row.posts_together == 0
 
 
-def test_spam_with_hundreds_of_tags_does_not_pair_them_all(spark):
+@spark_run
+def relations_amid_spam(spark):
     spam = [stored(hashtags=",".join(f"t{n}" for n in range(300)), content="win") for _ in range(5)]
     pair = [stored(hashtags=tag, content="dividend") for tag in ["a", "b"] * 5 + ["a,b"]]
-    posts = frame(spark, "stored_posts", [*spam, *pair, *(stored() for _ in range(200))])
-    related = values(relate_tags(posts), "hashtag", "related_hashtag", "posts_together")
-    assert related == [("a", "b", 1), ("b", "a", 1)]
+    posts = [*spam, *pair, stored(hashtags="once"), *(stored() for _ in range(200))]
+    return fetched(relate_tags(frame(spark, "stored_posts", posts)))
+
+
+def test_every_tag_with_a_word_is_related_even_if_hundreds_share_it(relations_amid_spam):
+    closest = {row.hashtag: row for row in relations_amid_spam if row.line_no == 1}
+    assert (len(closest), len(relations_amid_spam)) == (303, 303 * 5)
+    assert closest["a"][2:] == ("b", pytest.approx(1), 1)
+    assert closest["b"][2:] == ("a", pytest.approx(1), 1)
+    assert closest["t7"][3:] == (pytest.approx(1), 5)
+
+
+@spark_run
+def types_told_apart(spark):
+    rare = [stored(post_type=f"t{n}", content=f"plain cue{n}") for n in range(40) for _ in range(9)]
+    posts = frame(spark, "stored_posts", [*rare, *(stored() for _ in range(5_000))])
+    return set(values(train_type_model(posts).transform(posts), "post_type", "predicted_type"))
+
+
+def test_forty_rare_types_are_all_learned(types_told_apart):
+    assert types_told_apart == {(name, name) for name in ["twit", *(f"t{n}" for n in range(40))]}
+
+
+@spark_run
+def score_of_a_terse_robot(spark):
+    pick = random.Random(1)
+    times = [day * DAY + pick.randrange(9 * HOUR) for day in pick.choices(range(60), k=300)]
+    posts = frame(spark, "stored_posts", [stored(sent=at, content="buy #abc now") for at in times])
+    return score_automation(posts).first().score
+
+
+def test_a_robot_with_short_texts_is_flagged(score_of_a_terse_robot):
+    assert score_of_a_terse_robot > 0.9
+
+
+@spark_run
+def forecasts_from_old_posts(spark):
+    posts = [stored(sent=(day - 100) * DAY, hashtags="old") for day in range(30)]
+    return values(forecast_tags(frame(spark, "stored_posts", posts)), "forecast_posts")
+
+
+def test_old_posts_count_for_a_forecast_but_less_than_recent_ones(forecasts_from_old_posts):
+    assert len(forecasts_from_old_posts) == 14
+    assert all(0 < posts < 30 / 111 for posts in forecasts_from_old_posts)
+
+
+@spark_run
+def untagged_themes(spark):
+    pick = random.Random(1)
+    texts = [" ".join(f"{theme}{pick.randrange(9)}" for _ in range(7)) for theme in "xy" * 200]
+    return fetched(daily_topics(frame(spark, "stored_posts", [stored(content=t) for t in texts])))
+
+
+def test_untagged_texts_yield_themes(untagged_themes):
+    posts = Counter()
+    for row in untagged_themes:
+        posts["".join({word[0] for word in row.leading_words.split(",")})] += row.posts
+    assert posts == {"x": 200, "y": 200}
+
+
+@spark_run
+def tags_voted_for(spark):
+    banks = [stored(hashtags=f"bank{n}", content="loan") for n in range(20) for _ in range(6)]
+    posts = frame(spark, "stored_posts", [*banks, *(stored(hashtags="x") for _ in range(2_000))])
+    return train_tag_model(posts).where("word = 'loan'").count()
+
+
+def test_a_word_votes_for_every_tag_that_it_speaks_for(tags_voted_for):
+    assert tags_voted_for == 20
+
+
+@spark_run
+def recommended_from_five_circles(spark):
+    circles = [",".join(f"c{circle}_{n}" for n in range(41)) for circle in range(5)]
+    posts = [
+        *(stored(f"fan{n}", hashtags=circles[n % 5]) for n in range(25)),
+        *(stored(f"fan{n % 25}", hashtags=f"c{n % 5}_0") for n in range(125)),
+        *(stored(f"other{n % 300}", hashtags=f"popular{n % 30}") for n in range(1_500)),
+        stored("new", hashtags=",".join(f"c{circle}_0" for circle in range(5))),
+    ]
+    lines = recommend_tags(frame(spark, "stored_posts", posts), limit=200)
+    return values(lines.where("sender_username = 'new'"), "hashtag")
+
+
+def test_all_anchors_and_all_their_tags_are_drawn_on(recommended_from_five_circles):
+    assert Counter(tag[:2] for tag in recommended_from_five_circles) == {
+        f"c{circle}": 40 for circle in range(5)
+    }
 
 
 @on_snapshots("automated_sender_scores", "planted")

@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from postflow.plans.sketches import (
 from postflow.sources.storage import Folder
 from tests.builders import DAY, START, frame, rows_frame, tagged
 from tests.results import fetched, stated, table_rows, tags_by_sender, tags_of, values
-from tests.running import on_snapshots
+from tests.running import on_snapshots, spark_run
 
 
 def assert_close_estimates(rows, exact_rows):
@@ -150,6 +151,22 @@ def test_similar_senders_are_exact_and_nearly_the_best(rows, data_dir):
     assert sum(row.similarity for row in rows) >= 0.95 * sum(best)
 
 
+@spark_run
+def neighbours_in_a_crowd(spark):
+    chance = np.random.default_rng(1)
+    has = chance.random((24_000, 14)).argsort(axis=1) < chance.integers(5, 13, (24_000, 1))
+    members = rows_frame(spark, np.argwhere(has).tolist(), "owner", "member")
+    nearest = nearest_sets(members, 3, 0.3, 5).where("owner < 300")
+    return has.astype(int), sum(values(nearest, "similarity"))
+
+
+def test_neighbours_stay_nearly_the_best_when_all_share_a_few_tags(neighbours_in_a_crowd):
+    has, found = neighbours_in_a_crowd
+    shared, sizes = has[:300] @ has.T, has.sum(axis=1)
+    best = np.sort(shared / (sizes[:300, None] + sizes - shared))[:, -4:-1].sum()
+    assert 0.98 * best <= found <= best + 1e-6
+
+
 def test_sets_too_large_for_an_array_are_compared_by_a_join(spark, monkeypatch):
     monkeypatch.setattr("postflow.operators.similarity.MAX_ARRAY_MEMBERS", 45)
     sets = {"large": range(60), "larger": range(80), "small": range(40), "apart": range(99, 199)}
