@@ -85,8 +85,15 @@ def find_co_posters(posts: DataFrame) -> DataFrame:
     so a sender who posts all the time does not make each of their pairs costly.
     """
     sightings = _shared_sightings(posts)
-    senders = sightings.groupBy("sender").agg(
-        F.max_by("text", F.struct("crowd", "text")).alias("top_text"), F.count("*").alias("busy")
+    senders = (
+        sightings.groupBy("sender")
+        .agg(
+            F.max_by("text", F.struct("crowd", "text")).alias("top_text"),
+            F.count("*").alias("busy"),
+            (F.min("text") != F.max("text")).alias("has_two_texts"),
+        )
+        .where("has_two_texts")
+        .drop("has_two_texts")
     )
     sightings = materialize(lookup(sightings, materialize(senders), ["sender"]))
     found = materialize(_match_all(sightings.where(F.col("text") != F.col("top_text"))))
@@ -117,8 +124,9 @@ def _tagged_posts(posts: DataFrame) -> DataFrame:
 
 
 def _shared_sightings(posts: DataFrame) -> DataFrame:
-    """One row per text, sender and slot for texts of several senders, with the send ``times``.
+    """One row per text, sender and slot that could be part of a pair, with the send ``times``.
 
+    That takes another sender of the text in the same or an adjacent slot.
     Only the first and last post of a second can be the closest to another sender's, so ``times``
     holds at most two per second of the slot. ``crowd`` is the text's most senders in one slot.
     """
@@ -136,19 +144,21 @@ def _shared_sightings(posts: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"))
     )
+    by_text = Window.partitionBy("text")
+    nearby = by_text.orderBy("slot").rangeBetween(-1, 1)
     shared = (
         sightings.groupBy("text", "slot")
         .agg(
-            F.count("*").alias("crowd"),
+            F.count("*").alias("senders"),
             F.min("sender").alias("one"),
             F.max("sender").alias("other"),
         )
-        .groupBy("text")
-        .agg(F.max("crowd").alias("crowd"), (F.min("one") != F.max("other")).alias("is_shared"))
+        .withColumn("is_shared", F.min("one").over(nearby) != F.max("other").over(nearby))
+        .withColumn("crowd", F.max("senders").over(by_text))
         .where("is_shared")
-        .drop("is_shared")
+        .select("text", "slot", "crowd")
     )
-    return materialize(lookup(sightings, materialize(shared), ["text"]))
+    return materialize(lookup(sightings, materialize(shared), ["text", "slot"]))
 
 
 def _match_all(sightings: DataFrame) -> DataFrame:

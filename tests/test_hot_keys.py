@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.catalog import snapshot_jobs
-from postflow.operators.cooccurrence import frequent_pairs, tag_sets
+from postflow.operators.cooccurrence import frequent_pairs, tag_sets, tag_word_counts, tiled_pairs
 from postflow.operators.joins import fits_broadcast, lookup, missing_from
 from postflow.operators.sequences import runs, with_earlier_max, with_position
-from tests.builders import MINUTE, frame, rows_frame, stored, write_snapshot
+from postflow.plans import campaigns
+from tests.builders import DAY, MINUTE, frame, rows_frame, stored, write_snapshot
 from tests.results import assert_same_rows, fetched, stated, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -110,6 +111,36 @@ def test_posts_with_very_many_tags_count_in_full(spark):
     assert values(pairs, *pairs.columns) == sorted((*p, n) for p, n in counts.items() if n >= 3)
 
 
+def test_posts_with_very_many_tags_meet_all_their_words(spark):
+    sets = [(_pick.sample(range(90), size), _pick.sample(range(40), 25)) for size in (80, 70, 65, 9)]
+    posts = [
+        stored(hashtags=",".join(map(str, tags)), content=" ".join(map(str, words)))
+        for tags, words in sets
+    ]
+    counts = Counter((str(tag), str(word)) for tags, words in sets for tag in tags for word in words)
+    joint = tag_word_counts(frame(spark, "stored_posts", posts), 2)
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= 2)
+    assert values(joint, "hashtag", "word", "joint_posts") == expected
+
+
+def test_the_pairs_of_one_huge_post_are_made_by_several_tasks(spark):
+    sides = [spark.range(1_500).select(F.lit(1), "id").toDF("post", name) for name in "ab"]
+    tasks = values(tiled_pairs(*sides, "post").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 1_500**2 > 2 * max(tasks)
+
+
+def test_a_crowd_that_matches_on_one_text_makes_no_pairs(spark, monkeypatch):
+    posts = [
+        stored(f"u{number}", sent, "a", content=text)
+        for number in range(200)
+        for text, sent in (("together", 0), ("days apart", number * DAY))
+    ]
+    match_all, paired = campaigns._match_all, []
+    monkeypatch.setattr(campaigns, "_match_all", lambda rows: paired.append(rows) or match_all(rows))
+    assert campaigns.find_co_posters(frame(spark, "stored_posts", posts)).isEmpty()
+    assert paired[0].isEmpty()
+
+
 @pytest.mark.parametrize("job", ["co_posting_senders", "copied_text_campaigns"])
 def test_a_crowded_text_and_a_busy_sender_lose_no_match(spark, tmp_path, job):
     senders = ["busy"] * 12 + [f"u{number}" for number in range(24)]
