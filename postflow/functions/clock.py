@@ -126,7 +126,7 @@ def persian_clock(instant: Column | str) -> Column:
 
 
 def parse_persian_clock(text: Column | str) -> Column:
-    """The instant of a Persian clock text; null unless it is a real date and time."""
+    """The instant of a Persian clock text; null unless Tehran's clocks showed it on a real day."""
     year, month, day, hour, minute = (
         F.substring(text, start, length).try_cast("bigint")
         for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
@@ -143,7 +143,13 @@ def parse_persian_clock(text: Column | str) -> Column:
     unix_day = days - _DAYS_BEFORE_1400 + F.unix_date(F.lit(_START_OF_1400))
     clock = F.timestamp_seconds(unix_day * SECONDS_PER_DAY + hour * SECONDS_PER_HOUR + minute * 60)
     in_form = matches_whole(text, PERSIAN_CLOCK_FORM)
-    return F.when(in_form & is_real, F.to_utc_timestamp(clock, TEHRAN))
+    return F.when(in_form & is_real, F.transform(F.array(clock), _shown_at)[0])
+
+
+def _shown_at(clock: Column) -> Column:
+    """The instant of a Tehran clock time; null in the hour that summer time skips."""
+    instant = F.to_utc_timestamp(clock, TEHRAN)
+    return F.when(tehran_event_time(instant) == clock, instant)
 
 
 def _days_before(year: Column) -> Column:

@@ -1,11 +1,27 @@
 """Questions about a JSON value held as a variant. An absent member is SQL null."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postflow.functions.text import matches_whole
+
 # The JSON texts of null, false, zero and the empty values.
 EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# A name that no input holds, because it is drawn anew in each process.
+MARKER = f"m{secrets.token_hex(8)}"
+
+# What a variant would alter: numbers with an exponent or 38 digits, and halves of surrogate pairs.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INEXACT_NUMBER = r"-?(?=[\d.]{38}|[\d.]++[eE])(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_HIGH_HALF, _LOW_HALF = (rf"u[dD][{third}][0-9a-fA-F]{{2}}" for third in ("89abAB", "c-fC-F"))
+_ANY_INEXACT = (
+    rf"[:,\[\\](?:\s*+{_INEXACT_NUMBER}|(?=u[dD])(?:{_HIGH_HALF}(?!\\{_LOW_HALF})"
+    rf"|(?<![^\\]\\{_HIGH_HALF}\\){_LOW_HALF}))"
+)
+
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
@@ -22,6 +38,17 @@ def as_json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_count(value: Column) -> Column:
+    """A number or string of one to nine digits as a number; null for any other value."""
+    digits = F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.cast("string"))
+    return F.when(matches_whole(digits, r"\d{1,9}"), digits.try_cast("bigint"))
+
+
+def as_boolean(value: Column) -> Column:
+    """A JSON boolean; null for a value of any other type."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def as_elements(value: Column) -> Column:
     """The elements of a JSON array; null for a value of any other type."""
     return value.try_cast("array<variant>")
@@ -50,3 +77,19 @@ def utf8_text(data: Column) -> Column:
 def json_bytes(value: Column) -> Column:
     """A struct or map as a UTF-8 JSON object in which null members are written out."""
     return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
+
+
+def shielded(text: Column) -> Column:
+    """JSON in which the literals that parsing would alter are wrapped, for ``unshielded`` to free."""
+    before_number = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INEXACT_NUMBER})[\d.-]++)*+)'
+    before_half = rf"\G((?:[^\\]++|\\{_HIGH_HALF}\\{_LOW_HALF}|\\(?!{_HIGH_HALF}|{_LOW_HALF}).)*+)"
+    wrapped = F.regexp_replace(text, f"{before_number}({_INEXACT_NUMBER})", f'$1["{MARKER}=$2"]')
+    wrapped = F.regexp_replace(wrapped, rf"{before_half}\\(?=u)", f"$1{MARKER}")
+    return F.when(text.rlike(_ANY_INEXACT), wrapped).otherwise(text)
+
+
+def unshielded(text: Column) -> Column:
+    """JSON that was written from ``shielded`` JSON, with its literals as they first stood."""
+    numbers = F.regexp_replace(text, rf'\["{MARKER}=([^"]*+)"\]', "$1")
+    freed = F.replace(numbers, F.lit(MARKER), F.lit("\\"))
+    return F.when(text.contains(MARKER), freed).otherwise(text)

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.json_values import (
+    MARKER,
     as_elements,
     as_json_string,
     as_members,
     is_empty_value,
     json_bytes,
+    shielded,
+    unshielded,
 )
 from postflow.functions.text import null_if_empty
 from postflow.operators.parsing import computed_once, with_json_members
@@ -22,16 +25,20 @@ WHOLE_PAGE = -1
 # Members that an item must have, though they may be null.
 REQUIRED_MEMBERS = ("sendTime", "sendTimePersian", "senderName", "senderUsername", "type")
 
+# Apart from this space, a message has none outside its strings, so the payload is easy to find.
+_BEFORE_PAYLOAD = f', "{RAW_PAYLOAD}":'
+
 REFUSED_ITEM = (
     "fetch_id bigint, item_index int, reason string, post_id string, missing_fields string, "
     "fetched_at timestamp, refused_text string"
 )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, body: Column | None = None) -> DataFrame:
     """Add ``items`` to each good page, and to every other the ``page_fault`` that spoils it."""
+    body = F.col("body") if body is None else body
     answered = F.col("status_code").eqNullSafe(HTTP_OK)
-    parsed = with_json_members(pages, "page", F.when(answered, F.col("body")))
+    parsed = with_json_members(pages, "page", F.when(answered, body))
     fault = (
         F.when(~answered, "bad_status")
         .when(F.col("page").isNull(), "bad_body")
@@ -52,7 +59,7 @@ def screen_items(pages: DataFrame) -> DataFrame:
     """
     page_refused = F.col("page_fault").isNotNull()
     items = (
-        parse_pages(pages)
+        parse_pages(pages, shielded(F.col("body")))
         .withColumn("body", F.when(page_refused, F.col("body")))
         .select("*", F.posexplode_outer("items").alias("item_index", "item"))
         .where(page_refused | F.col("item_index").isNotNull())
@@ -60,15 +67,21 @@ def screen_items(pages: DataFrame) -> DataFrame:
     members, reason = F.col("members"), F.col("reason")
     items = computed_once(items, members=as_members(F.col("item")))
     items = computed_once(items, reason=F.coalesce("page_fault", _item_fault(members)))
+    items = computed_once(
+        items,
+        post_id=as_json_string(members["id"]),
+        text=F.nvl2(reason, F.coalesce("body", F.to_json("item")), _raw_message(members)),
+    )
+    text = unshielded(F.col("text"))
     return items.select(
         "fetch_id",
         F.coalesce("item_index", F.lit(WHOLE_PAGE)).alias("item_index"),
         "reason",
-        as_json_string(members["id"]).alias("post_id"),
+        unshielded(F.col("post_id")).alias("post_id"),
         F.when(reason == "missing_field", _missing_members(members)).alias("missing_fields"),
         "fetched_at",
-        F.when(reason.isNotNull(), F.coalesce("body", F.to_json("item"))).alias("refused_text"),
-        F.when(reason.isNull(), _raw_message(members)).alias("msg_value"),
+        F.when(reason.isNotNull(), text).alias("refused_text"),
+        F.when(reason.isNull(), text.cast("binary")).alias("msg_value"),
     )
 
 
@@ -83,6 +96,12 @@ def accepted_messages(screened: DataFrame) -> DataFrame:
     )
 
 
+def published_payload() -> Column:
+    """The payload of one of the ``accepted_messages``, letter for letter."""
+    rest = F.split_part(F.col("msg_value").cast("string"), F.lit(_BEFORE_PAYLOAD), F.lit(2))
+    return F.left(rest, F.length(rest) - 1)
+
+
 def _item_fault(members: Column) -> Column:
     return (
         F.when(members.isNull(), "not_object")
@@ -101,4 +120,5 @@ def _raw_message(members: Column) -> Column:
     """The seven fields, and the whole item without its bulky image."""
     payload = F.map_filter(members, lambda name, value: (name != "image") | is_empty_value(value))
     fields = [members[name].alias(name) for name in POST_FIELDS.values()]
-    return json_bytes(F.struct(*fields, payload.alias(RAW_PAYLOAD)))
+    whole = json_bytes(F.struct(*fields, payload.alias(MARKER))).cast("string")
+    return F.replace(whole, F.lit(f',"{MARKER}":'), F.lit(_BEFORE_PAYLOAD))

@@ -1,5 +1,7 @@
 """Reading, tagging and writing the messages of the two topics. All of it works on streams too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,27 +34,18 @@ def parse_tagged(messages: DataFrame, *columns: str) -> DataFrame:
     return computed_once(parsed, readable=post.isNotNull(), **values).drop("post")
 
 
-def parse_raw(messages: DataFrame) -> DataFrame:
-    """Add the seven fields as text to each raw message, and its payload as JSON in ``raw_data``."""
-    members = {**POST_FIELDS, "raw_data": RAW_PAYLOAD}
-    fields = ", ".join(f"`{name}`: string" for name in members.values())
-    return (
-        with_json_fields(messages, "post", _value_text(), fields)
-        .withColumns({column: F.col("post")[name] for column, name in members.items()})
-        .drop("post")
-    )
-
-
-def parse_payloads(messages: DataFrame, *columns: str) -> DataFrame:
+def parse_payloads(messages: DataFrame, *columns: str, optional: Sequence[str] = ()) -> DataFrame:
     """The raw messages whose payload is an object and whose named fields are JSON strings.
 
-    ``payload`` maps the names of the payload's members to their values.
+    ``payload`` maps the names of the payload's members to their values. The ``optional`` fields
+    are added as text, whatever they hold.
     """
     post = F.col("post")
     parsed = computed_once(
         with_json_members(messages, "post", _value_text()),
         payload=as_members(post[RAW_PAYLOAD]),
         **{name: as_json_string(post[POST_FIELDS[name]]) for name in columns},
+        **{name: post[POST_FIELDS[name]].cast("string") for name in optional},
     )
     return parsed.dropna(subset=["payload", *columns]).drop("post")
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.json_values import MARKER
+from postflow.session import REPEATED_MEMBERS_SETTING
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,10 +30,11 @@ def with_json_fields(rows: DataFrame, name: str, text: Column, fields: str) -> D
     A string field reads any other value as its compact JSON text. Other members are not decoded.
     """
     _let_last_member_count(rows)
-    framed = F.concat(F.lit('{"values":'), _framed(text), F.lit("}"))
-    frame = F.from_json(framed, f"values array<struct<{fields}>>, unreadable string", _STRICT_JSON)
-    complete = F.col("_frame.unreadable").isNull() & (F.size("_frame.values") == 2)
-    value = F.when(complete, F.get("_frame.values", 0))
+    framed = F.concat(F.lit(f'{{"{MARKER}":'), _framed(text), F.lit("}"))
+    schema = f"{MARKER} array<struct<{fields}, {MARKER}: boolean>>, unreadable string"
+    frame, values = F.from_json(framed, schema, _STRICT_JSON), F.col("_frame")[MARKER]
+    complete = F.col("_frame.unreadable").isNull() & F.get(values, 1)[MARKER]
+    value = F.when(complete, F.get(values, 0).dropFields(MARKER))
     return computed_once(rows, _frame=frame).withColumn(name, value).drop("_frame")
 
 
@@ -40,18 +44,25 @@ def with_json_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     The values are variants, which keep their JSON type and tell a null from an absent member.
     """
     _let_last_member_count(rows)
-    second, third = (F.try_variant_get("_frame", f"$[{place}]", "variant") for place in (1, 2))
+    complete = F.try_variant_get("_frame", f"$[1].{MARKER}", "boolean")
     members = F.try_variant_get("_frame", "$[0]", "map<string, variant>")
     framed = computed_once(rows, _frame=F.try_parse_json(_framed(text)))
-    value = F.when(second.isNotNull() & third.isNull(), members)
-    return computed_once(framed, **{name: value}).drop("_frame")
+    return computed_once(framed, **{name: F.when(complete, members)}).drop("_frame")
 
 
 def _framed(text: Column) -> Column:
-    """Spark stops reading after the first value. In an array, anything that trails it shows."""
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    """Spark stops reading after the first value. In an array, anything that trails it shows.
+
+    The marker comes second only after exactly one value, and no text can supply it itself.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{MARKER}":true}}]'))
 
 
 def _let_last_member_count(rows: DataFrame) -> None:
-    """Without this session setting, a variant refuses an object that repeats a member's name."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Without this setting, a variant refuses an object that repeats a member's name.
+
+    Spark reads it only when a result is computed, so it has to stay. A session's own choice stands.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(REPEATED_MEMBERS_SETTING, None) is None:
+        settings.set(REPEATED_MEMBERS_SETTING, "true")

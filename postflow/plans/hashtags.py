@@ -7,7 +7,8 @@ Windows and joins by tag see only those counts.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.text import distinct_tags, extract_hashtags, fold_spelling, matches_whole
+from postflow.functions.json_values import as_count
+from postflow.functions.text import distinct_tags, extract_hashtags, fold_spelling
 from postflow.operators.cooccurrence import tag_word_counts
 from postflow.operators.joins import lookup
 from postflow.operators.messages import parse_payloads
@@ -214,12 +215,10 @@ def hashtag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_likes(messages: DataFrame) -> DataFrame:
     """Likes per tag, from the payload of each post's last raw message."""
-    count = F.col("payload")["likeCount"]
-    digits = F.when(F.schema_of_variant(count).isin("BIGINT", "STRING"), count.cast("string"))
     copies = parse_payloads(messages, "post_id", "content").select(
         "post_id",
         F.array_distinct(extract_hashtags("content")).alias("tags"),
-        F.when(matches_whole(digits, r"\d{1,9}"), digits.try_cast("bigint")).alias("likes"),
+        as_count(F.col("payload")["likeCount"]).alias("likes"),
         *LOG_ORDER,
     )
     return (

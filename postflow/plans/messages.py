@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.clock import utc_day
+from postflow.functions.clock import tehran_event_time, utc_day
 from postflow.functions.json_values import json_type
 from postflow.operators.counts import (
     ACTIVITY_BOARD_LINES,
@@ -68,14 +68,19 @@ def user_activity_top10(spark: SparkSession, data_dir: str, year: str = BOARD_YE
 def measure_inflation(messages: DataFrame) -> DataFrame:
     """Per Tehran day, the lines of the hashtag board and those that only repeats put there.
 
-    ``uses`` sums what the lines show, and ``posts`` what they would show by distinct ids.
+    ``uses`` sums what the lines show, and ``posts`` what they would show by distinct ids. A message
+    without an id cannot be known as a repeat, and counts as a post of its own.
     """
-    uses = timed_posts(messages, "post_id", "hashtags").withColumn(
-        "hashtag", F.explode(F.array_compact("hashtags"))
+    parsed = having(parse_tagged(messages, "post_id", "send_time", "hashtags"), "sent_at")
+    position = F.when(F.col("post_id").isNull(), F.struct(*LOG_POSITION))
+    uses = parsed.select(
+        tehran_event_time("sent_at").alias("event_time"),
+        F.struct("post_id", position).alias("post"),
+        F.explode(F.array_compact("hashtags")).alias("hashtag"),
     )
     return (
         uses.groupBy(sliding_window(), "hashtag")
-        .agg(F.count("*").alias("uses"), F.count_distinct("post_id").alias("posts"))
+        .agg(F.count("*").alias("uses"), F.count_distinct("post").alias("posts"))
         .where(F.col("uses") >= MIN_USES)
         .groupBy(utc_day("window.start").alias("window_day"))
         .agg(

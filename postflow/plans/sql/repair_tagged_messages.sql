@@ -1,6 +1,8 @@
 WITH judged AS (
     SELECT *, hashtags IS NULL OR list_count(hashtags) < len(hashtags) AS has_unfit_tags,
-        timezone('Asia/Tehran', tehran_day + try_cast(right(send_time_persian, 5) AS TIME)) AS clock
+        tehran_day + try_cast(right(send_time_persian, 5) AS TIME) AS shown,
+        CASE WHEN timezone('Asia/Tehran', timezone('Asia/Tehran', shown)) = shown
+            THEN timezone('Asia/Tehran', shown) END AS clock
     FROM tagged_posts
     LEFT JOIN persian_days
         ON persian_date = regexp_extract(send_time_persian, '^(.{10}) ([01]\d|2[0-3]):[0-5]\d$', 1)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def build_session(
@@ -19,6 +21,7 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            REPEATED_MEMBERS_SETTING: "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Noting the Python call site of every column operation slows down building plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -77,6 +80,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one micro-batch should take on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that runs several actions on them."""

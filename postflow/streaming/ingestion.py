@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.feed import REFUSED_ITEM, accepted_messages, screen_items
-from postflow.operators.messages import parse_raw, rejected
+from postflow.operators.feed import REFUSED_ITEM, accepted_messages, published_payload, screen_items
+from postflow.operators.messages import parse_tagged, rejected
 from postflow.schemas import POST_FIELDS
 from postflow.session import work_folder
 from postflow.sources.commits import FolderTable
@@ -36,7 +36,8 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "ingestion")
     pages = stream_table(spark, data_dir, "feed_pages")
     published = start_ingestion(pages, folder, FolderTopic(spark, f"{folder}/topic")).wait().read()
-    return parse_raw(published).select(
+    parsed = parse_tagged(published, *POST_FIELDS).withColumn("raw_data", published_payload())
+    return parsed.select(
         F.col("log_partition").alias("fetch_id"),
         F.col("log_offset").cast("int").alias("item_index"),
         *POST_FIELDS,

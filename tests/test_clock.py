@@ -62,3 +62,9 @@ def test_persian_clocks_that_name_no_time_are_null(spark):
     times = ("24:00", "10:60", "9:30", "09:30\n", "")
     texts = [None, *(f"{day} 09:30" for day in dates), *(f"1400/01/01 {hour}" for hour in times)]
     assert set(evaluated(spark, clock.parse_persian_clock, texts)) == {None}
+
+
+def test_the_hour_that_summer_time_skips_names_no_time(spark):
+    texts = ["1401/01/01 23:59", "1401/01/02 00:30", "1401/01/02 01:00"]
+    before, after = (datetime(2022, 3, 21, 20, minute, tzinfo=UTC) for minute in (29, 30))
+    assert evaluated(spark, clock.parse_persian_clock, texts) == [before, None, after]

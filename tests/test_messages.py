@@ -2,9 +2,10 @@
 
 import json
 
+from postflow.operators.feed import accepted_messages, published_payload, screen_items
 from postflow.operators.messages import mend_messages, message_fault, parse_tagged, tag_messages
 from postflow.schemas import POST_FIELDS, TAGGED_FIELDS
-from tests.builders import ABSENT, START, frame, item, message, raw, tagged
+from tests.builders import ABSENT, START, frame, item, message, page, raw, tagged
 from tests.odd_rows import UNREADABLE
 from tests.results import fetched, table_rows, values
 from tests.running import on_snapshots
@@ -67,11 +68,28 @@ def test_republished_messages_hold_every_member_of_their_post(rows, data_dir):
 
 
 def test_anything_but_one_complete_utf8_object_is_unreadable(spark):
-    broken = messages(spark, *map(message, [*UNREADABLE, b"{},{}", b'{"id":"1"}]']))
+    trailing = (b",{}", b"]", b",null]} junk", b",0] <html>", b',null],"values":[{}')
+    broken = messages(spark, *map(message, [*UNREADABLE, *(b'{"id":"1"}' + t for t in trailing)]))
     assert set(values(parse_tagged(broken), "readable", "post_id")) == {(False, None)}
     assert set(values(tag_messages(broken), "reason")) == {"corrupt"}
 
 
+def test_a_page_that_something_trails_is_refused(spark):
+    body = json.dumps({"items": [item()]}) + ",0] <html>"
+    assert values(screen_items(frame(spark, "feed_pages", [page(body)])), "reason") == ["bad_body"]
+
+
+def test_a_payload_keeps_huge_numbers_and_halves_of_surrogate_pairs(spark):
+    literals = ["1e400", "9" * 45, "[0.1,-2.5E-400,3]", '"1e400, \\"1e5"']
+    literals += map(json.dumps, [chr(0xD83D), f"\N{ROCKET}{chr(0xDE00)}", "\\ud83d"])
+    pages = [page(json.dumps({"items": [item(x="?")]}).replace('"?"', text)) for text in literals]
+    published = accepted_messages(screen_items(frame(spark, "feed_pages", pages)))
+    payloads = values(published.withColumn("payload", published_payload()), "log_partition", "payload")
+    assert [json.loads(payload, parse_float=str)["x"] for _, payload in payloads] == [
+        json.loads(text, parse_float=str) for text in literals
+    ]
+
+
 def test_the_last_of_two_members_with_one_name_counts(spark):
     value = b'{"id":"1","id":"2","content":"#a","content":"#b","raw-data":{"x":1,"x":2}}'
     twice = messages(spark, message(value))
