@@ -17,7 +17,7 @@ from postflow.operators.ranking import first_per_key
 from postflow.operators.sequences import with_earlier_max, with_previous
 from postflow.schemas import LOG_ORDER
 from postflow.session import materialize
-from postflow.sources.snapshots import read_columns, read_table
+from postflow.sources.snapshots import read_table
 
 TOPIC_NAMES = ("raw_messages", "tagged_messages")
 TOPIC_PARTITION = ("topic_name", "log_partition")
@@ -189,5 +189,5 @@ def _unbroken_stretches(entries: DataFrame) -> DataFrame:
 
 
 def _snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    topics = {name: read_columns(spark, data_dir, name, *LOG_ORDER) for name in TOPIC_NAMES}
+    topics = {name: read_table(spark, data_dir, name).select(*LOG_ORDER) for name in TOPIC_NAMES}
     return log_entries(topics)

@@ -28,10 +28,14 @@ _MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 class Effect(StrEnum):
-    """What the rows of a commit do to those before them."""
+    """What the rows of a commit do to those before them.
+
+    One that ``MERGES`` stands in for all commits between the table's base and itself.
+    """
 
     ADDS = auto()
     CHANGES = auto()
+    MERGES = auto()
     REPLACES = auto()
 
 
@@ -68,15 +72,14 @@ class CommitFolder:
         return {commit.token for commit in self.commits()}
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the current contents: the last replacement and all after it."""
-        commits = self.commits()
-        starts = [place for place, commit in enumerate(commits) if commit.effect is Effect.REPLACES]
-        return commits[max(starts, default=0) :]
+        """The commits that make up the current contents: a base and what came after it."""
+        base, *later = _from_last(self.commits(), Effect.REPLACES) or [None]
+        return [base, *_from_last(later, Effect.MERGES)] if base else []
 
     def superseded_commits(self) -> list[Commit]:
         """The commits that no new reader needs, for a retention policy to expire."""
-        first_live = min((commit.number for commit in self.live_commits()), default=0)
-        return [commit for commit in self.commits() if commit.number < first_live]
+        commits, live = self.commits(), set(self.live_commits())
+        return [commit for commit in commits if commit not in live]
 
     def commit(
         self, write: Callable[[str], None], token: str | None = None, effect: Effect = Effect.ADDS
@@ -134,7 +137,12 @@ class FolderTable(CommitFolder):
         return reader.parquet(*paths).select(*schema.names)
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet
+        arranged = self._arranged(rows.select(*self.schema.names))
+        return arranged.write.partitionBy(*self.partition_by).parquet
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows of a commit in the order in which they are laid out."""
+        return rows
 
 
 class KeyedTable(FolderTable):
@@ -148,13 +156,25 @@ class KeyedTable(FolderTable):
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Write only ``rows``, one per key, to take the place of stored rows with their keys."""
-        if self.needs_compaction() and token not in self.tokens():
+        if token not in self.tokens():
+            self.compact_if_due()
+            self.commit(self._writer(rows), token, Effect.CHANGES)
+
+    def compact_if_due(self) -> None:
+        """Merge many small commits into one; the base is rewritten only once they outweigh it."""
+        if not self.needs_compaction():
+            return
+        base, *later = (commit.name for commit in self.live_commits())
+        base_bytes, *later_bytes = (self.folder.child(name).size_bytes() for name in (base, *later))
+        if sum(later_bytes) >= base_bytes:
             self.replace(self.read())
-        self.commit(self._writer(rows), token, Effect.CHANGES)
+        else:
+            merged = last_per_key(self._scan(later), self.keys, [COMMIT])
+            self.commit(self._writer(merged), effect=Effect.MERGES)
 
     def read(self) -> DataFrame:
         live = self.live_commits()
-        changing = [commit.name for commit in live[1:] if commit.effect is Effect.CHANGES]
+        changing = [commit.name for commit in live[1:] if commit.effect is not Effect.ADDS]
         base = self.read_commits([commit for commit in live if commit.name not in changing])
         if not changing:
             return base
@@ -165,11 +185,6 @@ class KeyedTable(FolderTable):
             changes = last_per_key(changes, self.keys, [COMMIT])
         return untouched.unionByName(changes.drop(COMMIT))
 
-    def needs_compaction(self) -> bool:
-        """Only changes cost a reader more than their rows, so appends never force a rewrite."""
-        effects = [commit.effect for commit in self.live_commits()]
-        return effects.count(Effect.CHANGES) > MAX_LIVE_COMMITS
-
 
 class DayTable(FolderTable):
     """A table with one live folder per day, in which a change replaces whole days."""
@@ -196,3 +211,8 @@ class DayTable(FolderTable):
 
     def read(self) -> DataFrame:
         return self._scan(list(self.day_folders().values())).drop(COMMIT)
+
+
+def _from_last(commits: Sequence[Commit], effect: Effect) -> list[Commit]:
+    starts = [place for place, commit in enumerate(commits) if commit.effect is effect]
+    return list(commits[max(starts, default=0) :])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.feed import HTTP_OK
-from postflow.sources.snapshots import batch_bytes
+from postflow.session import batch_bytes
 
 
 def stream_pages(spark: SparkSession, path: str) -> DataFrame:

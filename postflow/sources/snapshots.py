@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow import schemas
-from postflow.session import work_folder
+from postflow.session import batch_bytes, work_folder
 from postflow.sources.posts_table import PostsFolder
-from postflow.sources.storage import Folder
 
 TABLE_SCHEMAS = {
     "feed_pages": schemas.FEED_PAGE,
@@ -16,35 +15,15 @@ TABLE_SCHEMAS = {
     "archive_manifest": schemas.ARCHIVE_MANIFEST_ENTRY,
     "stored_posts": schemas.STORED_POST,
 }
-JSON_TABLES = ("feed_pages", "raw_messages", "tagged_messages")
-
-BATCH_BYTES_PER_CORE = 256 * 2**20
-SMALL_TABLE_BYTES = 8 * 2**20
-MIN_BYTES_PER_TASK = 64 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
-    """The stored size of some tables together."""
-    return sum(Folder(spark, table_path(data_dir, name)).size_bytes() for name in names)
-
-
-def batch_bytes(spark: SparkSession) -> int:
-    """How much stored input one micro-batch should take on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a snapshot, read with its declared schema."""
-    return _spread_if_small(_scan(spark, data_dir, name), data_dir, name)
-
-
-def read_columns(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Some columns of a table, for jobs that parse none of its JSON."""
-    return _scan(spark, data_dir, name).select(*columns)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,8 +31,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # The stream source refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
-    stream = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
-    return _spread_if_small(stream, data_dir, name)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
 
 
 def copy_of_posts(spark: SparkSession, data_dir: str) -> PostsFolder:
@@ -61,19 +39,3 @@ def copy_of_posts(spark: SparkSession, data_dir: str) -> PostsFolder:
     table = PostsFolder(spark, work_folder(spark, "posts"))
     table.append(read_table(spark, data_dir, "stored_posts"))
     return table
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """JSON compresses so well that one split can hold seconds of parsing while other cores idle.
-
-    A larger table has splits enough and is not shuffled.
-    """
-    if name not in JSON_TABLES:
-        return rows
-    size = table_bytes(rows.sparkSession, data_dir, name)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if size <= SMALL_TABLE_BYTES and tasks > 1 else rows

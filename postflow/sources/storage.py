@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,11 @@ class Folder:
         uri = self._system.makeQualified(self._location).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def date_in_order(self, names: list[str]) -> None:
+        """Give some entries times of last change that rise in the order of their ``names``."""
+        for millis, name in enumerate(names, start=time.time_ns() // 1_000_000):
+            self._system.setTimes(self.child(name)._location, millis, -1)
+
     def publish_as(self, target: "Folder") -> None:
         """Make the folder appear under a new, unused name in one step."""
         if self._system.exists(target._location):

@@ -8,16 +8,19 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.schemas import MESSAGE
+from postflow.schemas import LOG_ORDER, MESSAGE, MESSAGE_COLUMNS
+from postflow.session import batch_bytes
 from postflow.sources.commits import FolderTable
 from postflow.sources.storage import Folder
 
+MESSAGES_PER_CORE = 500_000
+
 
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGE``."""
 
     def stream(self) -> DataFrame:
-        """The messages from the earliest on, as a stream that goes on past lost ones."""
+        """The messages from the earliest on, in bounded batches that go on past lost ones."""
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -31,19 +34,28 @@ class FolderTopic:
 
     A message keeps the log position that it is published with. The jobs hand on the position of
     the input it was made from, so the order of the feed holds through every stage.
+
+    A batch takes the oldest files, up to ``max_batch_bytes``. Files are written and dated in log
+    order, so that order holds wherever a batch ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int | None = None):
         self._table = FolderTable(spark, path, MESSAGE)
+        self._limit = {"maxBytesPerTrigger": max_batch_bytes or batch_bytes(spark)}
 
     def stream(self) -> DataFrame:
-        return stream_folder(self._table.spark, self._table.folder.path, MESSAGE)
+        return stream_folder(self._table.spark, self._table.folder.path, MESSAGE, **self._limit)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        self._table.append(messages, token)
+        def write(path: str) -> None:
+            messages.select(*MESSAGE_COLUMNS).orderBy(*LOG_ORDER).write.parquet(path)
+            files = Folder(self._table.spark, path)
+            files.date_in_order(sorted(files.names("part-"), key=len))
+
+        self._table.commit(write, token)
 
 
 @dataclass(frozen=True)
@@ -70,11 +82,15 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self) -> dict[str, str]:
+        limit = MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {"maxOffsetsPerTrigger": str(limit), **self.read_options()}
+
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options()))
+        return from_kafka(self.spark.readStream.load(format="kafka", **self.stream_options()))
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options()))
@@ -99,14 +115,14 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     """The Parquet files that land anywhere under ``path``, as a stream.
 
-    A batch takes all files that have landed, so what landed together is processed together.
-    Files that expire before they are read are skipped.
+    Unless ``options`` set a limit, a batch takes all files that have landed. Files that expire
+    before they are read are skipped.
     """
     Folder(spark, path).create()
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
+    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, **options)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from postflow.plans.archive import LoadReport, load_new_commits
 from postflow.session import work_folder
 from postflow.sources.archive import Archive
-from postflow.sources.posts_table import PostsTable, scratch_posts_table
-from postflow.sources.snapshots import stream_table, table_bytes
+from postflow.sources.posts_table import PostsTable, open_posts_table
+from postflow.sources.snapshots import stream_table
 from postflow.sources.topics import FolderTopic, Topic
 from postflow.streaming.archiving import start_archiving
 from postflow.streaming.counters import (
@@ -100,14 +100,16 @@ def measure_outputs(jobs: dict[str, RunningJob]) -> DataFrame:
     return reduce(DataFrame.unionByName, measures)
 
 
-def feed_to_table_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_table_end_to_end(
+    spark: SparkSession, data_dir: str, posts: str | None = None
+) -> DataFrame:
     """Carry the feed pages through every stage into an empty posts table.
 
-    Returns that table, which holds the earliest accepted copy of each post.
+    ``posts`` is the table's JDBC URL or folder, by default a new folder. Returns that table, which
+    holds the earliest accepted copy of each post.
     """
     folder = work_folder(spark, "chain")
-    size = table_bytes(spark, data_dir, "feed_pages")
-    table = scratch_posts_table(spark, f"{folder}/posts", size)
+    table = open_posts_table(spark, posts or f"{folder}/posts")
     catch_up = partial(
         run_chain,
         folder=folder,

@@ -14,6 +14,7 @@ from postflow.operators.messages import (
 )
 from postflow.operators.ranking import first_per_key
 from postflow.schemas import LOG_ORDER, TAGGED_FIELDS
+from postflow.sources.commits import Effect
 from postflow.sources.posts_table import PostsTable
 from postflow.sources.snapshots import copy_of_posts
 from postflow.streaming.replay import replay
@@ -34,7 +35,7 @@ def start_loading(
         firsts = first_per_key(as_stored_posts(accepted(batch)), ["post_id"], LOG_ORDER)
         table.insert_new(firsts.select(*TAGGED_FIELDS))
 
-    screened = screen(parse_tagged(messages), unusable_reason())
+    screened = screen(parse_tagged(messages), unusable_reason().otherwise(table.unfit_reason()))
     return RunningJob(start_batches(screened, write, folder, every), table.read, set_aside.read)
 
 
@@ -46,4 +47,5 @@ def load_tagged_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame
     table = copy_of_posts(spark, data_dir)
     commits_before = len(table.commits())
     replay(spark, data_dir, ["tagged_messages"], partial(start_loading, table=table))
-    return table.read_commits(table.commits()[commits_before:])
+    later = table.commits()[commits_before:]
+    return table.read_commits([commit for commit in later if commit.effect is Effect.ADDS])

@@ -5,7 +5,6 @@ consecutive slices of time. The slices are then released one by one, and the job
 its saved progress for each. Its state thus never covers more than a slice beyond its usual span.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -13,20 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.clock import time_slot
 from postflow.session import work_folder
-from postflow.sources.snapshots import (
-    TABLE_SCHEMAS,
-    batch_bytes,
-    read_columns,
-    read_table,
-    table_bytes,
-)
+from postflow.sources.snapshots import TABLE_SCHEMAS, read_table
 from postflow.sources.storage import Folder
 from postflow.sources.topics import stream_folder
 from postflow.streaming.runner import RunningJob
 
-# Even a small snapshot is run with a stop in between, so that it behaves as a large one does.
-MIN_SLICES = 2
+# Which uses come too late for a closed window depends on where the slices end. Their number is
+# therefore chosen by the user, in this session setting, and never by the size of the cluster.
+SLICES_SETTING = "spark.postflow.replaySlices"
+DEFAULT_SLICES = 2
 
 
 def replay(
@@ -55,13 +51,13 @@ def in_slices[Result](
 ) -> Result:
     """Call ``catch_up(*streams)`` after releasing each slice, and return what it returned last.
 
-    By default there are as many slices as it takes to keep each to the size of a micro-batch.
+    Each slice is one micro-batch. By default, ``spark.postflow.replaySlices`` tells their number.
     """
     folder = Folder(spark, work_folder(spark, "replay"))
     held, released = folder.child("held"), folder.child("released")
-    times = reduce(DataFrame.union, [read_columns(spark, data_dir, name, time) for name in tables])
-    batches = math.ceil(table_bytes(spark, data_dir, *tables) / batch_bytes(spark))
-    slice_no = _slice_number(times, time, slices or max(MIN_SLICES, batches))
+    times = [read_table(spark, data_dir, name).select(time) for name in tables]
+    slices = slices or int(spark.conf.get(SLICES_SETTING, str(DEFAULT_SLICES)))
+    slice_no = _slice_number(reduce(DataFrame.union, times), time, slices)
     for name in tables:
         sliced = read_table(spark, data_dir, name).withColumn("slice", slice_no)
         sliced.write.partitionBy("slice").parquet(held.child(name).path)
@@ -77,11 +73,14 @@ def in_slices[Result](
 
 
 def _slice_number(times: DataFrame, time: str, slices: int) -> Column:
-    """Numbers slices of about equally many rows, however unevenly those are spread over time."""
-    micros = F.unix_micros(time)
+    """Numbers slices of about equally many rows, however unevenly those are spread over time.
+
+    The cuts are exact percentiles of the minutes, so they depend on nothing but the rows.
+    """
+    minute = time_slot(time, 60)
     shares = [(number + 1) / slices for number in range(slices)]
-    ends = times.agg(F.percentile_approx(micros, shares)).first()[0] or [0]
-    return F.size(F.filter(F.lit(ends), lambda end: end < micros))
+    ends = times.agg(F.percentile(minute, shares)).first()[0] or [0]
+    return F.size(F.filter(F.lit(ends), lambda end: end < minute))
 
 
 def _folders_by_slice(held: Folder, tables: Sequence[str]) -> list[list[str]]:

@@ -51,6 +51,16 @@ def test_upserts_replace_by_key_through_compactions(spark, folder, monkeypatch):
     assert table.superseded_commits()
 
 
+def test_small_commits_are_merged_without_rewriting_a_large_base(spark, folder, monkeypatch):
+    monkeypatch.setattr("postflow.sources.commits.MAX_LIVE_COMMITS", 2)
+    table = KeyedTable(spark, folder, "id bigint, step int", ["id"])
+    table.append(spark.range(50_000).withColumn("step", F.lit(0)), "base")
+    for step in range(1, 5):
+        table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
+    assert [commit.effect for commit in table.live_commits()] == ["adds", "merges", "changes"]
+    assert values(table.read().where("id < 7"), "id", "step") == list(enumerate([0, 1, 2, 3, 4, 4, 0]))
+
+
 def test_replacing_a_day_leaves_the_folders_of_other_days(spark, folder):
     first, second = date(2022, 3, 1), date(2022, 3, 2)
     table = DayTable(spark, folder, "day date, step bigint", "day")

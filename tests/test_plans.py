@@ -24,8 +24,8 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def plan(spark, odd_snapshot, plan_of, job):
-    return plan_of(snapshot_jobs()[job](spark, odd_snapshot))
+def plan(spark, large_snapshot, plan_of, job):
+    return plan_of(snapshot_jobs()[job](spark, large_snapshot))
 
 
 def steps(plan, name):
@@ -57,10 +57,9 @@ def test_the_first_stages_parse_once_without_a_shuffle(spark, odd_snapshot, plan
     assert "Python" not in plan
 
 
-def test_only_a_small_topic_is_spread_before_parsing(spark, sample_snapshot, plan_of, monkeypatch):
-    assert steps(plan_of(read_table(spark, sample_snapshot, "tagged_messages")), "Exchange") == 1
-    monkeypatch.setattr("postflow.sources.snapshots.SMALL_TABLE_BYTES", 1_000)
-    assert steps(plan_of(read_table(spark, sample_snapshot, "tagged_messages")), "Exchange") == 0
+@pytest.mark.parametrize("snapshot", ["odd_snapshot", "sample_snapshot", "large_snapshot"])
+def test_a_plan_does_not_depend_on_the_size_of_its_input(spark, data_dir, plan_of):
+    assert steps(plan_of(snapshot_jobs()["derive_post_times"](spark, data_dir)), "Exchange") == 0
 
 
 @pytest.mark.parametrize("job", ["hashtag_window_top20", "user_activity_top10"])

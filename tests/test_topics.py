@@ -4,7 +4,8 @@ import pytest
 
 from postflow.schemas import MESSAGE_COLUMNS
 from postflow.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
-from tests.builders import START, rows_frame
+from postflow.streaming.runner import start_batches
+from tests.builders import START, frame, rows_frame, tagged
 from tests.results import values
 
 
@@ -24,6 +25,24 @@ def test_kafka_is_read_from_the_start_and_past_lost_offsets(spark):
     assert topic.write_options()["topic"] == "tagged"
 
 
+def test_kafka_batches_are_bounded_unless_the_location_says_otherwise(spark):
+    location = "kafka://a.example:9092/tagged"
+    assert int(open_topic(spark, location).stream_options()["maxOffsetsPerTrigger"]) > 0
+    own = open_topic(spark, f"{location}?maxOffsetsPerTrigger=7")
+    assert own.stream_options()["maxOffsetsPerTrigger"] == "7"
+
+
+def test_a_backlog_in_a_folder_comes_in_bounded_batches_in_log_order(spark, folder, as_if_large):
+    topic, batches = FolderTopic(spark, f"{folder}-topic", max_batch_bytes=1), []
+    messages = [tagged(sent=second) for second in range(40)]
+    topic.publish(frame(spark, "tagged_messages", reversed(messages)))
+    start_batches(
+        topic.stream(), lambda batch, _: batches.append(values(batch, "log_offset")), folder
+    ).awaitTermination()
+    assert len(batches) > 1
+    assert sum(batches, []) == [message["log_offset"] for message in messages]
+
+
 @pytest.mark.parametrize("location", ["kafka://a.example:9092", "kafka:///tagged"])
 def test_a_kafka_location_needs_brokers_and_a_name(spark, location):
     with pytest.raises(ValueError, match="expected kafka://"):
