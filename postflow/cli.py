@@ -15,6 +15,9 @@ from postflow.streaming.progress import logged_progress
 
 POSITIONAL = ("job", "data_dir", "board", "stream", "statement", "hashtag")
 
+# Other spellings of an option.
+ALIASES = {"posts": ["--posts-folder"]}
+
 PARAMETERS = {
     "job": {"help": "the name of the job", "choices": snapshot_jobs(), "metavar": "job"},
     "data_dir": {"help": "a folder with one Parquet table per stage of the feed"},
@@ -37,6 +40,11 @@ PARAMETERS = {
     "offsets": {"help": "a Parquet table of consumer offsets, to take over from an earlier tagger"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 minutes'"},
     "year": {"help": "the Persian year (default: %(default)s)"},
+    "window": {"help": "the length of a window of the hashtag board (default: %(default)s)"},
+    "slide": {"help": "the time from one window's start to the next (default: %(default)s)"},
+    "min_uses": {"help": "the uses that it takes to get a line (default: %(default)s)", "type": int},
+    "board_lines": {"help": "the lines of the hashtag board (default: %(default)s)", "type": int},
+    "usernames": {"help": "a text file with one username per line"},
     "days": {"help": "replace only these days", "nargs": "+", "type": date.fromisoformat},
 }
 
@@ -81,13 +89,13 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     signature = inspect.signature(command)
     for name, parameter in list(signature.parameters.items())[1:]:
-        flag = "--" + name.replace("_", "-")
+        flags = ["--" + name.replace("_", "-"), *ALIASES.get(name, [])]
         if name in POSITIONAL:
             parser.add_argument(name, **PARAMETERS[name])
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, required=True, **PARAMETERS[name])
+            parser.add_argument(*flags, required=True, **PARAMETERS[name])
         else:
-            parser.add_argument(flag, default=parameter.default, **PARAMETERS[name])
+            parser.add_argument(*flags, default=parameter.default, **PARAMETERS[name])
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write all rows to this new folder, as Parquet")
         parser.add_argument("--lines", type=int, default=20, help="otherwise, the rows to show")

@@ -10,16 +10,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.catalog import snapshot_jobs
-from postflow.operators.counts import BOARD_YEAR, offer_posts
+from postflow.operators.counts import BOARD_YEAR, BoardRules, offer_posts
 from postflow.operators.messages import as_tagged_messages, mend_messages
 from postflow.plans.archive import LoadReport, compact_records, load_archive, profile_archive
+from postflow.plans.boards import replay_boards
+from postflow.plans.erasure import STAGE_TABLES, erase_senders
 from postflow.plans.exports import HashtagIndex
+from postflow.plans.recovery import restore_posts
 from postflow.plans.upkeep import (
     DailyHashtagCounts,
     merge_latest,
     repair_hashtags,
     repair_send_times,
+    widen_posts,
 )
+from postflow.plans.user_sql import STORED_VIEW, run_query
 from postflow.schemas import CONSUMER_OFFSET, TAGGED_FIELDS
 from postflow.sources.archive import Archive
 from postflow.sources.commits import COMMIT, CommitFolder, KeyedTable
@@ -27,6 +32,7 @@ from postflow.sources.database import DEFAULT_TABLE
 from postflow.sources.lossless_tsv import write_lossless
 from postflow.sources.pages import stream_pages
 from postflow.sources.posts_table import PostsFolder, open_posts_table
+from postflow.sources.snapshots import read_table
 from postflow.sources.topics import open_topic
 from postflow.streaming import counters, hashtags, senders
 from postflow.streaming.archiving import start_archiving
@@ -36,14 +42,16 @@ from postflow.streaming.ingestion import start_ingestion
 from postflow.streaming.latency import start_tagging_latency
 from postflow.streaming.loading import start_loading
 from postflow.streaming.quarantine import start_quarantine
+from postflow.streaming.runner import start_batches
 from postflow.streaming.tagging import start_tagging, take_over_tagging
+from postflow.streaming.user_sql import start_statement
 
 COLUMNS = tuple(TAGGED_FIELDS)
 
 BOARDS = {
-    "hashtags": lambda messages, _: counters.hashtag_board(messages),
-    "activity": counters.activity_board,
-    "types": counters.type_board,
+    "hashtags": lambda messages, year, rules: counters.hashtag_board(messages, rules),
+    "activity": lambda messages, year, rules: counters.activity_board(messages, year),
+    "types": lambda messages, year, rules: counters.type_board(messages, year),
 }
 
 STREAMS = {
@@ -164,13 +172,31 @@ def watch(
     tagged_topic: str,
     folder: str,
     year: str = BOARD_YEAR,
+    window: str = BoardRules.length,
+    slide: str = BoardRules.slide,
+    min_uses: int = BoardRules.min_uses,
+    board_lines: int = BoardRules.lines,
     every: str | None = None,
 ) -> None:
     """Print a live board after each batch."""
-    lines = BOARDS[board](open_topic(spark, tagged_topic).stream(), year)
+    rules = BoardRules(window, slide, min_uses, board_lines)
+    lines = BOARDS[board](open_topic(spark, tagged_topic).stream(), year, rules)
     counters.start_console_board(lines, folder, every).awaitTermination()
 
 
+def board_history(
+    spark: SparkSession,
+    tagged_topic: str,
+    window: str = BoardRules.length,
+    slide: str = BoardRules.slide,
+    min_uses: int = BoardRules.min_uses,
+    board_lines: int = BoardRules.lines,
+) -> DataFrame:
+    """Work out what the hashtag board showed every ten minutes."""
+    rules = BoardRules(window, slide, min_uses, board_lines)
+    return replay_boards(open_topic(spark, tagged_topic).read(), rules)
+
+
 def follow(
     spark: SparkSession, stream: str, tagged_topic: str, folder: str, every: str | None = None
 ) -> DataFrame:
@@ -179,11 +205,18 @@ def follow(
 
 
 def new_hashtags(
-    spark: SparkSession, tagged_topic: str, posts_folder: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    tagged_topic: str,
+    posts: str,
+    folder: str,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
+    every: str | None = None,
 ) -> DataFrame:
     """Announce the tags of the tagged topic that no stored post has."""
-    messages, history = open_topic(spark, tagged_topic).stream(), PostsFolder(spark, posts_folder)
-    return hashtags.start_new_hashtags(messages, folder, history.read(), every).wait().read()
+    messages = open_topic(spark, tagged_topic).stream()
+    stored = open_posts_table(spark, posts, table=table, columns=columns).read()
+    return hashtags.start_new_hashtags(messages, folder, stored, every).wait().read()
 
 
 def latency(
@@ -194,10 +227,29 @@ def latency(
     return start_tagging_latency(raw.stream(), tagged.stream(), folder, every).wait().read()
 
 
-def sql(spark: SparkSession, statement: str, tagged_topic: str) -> DataFrame:
-    """Run SQL over the view tagged_posts, which holds the tagged topic as it is now."""
-    offer_posts(open_topic(spark, tagged_topic).read())
-    return spark.sql(statement)
+def sql(
+    spark: SparkSession,
+    statement: str,
+    tagged_topic: str | None = None,
+    posts: str | None = None,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
+) -> DataFrame:
+    """Run SQL over the tagged topic, as tagged_posts, and the posts table, as stored_posts."""
+    if tagged_topic:
+        offer_posts(open_topic(spark, tagged_topic).read())
+    if posts:
+        stored = open_posts_table(spark, posts, table=table, columns=columns).read()
+        stored.createOrReplaceTempView(STORED_VIEW)
+    return run_query(spark, statement)
+
+
+def follow_sql(
+    spark: SparkSession, statement: str, tagged_topic: str, folder: str, every: str | None = None
+) -> DataFrame:
+    """Keep the result of SQL over the live view tagged_posts current."""
+    messages = open_topic(spark, tagged_topic).stream()
+    return start_statement(messages, folder, statement, every).wait().read()
 
 
 def mend(spark: SparkSession, tagged_topic: str, target_topic: str) -> None:
@@ -221,13 +273,36 @@ def repair_times(spark: SparkSession, posts_folder: str) -> DataFrame:
     return repair_send_times(PostsFolder(spark, posts_folder))
 
 
+def restore(spark: SparkSession, archive: str, posts_folder: str, folder: str) -> DataFrame:
+    """Remove the scraps of split records from the posts table, and restore the broken posts."""
+    records = Archive(spark, archive).read()
+    return restore_posts(PostsFolder(spark, posts_folder), records, folder)
+
+
+def widen(spark: SparkSession, raw_topic: str, posts_folder: str) -> DataFrame:
+    """Add the fields that only the raw payloads hold to the posts table, as typed columns."""
+    return widen_posts(PostsFolder(spark, posts_folder), open_topic(spark, raw_topic).read()).read()
+
+
+def erase(spark: SparkSession, data_dir: str, usernames: str, path: str) -> DataFrame:
+    """Copy a snapshot to a new folder without the posts of some senders."""
+    tables = {name: read_table(spark, data_dir, name) for name in STAGE_TABLES}
+    return erase_senders(tables, spark.read.text(usernames), path)
+
+
 def refresh_counts(
-    spark: SparkSession, tagged_topic: str, posts_folder: str, folder: str
+    spark: SparkSession,
+    tagged_topic: str,
+    posts: str,
+    folder: str,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
 ) -> DataFrame:
     """Bring the daily hashtag counts up to date; the first run also counts the stored posts."""
     daily = DailyHashtagCounts(spark, folder)
-    daily.build(PostsFolder(spark, posts_folder).read())
-    daily.refresh(open_topic(spark, tagged_topic).read())
+    daily.build(open_posts_table(spark, posts, table=table, columns=columns).read())
+    messages = open_topic(spark, tagged_topic).stream()
+    start_batches(messages, lambda new, _: daily.refresh(new), folder).awaitTermination()
     return daily.counts.read()
 
 
@@ -238,20 +313,39 @@ def compact(
     compact_records(Archive(spark, archive).read(), folder, days)
 
 
-def export(spark: SparkSession, posts_folder: str, path: str) -> None:
+def export(
+    spark: SparkSession,
+    posts: str,
+    path: str,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
+) -> None:
     """Write the posts table to a new folder of tab-separated text that loses nothing."""
-    write_lossless(PostsFolder(spark, posts_folder).read(), path)
+    write_lossless(open_posts_table(spark, posts, table=table, columns=columns).read(), path)
 
 
-def republish(spark: SparkSession, posts_folder: str, target_topic: str) -> None:
+def republish(
+    spark: SparkSession,
+    posts: str,
+    target_topic: str,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
+) -> None:
     """Publish every stored post as a tagged message."""
-    messages = as_tagged_messages(PostsFolder(spark, posts_folder).read())
-    open_topic(spark, target_topic).publish(messages)
+    stored = open_posts_table(spark, posts, table=table, columns=columns).read()
+    open_topic(spark, target_topic).publish(as_tagged_messages(stored))
 
 
-def index(spark: SparkSession, posts_folder: str, path: str) -> None:
+def index(
+    spark: SparkSession,
+    posts: str,
+    path: str,
+    table: str = DEFAULT_TABLE,
+    columns: Sequence[str] = COLUMNS,
+) -> None:
     """Write the index of posts by hashtag."""
-    HashtagIndex(spark, path).rebuild(PostsFolder(spark, posts_folder).read())
+    stored = open_posts_table(spark, posts, table=table, columns=columns).read()
+    HashtagIndex(spark, path).rebuild(stored)
 
 
 def find(spark: SparkSession, hashtag: str, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The counts behind the live boards. The same functions serve streams and batches."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ POST_TYPE_COUNTS = f"""
 """
 
 
+@dataclass(frozen=True)
+class BoardRules:
+    """The windows of the hashtag board, the least uses of a line on it, and its number of lines."""
+
+    length: str = WINDOW_LENGTH
+    slide: str = WINDOW_SLIDE
+    min_uses: int = MIN_USES
+    lines: int = HASHTAG_BOARD_LINES
+
+
 def with_post_times(parsed: DataFrame) -> DataFrame:
     """Add the Persian year, month and day, and ``tehran_time`` if the send time was parsed."""
     local = {"tehran_time": tehran_clock("sent_at")} if "sent_at" in parsed.columns else {}

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import parse_persian_clock, tehran_day
+from postflow.functions.json_values import as_boolean, as_count, as_elements, as_json_string, member
 from postflow.functions.text import extract_hashtags, join_tags, named_tags, null_if_empty
 from postflow.operators.joins import broadcast_if_small, missing_from, narrowed_to
 from postflow.operators.messages import (
     accepted,
     as_stored_posts,
+    parse_payloads,
     parse_tagged,
     rejected,
     screen,
@@ -16,7 +18,7 @@ from postflow.operators.messages import (
 )
 from postflow.operators.posts import count_posts, daily_tag_counts, having
 from postflow.operators.ranking import first_per_key, last_per_key
-from postflow.schemas import LOG_ORDER, REJECTED_MESSAGE, TAGGED_FIELDS
+from postflow.schemas import LOG_ORDER, REJECTED_MESSAGE, STORED_POST, TAGGED_FIELDS
 from postflow.session import cached, materialize, work_folder
 from postflow.sources.commits import DayTable, FolderTable
 from postflow.sources.posts_table import PostsFolder
@@ -24,6 +26,10 @@ from postflow.sources.snapshots import copy_of_posts, read_table
 
 DAILY_COUNT = "send_day date, hashtag string, posts bigint, added_posts bigint"
 COUNTED_POST = "post_id string, send_day date, tags array<string>"
+WIDE_POST = (
+    f"{STORED_POST}, parent_id string, like_count bigint, client_kind string, "
+    "is_verified boolean, file_count int, payload_at timestamp"
+)
 
 
 def merge_latest(messages: DataFrame, folder: str, table: PostsFolder) -> DataFrame:
@@ -101,6 +107,39 @@ def backfill_send_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_send_times(copy_of_posts(spark, data_dir))
 
 
+def widen_posts(table: PostsFolder, messages: DataFrame) -> PostsFolder:
+    """Add typed columns from the payload of each post's last raw message, in one commit.
+
+    A post whose messages have expired keeps what an earlier run gave it. Readers of the eight
+    columns see no change; jobs that rewrite rows must use the returned table to keep the others.
+    """
+    payload = F.col("payload")
+    fields = F.struct(
+        as_json_string(payload["parentId"]).alias("parent_id"),
+        as_count(payload["likeCount"]).alias("like_count"),
+        as_json_string(member(payload["client"], "kind")).alias("client_kind"),
+        as_boolean(payload["verified"]).alias("is_verified"),
+        F.array_size(as_elements(payload["files"])).alias("file_count"),
+        F.col("logged_at").alias("payload_at"),
+    )
+    copies = parse_payloads(messages, "post_id").select("post_id", fields.alias("new"), *LOG_ORDER)
+    latest = last_per_key(copies, ["post_id"], LOG_ORDER).select("post_id", "new")
+    wide = PostsFolder(table.spark, table.folder.path, WIDE_POST)
+    earlier = F.struct(*wide.schema.names[len(TAGGED_FIELDS) :])
+    joined = wide.read().join(latest.hint("shuffle_hash"), "post_id", "left")
+    wide.replace(joined.withColumn("new", F.coalesce("new", earlier)).select(*TAGGED_FIELDS, "new.*"))
+    return wide
+
+
+def widen_table_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring likes, parents and other fields that only raw messages hold into the posts table.
+
+    Works on a copy and returns all of it, with nulls where a payload is missing or oddly typed.
+    """
+    messages = read_table(spark, data_dir, "raw_messages")
+    return widen_posts(copy_of_posts(spark, data_dir), messages).read()
+
+
 class DailyHashtagCounts:
     """Posts per Tehran day and tag, kept current without counting the history again.
 

@@ -11,7 +11,7 @@ from postflow.operators.counts import (
     ACTIVITY_BOARD_LINES,
     ACTIVITY_KEYS,
     BOARD_YEAR,
-    HASHTAG_BOARD_LINES,
+    BoardRules,
     activity_board_order,
     count_hashtag_windows,
     count_post_types,
@@ -27,12 +27,14 @@ from postflow.sources.snapshots import stream_table
 from postflow.streaming.runner import RunningJob, start_batches, start_upserting, start_writer
 
 ACTIVITY_VIEW = "user_activity"
+ALL_LINES = 2**30
 
 
-def start_hashtag_counts(messages: DataFrame, folder: str, every: str | None = None) -> RunningJob:
+def start_hashtag_counts(
+    messages: DataFrame, folder: str, every: str | None = None, rules: BoardRules = BoardRules()
+) -> RunningJob:
     """Keep the uses per window and tag current; they are read newest and most used first."""
-    counts = count_hashtag_windows(timed_posts(messages, "hashtags"))
-    job = start_upserting(counts, ["window_start", "hashtag"], folder, every)
+    job = start_upserting(_board_lines(messages, rules), ["window_start", "hashtag"], folder, every)
     return RunningJob(job.query, lambda: job.read().orderBy(*hashtag_board_order()))
 
 
@@ -73,10 +75,9 @@ def start_post_type_counts(
     return RunningJob(query, lambda: table.read().orderBy(*type_board_order()))
 
 
-def hashtag_board(messages: DataFrame) -> DataFrame:
+def hashtag_board(messages: DataFrame, rules: BoardRules = BoardRules()) -> DataFrame:
     """The tags of the newest windows, most used first."""
-    counts = count_hashtag_windows(timed_posts(messages, "hashtags"))
-    return counts.orderBy(*hashtag_board_order()).limit(HASHTAG_BOARD_LINES)
+    return _board_lines(messages, rules).orderBy(*hashtag_board_order()).limit(rules.lines)
 
 
 def activity_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
@@ -92,8 +93,9 @@ def type_board(messages: DataFrame, year: str = BOARD_YEAR) -> DataFrame:
 
 def start_console_board(board: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Print a board over a stream, whole and in order, after each batch."""
-    writer = board.writeStream.outputMode("complete").format("console").option("truncate", False)
-    return start_writer(board.sparkSession, writer, folder, every)
+    writer = board.writeStream.outputMode("complete").format("console")
+    uncut = writer.options(truncate=False, numRows=ALL_LINES)
+    return start_writer(board.sparkSession, uncut, folder, every)
 
 
 def hashtag_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +125,8 @@ def post_type_counts_stream(
     """
     messages = stream_table(spark, data_dir, "tagged_messages")
     return start_post_type_counts(messages, work_folder(spark, "types"), year=year).wait().read()
+
+
+def _board_lines(messages: DataFrame, rules: BoardRules) -> DataFrame:
+    posts = timed_posts(messages, "hashtags")
+    return count_hashtag_windows(posts, rules.length, rules.slide, rules.min_uses)

@@ -73,7 +73,7 @@ def start_batches(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write(rows, token)`` for each micro-batch that has rows.
+    """Call ``write(rows, token)`` for each micro-batch that has rows or is a complete result.
 
     The rows are computed once, however many outputs they feed. A batch that is run again after a
     failure has the same token, and no other batch of any stream has it.
@@ -83,7 +83,7 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Counting also advances the state when the outputs already hold the batch and skip it.
         with cached(batch):
-            if batch.count():
+            if batch.count() or mode == "complete":
                 write(batch, f"{stream_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)

@@ -138,6 +138,10 @@ def _raw_messages():
         ),
         *(raw(post_id, payload={"parentId": parent}) for post_id, parent in parents.items()),
         raw("78", payload={"parentId": 71}),
+        raw("79", 5, {"parentId": "S"}, senderUsername="u2"),
+        raw("81", payload={"parentId": "79"}, sendTime=None),
+        raw("9-1", payload={"client": {"kind": "web"}, "verified": True, "files": [], "likeCount": 2}),
+        raw("93-1", payload={"client": "web", "verified": "true", "files": {}, "parentId": 7}),
         *(raw("80", sent) for sent in (-10 * MINUTE, -599, 0, 1, 30 * DAY)),
     ]
 
@@ -210,6 +214,7 @@ def _stored_posts():
         stored("u5", -55 * 365 * DAY + 0.5, "a"),
         stored("u5", 70 * 365 * DAY, "a"),
         stored(post_id="S"),
+        stored(post_id="100", sent=None, send_time_persian="1401/01/02 00:30"),
         stored(post_id="scrap of\ttext ", sent=None, sender=None, content=None),
         stored(post_id="9-1", sent=2 * HOUR, hashtags="late"),
         stored(post_id="93-1", content="stale"),

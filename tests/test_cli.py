@@ -17,7 +17,7 @@ from postflow.sources.database import embedded_posts_database
 from postflow.sources.lossless_tsv import read_lossless
 from postflow.sources.posts_table import PostsFolder
 from postflow.sources.topics import FolderTopic
-from tests.builders import commit, frame, item
+from tests.builders import commit, frame, item, stored
 from tests.results import assert_same_rows, fetched, stated, values
 from tests.running import lose_last_progress
 
@@ -86,6 +86,11 @@ def test_the_chain_resumes_at_every_stage_and_fills_a_database(spark, tmp_path,
     [
         ("inspect --archive {0}/archive", "records", [4] * 8),
         ("sql 'SELECT count(*) AS n FROM tagged_posts' {tagged}", "n", [4]),
+        ("sql 'SELECT count(*) AS n FROM stored_posts' --posts {0}/posts", "n", [4]),
+        ("follow-sql 'SELECT count(*) AS n FROM tagged_posts' {tagged} {own}", "n", [4]),
+        ("board-history {tagged} --slide '10 minutes' --board-lines 4", "use_count", [3] * 4),
+        ("restore --archive {0}/archive --posts-folder {0}/posts {own}", "post_id", ["4"]),
+        ("widen --raw-topic {0}/raw --posts-folder {0}/posts", "like_count", [None] * 4),
         ("follow sender-totals {tagged} {own}", "hashtag_uses", [3]),
         ("consumers {tagged} --archive {1}/archive {own}", "total", [4, 4, 4, 6]),
         ("latency --raw-topic {0}/raw {tagged} {own}", "latency_micros", [0] * 4),
@@ -118,6 +123,30 @@ def test_posts_are_exported_republished_and_loaded_again(spark, site):
     assert spark.read.parquet(f"{site}/compacted/store").count() == 3
 
 
+def test_a_database_is_a_source_for_every_reader_of_stored_posts(spark, site, tmp_path):
+    table = embedded_posts_database(spark, f"{tmp_path}/database")
+    table.append(frame(spark, "stored_posts", [stored(hashtags="a"), stored(hashtags="b")]))
+    tagged = f"--tagged-topic {site}/tagged"
+    rows_by_command = {
+        "sql 'SELECT * FROM stored_posts' --output {0}": 2,
+        "export --path {0}": 2,
+        "republish --target-topic {0}": 2,
+        "index --path {0}": 2,
+        f"new-hashtags {tagged} --folder {{0}}-job --output {{0}}": 0,
+        f"refresh-counts {tagged} --folder {{0}}-job --output {{0}}": 2,
+    }
+    for command, rows in rows_by_command.items():
+        name = command.split()[0]
+        postflow(f"{command} --posts {table.url}", tmp_path / name)
+        reader = spark.read.format("csv" if name == "export" else "parquet").option("header", True)
+        assert reader.load(f"{tmp_path}/{name}").count() == rows
+
+
+def test_a_statement_that_is_no_query_is_refused(site):
+    with pytest.raises(ValueError, match="not a valid query"):
+        postflow("sql 'DROP VIEW stored_posts' --posts {0}/posts", site)
+
+
 def test_the_tagger_takes_over_from_given_offsets(spark, site, tmp_path):
     [partition] = set(values(FolderTopic(spark, f"{site}/raw").read(), "log_partition"))
     offsets = frame(spark, "consumer_offsets", [commit(2, partition=partition)])
@@ -155,13 +184,19 @@ def test_an_unknown_job_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
-def test_a_board_is_printed_by_a_process_of_its_own(site, tmp_path):
-    command = f"watch hashtags --tagged-topic {site}/tagged --folder {tmp_path}/board"
-    process = [sys.executable, "-m", "postflow", *command.split()]
+@pytest.mark.parametrize(
+    ("options", "windows"),
+    [
+        ("", [("09:30", "10:30"), ("09:00", "10:00")]),
+        ("--window '2 hours' --slide '1 hour' --min-uses 1 --board-lines 1", [("09:00", "11:00")]),
+    ],
+)
+def test_a_board_is_printed_by_a_process_of_its_own(site, tmp_path, options, windows):
+    command = f"watch hashtags --tagged-topic {site}/tagged --folder {tmp_path}/board {options}"
+    process = [sys.executable, "-m", "postflow", *shlex.split(command)]
     printed = subprocess.run(
         process, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
     )
     assert [line for line in printed.stdout.splitlines() if "|a " in line] == [
-        "|2022-03-01 09:30:00|2022-03-01 10:30:00|a      |3        |",
-        "|2022-03-01 09:00:00|2022-03-01 10:00:00|a      |3        |",
+        f"|2022-03-01 {start}:00|2022-03-01 {end}:00|a      |3        |" for start, end in windows
     ]
