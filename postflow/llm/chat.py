@@ -57,7 +57,7 @@ def format_conversations(
 
     Each turn is new in exactly one window, whose first new turn is number ``first_turn`` from 0.
     Before it stand ``context_turns`` repeated ones: the opening system turn, and as much of the
-    history as fits. ``loss_spans`` covers, in code points of ``text``, the assistant's new texts and
+    history as fits. ``loss_spans`` covers, in code points of ``text``, the assistant's new texts,
     never the repeated ones. A turn that is too long is not cut, but gets a window ``over_budget``.
 
     A null text or role is empty. Rows without a turn come last, ties go by role and text, and

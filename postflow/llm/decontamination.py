@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from postflow.llm.arrays import indices, let, unpacked
 from postflow.llm.corpus import corpus_table, in_few_files, saved, texts_of, without
-from postflow.operators.joins import broadcast_if_small, lookup, narrowed_to
+from postflow.operators.bloom import build_filter, probe_filter
+from postflow.operators.joins import fits_broadcast, lookup, narrowed_to
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
+# The Bloom filter of this many benchmark seeds takes 250 MB on each executor.
+MAX_FILTERED_SEEDS = 100_000_000
+
 
 @dataclass(frozen=True)
 class SeedFamily:
@@ -75,9 +79,9 @@ def find_contamination(
     )
     index = _seeds(items, "item", seeds).withColumnRenamed("at", "item_at")
     texts = texts_of(documents)
+    probes = _seeds(texts.select("doc_id", _tokens(F.col("text"))), "doc_id", seeds)
     hits = saved(
-        _seeds(texts.select("doc_id", _tokens(F.col("text"))), "doc_id", seeds)
-        .join(broadcast_if_small(index), "seed")
+        _matching_seeds(probes, index)
         .groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit"))
     )
@@ -119,6 +123,16 @@ def _seeds(tokenized: DataFrame, key: str, family: SeedFamily) -> DataFrame:
     return positions.select(key, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _matching_seeds(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """An index that is too large to broadcast sends a Bloom filter, so few probes are shuffled."""
+    if fits_broadcast(index):
+        return probes.join(F.broadcast(index), "seed")
+    if index.count() <= MAX_FILTERED_SEEDS:
+        summary = F.broadcast(saved(build_filter(index, "seed")))
+        probes = probe_filter(probes, "seed", summary, "may_hit").where("may_hit")
+    return probes.join(index.hint("merge"), "seed")
+
+
 def _longest_overlaps(aligned: DataFrame, seeds: SeedFamily) -> DataFrame:
     """Compare the ``wanted`` tokens around the hits with the ``tokens`` that lie ``shift`` on."""
     shift, item_tokens = F.col("shift"), F.size("wanted")

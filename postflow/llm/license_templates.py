@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``. Its ``form`` is a ``mention``, a ``notice`` or the ``terms``."""
+    """One wording of a ``license``, in the ``form`` of a mention, a notice or the terms."""
 
     license: str
     form: str

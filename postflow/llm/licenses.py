@@ -127,12 +127,14 @@ class TemplateIndex:
                 hits[owner][number].append((at - place, place))
         return hits
 
-    def _best_matches(self, words: np.ndarray, hits: dict[int, list]) -> list[tuple[Alignment, int]]:
+    def _best_matches(self, words: np.ndarray, hits: dict) -> list[tuple[Alignment, int]]:
         def merit(candidate: tuple[Alignment, int]) -> tuple:
             match, number = candidate
             return -match.score, len(self._words[number]), number, match.start
 
-        found = [(one, number) for number in hits for one in self._align(number, words, hits[number])]
+        found = [
+            (one, number) for number in hits for one in self._align(number, words, hits[number])
+        ]
         is_taken, best = np.zeros(len(words), bool), []
         for match, number in sorted(found, key=merit):
             if not is_taken[match.start : match.end].any():

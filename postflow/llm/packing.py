@@ -163,7 +163,8 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     lane = ["length", "lane"]
     in_lanes = pieces.withColumn("lane", F.pmod("order", F.lit(LANES)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    before = in_lanes.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("before"))
+    counts = in_lanes.groupBy(*lane).count()
+    before = counts.select(*lane, (so_far - F.col("count")).alias("before"))
     return (
         in_lanes.withColumn("rank", F.row_number().over(Window.partitionBy(*lane).orderBy("order")))
         .join(before.hint("merge"), lane)

@@ -150,7 +150,7 @@ def _votes(proposal: Column) -> Column:
 
 
 def _traits(match: Column) -> Column:
-    """What the classifier sees besides the votes: the value's shape and ends, and its neighbours."""
+    """What the classifier sees besides the votes: the value's shape, ends and neighbours."""
     shape = F.regexp_replace(F.regexp_replace(match.value, r"\p{L}+", "a"), "[0-9]", "0")
     words_before = F.reverse(F.regexp_extract_all(F.lower(match.before), F.lit(r"\p{L}+"), 0))
     return F.array(

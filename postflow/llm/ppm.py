@@ -34,7 +34,7 @@ def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_log_probabilities(counts: DataFrame, order: int) -> DataFrame:
-    """The log10 probability ``value`` of the symbol of each gram ``key``, given each one's ``count``.
+    """The log10 probability ``value`` of the symbol of each gram ``key``, given each ``count``.
 
     Grams with a count of 0 were not seen in training, and are priced by escaping.
     """
@@ -46,7 +46,8 @@ def gram_log_probabilities(counts: DataFrame, order: int) -> DataFrame:
 
     def price(subtrie: pa.Table) -> pa.Table:
         grams, seen = subtrie["key"].to_numpy(), subtrie["count"].to_numpy()
-        return pa.table({"key": grams, "value": _log_probabilities(grams, seen, shared.value, order)})
+        logs = _log_probabilities(grams, seen, shared.value, order)
+        return pa.table({"key": grams, "value": logs})
 
     root = F.shiftright("key", 8 * (order - 2)).bitwiseAND(0xFFFF)
     subtries = counts.withColumn("root", root).groupBy("root")

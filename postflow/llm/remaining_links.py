@@ -49,7 +49,8 @@ def remaining_links(documents: DataFrame, percent: int, tile_documents: int) ->
             .join(sets, "doc_id")
             .groupBy("meeting", "row", "column")
             .applyInArrow(
-                lambda tile: _tile_links(tile, percent), "meeting long, label long, other_label long"
+                lambda tile: _tile_links(tile, percent),
+                "meeting long, label long, other_label long",
             )
         )
 
@@ -127,7 +128,7 @@ def _seats(partners: DataFrame, tile_documents: int) -> DataFrame:
 def _further_tiles(seats: DataFrame) -> DataFrame:
     """Each seat in each tile of its lane but the first; a party meets itself above the diagonal."""
     lane, facing = F.col("lane"), F.col("facing")
-    is_row = F.struct("party", lane) <= F.struct(F.col("other").alias("party"), facing.alias("lane"))
+    is_row = F.expr("party < other OR party = other AND lane <= facing")
     return (
         seats.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1)))
         .where(lane + facing > 0)

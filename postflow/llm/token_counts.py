@@ -62,7 +62,9 @@ def count_tokens(
     require_supported(settings)
 
     text = F.col("text")
-    identity = F.struct("doc_id", F.octet_length(text).alias("size"), F.xxhash64(text).alias("hash"))
+    identity = F.struct(
+        "doc_id", F.octet_length(text).alias("size"), F.xxhash64(text).alias("hash")
+    )
     pieces = _chunks(text, [added["content"] for added in settings["added_tokens"]], chunk_chars)
     chunks = (
         texts_of(documents)

@@ -2,10 +2,10 @@
 
 The machine reads characters in NFC. Its state is the kind of word that it is in, and a *thread* for
 each place at which the token under way could have begun: the token before that place, the node that
-the bytes since then reach in the trie of all tokens, and the count up to that place. BPE cuts a word
-in the only way in which no two neighbouring tokens would have merged otherwise (Berglund and van der
-Merwe, 2023), so at any byte exactly one thread can end a token. Counts that all threads share are
-emitted, which keeps the number of states finite.
+the bytes since then reach in the trie of all tokens, and the count up to that place. BPE cuts a
+word in the only way in which no two neighbouring tokens would have merged otherwise (Berglund and
+van der Merwe, 2023), so at any byte exactly one thread can end a token. Counts that all threads
+share are emitted, which keeps the number of states finite.
 """
 
 import json
@@ -105,7 +105,8 @@ class TokenMachine:
             return (held, ()), 0
         threads, emitted = self._extend(_NEW_WORD, "'")
         state = (OTHER, threads)
-        for character, kind in [*((letter, LETTER) for letter in held[1:-1]), (held[-1], last_kind)]:
+        letters = [(letter, LETTER) for letter in held[1:-1]]
+        for character, kind in [*letters, (held[-1], last_kind)]:
             state, count = self._read(state, character, kind)
             emitted += count
         return state, emitted

@@ -41,7 +41,7 @@ class WeakModel:
 
 
 def feature_buckets(kind: Column, traits: Column) -> Column:
-    """A bucket for each of the ``traits`` of a candidate, apart by kind and by place in the array."""
+    """A bucket for each of the ``traits`` of a candidate, apart by kind and by place."""
     return F.transform(
         traits, lambda trait, at: F.pmod(F.hash(kind, at, trait), F.lit(FEATURE_BUCKETS))
     )
@@ -79,7 +79,9 @@ def fit_weak_model(
     return WeakModel(reliabilities, _logistic_regression(features, np.array(labels)))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     ``votes`` has a row for each combination, which ``counts`` candidates got. A lone vote says

@@ -39,13 +39,17 @@ EXPECTED = CONVERSATIONS | {
 
 def table(spark, rows):
     kinds = {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"}
-    columns = {name: pa.array([row[at] for row in rows], kinds[name]) for at, name in enumerate(kinds)}
+    columns = {
+        name: pa.array([row[at] for row in rows], kinds[name]) for at, name in enumerate(kinds)
+    }
     return spark.createDataFrame(pa.table(columns | {"order": columns["role"]}))
 
 
 @spark_run
 def formatted(spark):
-    rows = [(key, 3 * at, *turn) for key, own in CONVERSATIONS.items() for at, turn in enumerate(own)]
+    rows = [
+        (key, 3 * at, *turn) for key, own in CONVERSATIONS.items() for at, turn in enumerate(own)
+    ]
     windows = format_conversations(table(spark, [*ODD_ROWS, *reversed(rows)]), RULES)
     return sorted(windows.collect()), sorted(read_back(windows).collect())
 

@@ -72,6 +72,11 @@ def test_the_reported_stretches_agree_but_for_two_tokens(overlaps):
         assert sum(one == other for one, other in zip(text, item)) >= row.overlap_tokens - 2
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_rows(spark, overlaps, as_if_large):
+    found = find_contamination(documents(spark, ROWS), benchmark(spark, enumerate(ITEMS)))
+    assert sorted(found.collect()) == sorted(overlaps)
+
+
 def test_an_empty_benchmark_contaminates_nothing(overlaps_without_items):
     assert overlaps_without_items == []
 

@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, jumble, sample_texts, tokenizer, with_o
 from tests.running import spark_run
 
 CAPACITY = 512
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "'s", "é", "の", "1", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", *"aéの1", "'s", "<|endoftext|>"]
 ROWS = with_odd_rows([*sample_texts(), *(" a" * (CAPACITY + more) for more in (-2, -1, 0))])
 
 
@@ -24,7 +24,8 @@ def packed(spark):
 def test_the_batch_encoder_gives_the_ids_of_the_tokenizer():
     library = tokenizer("byte_bpe_50k.json")
     encoder = BatchEncoder(library.to_str())
-    for texts in ([jumble(seed, PARTS, seed % 30) for seed in range(2_000)], [""], sample_texts()) * 2:
+    jumbles = [jumble(seed, PARTS, seed % 30) for seed in range(2_000)]
+    for texts in (jumbles, [""], sample_texts()) * 2:
         ids, offsets = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [
             library.encode(text, add_special_tokens=False).ids for text in texts

@@ -43,7 +43,9 @@ def stage_results(spark):
     folder = result.inputFiles()[0].rsplit("/", 2)[0]
     stages = {name: spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES}
     stages["input"] = documents(spark, ROWS[:1])
-    return {name: sorted(rows.collect(), key=lambda row: row.doc_id) for name, rows in stages.items()}
+    return {
+        name: sorted(rows.collect(), key=lambda row: row.doc_id) for name, rows in stages.items()
+    }
 
 
 @spark_run

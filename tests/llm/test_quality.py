@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, jumble, prose, sample_texts, with_odd_r
 from tests.running import spark_run
 
 ROWS = with_odd_rows(
-    [*sample_texts(), *(jumble(seed, ["a ", "b, ", "#", "\n", "\r", "é"], 70) for seed in range(60))]
+    [*sample_texts(), *(jumble(seed, ["a ", "b, ", *"#\n\ré"], 70) for seed in range(60))]
 )
 JUNK = [prose(1).replace(" ", " | "), prose(2).replace(" ", "$$$ "), prose(3).upper()]
 
@@ -27,7 +27,9 @@ def plain_statistics(text):
     words, lines = words_in(text), [line for line in text.split("\n") if words_in(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     uses = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)
+    }
     return (
         len(words),
         sum(map(len, words)),

@@ -47,7 +47,7 @@ IMPERSONAL = [
     "near Santa Maria Airport",
     prose(1),
 ]
-PERSONAL_PARTS = ["a", "_", "@", "b.c", ".", "1", "25", "256.", "0.", " ", "-", "+", "(", "4242" * 2, "😀"]
+PERSONAL_PARTS = [*"a_@", "b.c", ".", "1", "25", "256.", "0.", *" -+(", "4242" * 2, "😀"]
 LONG_RUNS = ["1" * 50_000, "1-" * 20_000, "a" * 100_000 + "@", "a@" + "b." * 20_000, "1." * 4_000]
 
 
@@ -150,7 +150,9 @@ def test_sliding_entropy_equals_that_of_each_window_counted_anew(spark):
         return -sum(n / 20 * math.log2(n / 20) for n in Counter(window).values())
 
     values = [jumble(seed, string.hexdigits[: 1 + seed], 20 + 3 * seed) for seed in range(22)]
-    peaks = documents(spark, enumerate(values)).select(peak_entropy(F.col("text"), string.hexdigits))
+    peaks = documents(spark, enumerate(values)).select(
+        peak_entropy(F.col("text"), string.hexdigits)
+    )
     expected = [max(entropy(one[at : at + 20]) for at in range(len(one) - 19)) for one in values]
     assert [peak for (peak,) in peaks.collect()] == pytest.approx(expected, abs=1e-9)
 

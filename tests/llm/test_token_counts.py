@@ -12,7 +12,7 @@ from postflow.llm.transition_table import PACKED_START, TransitionTable
 from tests.llm.corpora import documents, jumble, sample_texts, tokenizer, with_odd_rows
 from tests.running import spark_run
 
-PARTS = [*"' sTrelvdm1!.aa\n", "\u0301", "\u0323", "İ", "Σ", "\u1100", "\u1161", "😀", "²", "\x1c", "ing"]
+PARTS = [*"' sTrelvdm1!.aa\n\u0301\u0323İΣ\u1100\u1161😀²\x1c", "ing"]
 SPECIALS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u0338"]
 ROWS = with_odd_rows(
     [
@@ -58,7 +58,9 @@ def test_counts_are_those_of_the_tokenizer_wherever_the_cuts_fall(
 
 def test_a_table_that_keeps_filling_up_still_counts_right(library):
     chance = random.Random(1)
-    fragments = sorted(token.removesuffix("</w>") for token in library.get_vocab() if token.isalpha())
+    fragments = sorted(
+        token.removesuffix("</w>") for token in library.get_vocab() if token.isalpha()
+    )
     characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     texts = [
         normalizers.NFC().normalize_str("".join(chance.choices(parts, k=6)) + " ")
