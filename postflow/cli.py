@@ -42,7 +42,7 @@ PARAMETERS = {
     "year": {"help": "the Persian year (default: %(default)s)"},
     "window": {"help": "the length of a window of the hashtag board (default: %(default)s)"},
     "slide": {"help": "the time from one window's start to the next (default: %(default)s)"},
-    "min_uses": {"help": "the uses that it takes to get a line (default: %(default)s)", "type": int},
+    "min_uses": {"help": "the least uses of a line (default: %(default)s)", "type": int},
     "board_lines": {"help": "the lines of the hashtag board (default: %(default)s)", "type": int},
     "usernames": {"help": "a text file with one username per line"},
     "days": {"help": "replace only these days", "nargs": "+", "type": date.fromisoformat},

@@ -80,7 +80,7 @@ def json_bytes(value: Column) -> Column:
 
 
 def shielded(text: Column) -> Column:
-    """JSON in which the literals that parsing would alter are wrapped, for ``unshielded`` to free."""
+    """JSON with the literals that parsing would alter wrapped up, for ``unshielded`` to free."""
     before_number = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INEXACT_NUMBER})[\d.-]++)*+)'
     before_half = rf"\G((?:[^\\]++|\\{_HIGH_HALF}\\{_LOW_HALF}|\\(?!{_HIGH_HALF}|{_LOW_HALF}).)*+)"
     wrapped = F.regexp_replace(text, f"{before_number}({_INEXACT_NUMBER})", f'$1["{MARKER}=$2"]')

@@ -37,7 +37,9 @@ def recommend_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     """
     used = materialize(sender_tag_counts(posts))
     senders = materialize(
-        used.groupBy("sender_username").agg(F.count("*").alias("tags"), F.sum("posts").alias("uses"))
+        used.groupBy("sender_username").agg(
+            F.count("*").alias("tags"), F.sum("posts").alias("uses")
+        )
     )
     population = max(senders.count(), 1)
     tags = _tag_popularity(used, population)

@@ -1,15 +1,15 @@
 """Discovering the themes of discussion from all texts, tagged or not.
 
 Posts are too short to be compared by the words that they share. Reflective random indexing (Cohen,
-Schvaneveldt and Widdows, 2010) therefore gives each word the direction of the posts that it occurs
-in, and each post the sum of its words. Themes are the clusters of those vectors. The vocabulary
+Schvaneveldt and Widdows, 2010) therefore gives each word the direction of the words that it occurs
+with, and each post the sum of its words. Themes are the clusters of those vectors. The vocabulary
 stays a table, so it needs no limit.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import tehran_day
@@ -73,32 +73,40 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _post_vectors(texts: DataFrame) -> DataFrame:
-    """Words begin as random signs, and weigh the more the fewer posts they are in."""
-
-    def along_axes(expression: str) -> str:
-        return f"array({', '.join(expression.format(axis) for axis in range(DIMENSIONS))}) AS sums"
+    """Each post as the sum of its words, each word as what sets its company apart from the usual.
 
+    A word weighs the more the fewer posts it is in, but the company of a rare one counts for less.
+    """
+    population = texts.count()
     uses = texts.select("post_id", F.explode("words").alias("word"))
-    rarity = F.log((texts.agg(F.count("*")).scalar() + 1) / F.col("posts"))
-    words = materialize(count_posts(uses, "word").select("word", rarity.alias("rarity")))
-    drafts = (
-        lookup(uses, words.withColumn("signs", F.xxhash64("word")), ["word"])
-        .groupBy("post_id")
-        .agg(F.expr(along_axes("sum(rarity * (2 * getbit(signs, {}) - 1))")))
+    words = count_posts(uses, "word").withColumns(
+        {"rarity": F.log((population + 1) / F.col("posts")), "signs": F.xxhash64("word")}
     )
-    directions = (
-        texts.join(with_unit_vector(drafts, F.col("sums")).hint("merge"), "post_id")
-        .select(F.explode("words").alias("word"), "vector")
+    company = materialize(_company(texts, uses, materialize(words)))
+    usual = F.lit(company.agg(_along_axes("nvl(sum(sums[{0}]) / sum(posts), 0)")).first().sums)
+    meaning = f"rarity * (sums[{{0}}] - posts * usual[{{0}}]) / (posts + sqrt({population}))"
+    meanings = company.withColumn("usual", usual).select("word", _along_axes(meaning))
+    posts = lookup(uses, materialize(meanings), ["word"]).groupBy("post_id")
+    return with_unit_vector(posts.agg(_along_axes("sum(sums[{0}])")), F.col("sums")).drop("sums")
+
+
+def _company(texts: DataFrame, uses: DataFrame, words: DataFrame) -> DataFrame:
+    """For each word, the ``sums`` over its posts of the mean random signs of the other words."""
+    own = "rarity * (2 * getbit(signs, {0}) - 1)"
+    drafts = lookup(uses, words, ["word"]).groupBy("post_id").agg(_along_axes(f"avg({own})"))
+    return (
+        texts.join(drafts.hint("merge"), "post_id")
+        .select(F.explode("words").alias("word"), "sums", (1 / F.size("words")).alias("share"))
         .groupBy("word")
-        .agg(F.expr(along_axes("sum(vector[{}]) / (count(*) + 1)")))
+        .agg(_along_axes("sum(sums[{0}])"), F.sum("share").alias("own_share"))
+        .join(words.hint("merge"), "word")
+        .withColumn("sums", _along_axes(f"sums[{{0}}] - own_share * {own}"))
     )
-    meanings = materialize(directions.join(words.hint("merge"), "word"))
-    posts = (
-        lookup(uses, meanings, ["word"])
-        .groupBy("post_id")
-        .agg(F.expr(along_axes("sum(rarity * sums[{}])")))
-    )
-    return with_unit_vector(posts, F.col("sums")).drop("sums")
+
+
+def _along_axes(expression: str) -> Column:
+    """The array ``sums`` of an ``expression`` in which ``{0}`` stands for each axis in turn."""
+    return F.expr(f"array({', '.join(map(expression.format, range(DIMENSIONS)))})").alias("sums")
 
 
 def _themes(centres: np.ndarray) -> list[int]:

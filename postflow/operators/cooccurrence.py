@@ -58,7 +58,8 @@ def tag_word_counts(texts: DataFrame, min_joint_posts: int) -> DataFrame:
     texts = texts.withColumn("tags", distinct_tags("hashtags"))
     word = F.explode(F.array_distinct(extract_words("content"))).alias("word")
     # A null tag stands for any post, so that the same pass over the texts counts the words.
-    tag_or_any = F.array_append(F.when(is_wide, F.array()).otherwise(tags), F.lit(None).cast("string"))
+    narrow_tags = F.when(is_wide, F.array()).otherwise(tags)
+    tag_or_any = F.array_append(narrow_tags, F.lit(None).cast("string"))
     words = texts.withColumn("tags", tag_or_any).select("tags", word)
     pairs = words.select(F.explode("tags").alias("hashtag"), "word")
     if not (wide := texts.where(is_wide)).isEmpty():
@@ -89,7 +90,7 @@ def tiled_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def surplus_evidence(observed: Column, expected: Column) -> Column:
-    """The log-likelihood ratio by which a Poisson count exceeds its expectation; 0 if it does not."""
+    """The log-likelihood ratio by which a Poisson count exceeds its expectation, or 0."""
     ratio = observed * F.log(observed / expected) - (observed - expected)
     return F.when(observed > expected, ratio).otherwise(0.0)
 
@@ -104,8 +105,9 @@ def _blocks(rows: DataFrame, key: str, value: str) -> DataFrame:
 def _frequent(wide: DataFrame, texts: DataFrame, member: Column, min_posts: int) -> DataFrame:
     """The ``post_id`` and each ``member`` of ``wide`` posts that enough of all ``texts`` have."""
     members = texts.select(member)
-    frequent = materialize(count_posts(members, *members.columns).where(F.col("posts") >= min_posts))
-    return materialize(lookup(wide.select("post_id", member), frequent, members.columns, "left_semi"))
+    frequent = count_posts(members, *members.columns).where(F.col("posts") >= min_posts)
+    own = wide.select("post_id", member)
+    return materialize(lookup(own, materialize(frequent), members.columns, "left_semi"))
 
 
 def _tiles(wide_sets: DataFrame, frequent_tags: DataFrame) -> DataFrame:

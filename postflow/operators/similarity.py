@@ -42,10 +42,11 @@ def nearest_sets(
     links = _similar_contents(twins.where(F.col("twin") == 1), members, min_similarity)
 
     order = [F.desc("similarity"), "neighbour"]
-    named = lookup(links, twins.select("contents", "owner").toDF("similar", "neighbour"), ["similar"])
+    owners = twins.select("contents", "owner").toDF("similar", "neighbour")
+    named = lookup(links, owners, ["similar"])
     best = materialize(top_per_key(named, ["contents"], order, needed, "rank"))
-    others = lookup(sets.select("owner", "contents"), best, ["contents"]).where("owner != neighbour")
-    nearest = top_per_key(others, ["owner"], order, neighbours, "rank")
+    listed = lookup(sets.select("owner", "contents"), best, ["contents"])
+    nearest = top_per_key(listed.where("owner != neighbour"), ["owner"], order, neighbours, "rank")
     return nearest.select("owner", "neighbour", "similarity")
 
 

@@ -1,7 +1,7 @@
 """Erasing senders from every stage of the feed, so that no replay or reload brings them back.
 
 A *unit* is an item of a page, a message, an archive record or a stored post. It is known by its
-``stage``, the row that is its ``holder``, and its ``place`` in that row. What to erase is decided on
+``stage``, the row that is its ``holder``, and its ``place`` in that row. Erasure is decided on
 a narrow table of all units; the stages themselves are only filtered or rewritten by the outcome.
 """
 
@@ -54,7 +54,9 @@ def erase_senders(tables: Mapping[str, DataFrame], usernames: DataFrame, path: s
     spark = usernames.sparkSession
     units = materialize(_all_units(tables)).where("is_unit")
     erased = materialize(_erased_units(units, materialize(usernames.toDF("value").distinct())))
-    places = materialize(erased.groupBy("stage", "holder").agg(F.collect_list("place").alias("places")))
+    places = materialize(
+        erased.groupBy("stage", "holder").agg(F.collect_list("place").alias("places"))
+    )
 
     marked = {stage: _with_places(stage, tables[stage], places) for stage in HOLDER_KEYS}
     cleaned = {stage: _cleaned(stage, rows) for stage, rows in marked.items()}
@@ -62,7 +64,8 @@ def erase_senders(tables: Mapping[str, DataFrame], usernames: DataFrame, path: s
     for name, rows in cleaned.items():
         rows.select(*tables[name].columns).write.parquet(table_path(path, name))
 
-    remaining = materialize(_all_units({name: read_table(spark, path, name) for name in HOLDER_KEYS}))
+    written = {name: read_table(spark, path, name) for name in HOLDER_KEYS}
+    remaining = materialize(_all_units(written))
     unreadable = remaining.where(~F.col("is_readable")).select(*_UNIT)
     unreadable.write.parquet(table_path(path, UNREADABLE_TABLE))
     tallies = [

@@ -37,7 +37,8 @@ def restore_posts(table: PostsFolder, records: DataFrame, folder: str) -> DataFr
     complete = having(with_typed_send_time(accepted(records)), "content", "send_time")
     whole_row = F.struct(*TAGGED_FIELDS)
     copies = complete.select("post_id", whole_row.alias("archived"), "archive_order")
-    firsts = first_per_key(narrowed_to(copies, broken.select("post_id")), ["post_id"], ["archive_order"])
+    wanted = narrowed_to(copies, broken.select("post_id"))
+    firsts = first_per_key(wanted, ["post_id"], ["archive_order"])
     action = (
         F.when(~matches_whole("post_id", "[0-9]+"), "removed")
         .when(F.col("archived").isNotNull(), "restored")
@@ -91,7 +92,8 @@ class CapturedArchive:
         Whole records that no sound file holds are committed in new files before anything is taken
         out. After a stop at any point, the next run finds each of them in one place or the other.
         """
-        files, manifest, run = self.files.read(), self.manifest.read(), f"rescued-{uuid.uuid4().hex}"
+        files, manifest = self.files.read(), self.manifest.read()
+        run = f"rescued-{uuid.uuid4().hex}"
         faults = compare_with_manifest(files, manifest).where(F.col("file_status") != "ok")
         faults = broadcast_if_small(materialize(faults.select("file_name")))
         if count := faults.count():
@@ -132,11 +134,12 @@ def salvage_archive_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _only_in(unsound: DataFrame, sound: DataFrame) -> DataFrame:
-    """The ``text`` of each different whole record of ``unsound`` files that no ``sound`` one has."""
+    """The ``text`` of each whole record of ``unsound`` files that no ``sound`` one has."""
 
     def whole_records(files: DataFrame) -> DataFrame:
         records = accepted(records_in(files, "text", "is_closed")).where("is_closed")
         return records.select(digest(F.to_json(F.struct(*TAGGED_FIELDS))).alias("fields"), "text")
 
-    endangered = materialize(whole_records(unsound).groupBy("fields").agg(F.min("text").alias("text")))
+    distinct = whole_records(unsound).groupBy("fields").agg(F.min("text").alias("text"))
+    endangered = materialize(distinct)
     return missing_from(endangered, whole_records(sound).select("fields").distinct(), ["fields"])

@@ -39,7 +39,10 @@ def reply_network(messages: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         count_posts(linked, *PAIR, delay.alias("delay"))
         .groupBy(*PAIR)
-        .agg(F.sum("posts").alias("answers"), F.percentile("delay", 0.5, F.col("posts")).alias("median"))
+        .agg(
+            F.sum("posts").alias("answers"),
+            F.percentile("delay", 0.5, F.col("posts")).alias("median"),
+        )
         .select(
             *PAIR,
             "answers",

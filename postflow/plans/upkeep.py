@@ -127,7 +127,8 @@ def widen_posts(table: PostsFolder, messages: DataFrame) -> PostsFolder:
     wide = PostsFolder(table.spark, table.folder.path, WIDE_POST)
     earlier = F.struct(*wide.schema.names[len(TAGGED_FIELDS) :])
     joined = wide.read().join(latest.hint("shuffle_hash"), "post_id", "left")
-    wide.replace(joined.withColumn("new", F.coalesce("new", earlier)).select(*TAGGED_FIELDS, "new.*"))
+    filled = joined.withColumn("new", F.coalesce("new", earlier))
+    wide.replace(filled.select(*TAGGED_FIELDS, "new.*"))
     return wide
 
 

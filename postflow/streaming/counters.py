@@ -24,7 +24,7 @@ from postflow.operators.counts import (
 from postflow.session import work_folder
 from postflow.sources.commits import FolderTable, KeyedTable
 from postflow.sources.snapshots import stream_table
-from postflow.streaming.runner import RunningJob, start_batches, start_upserting, start_writer
+from postflow.streaming.runner import RunningJob, start_committing, start_upserting, start_writer
 
 ACTIVITY_VIEW = "user_activity"
 ALL_LINES = 2**30
@@ -53,12 +53,11 @@ def start_user_activity(
     def read() -> DataFrame:
         return table.read().orderBy(*activity_board_order())
 
-    def write(changed: DataFrame, token: str) -> None:
-        table.upsert(changed, token)
+    def offer() -> None:
         read().createOrReplaceTempView(ACTIVITY_VIEW)
 
-    read().createOrReplaceTempView(ACTIVITY_VIEW)
-    return RunningJob(start_batches(activity, write, folder, every, "update"), read)
+    offer()
+    return RunningJob(start_committing(activity, table, "update", folder, every, offer).query, read)
 
 
 def start_post_type_counts(
@@ -71,7 +70,7 @@ def start_post_type_counts(
     counts = count_post_types(messages, year)
     offer_posts(messages)
     table = FolderTable(messages.sparkSession, f"{folder}/result", counts.schema)
-    query = start_batches(counts, table.replace, folder, every, "complete")
+    query = start_committing(counts, table, "complete", folder, every).query
     return RunningJob(query, lambda: table.read().orderBy(*type_board_order()))
 
 

@@ -73,23 +73,50 @@ def start_batches(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write(rows, token)`` for each micro-batch that has rows or is a complete result.
+    """Call ``write(rows, token)`` for each micro-batch that has rows.
 
     The rows are computed once, however many outputs they feed. A batch that is run again after a
     failure has the same token, and no other batch of any stream has it.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Counting also advances the state when the outputs already hold the batch and skip it.
         with cached(batch):
-            if batch.count() or mode == "complete":
-                write(batch, f"{stream_id}-{batch_id}")
+            if batch.count():
+                write(batch, _token(batch, batch_id))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     return start_writer(stream.sparkSession, writer, folder, every)
 
 
+def start_committing(
+    stream: DataFrame,
+    table: FolderTable,
+    mode: str,
+    folder: str,
+    every: str | None = None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> RunningJob:
+    """Write each micro-batch straight into one ``table``, without caching or counting it.
+
+    By the output ``mode``, the batch is appended, merged into a keyed table, or replaces the table.
+    """
+    write = getattr(table, {"append": "append", "update": "upsert", "complete": "replace"}[mode])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        token = _token(batch, batch_id)
+        if token in table.tokens():
+            # The state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, token)
+        after_batch()
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    with default_settings(stream.sparkSession, NO_EMPTY_BATCHES):
+        return RunningJob(start_writer(stream.sparkSession, writer, folder, every), table.read)
+
+
 def start_appending(
     stream: DataFrame, folder: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> RunningJob:
@@ -123,5 +150,9 @@ def start_upserting(
 ) -> RunningJob:
     """Keep an aggregate current in the job's result table by writing only the rows that change."""
     table = KeyedTable(stream.sparkSession, f"{folder}/result", stream.schema, keys)
-    with default_settings(stream.sparkSession, NO_EMPTY_BATCHES):
-        return RunningJob(start_batches(stream, table.upsert, folder, every, "update"), table.read)
+    return start_committing(stream, table, "update", folder, every)
+
+
+def _token(batch: DataFrame, batch_id: int) -> str:
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{batch_id}"

@@ -10,7 +10,7 @@ from postflow.plans.user_sql import run_query
 from postflow.session import work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import stream_table
-from postflow.streaming.runner import RunningJob, start_batches
+from postflow.streaming.runner import RunningJob, start_committing
 
 MONTHLY_TAG_COUNTS = f"""
     SELECT
@@ -42,9 +42,9 @@ def start_statement(
     own = f"{folder}/{hashlib.sha256(statement.encode()).hexdigest()[:32]}"
     table = FolderTable(spark, f"{own}/result", rows.schema)
     reasons = []
-    for mode, write in (("append", table.append), ("complete", table.replace)):
+    for mode in ("append", "complete"):
         try:
-            return RunningJob(start_batches(rows, write, own, every, mode), table.read)
+            return start_committing(rows, table, mode, own, every)
         except AnalysisException as error:
             reasons.append(str(error).partition("\n")[0])
     raise ValueError(f"the statement cannot run on a stream: {' '.join(dict.fromkeys(reasons))}")

@@ -140,7 +140,7 @@ def _raw_messages():
         raw("78", payload={"parentId": 71}),
         raw("79", 5, {"parentId": "S"}, senderUsername="u2"),
         raw("81", payload={"parentId": "79"}, sendTime=None),
-        raw("9-1", payload={"client": {"kind": "web"}, "verified": True, "files": [], "likeCount": 2}),
+        raw("9-1", payload={"client": {"kind": "web"}, "verified": True, "files": []}),
         raw("93-1", payload={"client": "web", "verified": "true", "files": {}, "parentId": 7}),
         *(raw("80", sent) for sent in (-10 * MINUTE, -599, 0, 1, 30 * DAY)),
     ]

@@ -58,7 +58,8 @@ def test_small_commits_are_merged_without_rewriting_a_large_base(spark, folder,
     for step in range(1, 5):
         table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
     assert [commit.effect for commit in table.live_commits()] == ["adds", "merges", "changes"]
-    assert values(table.read().where("id < 7"), "id", "step") == list(enumerate([0, 1, 2, 3, 4, 4, 0]))
+    first_rows = values(table.read().where("id < 7"), "id", "step")
+    assert first_rows == list(enumerate([0, 1, 2, 3, 4, 4, 0]))
 
 
 def test_replacing_a_day_leaves_the_folders_of_other_days(spark, folder):

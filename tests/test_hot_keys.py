@@ -112,12 +112,14 @@ def test_posts_with_very_many_tags_count_in_full(spark):
 
 
 def test_posts_with_very_many_tags_meet_all_their_words(spark):
-    sets = [(_pick.sample(range(90), size), _pick.sample(range(40), 25)) for size in (80, 70, 65, 9)]
+    sets = [(_pick.sample(range(90), n), _pick.sample(range(40), 25)) for n in (80, 70, 65, 9)]
     posts = [
         stored(hashtags=",".join(map(str, tags)), content=" ".join(map(str, words)))
         for tags, words in sets
     ]
-    counts = Counter((str(tag), str(word)) for tags, words in sets for tag in tags for word in words)
+    counts = Counter(
+        (str(tag), str(word)) for tags, words in sets for tag in tags for word in words
+    )
     joint = tag_word_counts(frame(spark, "stored_posts", posts), 2)
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 2)
     assert values(joint, "hashtag", "word", "joint_posts") == expected
@@ -136,7 +138,9 @@ def test_a_crowd_that_matches_on_one_text_makes_no_pairs(spark, monkeypatch):
         for text, sent in (("together", 0), ("days apart", number * DAY))
     ]
     match_all, paired = campaigns._match_all, []
-    monkeypatch.setattr(campaigns, "_match_all", lambda rows: paired.append(rows) or match_all(rows))
+    monkeypatch.setattr(
+        campaigns, "_match_all", lambda rows: paired.append(rows) or match_all(rows)
+    )
     assert campaigns.find_co_posters(frame(spark, "stored_posts", posts)).isEmpty()
     assert paired[0].isEmpty()
 

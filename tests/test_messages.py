@@ -84,7 +84,9 @@ def test_a_payload_keeps_huge_numbers_and_halves_of_surrogate_pairs(spark):
     literals += map(json.dumps, [chr(0xD83D), f"\N{ROCKET}{chr(0xDE00)}", "\\ud83d"])
     pages = [page(json.dumps({"items": [item(x="?")]}).replace('"?"', text)) for text in literals]
     published = accepted_messages(screen_items(frame(spark, "feed_pages", pages)))
-    payloads = values(published.withColumn("payload", published_payload()), "log_partition", "payload")
+    payloads = values(
+        published.withColumn("payload", published_payload()), "log_partition", "payload"
+    )
     assert [json.loads(payload, parse_float=str)["x"] for _, payload in payloads] == [
         json.loads(text, parse_float=str) for text in literals
     ]

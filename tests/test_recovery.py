@@ -83,7 +83,8 @@ UNTOUCHED_PAGE = json.dumps({"items": [item("2")]}, indent=2)
 @spark_run
 def erased_snapshot(spark):
     file = archive_file("a.csv", *map(archive_record, "212"), '1\t"cut')
-    mixed = json.dumps({"items": [item("1"), 7, item("2", n="?")], "next": 5}).replace('"?"', "1e400")
+    mixed = json.dumps({"items": [item("1"), 7, item("2", n="?")], "next": 5})
+    mixed = mixed.replace('"?"', "1e400")
     rows = {
         "feed_pages": [page(mixed, status=500), page(UNTOUCHED_PAGE), page("<html>")],
         "raw_messages": [raw("1", payload={"senderUsername": "gone"}), raw("2")],
@@ -92,7 +93,8 @@ def erased_snapshot(spark):
         "archive_manifest": [entry(file)],
         "stored_posts": [stored("gone"), stored("too"), stored("Gone"), stored(post_id="1")],
     }
-    tables, path = {name: frame(spark, name, rows[name]) for name in rows}, work_folder(spark, "test")
+    tables = {name: frame(spark, name, rows[name]) for name in rows}
+    path = work_folder(spark, "test")
     counts = erase_senders(tables, rows_frame(spark, [("gone",), ("too",)], "name"), path)
     written = {name: table_rows(path, name) for name in (*STAGE_TABLES, UNREADABLE_TABLE)}
     return values(counts, *counts.columns), written

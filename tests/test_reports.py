@@ -75,7 +75,12 @@ def test_repeats_inflate_the_board_but_posts_without_an_id_do_not(inflation):
 
 @spark_run
 def trends(spark):
-    days = {"early": [0, 0, 0], "new": [7] * 3, "rising": [1] * 7 + [8] * 3, "flat": [1] * 8 + [8] * 3}
+    days = {
+        "early": [0, 0, 0],
+        "new": [7] * 3,
+        "rising": [1] * 7 + [8] * 3,
+        "flat": [1] * 8 + [8] * 3,
+    }
     posts = [stored(sent=day * DAY, hashtags=tag) for tag in days for day in days[tag]]
     return report(spark, "trending_hashtags", stored_posts=posts)
 
@@ -87,7 +92,9 @@ def test_a_trend_takes_three_times_the_mean_of_a_full_week(trends):
 @spark_run
 def lifecycles(spark):
     posts = [stored(f"u{day}", day * DAY, "a,a") for day in (5, 0, 2, 3, 3, 4, 5)]
-    return report(spark, "hashtag_lifecycle", stored_posts=[*posts, stored(sent=None, hashtags="a")])
+    return report(
+        spark, "hashtag_lifecycle", stored_posts=[*posts, stored(sent=None, hashtags="a")]
+    )
 
 
 def test_a_lifecycle_has_its_earliest_peak_and_longest_run(lifecycles):
@@ -112,7 +119,9 @@ def test_a_profile_has_the_median_gap_and_the_first_of_tied_tags(profiles):
 def lateness(spark):
     arrivals = [("1", HOUR), ("2", HOUR - 600), ("3", HOUR - 601), ("3", 0)]
     messages = [tagged(*arrival, logged=2 * HOUR) for arrival in arrivals]
-    return report(spark, "late_message_audit", tagged_messages=[*messages, tagged("4", 5, logged=DAY)])
+    return report(
+        spark, "late_message_audit", tagged_messages=[*messages, tagged("4", 5, logged=DAY)]
+    )
 
 
 def test_a_message_is_late_after_more_than_ten_minutes(lateness):
@@ -154,7 +163,8 @@ def board_history(spark):
 def test_a_late_message_changes_only_later_boards(board_history):
     newest = datetime(2022, 3, 1, 9, 30), datetime(2022, 3, 1, 10, 30)
     assert board_history[::2] == [
-        (at(minutes * MINUTE), 1, *newest, "a", uses) for minutes, uses in ((10, 3), (20, 3), (70, 4))
+        (at(minutes * MINUTE), 1, *newest, "a", uses)
+        for minutes, uses in ((10, 3), (20, 3), (70, 4))
     ]
 
 

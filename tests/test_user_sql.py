@@ -19,7 +19,9 @@ SINGLES = "SELECT post_id FROM tagged_posts GROUP BY post_id HAVING count(*) = 1
 def statements_in_one_folder(spark):
     folder = work_folder(spark, "test")
     return [
-        values(feed(spark, folder, partial(start_statement, statement=text), batch).read(), "post_id")
+        values(
+            feed(spark, folder, partial(start_statement, statement=text), batch).read(), "post_id"
+        )
         for text, batch in (
             (SINGLES, [tagged("1")]),
             (SELECTION, [tagged("1")]),
