@@ -71,7 +71,6 @@ def start_batches(
     write: Callable[[DataFrame, str], None],
     folder: str,
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write(rows, token)`` for each micro-batch that has rows.
 
@@ -85,7 +84,7 @@ def start_batches(
             if batch.count():
                 write(batch, _token(batch, batch_id))
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer = stream.writeStream.foreachBatch(write_batch)
     return start_writer(stream.sparkSession, writer, folder, every)
 
 
