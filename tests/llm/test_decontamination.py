@@ -81,6 +81,17 @@ def test_an_empty_benchmark_contaminates_nothing(overlaps_without_items):
     assert overlaps_without_items == []
 
 
+@spark_run
+def overlaps_of_odd_ids(spark):
+    rows = [(None, ITEMS[0]), (1, f"{prose(1, 30_000)} {ITEMS[0]} {ITEMS[0]}"), (1, "other text")]
+    nameless = benchmark(spark, [(None, ITEMS[0])])
+    return find_contamination(documents(spark, rows), nameless).collect()
+
+
+def test_the_first_of_two_leaks_at_the_end_of_a_long_text_is_reported(overlaps_of_odd_ids):
+    assert overlaps_of_odd_ids == [(1, None, 40, 30_000, 0, 40)]
+
+
 def test_masks_that_would_miss_overlaps_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SeedFamily(masks=("111111",))

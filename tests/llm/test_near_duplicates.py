@@ -68,3 +68,12 @@ def test_sketches_agree_in_the_share_of_the_similarity(size):
 def test_a_single_element_fills_every_bin():
     one, other = similarity_sketches([np.array([n], np.uint64) for n in (1, 2)], 120)
     assert not (one == other).any()
+
+
+@spark_run
+def groups_of_nothing(spark):
+    return find_near_duplicates(documents(spark, [])).collect()
+
+
+def test_an_empty_corpus_has_no_groups(groups_of_nothing):
+    assert groups_of_nothing == []

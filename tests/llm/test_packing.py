@@ -75,3 +75,12 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="between 1 and 8"):
         list(plan_bins({9: 1}, 8))
+
+
+@spark_run
+def pieces_of_nothing(spark):
+    return pack_pieces(tokenize_into_pieces(documents(spark, []))).collect()
+
+
+def test_an_empty_corpus_has_no_pieces(pieces_of_nothing):
+    assert pieces_of_nothing == []

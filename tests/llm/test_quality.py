@@ -98,3 +98,12 @@ def test_the_estimate_ignores_a_cluster_of_outliers(contaminated_estimate):
     covariance = np.linalg.inv(np.reshape(contaminated_estimate.precision, (2, 2)))
     assert contaminated_estimate.center == pytest.approx([1, 2], abs=0.1)
     assert covariance[0, 1] / np.sqrt(covariance.diagonal().prod()) == pytest.approx(0.8, abs=0.05)
+
+
+@spark_run
+def verdicts_on_nothing(spark):
+    return judge_quality(documents(spark, [])).collect()
+
+
+def test_an_empty_corpus_has_no_verdicts(verdicts_on_nothing):
+    assert verdicts_on_nothing == []
