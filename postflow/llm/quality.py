@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.arrays import let, total, unpacked
-from postflow.llm.corpus import corpus_table, texts_of, without
+from postflow.llm.corpus import corpus_table, saved, texts_of, without
 from postflow.llm.robust_covariance import fit_mcd, squared_distance
 from postflow.operators.joins import lookup
 from postflow.session import materialize
@@ -155,7 +155,7 @@ def _peer_groups() -> Column:
 def _narrowest_estimates(origins: DataFrame, estimates: DataFrame, min_peers: int) -> DataFrame:
     choices = origins.select("groups", F.posexplode("groups").alias("level", "group"))
     is_widest = F.col("level") == F.size("groups") - 1
-    return materialize(
+    return saved(
         lookup(choices, estimates, ["group"])
         .where(is_widest | (F.col("size") >= min_peers))
         .groupBy(F.get("groups", 0).alias("origin"))

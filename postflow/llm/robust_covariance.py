@@ -6,15 +6,15 @@ pass over all points: they are summed up by shells of similar distance before th
 size of a group does not matter, and the innermost shells make the next estimate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.arrays import unpacked
+from postflow.llm.corpus import saved
 from postflow.operators.joins import repeated_lookup
-from postflow.session import materialize
 
 SUPPORT = 0.6
 MAX_STEPS = 30
@@ -32,14 +32,15 @@ def fit_mcd(points: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
     # Rounding bounds the number of different values that an exact median has to count.
     medians = [F.median(F.rint(F.col("point")[axis] * 100)) / 100 for axis in axes]
     diagonal = [float(row == column) / min_spreads[row] ** 2 for row in axes for column in axes]
-    estimates = materialize(
+    estimates = saved(
         points.groupBy("group")
         .agg(F.count("*").alias("size"), F.array(*medians).alias("center"))
         .withColumns({"precision": F.lit(diagonal), "log_determinant": F.lit(float("inf"))})
     )
     with_estimate = repeated_lookup(points, estimates, ["group"])
+    concentrate = _concentration_step(min_spreads)
     for _ in range(MAX_STEPS):
-        estimates = materialize(_concentrated(with_estimate(estimates), min_spreads))
+        estimates = saved(concentrate(with_estimate(estimates)))
         if estimates.where(F.col("before") - F.col("log_determinant") > MIN_GAIN).count() == 0:
             break
     return estimates.select("group", "size", "center", "precision")
@@ -55,42 +56,36 @@ def squared_distance(dimensions: int) -> Column:
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))
 
 
-def _concentrated(points: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
-    """The estimate from the nearest ``SUPPORT`` of each group, with the determinant ``before``."""
+def _concentration_step(min_spreads: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
+    """Estimates from the nearest ``SUPPORT`` of each group, with the determinant ``before``."""
     axes = range(len(min_spreads))
     moments = {f"m{axis}": f"point[{axis}]" for axis in axes} | {
         f"m{row}_{column}": f"point[{row}] * point[{column}]"
         for row, column in combinations_with_replacement(axes, 2)
     }
+    sums = [F.expr(f"sum({product}) AS {name}") for name, product in moments.items()]
+    means = [F.expr(f"sum(weight * {name}) AS {name}") for name in moments]
     shell = F.floor(F.log(squared_distance(len(axes)) + 1e-3) * SHELLS_PER_LOG_UNIT)
-    shells = points.groupBy("group", shell.alias("shell")).agg(
-        F.count("*").alias("points"),
-        F.max("log_determinant").alias("before"),
-        *(F.expr(f"sum({product}) AS {name}") for name, product in moments.items()),
-    )
 
     group = Window.partitionBy("group")
     support = F.ceil(SUPPORT * F.sum("points").over(group))
     nearer = F.sum("points").over(group.orderBy("shell")) - F.col("points")
-    taken = F.greatest(F.least(support - nearer, "points"), F.lit(0))
-    means = (
-        shells.withColumn("weight", taken / F.col("points") / support)
-        .groupBy("group")
-        .agg(
-            F.sum("points").alias("size"),
-            F.max("before").alias("before"),
-            *(F.expr(f"sum(weight * {name}) AS {name}") for name in moments),
-        )
-    )
+    weight = F.greatest(F.least(support - nearer, "points"), F.lit(0)) / F.col("points") / support
 
     def covariance(row: int, column: int) -> Column:
         floor = min_spreads[row] ** 2 if row == column else 0
         return F.expr(f"m{min(row, column)}_{max(row, column)} - m{row} * m{column} + {floor}D")
 
     matrix = F.array(*(covariance(row, column) for row in axes for column in axes))
-    center = F.array(*(f"m{axis}" for axis in axes))
-    return means.select(
-        "group", "size", "before", center.alias("center"), unpacked(_inverted(matrix, len(axes)))
+    center = F.array(*(f"m{axis}" for axis in axes)).alias("center")
+    inverse = unpacked(_inverted(matrix, len(axes)))
+    return lambda points: (
+        points.groupBy("group", shell.alias("shell"))
+        .agg(F.count("*").alias("points"), F.max("log_determinant").alias("before"), *sums)
+        .withColumn("weight", weight)
+        .groupBy("group")
+        .agg(F.sum("points").alias("size"), F.max("before").alias("before"), *means)
+        .select("group", "size", "before", center, inverse)
     )
 
 
