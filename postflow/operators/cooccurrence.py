@@ -96,10 +96,11 @@ def surplus_evidence(observed: Column, expected: Column) -> Column:
 
 
 def _blocks(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Sorted, so that a task that is run again deals out the same tiles."""
     large = materialize(rows.groupBy(key).count().where(F.col("count") > TILE_SIDE))
     block = F.pmod(F.xxhash64(value), F.ceil(F.col("count") / TILE_SIDE))
     grouped = lookup(rows, large, [key], "left").groupBy(key, block.alias("block"))
-    return grouped.agg(F.collect_list(value).alias(value)).drop("block")
+    return grouped.agg(F.sort_array(F.collect_list(value)).alias(value)).drop("block")
 
 
 def _frequent(wide: DataFrame, texts: DataFrame, member: Column, min_posts: int) -> DataFrame:
