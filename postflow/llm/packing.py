@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from postflow.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, text_slices
 from postflow.llm.byte_bpe import DEFAULT_TOKENIZER, encoder_for, share_tokenizer
 from postflow.llm.corpus import corpus_table, in_few_files, texts_of
-from postflow.session import materialize
+from postflow.session import materialize, shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
-# The pieces of one length are ranked in this many lanes, however many of them there are.
-LANES = 4096
-
 _SLOT_COLUMNS = ("slot_length", "first_rank", "copies", "first_sequence", "offset")
 
 
@@ -58,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Give each of the ``pieces`` a ``sequence_id`` from 0 and its gapless ``offset`` there.
 
     Other columns are carried along, and earlier ones of those two names replaced. Pieces of equal
-    length are placed in an order that depends only on their content. No pieces make no sequences.
+    length are placed by a hash of their content. No pieces make no sequences.
     """
     spark = pieces.sparkSession
     row = F.struct(*(f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns))
@@ -161,7 +158,8 @@ def _slots(bins: Iterator[tuple[list[int], int]]) -> Iterator[tuple[int, ...]]:
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0: within their lane, plus the lanes before it."""
     lane = ["length", "lane"]
-    in_lanes = pieces.withColumn("lane", F.pmod("order", F.lit(LANES)))
+    lanes = F.lit(shuffle_partitions(pieces.sparkSession))
+    in_lanes = pieces.withColumn("lane", F.pmod("order", lanes))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     counts = in_lanes.groupBy(*lane).count()
     before = counts.select(*lane, (so_far - F.col("count")).alias("before"))
