@@ -14,7 +14,7 @@ from postflow.llm.arrays import let, unpacked
 from postflow.llm.corpus import corpus_table, texts_of
 from postflow.llm.pii_kinds import KINDS, Kind
 from postflow.llm.spans import in_text_order, matches, only_with, span, span_report
-from postflow.llm.weak_supervision import EXAMPLES_PER_KIND, feature_buckets, fit_weak_model
+from postflow.llm.weak_supervision import EXAMPLES_PER_BALLOT, feature_buckets, fit_weak_model
 from postflow.session import materialize
 
 MIN_PROBABILITY = 0.7
@@ -47,14 +47,14 @@ REFERENCE = (
 def find_personal_data(
     documents: DataFrame,
     min_probability: float = MIN_PROBABILITY,
-    examples_per_kind: int = EXAMPLES_PER_KIND,
+    examples_per_ballot: int = EXAMPLES_PER_BALLOT,
 ) -> DataFrame:
     """The ``doc_id`` and the ``spans`` of the personal data in each row of ``documents``.
 
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers are base
-    spans and always count. Any other candidate counts if the classifier, which learns from up to
-    ``examples_per_kind`` of each kind, gives it ``min_probability``; one that failed the check of
-    a base kind is then called ``mistyped``.
+    spans and always count. Any other candidate counts if the classifier gives it
+    ``min_probability``; one that failed the check of a base kind is then called ``mistyped``. The
+    classifier learns from about ``examples_per_ballot`` candidates per kind and pattern of votes.
 
     Every row gives one row, repeated rows and those without an id too. A null or empty text has no
     spans, a text of any length is searched whole, and other columns are ignored.
@@ -63,7 +63,7 @@ def find_personal_data(
         texts_of(documents).select("doc_id", candidate_spans(F.col("text")).alias("candidates"))
     )
     model = fit_weak_model(
-        found.select(F.inline("candidates")), list(LABELERS.values()), examples_per_kind
+        found.select(F.inline("candidates")), list(LABELERS.values()), examples_per_ballot
     )
     base_kinds = [kind.name for kind in KINDS if kind.is_base]
 

@@ -7,15 +7,15 @@ and an array ``features`` of a fixed number of bucket numbers.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_BUCKETS = 2**15
-
-# Up to this limit, Spark picks the first rows of a window in each task before it shuffles.
-EXAMPLES_PER_KIND = 1_000
+EXAMPLES_PER_BALLOT = 200
 
 # How many agreeing or dissenting votes it takes to outweigh a labeler's assumed reliability.
 PRIOR_VOTES = 50
@@ -48,32 +48,33 @@ def feature_buckets(kind: Column, traits: Column) -> Column:
 
 
 def fit_weak_model(
-    candidates: DataFrame, assumed: Sequence[float], examples_per_kind: int = EXAMPLES_PER_KIND
+    candidates: DataFrame, assumed: Sequence[float], examples_per_ballot: int = EXAMPLES_PER_BALLOT
 ) -> WeakModel:
     """Estimate the labelers' reliabilities, and train a classifier on the labels they imply.
 
-    The estimate covers all candidates, by way of the count of each combination of votes; a kind
-    has at most 3 to the power of the number of labelers. The classifier is a logistic regression on
-    up to ``examples_per_kind`` different candidates of each kind, which are chosen by hash.
+    A *ballot* is a kind with a combination of votes, so their number is fixed. The estimate covers
+    all candidates, by way of the count of each ballot. The classifier is a logistic regression on a
+    sample of about ``examples_per_ballot`` from each, so that rare ones are learned too.
     """
-    tallies: dict[str, list] = {}
-    for kind, votes, count in sorted(candidates.groupBy("kind", "votes").count().collect()):
-        tallies.setdefault(kind, []).append((votes, count))
-    reliabilities = {
-        kind: estimate_reliabilities(*map(np.array, zip(*tally)), np.array(assumed))
-        for kind, tally in tallies.items()
-    }
-    if not tallies:
-        return WeakModel(reliabilities, np.zeros(FEATURE_BUCKETS))
-
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("features"))
-    examples = sorted(
-        candidates.select("kind", "votes", "features")
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= examples_per_kind)
+    ballot, lot = F.xxhash64("kind", "votes"), F.xxhash64("features")
+    tallies = sorted(
+        candidates.groupBy("kind", "votes")
+        .agg(F.min_by("features", lot).alias("features"), F.count("*").alias("size"))
+        .withColumn("ballot", ballot)
         .collect()
     )
+    if not tallies:
+        return WeakModel({}, np.zeros(FEATURE_BUCKETS))
+    reliabilities = {}
+    for kind, own in groupby(tallies, attrgetter("kind")):
+        votes, counts = map(np.array, zip(*map(attrgetter("votes", "size"), own)))
+        reliabilities[kind] = estimate_reliabilities(votes, counts, np.array(assumed))
+
+    sizes = json.dumps({tally.ballot: tally.size for tally in tallies})
+    size = F.from_json(F.lit(sizes), "map<string, long>")[ballot.cast("string")]
+    sample = candidates.where(F.pmod(lot, size) < examples_per_ballot)
+    # Copies draw one lot together, so each ballot also brings an example of its own.
+    examples = tallies + sorted(sample.select("kind", "votes", "features").distinct().collect())
     labels = [posterior(np.array(one.votes), reliabilities[one.kind]) for one in examples]
     features = np.array([one.features for one in examples])
     return WeakModel(reliabilities, _logistic_regression(features, np.array(labels)))
