@@ -41,11 +41,9 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     Rows that share an id share its fate. A row without one cannot be cleared, and goes.
     """
-    ids = broadcast_if_small(saved(unwanted.select("doc_id").distinct()))
+    ids = broadcast_if_small(saved(unwanted.select(F.col("doc_id").alias("id")).distinct()))
     named = documents.where(F.col("doc_id").isNotNull())
-    return named.alias("row").join(
-        ids.alias("unwanted"), F.col("row.doc_id") == F.col("unwanted.doc_id"), "left_anti"
-    )
+    return named.join(ids, F.col("doc_id") == ids["id"], "left_anti")
 
 
 def join_splitting_hot_keys(

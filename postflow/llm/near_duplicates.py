@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.batches import Batches, map_batches, offsets_of, text_slices
-from postflow.llm.corpus import corpus_table, in_few_files, join_splitting_hot_keys, saved, texts_of
+from postflow.llm.corpus import (
+    corpus_table,
+    in_few_files,
+    join_splitting_hot_keys,
+    saved,
+    texts_of,
+    without,
+)
 from postflow.llm.remaining_links import lane_count, own_lane, remaining_links
 from postflow.llm.shingles import band_buckets, band_count, linked_groups, shingle_sets
 
@@ -80,11 +87,12 @@ def find_near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """One row, with all columns, for each id that ``find_near_duplicates`` keeps."""
-    kept = find_near_duplicates(documents, percent).where("kept").select("doc_id")
+    survivors = without(documents, find_near_duplicates(documents, percent).where("NOT kept"))
+    if documents.groupBy("doc_id").count().where("count > 1").count() == 0:
+        return survivors
     version = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    rows = documents.select("doc_id", version.alias("version"), F.struct("*").alias("row"))
-    survivors = rows.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
-    return _first_versions(survivors).select("row.*")
+    rows = survivors.select("doc_id", version.alias("version"), F.struct("*").alias("row"))
+    return _first_versions(rows).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

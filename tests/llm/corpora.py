@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 
 # Names that the operators use for their own columns.
-CLASHING = "row version kept spans tokens length offset lane label point held_out clean".split()
+CLASHING = "id row version kept spans tokens length offset lane label point held_out clean".split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "a\x00b \x0b\x0c c\r\n", "😀 É\u00a0ß \u2003", "w " * 30_000]
 
