@@ -24,8 +24,9 @@ from postflow.operators.joins import lookup
 from postflow.operators.sequences import with_position
 
 _WINDOW_SCHEMA = (
-    "conv_id long, first_turn long, context_turns int, n_tokens long, over_budget boolean, "
-    "text string, loss_spans array<struct<start: long, end: long>>"
+    "conv_id long, first_turn long, new_turns int, context_turns int, all_turns long, "
+    "n_tokens long, over_budget boolean, text string, "
+    "loss_spans array<struct<start long, end long>>"
 )
 _DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -55,10 +56,11 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
-    Each turn is new in exactly one window, whose first new turn is number ``first_turn`` from 0.
-    Before it stand ``context_turns`` repeated ones: the opening system turn, and as much of the
-    history as fits. ``loss_spans`` covers, in code points of ``text``, the assistant's new texts,
-    never the repeated ones. A turn that is too long is not cut, but gets a window ``over_budget``.
+    Each of a conversation's ``all_turns`` is new in exactly one window, which has ``new_turns``
+    from number ``first_turn`` on. Before them stand ``context_turns`` repeated ones: the opening
+    system turn, and as much of the history as fits. ``loss_spans`` covers, in code points of
+    ``text``, the assistant's new texts, never the repeated ones. A turn that is too long is not
+    cut, but gets a window ``over_budget``.
 
     A null text or role is empty. Rows without a turn come last, ties go by role and text, and
     repeated rows are repeated turns. Rows without ``conv_id`` are left out, other columns ignored.
@@ -75,7 +77,8 @@ def format_conversations(
         F.col("conv_id").cast("long"), order.alias("order"), role.alias("role"), text.alias("text")
     )
     in_order = F.sort_array(F.collect_list(F.struct("is_new", "order", "role", "text")))
-    segments = _in_segments(turns, rules).groupBy("conv_id", "segment").agg(in_order.alias("turns"))
+    by_segment = _in_segments(turns, rules).groupBy("conv_id", "count", "segment")
+    segments = by_segment.agg(in_order.alias("turns"))
     tokenizer = share_tokenizer(conversations.sparkSession, tokenizer_path, DEFAULT_TOKENIZER)
     unordered = F.transform("turns", lambda turn: turn.dropFields("order"))
     render = partial(_windows, rules=rules, tokenizer=tokenizer)
@@ -86,11 +89,15 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Digests of each conversation as a model gets to see it, to be checked against its source.
 
     ``turns_sha256`` covers the role and text, each with a line break, of all ``n_turns``.
-    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss mask. A digest
-    cannot be split, so a conversation's windows are streamed through it in order.
+    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss mask.
+
+    Conversations whose windows lie together are digested where they are. The windows of any other
+    are shuffled and streamed through its digests in order, since those cannot be split.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(in_few_files(ordered), _digests, _DIGEST_SCHEMA)
+    schema = f"conv_id long, window struct<{_WINDOW_SCHEMA}>, digest struct<{_DIGEST_SCHEMA}>"
+    mixed = _map_rows(windows, _digest_complete, schema)
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_rows(in_few_files(ordered), _digest_others, _DIGEST_SCHEMA)
 
 
 def plan_windows(
@@ -121,6 +128,7 @@ def _in_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     size = rules.segment_turns
     long_ids = saved(turns.groupBy("conv_id").count().where(F.col("count") > size))
     short = lookup(turns, long_ids, ["conv_id"], "left_anti")
+    only_segments = short.withColumns({"segment": F.lit(0), "is_new": F.lit(True)})
     long = lookup(turns, long_ids, ["conv_id"], "inner")
     placed = saved(with_position(long, ["conv_id", "order"], "place"))
     firsts = saved(placed.groupBy("conv_id").agg(F.min("place").alias("first")))
@@ -132,8 +140,8 @@ def _in_segments(turns: DataFrame, rules: WindowRules) -> DataFrame:
     return (
         lookup(placed, firsts, ["conv_id"])
         .withColumn("segment", F.explode(F.sequence(own, F.least(until, last))))
-        .select(*turns.columns, "segment", (F.col("segment") == own).alias("is_new"))
-        .unionByName(short.withColumns({"segment": F.lit(0), "is_new": F.lit(True)}))
+        .select(*turns.columns, "count", "segment", (F.col("segment") == own).alias("is_new"))
+        .unionByName(only_segments, allowMissingColumns=True)
     )
 
 
@@ -185,7 +193,9 @@ def _render(segment: dict, tokens: list[int], rules: WindowRules) -> Iterator[di
         yield {
             "conv_id": segment["conv_id"],
             "first_turn": segment["segment"] * rules.segment_turns + new.start - first_new,
+            "new_turns": len(new),
             "context_turns": len(context),
+            "all_turns": segment["count"] or len(turns),
             "n_tokens": n_tokens,
             "over_budget": n_tokens > rules.budget,
             "text": text,
@@ -193,19 +203,34 @@ def _render(segment: dict, tokens: list[int], rules: WindowRules) -> Iterator[di
         }
 
 
-def _digests(windows: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-        for window in own:
-            for role, text in template.parse_turns(window["text"])[window["context_turns"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                totals["n_turns"] += 1
-            for span in window["loss_spans"]:
-                target = template.unescape(window["text"][span["start"] : span["end"]])
-                loss.update(target.encode())
-                totals["loss_chars"] += len(target)
-            totals["formatted_chars"] += len(window["text"])
-            totals["n_windows"] += 1
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id, **totals, **digests}
+def _digest_complete(windows: Iterable[dict]) -> Iterator[dict]:
+    for some in batched(windows, _ROWS_AT_A_TIME):
+        ordered = sorted(some, key=itemgetter("conv_id", "first_turn"))
+        for conv_id, group in groupby(ordered, itemgetter("conv_id")):
+            own = list(group)
+            if sum(window["new_turns"] for window in own) == own[0]["all_turns"]:
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, own)}
+            else:
+                yield from ({"conv_id": conv_id, "window": window} for window in own)
+
+
+def _digest_others(rows: Iterable[dict]) -> Iterator[dict]:
+    for (conv_id, digest), own in groupby(rows, itemgetter("conv_id", "digest")):
+        yield digest or _digest(conv_id, (row["window"] for row in own))
+
+
+def _digest(conv_id: int, windows: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    for window in windows:
+        for role, text in template.parse_turns(window["text"])[window["context_turns"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            totals["n_turns"] += 1
+        for span in window["loss_spans"]:
+            target = template.unescape(window["text"][span["start"] : span["end"]])
+            loss.update(target.encode())
+            totals["loss_chars"] += len(target)
+        totals["formatted_chars"] += len(window["text"])
+        totals["n_windows"] += 1
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id, **totals, **digests}

@@ -51,7 +51,8 @@ def formatted(spark):
         (key, 3 * at, *turn) for key, own in CONVERSATIONS.items() for at, turn in enumerate(own)
     ]
     windows = format_conversations(table(spark, [*ODD_ROWS, *reversed(rows)]), RULES)
-    return sorted(windows.collect()), sorted(read_back(windows).collect())
+    results = windows, read_back(windows), read_back(windows.repartition(5, "first_turn"))
+    return [sorted(rows.collect()) for rows in results]
 
 
 @spark_run
@@ -72,6 +73,10 @@ def test_every_turn_is_read_back_and_every_answer_is_a_target_once(formatted):
     assert [row[:5] for row in formatted[1]] == expected
 
 
+def test_scattered_windows_are_read_back_alike(formatted):
+    assert formatted[2] == formatted[1]
+
+
 def test_later_windows_repeat_the_system_turn_and_the_latest_history(formatted):
     for window in (row for row in formatted[0] if row.conv_id < 3 and row.first_turn):
         turns = CONVERSATIONS[window.conv_id]
