@@ -19,11 +19,17 @@ _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with workers that find this package even if it runs from a checkout."""
+
+    def tidy(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and would hold on to this memory while they idle.
+        pa.default_memory_pool().release_unused()
+
     environment = rows.sparkSession.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(tidy, schema)
 
 
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ from tokenizers import Tokenizer
 from postflow.llm.batches import bytes_of, offsets_of, strings_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 16 * 2**20
+
+# Looking words up takes several times this much memory, in each worker.
+REMEMBERED_BYTES = 4 * 2**20
 WORDS_PER_CALL = 500
 
 

@@ -42,7 +42,7 @@ def tokenize_into_pieces(
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path, DEFAULT_TOKENIZER)
 
     def cut(batches: Batches) -> Batches:
-        for rows in text_slices(batches, 2 * SLICE_BYTES):
+        for rows in text_slices(batches, SLICE_BYTES // 2):
             ids, offsets = encoder_for(tokenizer.value).encode(rows["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)
