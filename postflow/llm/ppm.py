@@ -39,8 +39,9 @@ def gram_log_probabilities(counts: DataFrame, order: int) -> DataFrame:
     Grams with a count of 0 were not seen in training, and are priced by escaping.
     """
     top = np.zeros(256 * 256)
-    by_pair = counts.groupBy(F.shiftright("key", 8 * (order - 1))).agg(F.sum("count"))
-    for pair, count in by_pair.collect():
+    triple = F.shiftright("key", 8 * (order - 2))
+    by_pair = counts.where("count > 0").groupBy(F.shiftright(triple, 8))
+    for pair, count in by_pair.agg(F.count_distinct(triple)).collect():
         top[pair] = count
     shared = counts.sparkSession.sparkContext.broadcast(top.reshape(256, 256))
 
@@ -49,37 +50,37 @@ def gram_log_probabilities(counts: DataFrame, order: int) -> DataFrame:
         logs = _log_probabilities(grams, seen, shared.value, order)
         return pa.table({"key": grams, "value": logs})
 
-    root = F.shiftright("key", 8 * (order - 2)).bitwiseAND(0xFFFF)
-    subtries = counts.withColumn("root", root).groupBy("root")
+    subtries = counts.withColumn("root", triple.bitwiseAND(0xFFFF)).groupBy("root")
     return subtries.applyInArrow(price, "key long, value double")
 
 
 def _log_probabilities(
     grams: np.ndarray, counts: np.ndarray, top: np.ndarray, order: int
 ) -> np.ndarray:
-    """Escape method C with exclusion, for the grams of one subtrie.
+    """Escape method D (Howard, 1993) with exclusions, for the grams of one subtrie.
 
-    A context gives each symbol its count, and escaping the number of its symbols. Those that a
-    longer context has already offered are excluded from both. ``top`` counts each symbol by the
-    byte before it.
+    Each symbol of a context gives half a count to escaping. Those that a longer context has already
+    offered are excluded. A shorter context is asked only after an escape, so it counts a symbol
+    once for each longer one that has seen it. ``top`` has those counts by the byte before.
     """
     symbols = grams >> 8 * order
     previous_byte = grams[0] >> 8 * (order - 1) & 0xFF
     logs, is_pending = np.zeros(len(grams)), np.ones(len(grams), bool)
     longer_nodes, offered = np.zeros(len(grams), int), np.zeros(len(grams), bool)
+    is_excluded = np.bincount(symbols, counts, 256) > 0
     for length in range(order, -1, -1):
         if length >= 2:
-            nodes, count, is_listed = _level(grams >> 8 * (order - length), counts, length)
+            updates = counts if length == order else offered
+            nodes, count, is_listed = _level(grams >> 8 * (order - length), updates, length)
             mass, kinds = _node_sums(nodes, count * is_listed), _node_sums(nodes, is_listed)
             mass = mass - _node_sums(longer_nodes, count * offered)
             kinds = kinds - _node_sums(longer_nodes, offered)
             longer_nodes, offered = nodes, is_listed
-            is_excluded = np.bincount(symbols, counts, 256) > 0
         else:
-            by_symbol = (top[:, previous_byte] if length else top.sum(axis=1)) * ~is_excluded
+            by_symbol = (top[:, previous_byte] if length else (top > 0).sum(axis=1)) * ~is_excluded
             count, mass, kinds = by_symbol[symbols], by_symbol.sum(), np.count_nonzero(by_symbol)
             is_excluded |= by_symbol > 0
-        share = np.maximum(np.where(count > 0, count, kinds), 1) / np.maximum(mass + kinds, 1)
+        share = np.maximum(np.where(count > 0, 2 * count - 1, kinds), 1) / np.maximum(2 * mass, 1)
         logs += np.log10(share) * is_pending
         is_pending &= count == 0
     return logs - np.log10(max(256 - is_excluded.sum(), 1)) * is_pending

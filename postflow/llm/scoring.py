@@ -31,7 +31,7 @@ from postflow.llm.corpus import corpus_table, in_few_files, texts_of
 from postflow.llm.ppm import ORDERS, gram_log_probabilities, grams_of
 from postflow.session import materialize, shuffle_partitions, work_folder
 
-CONTEXT_BYTES = 4
+CONTEXT_BYTES = 5
 SMOOTHING = 0.1
 BLOCK_BYTES = 64 * 2**20
 

@@ -1,15 +1,18 @@
 import math
+import os
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.llm.scoring import score_documents
+from postflow.llm.ppm import ORDERS, gram_log_probabilities, grams_of
+from postflow.llm.scoring import language_model_scores, score_documents
 from tests.llm.corpora import documents, prose, sample_texts, with_odd_rows
 from tests.running import spark_run
 
-ORDER = 4
+ORDER = 5
 ROWS = with_odd_rows([*sample_texts()[:40], *(f"{prose(n, 20)} ж{n}" for n in range(60))])
 
 
@@ -31,9 +34,9 @@ def plain_ppm(trie, context, symbol):
     for dropped in range(ORDER + 1):
         seen = {one: n for one, n in trie[context[dropped:]].items() if one not in excluded}
         if symbol in seen:
-            return probability * seen[symbol] / (sum(seen.values()) + len(seen))
+            return probability * (seen[symbol] - 0.5) / sum(seen.values())
         if seen:
-            probability *= len(seen) / (sum(seen.values()) + len(seen))
+            probability *= 0.5 * len(seen) / sum(seen.values())
         excluded |= seen.keys()
     return probability / (256 - len(excluded))
 
@@ -53,6 +56,12 @@ def scores_of_nothing(spark):
     return score_documents(documents(spark, [])).collect()
 
 
+@spark_run
+def held_out_totals(spark):
+    scored = language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+
+
 def test_every_row_is_scored(scores):
     assert Counter((row.doc_id, row.held_out) for row in scores) == Counter(
         (doc_id, is_held_out(doc_id)) for doc_id, _ in ROWS
@@ -65,12 +74,32 @@ def test_scores_equal_those_of_a_plain_trie(scores):
         for context, symbol in [] if is_held_out(doc_id) else events(text):
             for dropped in range(ORDER + 1):
                 trie[context[dropped:]][symbol] += 1
+                if trie[context[dropped:]][symbol] > 1:
+                    break
     for row in scores:
         own = Counter(events(dict(ROWS)[row.doc_id]))
         expected = sum(n * math.log10(plain_ppm(trie, *event)) for event, n in own.items())
         assert row.score == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("order", [ORDERS[0], ORDERS[-1]])
+def test_the_symbols_after_any_context_have_a_total_probability_of_one(spark, order):
+    text = prose(1)
+    counts = Counter(grams_of(pa.array([text]), order)[0].tolist())
+    seen, half_seen, unseen = text[:order], "?" * (order - 1) + "a", "?" * order
+    contexts = [int.from_bytes(one.encode(), "little") for one in (seen, half_seen, unseen)]
+    choices = [[symbol << 8 * order | context for symbol in range(256)] for context in contexts]
+    keys = sorted(set(counts).union(*choices))
+    table = spark.createDataFrame(pa.table({"key": keys, "count": [counts[key] for key in keys]}))
+    logs = dict(gram_log_probabilities(table, order).collect())
+    assert [sum(10 ** logs[key] for key in grams) for grams in choices] == pytest.approx([1, 1, 1])
+
+
+def test_held_out_texts_get_a_shorter_code_than_from_word_frequencies(held_out_totals):
+    score, base_score = held_out_totals
+    assert score / base_score < 0.97
+
+
 def test_the_baseline_equals_a_plain_count(scores):
     counts = Counter(
         token for doc_id, text in ROWS if not is_held_out(doc_id) for token in [*words(text), None]
