@@ -30,8 +30,11 @@ def restore_posts(table: PostsFolder, records: DataFrame, folder: str) -> DataFr
 
     A row whose id is no number is a scrap, and is ``removed``. Any other is ``restored`` from the
     first complete one of the archive's ``records`` with its id, or else stays ``unresolved``. The
-    rows as they were are first kept under ``folder``; then the table changes in one commit.
+    rows as they were are first kept under ``folder``; then the table changes in one commit. Columns
+    that the archive does not have keep their values.
     """
+    table = table.with_all_columns()
+    added = table.schema.names[len(TAGGED_FIELDS) :]
     posts, is_broken = table.read(), F.col("content").isNull() | F.col("send_time").isNull()
     broken = materialize(posts.where(is_broken))
     complete = having(with_typed_send_time(accepted(records)), "content", "send_time")
@@ -49,14 +52,15 @@ def restore_posts(table: PostsFolder, records: DataFrame, folder: str) -> DataFr
             whole_row.alias("old"),
             F.when(action == "restored", F.col("archived")).otherwise(whole_row).alias("new"),
             action.alias("repair_action"),
+            *added,
         )
     )
     changed = repairs.where("repair_action != 'unresolved'")
     if not changed.isEmpty():
         version = table.live_commits()[-1].token
         replaced_posts(table.spark, folder).append(changed.select("old.*"), version)
-        staying = repairs.where("repair_action != 'removed'").select("new.*")
-        table.replace(posts.where(~is_broken).unionByName(staying, allowMissingColumns=True))
+        staying = repairs.where("repair_action != 'removed'").select("new.*", *added)
+        table.replace(posts.where(~is_broken).unionByName(staying))
     return repairs.select("new.*", "repair_action")
 
 

@@ -10,20 +10,24 @@ Like Spark's streaming checkpoints, this needs one writer at a time and an atomi
 
 import uuid
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from enum import StrEnum, auto
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postflow.operators.joins import narrowed_to
 from postflow.operators.ranking import last_per_key
-from postflow.session import default_settings
+from postflow.session import default_settings, materialize
 from postflow.sources.storage import Folder
 
 COMMIT = "commit"
 MAX_LIVE_COMMITS = 32
 
+_KEY = "_key"
 _MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
@@ -146,7 +150,10 @@ class FolderTable(CommitFolder):
 
 
 class KeyedTable(FolderTable):
-    """A table with one row per key. ``append`` is for keys that are known to be new."""
+    """A table with one row per key. ``append`` is for keys that are known to be new.
+
+    A ``replace`` may add columns. Changes made under an older schema keep the values of those.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
@@ -156,9 +163,25 @@ class KeyedTable(FolderTable):
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Write only ``rows``, one per key, to take the place of stored rows with their keys."""
-        if token not in self.tokens():
-            self.compact_if_due()
-            self.commit(self._writer(rows), token, Effect.CHANGES)
+        if token in self.tokens():
+            return
+        self.compact_if_due()
+        whole = self.with_all_columns()
+        if added := whole.schema.names[len(self.schema) :]:
+            key = F.struct(*self.keys).alias(_KEY)
+            rows = materialize(rows.select(key, *self.schema.names))
+            stored = narrowed_to(whole.read().select(key, *added), rows.select(_KEY))
+            rows = rows.join(stored, _KEY, "left")
+        self.commit(whole._writer(rows), token, Effect.CHANGES)
+
+    def with_all_columns(self) -> Self:
+        """The same table, with the columns that it has gained after those of ``schema``."""
+        whole = copy(self)
+        if live := self.live_commits():
+            stored = self.spark.read.parquet(self.folder.child(live[0].name).path).schema
+            added = [field for field in stored if field.name not in self.schema.names]
+            whole.schema = StructType([*self.schema, *added])
+        return whole
 
     def compact_if_due(self) -> None:
         """Merge many small commits into one; the base is rewritten only once they outweigh it."""
@@ -166,11 +189,12 @@ class KeyedTable(FolderTable):
             return
         base, *later = (commit.name for commit in self.live_commits())
         base_bytes, *later_bytes = (self.folder.child(name).size_bytes() for name in (base, *later))
+        whole = self.with_all_columns()
         if sum(later_bytes) >= base_bytes:
-            self.replace(self.read())
+            whole.replace(whole.read())
         else:
-            merged = last_per_key(self._scan(later), self.keys, [COMMIT])
-            self.commit(self._writer(merged), effect=Effect.MERGES)
+            merged = last_per_key(whole._scan(later), self.keys, [COMMIT])
+            self.commit(whole._writer(merged), effect=Effect.MERGES)
 
     def read(self) -> DataFrame:
         live = self.live_commits()
