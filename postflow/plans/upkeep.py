@@ -111,7 +111,7 @@ def widen_posts(table: PostsFolder, messages: DataFrame) -> PostsFolder:
     """Add typed columns from the payload of each post's last raw message, in one commit.
 
     A post whose messages have expired keeps what an earlier run gave it. Readers of the eight
-    columns see no change; jobs that rewrite rows must use the returned table to keep the others.
+    columns see no change, and their writes keep the others. The returned table shows them all.
     """
     payload = F.col("payload")
     fields = F.struct(
@@ -146,12 +146,13 @@ class DailyHashtagCounts:
 
     New posts are first committed to a ledger of counted ids, and each ledger commit is then added
     to the counts under its own token. A refresh that stops in between is completed by the next.
+    Counted ids lie in order, so a refresh reads only those near its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.counts = DayTable(spark, f"{folder}/counts", DAILY_COUNT, "send_day")
-        self._base_ids = FolderTable(spark, f"{folder}/base-ids", "post_id string")
-        self._ledger = FolderTable(spark, f"{folder}/ledger", COUNTED_POST)
+        self._base_ids = PostsFolder(spark, f"{folder}/base-ids", "post_id string")
+        self._ledger = PostsFolder(spark, f"{folder}/ledger", COUNTED_POST)
 
     def build(self, posts: DataFrame) -> None:
         """Count the stored history, unless that has been done."""
@@ -169,7 +170,7 @@ class DailyHashtagCounts:
             *LOG_ORDER,
         )
         firsts = materialize(first_per_key(usable, ["post_id"], LOG_ORDER).drop(*LOG_ORDER))
-        counted = self._base_ids.read().union(self._ledger.read().select("post_id"))
+        counted = self._base_ids.ids_near(firsts).union(self._ledger.ids_near(firsts))
         new = materialize(missing_from(firsts, counted, ["post_id"]))
         if not new.isEmpty():
             self._ledger.append(new)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from postflow.sources.topics import FolderTopic
@@ -69,3 +70,11 @@ def lose_last_progress(folder):
     last = max(int(note.name) for note in notes.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (notes / name).unlink(missing_ok=True)
+
+
+def leave_only_statistics(folder):
+    """Destroy the rows of a folder's Parquet files on purpose, so that reading them would fail."""
+    for file in Path(folder).rglob("*.parquet"):
+        data, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
