@@ -62,8 +62,9 @@ def format_conversations(
     ``text``, the assistant's new texts, never the repeated ones. A turn that is too long is not
     cut, but gets a window ``over_budget``.
 
-    A null text or role is empty. Rows without a turn come last, ties go by role and text, and
-    repeated rows are repeated turns. Rows without ``conv_id`` are left out, other columns ignored.
+    A null text or role is empty. Rows without a turn come last; ties go by role, then by the first
+    32 characters of the text, then by its hash. Repeated rows are repeated turns. Rows without
+    ``conv_id`` are left out, and other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     order = F.struct(
