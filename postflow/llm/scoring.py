@@ -3,12 +3,13 @@
 Both models grow with the corpus, so neither is broadcast, and a row for each byte or word of the
 corpus would be too many to shuffle. Instead, each *block* of documents lists its different grams
 and words once, as *keys* with their training counts. The lists are summed up to train the models,
-and then go back to their blocks with a value for each key.
+and then answered with a value for each key. Only the values go back to the block, which can list
+its keys again in the same order.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -43,10 +44,16 @@ _END_TOKEN = -1
 _SHARD_MODULUS = 1_000_003
 
 _BLOCK_SCHEMA = "block long, shard long, keys array<long>, counts array<int>, texts binary"
+_ANSWER_SCHEMA = "block long, shard long, word_counts array<long>, gram_logs array<float>"
 _SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 )
 
+# Sorted keys and their training counts.
+type Tally = tuple[np.ndarray, np.ndarray]
+
+_NO_KEYS: Tally = np.empty(0, np.int64), np.empty(0, np.int64)
+
 
 def score_documents(
     documents: DataFrame,
@@ -86,14 +93,14 @@ def score_documents(
         lists.select("block", "shard", "keys")
         .groupBy("shard")
         .cogroup(by_shard.groupBy("shard"))
-        .applyInArrow(_answers, "block long, keys array<long>, values array<double>")
+        .applyInArrow(_answers, _ANSWER_SCHEMA)
     )
     scores = (
         blocks.where(F.col("shard").isNull())
         .select("block", "texts")
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda stored, known: _scores(stored, known, order), _SCORE_SCHEMA)
+        .applyInArrow(lambda stored, known: _scores(stored, known, order, shards), _SCORE_SCHEMA)
     )
     log_total = math.log10(train_tokens + SMOOTHING * (vocabulary + 1))
     return scores.select(
@@ -131,24 +138,29 @@ def _keys(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 def _blocks(batches: Batches, order: int, shards: int, block_bytes: int) -> Batches:
     """For each block, rows with its compressed ``texts`` and a row for each ``shard`` of keys."""
-    block, filled, tallies = TaskContext.get().partitionId() << 24, 0, []
+    block, filled, tally = TaskContext.get().partitionId() << 24, 0, _NO_KEYS
     for rows in text_slices(batches, min(SLICE_BYTES, block_bytes)):
         yield _block_rows(block, texts=pa.array([_compressed(rows)]))
-        for is_held_out in (False, True):
-            texts = rows["text"].filter(pc.equal(rows["held_out"], is_held_out))
-            for keys, _ in _keys(texts, order):
-                distinct, counts = np.unique(keys, return_counts=True)
-                tallies.append((distinct, counts * (not is_held_out)))
-        tallies = [_summed(tallies)]
+        tally = _tallied(tally, rows, order)
         filled += rows["text"].nbytes
         if filled >= block_bytes:
-            yield _key_lists(block, *tallies.pop(), shards)
-            block, filled = block + 1, 0
-    if tallies:
-        yield _key_lists(block, *tallies.pop(), shards)
+            yield _key_lists(block, *tally, shards)
+            block, filled, tally = block + 1, 0, _NO_KEYS
+    if tally is not _NO_KEYS:
+        yield _key_lists(block, *tally, shards)
+
 
+def _tallied(so_far: Tally, rows: pa.RecordBatch, order: int) -> Tally:
+    tallies = [so_far]
+    for is_held_out in (False, True):
+        texts = rows["text"].filter(pc.equal(rows["held_out"], is_held_out))
+        for keys, _ in _keys(texts, order):
+            distinct, counts = np.unique(keys, return_counts=True)
+            tallies.append((distinct, counts * (not is_held_out)))
+    return _summed(tallies)
 
-def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+
+def _summed(tallies: list[Tally]) -> Tally:
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
@@ -156,8 +168,12 @@ def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def _homes(keys: np.ndarray, shards: int) -> np.ndarray:
+    return keys % _SHARD_MODULUS % shards
+
+
 def _key_lists(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    homes = keys % _SHARD_MODULUS % shards
+    homes = _homes(keys, shards)
     order = np.argsort(homes, kind="stable")
     used, sizes = np.unique(homes, return_counts=True)
     offsets = offsets_of(sizes).astype(np.int32)
@@ -189,30 +205,47 @@ def _compressed(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _slices(stored: pa.Table) -> Batches:
+    for compressed in stored["texts"]:
+        yield pa.ipc.open_stream(compressed.as_buffer()).read_next_batch()
+
+
 def _answers(lists: pa.Table, model: pa.Table) -> pa.Table:
-    """The lists of one shard with the values of their keys; an unknown word has the count 0."""
-    keys = lists["keys"].combine_chunks()
-    places = pd.Index(model["key"].to_numpy()).get_indexer(keys.flatten().to_numpy())
-    offsets = offsets_of(pc.list_value_length(keys).to_numpy()).astype(np.int32)
-    values = pa.ListArray.from_arrays(offsets, np.append(model["value"].to_numpy(), 0)[places])
-    return pa.table({"block": lists["block"], "keys": keys, "values": values})
+    """The values of the keys in each list of one shard; an unknown word has the count 0."""
+    keys = pc.list_flatten(lists["keys"]).to_numpy()
+    offsets = offsets_of(pc.list_value_length(lists["keys"]).to_numpy())
+    places = pd.Index(model["key"].to_numpy()).get_indexer(keys)
+    values = np.append(model["value"].to_numpy(), 0)[places]
+
+    def values_of(chosen: np.ndarray, kind: type) -> pa.ListArray:
+        own_offsets = offsets_of(chosen)[offsets].astype(np.int32)
+        return pa.ListArray.from_arrays(own_offsets, values[chosen].astype(kind))
+
+    return (
+        lists.select(["block", "shard"])
+        .append_column("word_counts", values_of(keys < 0, np.int64))
+        .append_column("gram_logs", values_of(keys >= 0, np.float32))
+    )
 
 
-def _scores(stored: pa.Table, answers: pa.Table, order: int) -> pa.Table:
-    index = pd.Index(pc.list_flatten(answers["keys"]).to_numpy())
-    values = pc.list_flatten(answers["values"]).to_numpy()
+def _scores(stored: pa.Table, answers: pa.Table, order: int, shards: int) -> pa.Table:
+    keys, _ = reduce(partial(_tallied, order=order), _slices(stored), _NO_KEYS)
+    keys = keys[np.argsort(_homes(keys, shards), kind="stable")]
+    word_index, gram_index = pd.Index(keys[keys < 0]), pd.Index(keys[keys >= 0])
+    answers = answers.sort_by("shard")
+    word_counts = pc.list_flatten(answers["word_counts"]).to_numpy()
+    gram_logs = pc.list_flatten(answers["gram_logs"]).to_numpy().astype(np.float64)
     scored = []
-    for compressed in stored["texts"]:
-        rows = pa.ipc.open_stream(compressed.as_buffer()).read_next_batch()
+    for rows in _slices(stored):
         (tokens, by_token), (grams, by_gram) = _keys(rows["text"], order)
-        counts = values[index.get_indexer(tokens)]
+        counts = word_counts[word_index.get_indexer(tokens)]
         columns = {
             "doc_id": rows["doc_id"],
             "held_out": rows["held_out"],
             "n_tokens": np.diff(by_token),
             "n_known": np.add.reduceat(counts > 0, by_token[:-1]),
             "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING), by_token[:-1]),
-            "score": np.add.reduceat(values[index.get_indexer(grams)], by_gram[:-1]),
+            "score": np.add.reduceat(gram_logs[gram_index.get_indexer(grams)], by_gram[:-1]),
         }
         scored.append(pa.record_batch(columns))
     return pa.Table.from_batches(scored)
