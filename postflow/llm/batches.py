@@ -1,8 +1,6 @@
 """Helpers for tasks that work on Arrow batches of texts with numpy."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +8,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from postflow.session import share_package
+
 type Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 * 2**20
 
-_IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with workers that find this package even if it runs from a checkout."""
@@ -25,10 +23,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
         # Workers outlive their tasks, and would hold on to this memory while they idle.
         pa.default_memory_pool().release_unused()
 
-    environment = rows.sparkSession.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
+    share_package(rows.sparkSession)
     return rows.mapInArrow(tidy, schema)
 
 

@@ -1,30 +1,28 @@
-"""Nearest neighbours of sets by Jaccard similarity, with work linear in the number of sets.
+"""The exact nearest neighbours of sets by Jaccard similarity.
 
-Equal sets are searched for once. The different ones are put into an LSH forest (Bawa, Condie and
-Ganesan, 2005): each tree sorts them by a sequence of MinHash values, so a crowded bucket is split
-by further hashes for as long as it takes, and the sets that agree with one the longest end up next
-to it. The search can miss a neighbour, but every similarity it returns is exact.
+Equal sets are searched for once. The different ones go through a prefix filter (Bayardo, Ma and
+Srikant, 2007): with members sorted rarest first, two sets can only be similar enough if their first
+common member comes early in both. All sets with the same early member are compared, in tiles, so
+the work grows with the square of their number but no tile grows with it.
 """
 
-import random
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts
 from postflow.operators.ranking import top_per_key
-from postflow.operators.sequences import neighbours_in_order
+from postflow.operators.tiles import best_in_tiles, in_blocks
 from postflow.session import materialize
 
-SIGNATURE_HASHES = 64
-TREES = 64
-TREE_DEPTH = 16
-REACH = 2
-
 # Sets up to this size are intersected as arrays, larger ones by a join of their members.
 MAX_ARRAY_MEMBERS = 2_000
 
+MEMBERS_AT_A_TIME = 2_048
+
 
 def nearest_sets(
     members: DataFrame, neighbours: int, min_similarity: float, min_size: int
@@ -32,14 +30,14 @@ def nearest_sets(
     """For each ``owner`` of at least ``min_size`` members, its most similar other owners.
 
     ``members`` holds distinct rows of ``owner`` and ``member``. The result has ``owner``,
-    ``neighbour`` and ``similarity``.
+    ``neighbour`` and ``similarity``. Neighbours share a member, and ties go to the least of them.
     """
     members = materialize(members)
-    sets = materialize(_signatures(members).where(F.col("size") >= min_size))
+    sets = materialize(_fingerprints(members).where(F.col("size") >= min_size))
     # Owners of one set are interchangeable, so no list of the best can need more of them than this.
     needed = neighbours + 1
     twins = materialize(top_per_key(sets, ["contents"], ["owner"], needed, "twin"))
-    links = _similar_contents(twins.where(F.col("twin") == 1), members, min_similarity)
+    links = _similar_contents(twins.where(F.col("twin") == 1), members, neighbours, min_similarity)
 
     order = [F.desc("similarity"), "neighbour"]
     owners = twins.select("contents", "owner").toDF("similar", "neighbour")
@@ -50,67 +48,91 @@ def nearest_sets(
     return nearest.select("owner", "neighbour", "similarity")
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Each set's ``size``, its MinHash ``signature``, and a fingerprint of all its ``contents``."""
+def _fingerprints(members: DataFrame) -> DataFrame:
+    """Each set's ``size``, and a fingerprint of all its ``contents``."""
     hashed = members.select("owner", F.xxhash64("member").alias("hash"))
-    least = [F.expr(f"min(hash(hash, {seed}))") for seed in range(SIGNATURE_HASHES)]
     contents = F.struct(F.bit_xor("hash"), F.bit_xor(F.xxhash64("hash")))
-    return hashed.groupBy("owner").agg(
-        F.count("*").alias("size"), F.array(*least).alias("signature"), contents.alias("contents")
-    )
+    return hashed.groupBy("owner").agg(F.count("*").alias("size"), contents.alias("contents"))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    pick = random.Random(0)
-    trees = [pick.sample(range(SIGNATURE_HASHES), TREE_DEPTH) for _ in range(TREES)]
-    forest = F.posexplode(F.from_json(F.lit(str(trees)), "array<array<int>>"))
-    path = F.array(*(F.expr(f"signature[tree[{level}]]") for level in range(TREE_DEPTH)))
-    entries = sets.select("owner", "signature", forest.alias("ordering", "tree"))
-    paths = entries.select("owner", "ordering", path.alias("sort_key"))
-    return materialize(neighbours_in_order(paths, "owner", REACH))
-
-
-def _similar_contents(sets: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
-    """For the ``contents`` of different ``sets``, the ``similar`` ones, their own included."""
-    described = sets.select("owner", F.struct("size", "owner", "contents"))
-    pairs = _candidates(sets)
-    for side in ("one", "other"):
-        pairs = lookup(pairs, described.toDF(side, f"{side}_set"), [side])
-    larger, smaller = (pick("one_set", "other_set") for pick in (F.greatest, F.least))
-    pairs = pairs.select(larger.alias("larger"), smaller.alias("smaller"))
-    pairs = pairs.select("larger.*", "smaller.*").toDF(
-        "size", "owner", "contents", "neighbour_size", "neighbour", "similar"
+def _similar_contents(
+    sets: DataFrame, members: DataFrame, limit: int, min_similarity: float
+) -> DataFrame:
+    """For the ``contents`` of different ``sets``, their own and the ``limit`` most ``similar``."""
+    sized = lookup(members, sets.select("owner", "size"), ["owner"])
+    sized = materialize(sized.select("owner", "size", "member").toDF("id", "size", "member"))
+    matches = _matches_of_small(sized, limit, min_similarity)
+    if not sets.where(F.col("size") > MAX_ARRAY_MEMBERS).isEmpty():
+        matches = matches.unionByName(_matches_of_large(sized, min_similarity))
+    pairs = matches.groupBy("id", "match").agg(F.max("similarity").alias("similarity"))
+    best = materialize(top_per_key(pairs, ["id"], [F.desc("similarity"), "match"], limit, "rank"))
+    for side, name in (("id", "contents"), ("match", "similar")):
+        best = lookup(best, sets.select("owner", "contents").toDF(side, name), [side])
+    own = sets.select("contents", "contents", F.lit(1.0))
+    return best.select("contents", "similar", "similarity").union(own)
+
+
+def _matches_of_small(members: DataFrame, limit: int, min_similarity: float) -> DataFrame:
+    """Matches among the sets that fit an array; a pair's greatest ``similarity`` counts.
+
+    A set enters the group of each early member with only the ``rest`` from that member on. That
+    gives the exact similarity in the group of a pair's first common member, and less in any other.
+    """
+    small = members.where(F.col("size") <= MAX_ARRAY_MEMBERS)
+    uses = materialize(count_posts(small, "member", name="uses"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "member")))["member"]
+    arrays = materialize(
+        lookup(small, uses, ["member"]).groupBy("id", "size").agg(rarest_first.alias("members"))
     )
-    close = materialize(pairs.where(F.col("neighbour_size") / F.col("size") >= min_similarity))
-
-    similarity = F.col("shared") / (F.col("size") + F.col("neighbour_size") - F.col("shared"))
+    remaining = F.col("size") - F.col("place")
+    rest = F.slice("members", F.col("place") + 1, F.size("members"))
+    entries = (
+        arrays.select("*", F.posexplode("members").alias("place", "group"))
+        .where(remaining / F.col("size") >= min_similarity)
+        .select("group", "id", "size", rest.alias("rest"))
+    )
+    return best_in_tiles(entries, _jaccard, limit, min_similarity)
+
+
+def _jaccard(ones: pa.Table, others: pa.Table) -> np.ndarray:
+    rests = [block["rest"].combine_chunks() for block in (ones, others)]
+    own = pc.unique(rests[0].flatten())
+    common = own.filter(pc.is_in(own, rests[1].flatten()))
+    shared = np.zeros((len(ones), len(others)))
+    for start in range(0, len(common), MEMBERS_AT_A_TIME):
+        left, right = (_incidence(rest, common.slice(start, MEMBERS_AT_A_TIME)) for rest in rests)
+        shared += left @ right.T
+    return shared / (ones["size"].to_numpy()[:, None] + others["size"].to_numpy() - shared)
+
+
+def _incidence(sets: pa.ListArray, members: pa.Array) -> np.ndarray:
+    """A row for each of ``sets`` and a column for each of ``members``, with 1 where it holds it."""
+    rows = pc.list_parent_indices(sets).to_numpy()
+    columns = pc.index_in(sets.flatten(), members).fill_null(-1).to_numpy()
+    holds = np.zeros((len(sets), len(members)), np.float32)
+    holds[rows[columns >= 0], columns[columns >= 0]] = 1
+    return holds
+
+
+def _matches_of_large(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Both directions of all similar pairs in which a set is too large for an array."""
+    within_reach = members.where(F.col("size") / MAX_ARRAY_MEMBERS >= min_similarity)
+    entries = in_blocks(within_reach.withColumnRenamed("member", "group"))
+    large = entries.where(F.col("size") > MAX_ARRAY_MEMBERS)
+    others = entries.selectExpr("group", "block", "id AS match", "size AS match_size")
+    meetings = (
+        large.select("group", F.explode("blocks").alias("block"), "id", "size")
+        .join(others.hint("merge"), ["group", "block"])
+        .where("size > match_size OR (size = match_size AND id > match)")
+        .where(F.col("match_size") / F.col("size") >= min_similarity)
+    )
+    similarity = F.col("shared") / (F.col("size") + F.col("match_size") - F.col("shared"))
     directions = [
-        F.struct(F.col(one).alias("contents"), F.col(other).alias("similar"))
-        for one, other in (("contents", "similar"), ("similar", "contents"))
+        F.struct(F.col(one).alias("id"), F.col(other).alias("match"))
+        for one, other in (("id", "match"), ("match", "id"))
     ]
     return (
-        _count_shared(close, lookup(members, sets.select("owner", "size"), ["owner"]))
+        count_posts(meetings, "id", "size", "match", "match_size", name="shared")
         .where(similarity >= min_similarity)
         .select(F.inline(F.array(*directions)), similarity.alias("similarity"))
-        .union(sets.select("contents", "contents", F.lit(1.0)))
-    )
-
-
-def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the exact number of ``shared`` members to pairs whose owner has the larger set."""
-    is_small = F.col("size") <= MAX_ARRAY_MEMBERS
-    arrays = materialize(
-        members.where(is_small).groupBy("owner").agg(F.collect_list("member").alias("own"))
     )
-    small = lookup(pairs.where(is_small), arrays, ["owner"])
-    small = lookup(small, arrays.toDF("neighbour", "theirs"), ["neighbour"])
-    in_both = F.array_intersect("own", "theirs")
-    shared = small.select(*pairs.columns, F.size(in_both).alias("shared"))
-    large = pairs.where(~is_small)
-    if large.isEmpty():
-        return shared
-    # An owner has few candidates, so its members can each carry a row per candidate.
-    asked = lookup(members.where(~is_small).drop("size"), large, ["owner"])
-    theirs = members.select(F.col("owner").alias("neighbour"), "member")
-    matches = asked.join(theirs, ["neighbour", "member"], "left_semi")
-    return shared.unionByName(count_posts(matches, *pairs.columns, name="shared"))

@@ -146,7 +146,7 @@ def similar_senders(
 def similar_senders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match senders with up to three others who follow the same stocks.
 
-    Only senders with five tags take part. The search may miss a match, but similarities are exact.
+    Only senders with five tags take part. Matches and similarities are exact; ties go by name.
     """
     return similar_senders(read_table(spark, data_dir, "stored_posts"))
 

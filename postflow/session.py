@@ -1,9 +1,11 @@
 """Session set-up, and the shared folder in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+_IMPORT_ROOT = str(Path(__file__).resolve().parents[1])
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +41,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package even if it runs from a checkout."""
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if _IMPORT_ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 

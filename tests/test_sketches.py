@@ -167,6 +167,42 @@ def test_neighbours_stay_nearly_the_best_when_all_share_a_few_tags(neighbours_in
     assert 0.98 * best <= found <= best + 1e-6
 
 
+def skewed_sets(owners, tags, sizes):
+    """Which owner has which tag, when tags are drawn by Zipf's law."""
+    waits = np.random.default_rng(2).exponential(size=(owners, tags)) * np.arange(1, tags + 1)
+    return waits.argsort(axis=1).argsort(axis=1) < sizes
+
+
+def exhaustive_neighbours(has, owners):
+    ones, sizes = has.astype(np.float32), has.sum(axis=1)
+    shared = (ones[:owners] @ ones.T).astype(int)
+    similarities = shared / (sizes[:owners, None] + sizes - shared)
+    np.fill_diagonal(similarities, 0)
+    return sorted(
+        (owner, other, row[other])
+        for owner, row in enumerate(similarities)
+        for other in np.argsort(-row, kind="stable")[:3]
+        if row[other] >= 0.3
+    )
+
+
+def test_no_neighbour_is_crowded_out_by_popular_tags(spark):
+    has = skewed_sets(4_000, 2_000, 20)
+    members = rows_frame(spark, np.argwhere(has).tolist(), "owner", "member")
+    nearest = nearest_sets(members, 3, 0.3, 5).where("owner < 300")
+    assert values(nearest, *nearest.columns) == exhaustive_neighbours(has, 300)
+
+
+def test_neighbours_do_not_depend_on_how_the_work_is_split(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("postflow.operators.tiles.BLOCK_ENTRIES", 10)
+    monkeypatch.setattr("postflow.operators.similarity.MAX_ARRAY_MEMBERS", 20)
+    has = skewed_sets(100, 40, 5 + np.arange(100)[:, None] % 20)
+    has = np.vstack([has, *[has[:3]] * 5, has[15:20]])
+    members = rows_frame(spark, np.argwhere(has).tolist(), "owner", "member")
+    nearest = nearest_sets(members, 3, 0.3, 5)
+    assert values(nearest, *nearest.columns) == exhaustive_neighbours(has, len(has))
+
+
 def test_sets_too_large_for_an_array_are_compared_by_a_join(spark, monkeypatch):
     monkeypatch.setattr("postflow.operators.similarity.MAX_ARRAY_MEMBERS", 45)
     sets = {"large": range(60), "larger": range(80), "small": range(40), "apart": range(99, 199)}
