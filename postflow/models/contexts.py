@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.cooccurrence import tag_word_counts
-from postflow.operators.graphs import undirected
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having, post_tags
-from postflow.operators.ranking import top_per_key
-from postflow.operators.vectors import close_pairs, projected
+from postflow.operators.vectors import nearest_vectors, projected
 from postflow.session import materialize
 from postflow.sources.snapshots import read_table
 
@@ -36,17 +34,12 @@ def context_vectors(posts: DataFrame) -> DataFrame:
 
 
 def relate_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
-    """For each tag with a vector, the tags with the most similar ones that hashing finds.
+    """For each tag with a vector, the tags with the most similar ones; ties go by name.
 
     ``similarity`` is the cosine of the two vectors, and ``posts_together`` may well be 0.
     """
-    pairs = close_pairs(materialize(context_vectors(posts)), "hashtag", DIMENSIONS)
-    both_ways = undirected(pairs, "one", "other", "similarity")
-    scored = both_ways.withColumn("weight", F.least("weight", F.lit(1.0))).toDF(
-        "hashtag", "related_hashtag", "similarity"
-    )
-    order = [F.desc("similarity"), "related_hashtag"]
-    related = materialize(top_per_key(scored, ["hashtag"], order, limit, "line_no"))
+    nearest = nearest_vectors(materialize(context_vectors(posts)), "hashtag", limit)
+    related = materialize(nearest.toDF("hashtag", "related_hashtag", "similarity", "line_no"))
     return (
         related.join(_posts_together(posts, related), ["hashtag", "related_hashtag"], "left")
         .fillna(0, ["posts_together"])

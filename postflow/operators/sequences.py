@@ -58,24 +58,6 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     )
 
 
-def neighbours_in_order(entries: DataFrame, name: str, reach: int) -> DataFrame:
-    """The different pairs ``one`` < ``other`` of ``name`` that lie within ``reach`` places.
-
-    ``entries`` give each name a ``sort_key`` in each of several ``ordering``s. Equal keys are
-    shuffled differently in each ordering. The number of pairs is linear in that of the entries.
-    """
-    shuffled = entries.withColumn("_lot", F.xxhash64("ordering", name))
-    placed = with_position(shuffled, ["ordering", "sort_key", "_lot"], "place")
-    placed = materialize(placed.select("ordering", "place", name))
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
-    return (
-        placed.select("ordering", ahead.alias("place"), F.col(name).alias("_behind"))
-        .join(placed.hint("merge"), ["ordering", "place"])
-        .select(F.least(name, "_behind").alias("one"), F.greatest(name, "_behind").alias("other"))
-        .distinct()
-    )
-
-
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per longest run of consecutive rows of a key with the same non-null ``value``.
 

@@ -1,18 +1,18 @@
 """Vectors of a fixed width for things that have any number of words, and their neighbours."""
 
-import random
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import lookup
 from postflow.operators.parsing import computed_once
-from postflow.operators.sequences import neighbours_in_order
-from postflow.session import materialize
+from postflow.operators.ranking import top_per_key
+from postflow.operators.tiles import best_in_tiles
 
 AXES_PER_WORD = 8
-ORDERINGS = 48
-REACH = 2
+
+# Later digits depend on the order of summation, and would break the ties between equal vectors.
+COSINE_DECIMALS = 10
 
 
 def projected(weights: DataFrame, key: str, dimensions: int) -> DataFrame:
@@ -52,19 +52,18 @@ def dot(one: Column | str, other: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def close_pairs(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
-    """Pairs ``one`` < ``other`` of materialized unit ``vectors``, with their cosine ``similarity``.
+def nearest_vectors(vectors: DataFrame, key: str, limit: int) -> DataFrame:
+    """For each ``key`` of materialized unit ``vectors``, exactly the ``limit`` closest others.
 
-    The vectors are sorted by the signs of randomly chosen axes, several times over, and each is
-    paired with those beside it (Charikar, 2002). The smaller an angle, the more signs agree.
+    The result has ``id``, ``match``, their cosine ``similarity``, and a ``rank`` in which ties go
+    to the least match. All pairs are compared, in tiles, so the work grows with the square of the
+    number of vectors but no tile grows with it.
     """
-    pick = random.Random(0)
-    choices = [pick.sample(range(dimensions), 32) for _ in range(ORDERINGS)]
-    orderings = F.posexplode(F.from_json(F.lit(str(choices)), "array<array<int>>"))
-    signs = F.expr(" + ".join(f"if(vector[axes[{bit}]] > 0, {2**bit}L, 0)" for bit in range(32)))
-    entries = vectors.select(key, "vector", orderings.alias("ordering", "axes"))
-    sorted_by_signs = entries.select(key, "ordering", signs.alias("sort_key"))
-    pairs = materialize(neighbours_in_order(sorted_by_signs, key, REACH))
-    for side in ("one", "other"):
-        pairs = lookup(pairs, vectors.select(key, "vector").toDF(side, f"{side}_vector"), [side])
-    return pairs.select("one", "other", dot("one_vector", "other_vector").alias("similarity"))
+    entries = vectors.select(F.lit("all").alias("group"), F.col(key).alias("id"), "vector")
+    matches = best_in_tiles(entries, _cosines, limit, min_similarity=-1.0)
+    return top_per_key(matches, ["id"], [F.desc("similarity"), "match"], limit, "rank")
+
+
+def _cosines(ones: pa.Table, others: pa.Table) -> np.ndarray:
+    left, right = (np.stack(block["vector"].to_numpy(), dtype=float) for block in (ones, others))
+    return (left @ right.T).round(COSINE_DECIMALS).clip(-1, 1)

@@ -11,7 +11,7 @@ import pytest
 
 from postflow.catalog import snapshot_jobs
 from postflow.models.automation import score_automation
-from postflow.models.contexts import relate_tags
+from postflow.models.contexts import context_vectors, relate_tags
 from postflow.models.forecasts import forecast_tags
 from postflow.models.post_types import train_type_model
 from postflow.models.recommendations import recommend_tags
@@ -171,6 +171,20 @@ def test_stocks_of_a_sector_are_related_without_appearing_together(rows):
         assert 0.3 < row.similarity <= 1 and row.posts_together == 0
 
 
+def test_related_tags_are_the_closest_of_all(spark, large_snapshot):
+    posts = read_table(spark, large_snapshot, "stored_posts")
+    tags, vectors = zip(*context_vectors(posts).collect())
+    place = {tag: number for number, tag in enumerate(tags)}
+    cosines = np.array(vectors) @ np.array(vectors).T
+    np.fill_diagonal(cosines, -np.inf)
+    best = -np.sort(-cosines)[:, :5]
+    rows = fetched(relate_tags(posts))
+    assert len({(row.hashtag, row.related_hashtag) for row in rows}) == len(rows) == best.size
+    for tag, line_no, related, similarity, _ in rows:
+        assert similarity == pytest.approx(cosines[place[tag], place[related]], abs=1e-6)
+        assert similarity == pytest.approx(best[place[tag], line_no - 1], abs=1e-6)
+
+
 @spark_run
 def relations_amid_spam(spark):
     spam = [stored(hashtags=",".join(f"t{n}" for n in range(300)), content="win") for _ in range(5)]
