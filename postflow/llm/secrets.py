@@ -36,6 +36,8 @@ class CharacterClass:
 # Each limit lies about two standard deviations below the entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 3.8),
+    CharacterClass(string.ascii_lowercase + string.digits, 3.5),
+    CharacterClass(string.ascii_uppercase + string.digits, 3.5),
     CharacterClass(string.ascii_uppercase + "234567", 3.5),
     CharacterClass(string.hexdigits, 3.0),
 )

@@ -29,6 +29,13 @@ SECRET_TEXTS = [
     "api_key=abcdef " * 3_000,
 ]
 SECRET_PARTS = ["token", "API_key", "=", ": ", "'", " ", "AKIA", "B2" * 4, "0af9" * 3, "é", "\n"]
+KEY_ALPHABETS = {
+    "lower": string.ascii_lowercase + string.digits,
+    "upper": string.ascii_uppercase + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+    "base32": string.ascii_uppercase + "234567",
+    "hex": string.digits + "ABCDEF",
+}
 
 PERSONAL = {
     "Write to Maria Schmidt today": ("person", "Maria Schmidt"),
@@ -113,6 +120,19 @@ def secrets(spark):
     return span_report(scan_secrets(documents(spark, SECRET_ROWS)), list(PLAIN_SECRETS)).collect()
 
 
+@spark_run
+def share_of_keys_masked(spark):
+    chance, cases = random.Random(0), [(name, n) for name in KEY_ALPHABETS for n in (20, 24, 32)]
+    rows = [
+        (case, f"use {''.join(chance.choices(KEY_ALPHABETS[name], k=length))} here")
+        for case, (name, length) in enumerate(cases)
+        for _ in range(500)
+    ]
+    clean = redact_secrets(documents(spark, rows), "#").collect()
+    masked = Counter(row.doc_id for row in clean if row.text == "use # here")
+    return {named: masked[case] / 500 for case, named in enumerate(cases)}
+
+
 @spark_run
 def redacted(spark):
     corpus = documents(spark, with_odd_rows(SECRET_TEXTS[:4]))
@@ -140,6 +160,12 @@ def test_a_random_key_is_found_by_its_entropy_even_amid_padding(secrets):
     assert ("entropy", SECRET_TEXTS[5]) in quoted(secrets, SECRET_ROWS, 5)
 
 
+@pytest.mark.parametrize("alphabet", KEY_ALPHABETS)
+@pytest.mark.parametrize(("length", "least"), [(20, 0.9), (24, 0.95), (32, 0.98)])
+def test_random_keys_of_each_alphabet_are_masked(share_of_keys_masked, alphabet, length, least):
+    assert share_of_keys_masked[alphabet, length] >= least
+
+
 @pytest.mark.parametrize("doc_id", [2, 3, 4])
 def test_short_values_and_allowed_strings_are_no_secrets(secrets, doc_id):
     assert quoted(secrets, SECRET_ROWS, doc_id) == []
