@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``, in the ``form`` of a mention, a notice or the terms."""
+    """One wording of a ``license``, in the ``form`` of a mention, a notice or the terms.
+
+    The form ``opening`` is the first part of the terms, which texts often quote without the rest.
+    """
 
     license: str
     form: str
@@ -58,6 +61,12 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+MIT_CLOSING = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -69,28 +78,62 @@ BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+BSD_CLOSING = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 ISC_TERMS = """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
+ISC_CLOSING = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 UNLICENSE_TERMS = """This is free and unencumbered software released into the public domain. Anyone
 is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+UNLICENSE_CLOSING = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE. For more information, please refer to https://unlicense.org/"""
+
+# The opening of each license's terms, and all the rest of them.
+TERMS = {
+    "BSD-2-Clause": (BSD_TERMS, BSD_CLOSING),
+    "BSD-3-Clause": (f"{BSD_TERMS} {BSD_THIRD_CLAUSE}", BSD_CLOSING),
+    "ISC": (ISC_TERMS, ISC_CLOSING),
+    "MIT": (MIT_TERMS, MIT_CLOSING),
+    "Unlicense": (UNLICENSE_TERMS, UNLICENSE_CLOSING),
+}
+
 TEMPLATES = (
     Template("AGPL-3.0", "notice", GNU_NOTICE.format(kind="Affero General", version=3)),
     Template("Apache-2.0", "notice", APACHE_NOTICE),
-    Template("BSD-2-Clause", "terms", BSD_TERMS),
-    Template("BSD-3-Clause", "terms", f"{BSD_TERMS} {BSD_THIRD_CLAUSE}"),
     Template("GPL-2.0", "notice", GNU_NOTICE.format(kind="General", version=2)),
     Template("GPL-3.0", "notice", GNU_NOTICE.format(kind="General", version=3)),
-    Template("ISC", "terms", ISC_TERMS),
     Template("LGPL-3.0", "notice", GNU_NOTICE.format(kind="Lesser General", version=3)),
     Template("LicenseRef-All-Rights-Reserved", "mention", "All rights reserved"),
-    Template("MIT", "terms", MIT_TERMS),
     Template("MPL-2.0", "notice", MOZILLA_NOTICE),
-    Template("Unlicense", "terms", UNLICENSE_TERMS),
+    *(Template(spdx, "terms", " ".join(parts)) for spdx, parts in TERMS.items()),
+    *(Template(spdx, "opening", opening) for spdx, (opening, _) in TERMS.items()),
     *(Template(spdx, "mention", f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *(Template(spdx, "mention", f"under {name}") for spdx in NAMES for name in NAMES[spdx]),
 )

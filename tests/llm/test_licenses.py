@@ -8,7 +8,18 @@ from tests.llm.corpora import documents, edited, prose, with_odd_rows
 from tests.running import spark_run
 
 REWORDED = "The " + edited(known.MIT_TERMS, 1, 6).replace("copy, modify,", "and also to")
+WHOLE_MIT = f"""{known.MIT_TERMS}
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
 CASES = {
+    WHOLE_MIT: ["MIT"],
+    known.MIT_TERMS: ["MIT"],
     "Licensed under CC BY-NC 4.0.\nAll rights reserved. All rights reserved.": [
         "CC-BY-NC-4.0",
         *["LicenseRef-All-Rights-Reserved"] * 2,
@@ -50,6 +61,16 @@ def test_edits_and_markup_are_tolerated_but_fragments_are_not(license_rows, text
     assert sorted(row.license for row in matches_in(license_rows, text)) == CASES[text]
 
 
+def test_a_whole_license_is_matched_to_its_last_word(license_rows):
+    [match] = matches_in(license_rows, WHOLE_MIT)
+    assert (match.form, match.coverage) == ("terms", 1)
+    assert WHOLE_MIT[match.start : match.end] == WHOLE_MIT.rstrip(".")
+
+
+def test_an_opening_alone_does_not_pass_for_the_terms(license_rows):
+    assert [match.form for match in matches_in(license_rows, known.MIT_TERMS)] == ["opening"]
+
+
 def test_coverage_falls_with_edits(license_rows):
     assert 0.8 < matches_in(license_rows, REWORDED)[0].coverage < 0.95
 
