@@ -13,8 +13,8 @@ from postflow.models.training import TRAINING_ENDS, in_score_units, sent_before
 from postflow.operators.cooccurrence import surplus_evidence, tiled_pairs
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, sender_tag_counts
-from postflow.operators.ranking import top_per_key
 from postflow.operators.sequences import with_position
+from postflow.operators.votes import best_choices
 from postflow.session import materialize, shuffle_partitions
 from postflow.sources.snapshots import read_table
 
@@ -45,20 +45,19 @@ def recommend_tags(posts: DataFrame, limit: int = 5) -> DataFrame:
     tags = _tag_popularity(used, population)
     anchors = _anchors(used, senders)
 
-    liked = lookup(anchors, _surplus_by_anchor(used, anchors, tags), ["anchor"])
-    liked = liked.withColumn("surplus", F.floor(F.col("surplus") / (F.col("anchors") + 1)))
-    popular = lookup(_top_places(senders, limit), tags, ["place"]).withColumn("surplus", F.lit(0))
-    columns = (*SENDER_TAG, "share", "surplus")
-    score = in_score_units(F.max("share")) + F.sum("surplus")
-    unused = (
-        liked.select(*columns)
-        .union(popular.select(*columns))
-        .groupBy(*SENDER_TAG)
-        .agg(score.alias("score"))
-        .join(used, list(SENDER_TAG), "left_anti")
+    owners = anchors.groupBy(F.col("sender_username").alias("owner")).agg(
+        F.collect_list("anchor").alias("voters"), (F.count("*") + 1).alias("divisor")
     )
-    best = top_per_key(unused, ["sender_username"], [F.desc("score"), "hashtag"], limit, "line_no")
-    return best.select("sender_username", "line_no", "hashtag")
+    surplus = _surplus_by_anchor(used, anchors, tags)
+    votes = surplus.select("anchor", "hashtag", "surplus", in_score_units(F.col("share")))
+    popular = lookup(_top_places(senders, limit), tags, ["place"])
+    listed = (
+        popular.select(*SENDER_TAG, in_score_units(F.col("share")), F.lit(False))
+        .union(used.select(*SENDER_TAG, F.lit(0), F.lit(True)))
+        .toDF("owner", "choice", "base", "barred")
+    )
+    best = best_choices(owners, votes.toDF("voter", "choice", "vote", "base"), limit, listed)
+    return best.select("owner", "rank", "choice").toDF("sender_username", "line_no", "hashtag")
 
 
 def recommend_hashtags(
@@ -95,25 +94,23 @@ def _top_places(senders: DataFrame, limit: int) -> DataFrame:
 
 
 def _anchors(used: DataFrame, senders: DataFrame) -> DataFrame:
-    """Each sender's ``anchor`` tags and the number of those ``anchors``.
+    """Each sender's ``anchor`` tags.
 
     The more tags a sender has, the more evidence it takes for one of them to stand out.
     """
     rate = F.sum("posts") / senders.agg(F.sum("uses")).scalar()
     rates = materialize(used.groupBy("hashtag").agg(rate.alias("rate")))
     evidence = surplus_evidence(F.col("posts"), F.col("uses") * F.col("rate"))
-    anchors = materialize(
+    return materialize(
         lookup(lookup(used, rates, ["hashtag"]), senders, ["sender_username"])
         .where(evidence > F.log("tags"))
         .select("sender_username", F.col("hashtag").alias("anchor"))
     )
-    counts = count_posts(anchors, "sender_username", name="anchors")
-    return materialize(lookup(anchors, counts, ["sender_username"]))
 
 
 def _surplus_by_anchor(used: DataFrame, anchors: DataFrame, tags: DataFrame) -> DataFrame:
     """The tags whose share among an anchor's senders clearly exceeds their share among all."""
-    sides = anchors.drop("anchors"), used.select(*SENDER_TAG)
+    sides = anchors, used.select(*SENDER_TAG)
     pairs = tiled_pairs(*sides, "sender_username").where(F.col("anchor") != F.col("hashtag"))
     together = F.col("together")
     pooled = count_posts(pairs, "anchor", "hashtag", name="together")
@@ -121,7 +118,7 @@ def _surplus_by_anchor(used: DataFrame, anchors: DataFrame, tags: DataFrame) ->
     pooled = lookup(pooled, count_posts(anchors, "anchor", name="anchored"), ["anchor"])
     expected = F.col("anchored") * F.col("share")
     surplus = in_score_units((together - expected) / (F.col("anchored") + DOUBT_SENDERS))
-    return materialize(
+    return (
         lookup(pooled, tags, ["hashtag"])
         .where(surplus_evidence(together, expected) >= MIN_EVIDENCE)
         .select("anchor", "hashtag", "share", surplus.alias("surplus"))
