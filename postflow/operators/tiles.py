@@ -2,9 +2,10 @@
 
 A group is dealt into blocks, and every two blocks meet in one tile, as does each block with itself.
 A large group thus spreads over many tasks, and a tile sends on only the best few matches per entry.
+An entry is shuffled once per block, so a growing group gets larger blocks before it gets more.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,22 @@ from pyspark.sql import functions as F
 from postflow.operators.joins import lookup
 from postflow.session import materialize, share_package, shuffle_partitions
 
+# The size of a block in a small group, and of the pieces in which larger blocks are compared.
 BLOCK_ENTRIES = 1_000
 
-# The similarity of each entry of one block (rows) to each entry of another (columns).
+# A group gets more blocks than this only to keep them at a size of which a task can hold two.
+ENOUGH_BLOCKS = 16
+MAX_BLOCK_ENTRIES = 100_000
+
+# The similarity of each entry of one piece (rows) to each entry of another (columns).
 type Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 def in_blocks(entries: DataFrame) -> DataFrame:
     """Add each ``id``'s ``block`` and all ``blocks`` of its ``group``, unless it is alone there."""
     sizes = materialize(entries.groupBy("group").count().where(F.col("count") > 1))
-    blocks = F.ceil(F.col("count") / BLOCK_ENTRIES)
+    most, fewest = (F.ceil(F.col("count") / size) for size in (BLOCK_ENTRIES, MAX_BLOCK_ENTRIES))
+    blocks = F.greatest(fewest, F.least(most, F.lit(ENOUGH_BLOCKS)))
     return lookup(entries, sizes, ["group"]).select(
         *entries.columns,
         F.pmod(F.xxhash64("id"), blocks).alias("block"),
@@ -42,19 +49,19 @@ def best_in_tiles(
     """
 
     def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        low, high = (tile.filter(pc.field("block") == pc.field(end)) for end in ("low", "high"))
-        if not (len(low) and len(high)):
-            return _matches(tile["id"][:0], tile["id"][:0], np.empty(0))
-        scores = compare(low, high)
-        sides = [(low["id"], high["id"], scores)]
-        if tile["low"][0] == tile["high"][0]:
-            np.fill_diagonal(scores, -np.inf)
-        else:
-            sides.append((high["id"], low["id"], scores.T.copy()))
-        return pa.concat_tables(
-            found for side in sides for found in _best(*side, limit, min_similarity)
-        )
+        tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
+        in_low = pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
+        meets_itself = tile["low"][0] == tile["high"][0]
+        best = _BestMatches(len(tile), limit, min_similarity)
+        for ones in _pieces(0, in_low, BLOCK_ENTRIES):
+            for others in _pieces(ones.start if meets_itself else in_low, len(tile), BLOCK_ENTRIES):
+                scores = compare(tile[ones], tile[others])
+                if ones == others:
+                    np.fill_diagonal(scores, -np.inf)
+                else:
+                    best.offer(others, ones, scores.T)
+                best.offer(ones, others, scores)
+        return best.table(tile["id"])
 
     spark, tile = entries.sparkSession, ["group", "low", "high"]
     share_package(spark)
@@ -69,17 +76,32 @@ def best_in_tiles(
     )
 
 
-def _best(
-    ids: pa.ChunkedArray, others: pa.ChunkedArray, scores: np.ndarray, limit: int, least: float
-) -> Iterator[pa.Table]:
-    """The best match of each of ``ids``, then the second best, and so on. Uses up ``scores``."""
-    rows = np.arange(len(ids))
-    for _ in range(limit):
-        columns = scores.argmax(axis=1)
-        best = scores[rows, columns]
-        scores[rows, columns] = -np.inf
-        yield _matches(ids, others.take(columns), best).filter(best >= least)
+class _BestMatches:
+    """The best matches so far of each entry of a tile, best first, by their places in the tile."""
+
+    def __init__(self, entries: int, limit: int, least: float):
+        self.scores = np.full((entries, limit), -np.inf)
+        self.places = np.zeros((entries, limit), int)
+        self.limit, self.least = limit, least
+
+    def offer(self, ones: slice, others: slice, scores: np.ndarray) -> None:
+        """Take in the ``scores`` of ``ones`` with ``others``; a tie goes to the earlier offer."""
+        top, worst = scores.max(axis=1), self.scores[ones].min(axis=1, initial=np.inf)
+        gaining = np.flatnonzero((top > worst) & (top >= self.least))
+        entries, rows = gaining + ones.start, np.arange(len(gaining))
+        rivals, kept = np.hstack([self.scores[entries], scores[gaining]]), self.places[entries]
+        for rank in range(self.limit):
+            columns = rivals.argmax(axis=1)
+            old, new = kept[rows, columns % self.limit], columns - self.limit + others.start
+            self.places[entries, rank] = np.where(columns < self.limit, old, new)
+            self.scores[entries, rank] = rivals[rows, columns]
+            rivals[rows, columns] = -np.inf
+
+    def table(self, ids: pa.ChunkedArray) -> pa.Table:
+        found = self.scores >= self.least
+        own, matches = ids.take(found.nonzero()[0]), ids.take(self.places[found])
+        return pa.table({"id": own, "match": matches, "similarity": self.scores[found]})
 
 
-def _matches(ids: pa.ChunkedArray, others: pa.ChunkedArray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"id": ids, "match": others, "similarity": scores})
+def _pieces(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.parsing import computed_once
 from postflow.operators.ranking import top_per_key
 from postflow.operators.tiles import best_in_tiles
+from postflow.session import shuffle_partitions
 
 AXES_PER_WORD = 8
 
@@ -24,8 +26,10 @@ def projected(weights: DataFrame, key: str, dimensions: int) -> DataFrame:
     stretch = dimensions // AXES_PER_WORD
     lot = F.hash("word", "part")
     axis = F.col("part") * stretch + F.pmod(lot, F.lit(stretch))
+    # One shuffle of the words saves two of their many axes.
     sums = (
-        weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(AXES_PER_WORD - 1))))
+        weights.repartition(shuffle_partitions(weights.sparkSession), key)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(AXES_PER_WORD - 1))))
         .groupBy(key, axis.alias("axis"))
         .agg(F.sum(F.signum(lot) * F.col("weight")).alias("value"))
         .groupBy(key)
@@ -57,7 +61,7 @@ def nearest_vectors(vectors: DataFrame, key: str, limit: int) -> DataFrame:
 
     The result has ``id``, ``match``, their cosine ``similarity``, and a ``rank`` in which ties go
     to the least match. All pairs are compared, in tiles, so the work grows with the square of the
-    number of vectors but no tile grows with it.
+    number of vectors, while the size of a tile is bounded.
     """
     entries = vectors.select(F.lit("all").alias("group"), F.col(key).alias("id"), "vector")
     matches = best_in_tiles(entries, _cosines, limit, min_similarity=-1.0)
@@ -65,5 +69,9 @@ def nearest_vectors(vectors: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def _cosines(ones: pa.Table, others: pa.Table) -> np.ndarray:
-    left, right = (np.stack(block["vector"].to_numpy(), dtype=float) for block in (ones, others))
-    return (left @ right.T).round(COSINE_DECIMALS).clip(-1, 1)
+    cosines = _matrix(ones) @ _matrix(others).T
+    return cosines.round(COSINE_DECIMALS, out=cosines).clip(-1, 1, out=cosines)
+
+
+def _matrix(entries: pa.Table) -> np.ndarray:
+    return pc.list_flatten(entries["vector"]).to_numpy().reshape(len(entries), -1).astype(float)
