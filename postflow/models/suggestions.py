@@ -14,8 +14,8 @@ from postflow.models.training import TRAINING_ENDS, in_score_units, sent_before
 from postflow.operators.cooccurrence import surplus_evidence, tag_word_counts
 from postflow.operators.joins import lookup
 from postflow.operators.posts import count_posts, having, post_tags
-from postflow.operators.ranking import most_frequent
-from postflow.session import materialize, shuffle_partitions, work_folder
+from postflow.operators.votes import best_choices
+from postflow.session import materialize, work_folder
 from postflow.sources.commits import FolderTable
 from postflow.sources.snapshots import read_table
 
@@ -52,17 +52,12 @@ def train_tag_model(posts: DataFrame) -> DataFrame:
 
 def suggest_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
     """Add to each post the ``suggested_hashtag`` with the highest usual share plus votes."""
-    # One shuffle of the posts saves shuffling their dozens of votes, if the model is broadcast.
-    words = posts.repartition(shuffle_partitions(posts.sparkSession), "post_id").select(
-        "post_id", F.explode(F.array_distinct(extract_words("content"))).alias("word")
-    )
-    winners = (
-        lookup(words, model, ["word"])
-        .groupBy("post_id", "hashtag")
-        .agg((F.sum("vote") + F.max("usual_share")).alias("score"))
-        .groupBy("post_id")
-        .agg(most_frequent("hashtag", "score").alias("winner"))
+    texts = posts.select("post_id", F.array_distinct(extract_words("content")), F.lit(1))
+    votes = having(model, "word").select("word", "hashtag", "vote", "usual_share")
+    best = best_choices(
+        texts.toDF("owner", "voters", "divisor"), votes.toDF("voter", "choice", "vote", "base"), 1
     )
+    winners = best.select("owner", "choice").toDF("post_id", "winner")
     fallback = model.where(F.col("word").isNull()).select("hashtag").scalar()
     return posts.join(winners, "post_id", "left").select(
         *posts.columns, F.coalesce("winner", fallback).alias("suggested_hashtag")

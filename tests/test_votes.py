@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from postflow.models.recommendations import recommend_tags
+from postflow.models.suggestions import suggest_tags
 from postflow.operators.votes import best_choices
 from tests.builders import frame, rows_frame, stored
 from tests.results import values
@@ -69,3 +70,13 @@ def test_the_senders_of_an_anchor_do_not_each_meet_all_its_rare_tags(spark, larg
     lines = recommend_tags(frame(spark, "stored_posts", posts)).where("sender_username = 'fan0'")
     assert values(lines, "line_no", "hashtag") == [(n, f"liked{n}") for n in range(1, 6)]
     assert largest_join() < 600 * 300 / 3
+
+
+def test_the_texts_with_a_word_do_not_each_meet_all_its_faint_votes(spark, largest_join):
+    faint = [("plain", f"rare{n}", 1 + n % 7, 1) for n in range(2_000)]
+    votes = [*faint, ("words", "stock", 500, 20), (None, "usual", None, 900)]
+    model = rows_frame(spark, votes, "word", "hashtag", "vote", "usual_share")
+    posts = frame(spark, "stored_posts", [*(stored() for _ in range(200)), stored(content="new")])
+    suggested = values(suggest_tags(posts, model), "suggested_hashtag")
+    assert Counter(suggested) == {"stock": 200, "usual": 1}
+    assert largest_join() < 200 * 20
