@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from postflow.operators.bloom import build_filter, probe_filter
+from postflow.session import materialize
+
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 100_000
 
@@ -19,6 +22,8 @@ MAX_SPLIT_KEYS = 1_000
 
 _BYTES_PER_VALUE = 16
 _LANE = "_lane"
+_KEY_HASH = "_key_hash"
+_MAY_MATCH = "_may_match"
 
 # A function that takes the arguments of ``lookup``.
 type Lookup = Callable[..., DataFrame]
@@ -84,11 +89,27 @@ def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """What a join needs of ``table`` to find the keys in ``wanted``, which is read twice.
 
     Few keys against a large table is the usual case of an incremental load. The table is then
-    filtered as it is scanned, so that only the matches are shuffled.
+    filtered as it is scanned, so that only the matches are shuffled. With more keys, a table that
+    has other columns too is first read for its keys alone, and then screened.
     """
     if fits_broadcast(wanted):
         return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return table
+    if len(table.columns) == len(wanted.columns):
+        return table
+    suspects, _ = _screened(table, wanted)
+    return suspects
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose key is not in ``unwanted``, where null equals null.
+
+    Both are read more than once, so that the rows that stay need not be shuffled.
+    """
+    same_key = [table[key].eqNullSafe(unwanted[key]) for key in unwanted.columns]
+    if fits_broadcast(unwanted):
+        return table.join(F.broadcast(unwanted), same_key, "left_anti")
+    suspects, others = _screened(table, unwanted)
+    return others.union(suspects.join(unwanted.hint("merge"), same_key, "left_anti"))
 
 
 def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,6 +120,24 @@ def missing_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrowed_to(known.select(*keys), rows.select(*keys)), list(keys), "left_anti")
 
 
+def _screened(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that may have one of ``keys``, and those that certainly do not.
+
+    Only hashes are shuffled, to build a Bloom filter of the keys on both sides. If even that is
+    too large to broadcast, any row may have one.
+    """
+    hashed = table.withColumn(_KEY_HASH, F.xxhash64(*keys.columns))
+    same_types = [F.col(key).try_cast(table.schema[key].dataType) for key in keys.columns]
+    sought = keys.select(F.xxhash64(*same_types).alias(_KEY_HASH)).hint("merge")
+    common = materialize(hashed.select(_KEY_HASH).join(sought, _KEY_HASH, "left_semi"))
+    summary = materialize(build_filter(common, _KEY_HASH))
+    if not fits_broadcast(summary):
+        return table, table.limit(0)
+    probed = probe_filter(hashed, _KEY_HASH, F.broadcast(summary), _MAY_MATCH)
+    suspects, others = probed.where(F.col(_MAY_MATCH)), probed.where(~F.col(_MAY_MATCH))
+    return suspects.select(*table.columns), others.select(*table.columns)
+
+
 def _broadcast_lookup(
     facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -40,20 +40,20 @@ def merge_latest(messages: DataFrame, folder: str, table: PostsFolder) -> DataFr
     set_aside = FolderTable(table.spark, f"{folder}/rejected", REJECTED_MESSAGE)
     with cached(screen(parse_tagged(messages), unusable_reason())) as screened:
         set_aside.replace(rejected(screened))
-        latest = materialize(
-            last_per_key(as_stored_posts(accepted(screened)), ["post_id"], LOG_ORDER)
-            .withColumn("hashtags", null_if_empty("hashtags"))
-            .select(*TAGGED_FIELDS)
+        versions = as_stored_posts(accepted(screened))
+        latest = last_per_key(versions, ["post_id"], LOG_ORDER)
+        whole_row = F.struct(*TAGGED_FIELDS)
+        stored = narrowed_to(table.read(), versions.select("post_id"))
+        stored = stored.select("post_id", whole_row.alias("stored")).hint("merge")
+        action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+        # The shuffle that finds the latest versions also serves their join.
+        changes = (
+            latest.withColumn("hashtags", null_if_empty("hashtags"))
+            .join(stored, "post_id", "left")
+            .where(~whole_row.eqNullSafe(F.col("stored")))
+            .select(*TAGGED_FIELDS, action.alias("merge_action"))
         )
-    whole_row = F.struct(*TAGGED_FIELDS)
-    stored = narrowed_to(table.read(), latest.select("post_id"))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = (
-        latest.join(stored.select("post_id", whole_row.alias("stored")), "post_id", "left")
-        .where(~whole_row.eqNullSafe(F.col("stored")))
-        .select(*TAGGED_FIELDS, action.alias("merge_action"))
-    )
-    return _apply(changes, table).select("post_id", "merge_action")
+        return _apply(changes, table).select("post_id", "merge_action")
 
 
 def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table, messages = copy_of_posts(spark, data_dir), read_table(spark, data_dir, "tagged_messages")
     actions = merge_latest(messages, work_folder(spark, "merge"), table)
-    merged = table.read().join(broadcast_if_small(actions), "post_id", "left")
-    return merged.fillna({"merge_action": "unchanged"})
+    untouched, upserted = table.read_apart()
+    merged = upserted.join(broadcast_if_small(actions), "post_id", "left")
+    return untouched.withColumn("merge_action", F.lit("unchanged")).unionByName(merged)
 
 
 def repair_hashtags(table: PostsFolder) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.operators.joins import narrowed_to
+from postflow.operators.joins import narrowed_to, without_keys
 from postflow.operators.ranking import last_per_key
 from postflow.session import default_settings, materialize
 from postflow.sources.storage import Folder
@@ -197,17 +197,21 @@ class KeyedTable(FolderTable):
             self.commit(whole._writer(merged), effect=Effect.MERGES)
 
     def read(self) -> DataFrame:
+        untouched, upserted = self.read_apart()
+        return untouched.unionByName(upserted)
+
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that no upsert has written since the table's base, and those that one has."""
         live = self.live_commits()
         changing = [commit.name for commit in live[1:] if commit.effect is not Effect.ADDS]
         base = self.read_commits([commit for commit in live if commit.name not in changing])
         if not changing:
-            return base
+            return base, base.limit(0)
         changes = self._scan(changing)
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        untouched = base.join(changes, same_key, "left_anti")
+        untouched = without_keys(base, changes.select(*self.keys))
         if len(changing) > 1:
             changes = last_per_key(changes, self.keys, [COMMIT])
-        return untouched.unionByName(changes.drop(COMMIT))
+        return untouched, changes.drop(COMMIT)
 
 
 class DayTable(FolderTable):
