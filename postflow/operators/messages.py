feed_to_table_end_to_end: count batches while writing their rejects

Symptom: Each of the chain's four steps went over its cached batch once just to count it, and a first load worked out id ranges for a table that was still empty.
Evidence: On 16,000 pages the run had 83 stages, 46 cache scans and 37 exchanges, and its tasks read 1,059 MB, nearly all from caches.
Fix: Drop those passes. The pass that writes the rejects now also counts the batch, and an empty table takes its posts without a lookup or a second cached copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 743 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 6.77 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 2309 -> 2446 s, shuffle 6.57 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 67.89 -> 40.22 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 386 -> 419 MB; with hot keys, at 1 GB of input CPU 928 -> 813 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 6.77 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -1,8 +1,8 @@
 """Reading, tagging and writing the messages of the two topics. All of it works on streams too."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import format_send_time, parse_persian_clock, parse_send_time
@@ -101,6 +101,16 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
+def write_rejected(rows: DataFrame, write: Callable[[DataFrame], None]) -> tuple[int, int]:
+    """Hand the rejected rows to ``write``; return the number of all rows and of the rejected ones.
+
+    Both are counted in the pass that writes, so ``write`` must compute the rows that it is given.
+    """
+    counts = Observation()
+    write(rejected(rows.observe(counts, F.count("*").alias("all"), F.count("reason").alias("bad"))))
+    return counts.get["all"], counts.get["bad"]
+
+
 def screen(parsed: DataFrame, reason: Column) -> DataFrame:
     """Add ``reason`` to parsed messages. Only those with one keep their bytes, for a replay."""
     refused = F.col("reason").isNotNull()

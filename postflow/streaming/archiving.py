@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import join_tags
-from postflow.operators.messages import accepted, parse_tagged, rejected, screen
+from postflow.operators.messages import accepted, parse_tagged, screen
 from postflow.schemas import LOG_ORDER, TAGGED_FIELDS
 from postflow.session import work_folder
 from postflow.sources.archive import Archive
@@ -29,11 +29,10 @@ def start_archiving(
     screened = screen(parsed, F.when(~F.col("readable"), "corrupt"))
 
     def write(batch: DataFrame, token: str) -> None:
-        set_aside.append(rejected(batch), token)
         records = accepted(batch)
         archive.append(records.orderBy(*LOG_ORDER) if in_log_order else records, token)
 
-    query = start_batches(screened, write, folder, every)
+    query = start_batches(screened, write, folder, every, set_aside)
     return RunningJob(query, lambda: archive.read().select(*TAGGED_FIELDS), set_aside.read)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.feed import REFUSED_ITEM, accepted_messages, published_payload, screen_items
-from postflow.operators.messages import parse_tagged, rejected
+from postflow.operators.messages import parse_tagged
 from postflow.schemas import POST_FIELDS
 from postflow.session import work_folder
 from postflow.sources.commits import FolderTable
@@ -20,10 +20,9 @@ def start_ingestion(
     refused = FolderTable(pages.sparkSession, f"{folder}/rejected", REFUSED_ITEM)
 
     def write(items: DataFrame, token: str) -> None:
-        refused.append(rejected(items), token)
         topic.publish(accepted_messages(items), token)
 
-    query = start_batches(screen_items(pages), write, folder, every)
+    query = start_batches(screen_items(pages), write, folder, every, refused)
     return RunningJob(query, topic.read, refused.read)
 
 

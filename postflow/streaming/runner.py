@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postflow.operators.messages import write_rejected
 from postflow.schemas import MESSAGE_COLUMNS, REJECTED_MESSAGE
 from postflow.session import cached, default_settings
 from postflow.sources.commits import FolderTable, KeyedTable
@@ -71,18 +73,27 @@ def start_batches(
     write: Callable[[DataFrame, str], None],
     folder: str,
     every: str | None = None,
+    set_aside: FolderTable | None = None,
 ) -> StreamingQuery:
     """Call ``write(rows, token)`` for each micro-batch that has rows.
 
     The rows are computed once, however many outputs they feed. A batch that is run again after a
     failure has the same token, and no other batch of any stream has it.
+
+    With ``set_aside``, the rows that have a ``reason`` are first appended to that table, in the
+    same pass that computes and counts the batch. ``write`` still gets all rows.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counting also advances the state when the outputs already hold the batch and skip it.
+        token = _token(batch, batch_id)
         with cached(batch):
-            if batch.count():
-                write(batch, _token(batch, batch_id))
+            if set_aside is not None and token not in set_aside.tokens():
+                size, _ = write_rejected(batch, partial(set_aside.append, token=token))
+            else:
+                # Counting also advances the state when the outputs hold the batch and skip it.
+                size = batch.count()
+            if size:
+                write(batch, token)
 
     writer = stream.writeStream.foreachBatch(write_batch)
     return start_writer(stream.sparkSession, writer, folder, every)

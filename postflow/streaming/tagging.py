@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
-from postflow.operators.messages import accepted, parse_tagged, rejected, tag_messages
+from postflow.operators.messages import accepted, parse_tagged, tag_messages
 from postflow.operators.offsets import is_pending, latest_commits
 from postflow.schemas import CONSUMER_OFFSET, LOG_POSITION, TAGGED_FIELDS
 from postflow.session import materialize, work_folder
@@ -37,12 +37,11 @@ def start_tagging(
     set_aside = rejected_messages(raw.sparkSession, folder)
 
     def write(messages: DataFrame, token: str) -> None:
-        set_aside.append(rejected(messages), token)
         topic.publish(accepted(messages), token)
         if after_batch:
             after_batch(messages, token)
 
-    query = start_batches(tag_messages(raw), write, folder, every)
+    query = start_batches(tag_messages(raw), write, folder, every, set_aside)
     return RunningJob(query, topic.read, set_aside.read)
 
 

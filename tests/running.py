@@ -1,6 +1,7 @@
 """Running jobs for the tests."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,22 @@ def feed(spark, folder, start, *batches):
     return job
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Give a list that, after the block, holds the physical plan of each action run in it."""
+
+    def actions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    plans, earlier = [], actions()
+    last_id = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield plans
+    newest_first = actions().reverseIterator()
+    while newest_first.hasNext() and (action := newest_first.next()).executionId() > last_id:
+        plans.insert(0, action.physicalPlanDescription())
+
+
 def lose_last_progress(folder):
     """Leave a job as if it had stopped after writing its last batch, before noting that down."""
     notes = Path(progress_folder(folder), "commits")
