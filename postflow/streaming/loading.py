@@ -8,7 +8,6 @@ from postflow.operators.messages import (
     accepted,
     as_stored_posts,
     parse_tagged,
-    rejected,
     screen,
     unusable_reason,
 )
@@ -30,13 +29,13 @@ def start_loading(
     """
     set_aside = rejected_messages(messages.sparkSession, folder)
 
-    def write(batch: DataFrame, token: str) -> None:
-        set_aside.append(rejected(batch), token)
+    def write(batch: DataFrame, _: str) -> None:
         firsts = first_per_key(as_stored_posts(accepted(batch)), ["post_id"], LOG_ORDER)
         table.insert_new(firsts.select(*TAGGED_FIELDS))
 
     screened = screen(parse_tagged(messages), unusable_reason().otherwise(table.unfit_reason()))
-    return RunningJob(start_batches(screened, write, folder, every), table.read, set_aside.read)
+    query = start_batches(screened, write, folder, every, set_aside)
+    return RunningJob(query, table.read, set_aside.read)
 
 
 def load_tagged_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,23 @@ from functools import partial
 import pytest
 
 from postflow.plans.archive import LoadReport, load_archive, load_new_commits
+from postflow.sources import posts_table
 from postflow.sources.archive import Archive
 from postflow.sources.posts_table import PostsFolder
 from postflow.sources.topics import FolderTopic
 from postflow.streaming.archiving import start_archiving
 from postflow.streaming.chain import feed_to_table_end_to_end
+from postflow.streaming.loading import start_loading
 from postflow.streaming.tagging import start_tagging
-from tests.builders import frame, item, message, page, raw, stored, write_snapshot
+from tests.builders import frame, item, message, page, raw, stored, tagged, write_snapshot
 from tests.results import assert_same_rows, fetched, stated, values
 from tests.running import feed, lose_last_progress, recorded_plans
 
 
+def posts(spark, ids):
+    return frame(spark, "stored_posts", [stored(post_id=key) for key in ids])
+
+
 def test_tagging_makes_one_pass_for_each_of_its_outputs(spark, folder):
     start = partial(start_tagging, topic=FolderTopic(spark, f"{folder}/published"))
     with recorded_plans(spark) as plans:
@@ -27,7 +33,7 @@ def test_tagging_makes_one_pass_for_each_of_its_outputs(spark, folder):
 
 def test_a_first_load_neither_counts_its_records_apart_nor_looks_ids_up(spark, folder):
     archive, table = Archive(spark, f"{folder}/archive"), PostsFolder(spark, f"{folder}/posts")
-    archive.append(frame(spark, "stored_posts", [stored(post_id=key) for key in ("1", "1", None)]))
+    archive.append(posts(spark, ["1", "1", None]))
     with recorded_plans(spark) as plans:
         assert load_archive(archive, folder, table) == LoadReport(3, 1, 1)
     # The new posts are counted, and then the posts and the rejects are written.
@@ -37,7 +43,7 @@ def test_a_first_load_neither_counts_its_records_apart_nor_looks_ids_up(spark, f
 def test_an_archive_without_records_is_reported_as_empty(spark, folder):
     archive, table = Archive(spark, f"{folder}/archive"), PostsFolder(spark, f"{folder}/posts")
     assert load_archive(archive, folder, table) == LoadReport(0, 0, 0)
-    archive.append(frame(spark, "stored_posts", []))
+    archive.append(posts(spark, []))
     assert load_new_commits(archive, folder, table) == LoadReport(0, 0, 0)
     assert not table.commits()
 
@@ -60,3 +66,43 @@ def test_the_chain_copes_with_null_empty_and_repeated_items(spark, tmp_path):
     rows = fetched(feed_to_table_end_to_end(spark, data_dir))
     assert sorted(row.post_id for row in rows) == ["1", "2", "3"]
     assert_same_rows(rows, stated("feed_to_table_end_to_end", data_dir))
+
+
+def test_the_first_pass_of_a_stream_load_already_writes_its_rejects(spark, folder):
+    table = PostsFolder(spark, f"{folder}/posts")
+    table.append(posts(spark, ["1"]))
+    batch = [tagged("1"), tagged("2"), tagged(None), tagged(""), message(None)] * 2
+    with recorded_plans(spark) as plans:
+        job = feed(spark, folder, partial(start_loading, table=table), batch, [], batch[:2])
+    first_pass = next(plan for plan in plans if "InMemoryTableScan" in plan)
+    assert f"{folder}/rejected" in first_pass
+    assert values(job.read(), "post_id") == ["1", "2"] and len(table.commits()) == 2
+    assert values(job.read_rejected(), "reason") == ["no_id"] * 4 + ["no_value"] * 2
+
+
+def test_a_large_stream_load_keeps_the_first_copy_of_a_frequent_id(spark, folder, as_if_large):
+    table = PostsFolder(spark, f"{folder}/posts")
+    table.append(posts(spark, ["1"]))
+    batch = [tagged(key, sent, content=f"copy {sent}") for sent in range(50) for key in "12"]
+    job = feed(spark, folder, partial(start_loading, table=table), batch)
+    assert values(job.read(), "post_id", "content") == [("1", "plain words"), ("2", "copy 0")]
+
+
+def test_scattered_ids_are_not_grouped_in_neighbourhoods_too_small_for_them(spark, folder):
+    table = PostsFolder(spark, folder)
+    table.append(posts(spark, ["1000000", "1500001", "3000000"]))
+    with recorded_plans(spark) as plans:
+        near = table.ids_near(posts(spark, map(str, range(1_000_000, 2_000_000, 10_000))))
+    assert "explode([6,9,2147483647])" in plans[-1]
+    assert values(near, "post_id") == ["1000000", "1500001"]
+
+
+@pytest.mark.parametrize("leading_ids", [1, 50, 1_000])
+def test_the_ranges_cover_all_ids_whichever_come_first(spark, folder, monkeypatch, leading_ids):
+    monkeypatch.setattr(posts_table, "LEADING_IDS", leading_ids)
+    table, near = PostsFolder(spark, folder), ["", "1", "2500001", "9000000", "شناسهٔ دور"]
+    table.append(posts(spark, [*near, "3500000"]))
+    scattered = map(str, range(2_000_000, 3_000_000, 10_000))
+    batch = posts(spark, [None, "", "1", "1", *scattered, "9000000", "شناسهٔ دور"])
+    assert values(table.ids_near(batch), "post_id") == near
+    assert table.ids_near(posts(spark, [])).isEmpty()
