upsert_latest_posts: read only the rows that a merge can affect

Symptom: A merge scanned the whole table to compare a narrow span of ids, and reading it back scanned every written id twice more, though only updates hide a stored row.
Evidence: On 300,000 messages and 560,000 posts the run read 3,011,027 rows in 10 scanning stages, of 23 stages in all.
Fix: Note the span of the ids while parsing and push it into the table scan. Read back with the updated ids alone, and count the changes while saving them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 741 -> 654 s, shuffle 2.26 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 4.45 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 172 -> 151 MB; at 6 GB of input CPU 2298 -> 1845 s, shuffle 13.54 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 33.92 -> 26.84 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 344 -> 252 MB; with hot keys, at 1 GB of input CPU 711 -> 575 s, shuffle 2.31 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,6 +1,6 @@
 """Jobs that keep the posts table, and the tables derived from it, correct and current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import parse_persian_clock, tehran_day
@@ -21,7 +21,7 @@ from postflow.operators.ranking import first_per_key, last_per_key
 from postflow.schemas import LOG_ORDER, REJECTED_MESSAGE, STORED_POST, TAGGED_FIELDS
 from postflow.session import cached, materialize, work_folder
 from postflow.sources.commits import DayTable, FolderTable
-from postflow.sources.posts_table import PostsFolder
+from postflow.sources.posts_table import PostsFolder, id_ranges
 from postflow.sources.snapshots import copy_of_posts, read_table
 
 DAILY_COUNT = "send_day date, hashtag string, posts bigint, added_posts bigint"
@@ -39,11 +39,13 @@ def merge_latest(messages: DataFrame, folder: str, table: PostsFolder) -> DataFr
     """
     set_aside = FolderTable(table.spark, f"{folder}/rejected", REJECTED_MESSAGE)
     with cached(screen(parse_tagged(messages), unusable_reason())) as screened:
-        set_aside.replace(rejected(screened))
+        # The pass that parses the messages also finds which part of the table they can touch.
+        seen, usable_id = Observation(), F.when(F.col("reason").isNull(), F.col("post_id"))
+        set_aside.replace(rejected(screened.observe(seen, id_ranges(usable_id).alias("ranges"))))
         versions = as_stored_posts(accepted(screened))
         latest = last_per_key(versions, ["post_id"], LOG_ORDER)
         whole_row = F.struct(*TAGGED_FIELDS)
-        stored = narrowed_to(table.read(), versions.select("post_id"))
+        stored = narrowed_to(table.read_within(seen.get["ranges"]), versions.select("post_id"))
         stored = stored.select("post_id", whole_row.alias("stored")).hint("merge")
         action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
         # The shuffle that finds the latest versions also serves their join.
@@ -63,8 +65,11 @@ def upsert_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table, messages = copy_of_posts(spark, data_dir), read_table(spark, data_dir, "tagged_messages")
     actions = merge_latest(messages, work_folder(spark, "merge"), table)
-    untouched, upserted = table.read_apart()
-    merged = upserted.join(broadcast_if_small(actions), "post_id", "left")
+    # Only the updates replace rows of the copy, and all other upserted rows are inserts.
+    updates = materialize(actions.where(F.col("merge_action") == "updated"))
+    untouched, upserted = table.read_apart(replaced=updates)
+    marked = upserted.join(broadcast_if_small(updates), "post_id", "left")
+    merged = marked.fillna({"merge_action": "inserted"})
     return untouched.withColumn("merge_action", F.lit("unchanged")).unionByName(merged)
 
 
@@ -208,7 +213,8 @@ def refresh_daily_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def _apply(changes: DataFrame, table: PostsFolder) -> DataFrame:
     """Store the changed posts, if there are any, and return them."""
-    changes = materialize(changes)
-    if not changes.isEmpty():
+    counts = Observation()
+    changes = materialize(changes.observe(counts, F.count("*").alias("posts")))
+    if counts.get["posts"]:
         table.upsert(changes)
     return changes

@@ -200,15 +200,20 @@ class KeyedTable(FolderTable):
         untouched, upserted = self.read_apart()
         return untouched.unionByName(upserted)
 
-    def read_apart(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that no upsert has written since the table's base, and those that one has."""
+    def read_apart(self, replaced: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows that no upsert has written since the table's base, and those that one has.
+
+        A caller that knows all keys whose rows those upserts ``replaced`` may give them. They are
+        then used in place of the keys of all upserted rows, which would have to be read.
+        """
         live = self.live_commits()
         changing = [commit.name for commit in live[1:] if commit.effect is not Effect.ADDS]
         base = self.read_commits([commit for commit in live if commit.name not in changing])
         if not changing:
             return base, base.limit(0)
         changes = self._scan(changing)
-        untouched = without_keys(base, changes.select(*self.keys))
+        outdated = (changes if replaced is None else replaced).select(*self.keys)
+        untouched = without_keys(base, outdated)
         if len(changing) > 1:
             changes = last_per_key(changes, self.keys, [COMMIT])
         return untouched, changes.drop(COMMIT)

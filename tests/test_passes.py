@@ -1,10 +1,11 @@
-"""Loads and streams make no pass over their rows that another pass can do along the way."""
+"""Loads, merges and streams make no pass over their rows that another pass can do along the way."""
 
 from functools import partial
 
 import pytest
 
 from postflow.plans.archive import LoadReport, load_archive, load_new_commits
+from postflow.plans.upkeep import merge_latest, upsert_latest_posts
 from postflow.sources import posts_table
 from postflow.sources.archive import Archive
 from postflow.sources.posts_table import PostsFolder
@@ -15,7 +16,7 @@ from postflow.streaming.loading import start_loading
 from postflow.streaming.tagging import start_tagging
 from tests.builders import frame, item, message, page, raw, stored, tagged, write_snapshot
 from tests.results import assert_same_rows, fetched, stated, values
-from tests.running import feed, lose_last_progress, recorded_plans
+from tests.running import feed, leave_only_statistics, lose_last_progress, recorded_plans
 
 
 def posts(spark, ids):
@@ -106,3 +107,49 @@ def test_the_ranges_cover_all_ids_whichever_come_first(spark, folder, monkeypatc
     batch = posts(spark, [None, "", "1", "1", *scattered, "9000000", "شناسهٔ دور"])
     assert values(table.ids_near(batch), "post_id") == near
     assert table.ids_near(posts(spark, [])).isEmpty()
+
+
+def test_a_merge_does_not_read_posts_far_from_its_ids(spark, folder):
+    table = PostsFolder(spark, f"{folder}/posts")
+    for first in (99_500, 50_000, 100_000):
+        table.append(posts(spark, map(str, range(first, first + 500))))
+    leave_only_statistics(f"{folder}/posts/{table.commits()[1].name}")
+    edits = [tagged("99507", content="edited"), tagged("100499"), tagged("100500"), tagged("")]
+    messages = frame(spark, "tagged_messages", edits)
+    actions = values(merge_latest(messages, folder, table), "post_id", "merge_action")
+    assert actions == [("100500", "inserted"), ("99507", "updated")]
+    assert merge_latest(messages, folder, table).isEmpty()
+
+
+def test_the_upserted_posts_are_read_back_once(spark, tmp_path):
+    edits = [tagged("1", content="edited"), tagged("2")]
+    data_dir = write_snapshot(tmp_path, stored_posts=[stored(post_id="1")], tagged_messages=edits)
+    with recorded_plans(spark) as plans:
+        merged = upsert_latest_posts(spark, data_dir)
+    assert not any("-changes-" in plan for plan in plans)
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+
+def test_a_merge_copes_with_null_empty_and_repeated_ids(spark, tmp_path):
+    ids = [None, "", "same", "twice", "twice", "nulled", "😀\n", "alone", "alone"]
+    edits = [tagged(key) for key in (None, "", "same", "new", "new")]
+    edits += [tagged("twice", content="edited"), tagged("nulled", content=None), message(None)]
+    edits += [tagged("😀\n", content="")]
+    table = [stored(post_id=key) for key in ids]
+    data_dir = write_snapshot(tmp_path, stored_posts=table, tagged_messages=edits)
+    assert values(upsert_latest_posts(spark, data_dir), "post_id", "content", "merge_action") == [
+        (None, "plain words", "unchanged"),
+        ("", "plain words", "unchanged"),
+        *[("alone", "plain words", "unchanged")] * 2,
+        ("new", "plain words", "inserted"),
+        ("nulled", None, "updated"),
+        ("same", "plain words", "unchanged"),
+        *[("twice", "edited", "updated")] * 4,
+        ("😀\n", "", "updated"),
+    ]
+
+
+@pytest.mark.parametrize("edits", [[], [message(None)]])
+def test_a_merge_without_usable_messages_changes_nothing(spark, tmp_path, edits):
+    data_dir = write_snapshot(tmp_path, stored_posts=[stored(post_id="1")], tagged_messages=edits)
+    assert values(upsert_latest_posts(spark, data_dir), "merge_action") == ["unchanged"]
